@@ -1,0 +1,75 @@
+"""What a stream remembers, as Parquet tables with one folder per batch.
+
+State per loan or per score can never be dropped, so it is kept in tables and not in the executors' state stores.
+A batch reads only the folders of earlier batches and overwrites only its own, which makes a replay harmless. Rows
+are aggregated before any shuffle, so a key that floods a batch costs no more than another.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lendgauge.functions.syntax import listed, literal, quoted
+from lendgauge.operators.frames import derive, project, stack, summarise
+from lendgauge.operators.ordering import last_per_key
+from lendgauge.sources import files
+from lendgauge.sources.store import Store
+
+
+class History:
+    """One remembered table, as batch number `batch` sees it."""
+
+    def __init__(self, store: Store, name: str, batch: int):
+        self._store, self._name, self._batch = store, name, batch
+
+    def _folder(self, batch: int) -> str:
+        return f"{self._name}/{batch}"
+
+    def _read(self, batches: Sequence[int], like: DataFrame) -> DataFrame:
+        if not batches:
+            return like.limit(0)
+        return self._store.spark.read.schema(like.schema).parquet(*(self._store.path(self._folder(n)) for n in batches))
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        return self._store.write(self._folder(self._batch), rows)
+
+    def earlier(self, like: DataFrame) -> DataFrame:
+        """What all earlier batches wrote, with the columns of `like`."""
+        return self._read(range(self._batch), like)
+
+    def add_up(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the batch's figures to the running totals per key, and return the new totals."""
+        previous = self._read(range(self._batch)[-1:], changes)
+        sums = {name: f"sum({quoted(name)})" for name in changes.columns if name not in keys}
+        return self._write(summarise(stack([previous, changes]), keys, **sums))
+
+    def keep_new(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Remember and return the rows that have not been delivered before. Rows with equal ids must be copies."""
+        new = rows.distinct()
+        if self._batch:
+            # Log positions mostly rise, so Parquet statistics rule out nearly all of the history.
+            lowest, highest = summarise(rows, low=f"min({quoted(row_id)})", high=f"max({quoted(row_id)})").first()
+            seen = self.earlier(rows).where(f"{quoted(row_id)} BETWEEN {literal(lowest)} AND {literal(highest)}")
+            new = new.join(seen, row_id, "left_anti")
+        return self._write(new)
+
+    def latest_for(self, wanted: DataFrame, like: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """Before this batch, the current row of each key that occurs in `wanted`."""
+        return last_per_key(self.earlier(like).join(project(wanted, *keys).distinct(), list(keys), "left_semi"), keys, order)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """Remember and return the rows that become their key's current one, which is the last by `order`.
+
+        The struct `replaced` holds the row that was current until now, so that totals can take it back.
+        """
+        arrived = last_per_key(rows, keys, order)
+        current = self.latest_for(rows, rows, keys, order)
+        current = project(current, *keys, _standing=f"struct({order})", replaced=f"struct({listed(rows.drop(*keys).columns)})")
+        contest = derive(arrived, _claim=f"struct({order})").join(current, list(keys), "left")
+        return self._write(contest.where("_standing IS NULL OR _claim > _standing").drop("_claim", "_standing"))
+
+
+def all_batches(store: Store, name: str) -> DataFrame:
+    """Everything that the finished batches wrote to a remembered table."""
+    folders = [f"{name}/{batch}" for batch in files.list_names(store.spark, store.path(name))]
+    return store.spark.read.parquet(*(store.path(folder) for folder in folders if store.has(folder)))
