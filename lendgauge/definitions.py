@@ -17,6 +17,11 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_texts())
+
+
 def _with_dependencies(name: str) -> list[str]:
     used = [other for other in _READS.findall(_texts()[name]) if other in _texts()]
     return [*(needed for other in used for needed in _with_dependencies(other)), name]

@@ -1,7 +1,9 @@
 """Tidying and parsing of typed-in text."""
 
+from collections.abc import Sequence
+
 from lendgauge.functions.numbers import finite
-from lendgauge.functions.syntax import first_match, literal, one_of
+from lendgauge.functions.syntax import first_match, literal
 from lendgauge.schema import MISSING
 
 # The code points with Unicode's White_Space property.
@@ -25,14 +27,19 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def _is_word(text: str, words: Sequence[str]) -> str:
+    """Whether the text is one of the words, in any case. This compiles to far less code than an IN list."""
+    return f"find_in_set(lower({text}), {literal(','.join(words))}) > 0"
+
+
 def null_if_missing_word(text: str) -> str:
     """Null where trimmed text only says that there is no value."""
-    return f"if({one_of(f'lower({text})', MISSING_WORDS)}, NULL, {text})"
+    return f"if({_is_word(text, MISSING_WORDS)}, NULL, {text})"
 
 
 def yes_or_no(text: str) -> str:
     """'Yes' or 'No' for their usual spellings, else null."""
-    return first_match({"Yes": one_of(f"lower({text})", YES_WORDS), "No": one_of(f"lower({text})", NO_WORDS)})
+    return first_match({"Yes": _is_word(text, YES_WORDS), "No": _is_word(text, NO_WORDS)})
 
 
 def title_case(text: str) -> str:

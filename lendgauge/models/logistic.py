@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from lendgauge.functions.numbers import sum_of
@@ -52,17 +52,24 @@ class LogisticSettings:
     """Minimise the summed log loss, both classes weighing equally, plus `l2` / 2 times the squared weights."""
 
     l2: float = 1.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-7
 
     def fit(self, examples: Examples) -> Logistic:
-        """Fit on all examples."""
-        size = examples.defaults + examples.non_defaults
-        # Spark ML averages the loss over the weights, which sum to the number of rows.
-        estimator = LogisticRegression(
-            weightCol="weight", regParam=self.l2 / size, standardization=False, maxIter=self.max_iterations, tol=self.tolerance
-        )
-        fitted = estimator.fit(examples.for_mllib(size / 2 / examples.non_defaults, size / 2 / examples.defaults))
+        """Fit on all examples by Newton's method, which needs a few passes where L-BFGS needs hundreds."""
         cells = examples.rows.selectExpr(f"posexplode({INPUTS}) AS (input, value)")
-        means = [mean for _, mean in sorted(summarise(cells, ["input"], mean="avg(value)").collect())]
-        return Logistic(fitted.intercept, fitted.coefficients.toArray().tolist(), means)
+        inputs = sorted(summarise(cells, ["input"], mean="avg(value)", varies="min(value) < max(value)").collect())
+        # A constant input would make the normal equations singular; its weight is 0 anyway.
+        varying = [item.input for item in inputs if item.varies]
+        size = examples.defaults + examples.non_defaults
+        features = array_of(f"{INPUTS}[{index}]" for index in varying)
+        weighted = examples.for_mllib(size / 2 / examples.non_defaults, size / 2 / examples.defaults, features)
+
+        def solve(curvature: float, tolerance: float) -> Logistic:
+            estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=tolerance)
+            fitted = estimator.setRegParam(self.l2 / curvature).fit(weighted)
+            weights = dict(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
+            coefficients = [weights.get(item.input, 0.0) for item in inputs]
+            return Logistic(fitted.intercept, coefficients, [item.mean for item in inputs])
+
+        # Spark ML scales the penalty by the curvature of the loss at the solution, so a rough fit measures that first.
+        rough = solve(size / 4, tolerance=0.05).predict(weighted)
+        return solve(summarise(rough, total=f"sum(weight * {SCORE} * (1 - {SCORE}))").first().total, tolerance=1e-5)

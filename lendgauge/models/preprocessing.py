@@ -20,7 +20,7 @@ from lendgauge.sources.store import Store
 # and one-hot encodes text. For trees, a level is replaced by its training risk, so one split can part many levels.
 RAW, SKEW_TREATED, LINEAR = "raw", "skew_treated", "linear"
 
-MOST_SLOTS = 4096
+MOST_SLOTS = 4000
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from lendgauge.operators.joins import lookup
 from lendgauge.session import pin
 
 SLICE = "_slice"
-FEWEST_SLICES, MOST_SLICES = 32, 32_768
+FEWEST_SLICES, MOST_SLICES = 128, 32_768
 TOP_K_LANES = 64
 
 

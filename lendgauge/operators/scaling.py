@@ -10,7 +10,7 @@ from lendgauge.functions.numbers import finite
 from lendgauge.functions.syntax import literal, one_of, quoted, recode
 from lendgauge.operators.frames import derive, summarise, table_of
 from lendgauge.operators.quantiles import order_statistics, present_values
-from lendgauge.session import pin
+from lendgauge.session import pin, spread
 
 CLIP_PERCENTS = (1, 99)
 
@@ -92,18 +92,22 @@ def _log_likelihoods(histogram: DataFrame, grids: Mapping[str, tuple[float, floa
     Values are transformed relative to the median, which keeps their variance accurate at extreme powers.
     """
     centre, spacing = (recode("feature", {name: grid[part] for name, grid in grids.items()}) for part in (0, 1))
-    points = histogram.where(one_of("feature", grids))
+    points = derive(histogram.where(one_of("feature", grids)), centre=centre, spacing=spacing)
     points = points.selectExpr("*", f"explode(sequence({-_GRID_POINTS}, {_GRID_POINTS})) AS point")
-    points = derive(points, power=f"{centre} + point * {spacing}")
-    own, size, anchor = "if(median >= 0, power, 2 - power)", "log1p(abs(value))", "log1p(abs(median))"
-    across_zero = f"-({_box_cox(f'2 - {own}', size)} + {_box_cox(own, anchor)}) * exp(-{own} * {anchor})"
-    points = derive(points, y=f"if((value >= 0) = (median >= 0), {_box_cox(own, f'{size} - {anchor}')}, {across_zero})")
+    across_zero = f"-({_box_cox('2 - own', 'size')} + {_box_cox('own', 'anchor')}) * exp(-own * anchor)"
+    points = project(
+        points,
+        *("feature", "point", "copies", "value", "size", "anchor"),
+        power="centre + point * spacing",
+        own="if(median >= 0, power, 2 - power)",
+        y=f"if((value >= 0) = (median >= 0), {_box_cox('own', 'size - anchor')}, {across_zero})",
+    )
 
     def mean(value: str) -> str:
         return f"(sum(copies * {value}) / sum(copies))"
 
-    log_variance = f"ln({mean('y * y')} - pow({mean('y')}, 2)) + 2 * max({own} * {anchor})"
-    likelihood = f"(max(power) - 1) * {mean(f'sign(value) * {size}')} - ({log_variance}) / 2"
+    log_variance = f"ln({mean('y * y')} - pow({mean('y')}, 2)) + 2 * max(own * anchor)"
+    likelihood = f"(max(power) - 1) * {mean('sign(value) * size')} - ({log_variance}) / 2"
     curves = {name: [-math.inf] * (2 * _GRID_POINTS + 1) for name in grids}
     for point in summarise(points, ["feature", "point"], likelihood=likelihood).collect():
         if point.likelihood is not None and math.isfinite(point.likelihood):
@@ -122,7 +126,8 @@ def fit_powers(train: DataFrame, rules: Rules) -> dict[str, PowerFit]:
         return {}
     values = present_values(apply_rules(train, varying), list(varying))
     medians = recode("feature", {name: rule.median for name, rule in varying.items()})
-    histogram = pin(derive(summarise(values, ["feature", "value"], copies="count(*)"), median=medians))
+    histogram = spread(pin(summarise(values, ["feature", "value"], copies="count(*)")), "value")
+    histogram = derive(histogram, median=medians, size="log1p(abs(value))", anchor=f"log1p(abs({medians}))")
 
     fits, grids = {}, dict.fromkeys(varying, (1.0, _FIRST_SPACING))
     for _ in range(_MOST_SEARCH_PASSES):

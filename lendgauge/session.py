@@ -22,6 +22,8 @@ def build_session(app_name: str = "lendgauge") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # The JVM never compiles a longer method, and cleaning all columns at once would generate one.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
@@ -47,6 +49,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a stored or pinned table out to all cores if it has fewer partitions. A large table is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.select(key).rdd.getNumPartitions() < cores else rows
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent tasks that each start Spark jobs, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

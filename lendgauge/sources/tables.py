@@ -7,15 +7,22 @@ from lendgauge.functions.syntax import one_of
 from lendgauge.operators.cleaning import clean
 from lendgauge.operators.features import add_features
 from lendgauge.operators.metrics import usable_scores
-from lendgauge.schema import SPLIT
+from lendgauge.schema import ROW_ID, SPLIT
+from lendgauge.session import spread
 from lendgauge.sources import files
 
 LOAN_BOOK, MODEL_SCORES, OUTCOME_UPDATES = "loan_book", "model_scores", "outcome_updates"
 
+_SIZEABLE_BYTES = 2**21
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, or an error that lists the tables there are."""
-    path = f"{data_dir}/{name}.parquet"
+    path = _table_path(data_dir, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"There is no table {name} in {data_dir}. Found: {files.list_names(spark, data_dir)}.")
     return spark.read.parquet(path)
@@ -32,7 +39,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def cleaned_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book, cleaned and with its quality flags."""
-    return clean(read_table(spark, data_dir, LOAN_BOOK))
+    book = read_table(spark, data_dir, LOAN_BOOK)
+    # Cleaning costs much more than reading, so a book in one sizeable file is worth dealing out first.
+    sizeable_file = files.file_size(spark, _table_path(data_dir, LOAN_BOOK)) > _SIZEABLE_BYTES
+    return clean(spread(book, ROW_ID) if sizeable_file else book)
 
 
 def engineered_book(spark: SparkSession, data_dir: str) -> DataFrame:
