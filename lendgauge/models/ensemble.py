@@ -60,7 +60,9 @@ class Ensemble(NamedTuple):
         for root in self.roots:
             node = np.full(len(records), root)
             for _ in range(depth):
-                node = np.where(self._goes_left(node, cells[first_cell[node] + records]), self.left[node], self.right[node])
+                node = np.where(
+                    self._goes_left(node, cells[first_cell[node] + records]), self.left[node], self.right[node]
+                )
             sums += self.value[node]
         return sums
 

@@ -33,7 +33,9 @@ class Logistic:
     def explain(self, encoded: DataFrame) -> DataFrame:
         """Add each input's contribution to the log-odds: its weight times its distance from the training mean."""
         pairs = list(zip(self.coefficients, self.means, strict=True))
-        terms = (f"{literal(weight)} * ({INPUTS}[{index}] - {literal(mean)})" for index, (weight, mean) in enumerate(pairs))
+        terms = (
+            f"{literal(weight)} * ({INPUTS}[{index}] - {literal(mean)})" for index, (weight, mean) in enumerate(pairs)
+        )
         base_value = self.intercept + sum(weight * mean for weight, mean in pairs)
         return derive(encoded, **{CONTRIBUTIONS: array_of(terms)}, base_value=literal(base_value))
 

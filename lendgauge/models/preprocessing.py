@@ -39,9 +39,13 @@ class Preprocessing:
     @cached_property
     def inputs(self) -> list[ModelInput]:
         """The model inputs, numbers first."""
-        numbers = [ModelInput(NUMERIC + name, name, f"coalesce({rule.sql(name)}, 0)") for name, rule in self.numbers.items()]
+        numbers = [
+            ModelInput(NUMERIC + name, name, f"coalesce({rule.sql(name)}, 0)") for name, rule in self.numbers.items()
+        ]
         if not self.one_hot:
-            return numbers + [ModelInput(f"risk__{name}", name, quoted(f"{name}_risk")) for name in self.levels.features]
+            return numbers + [
+                ModelInput(f"risk__{name}", name, quoted(f"{name}_risk")) for name in self.levels.features
+            ]
         slots = project(self.levels.table, "slot", "feature", level="if(pooled, '(rare)', level)").distinct()
         slots = sorted(slots.take(MOST_SLOTS + 1))
         if len(slots) > MOST_SLOTS:

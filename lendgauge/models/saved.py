@@ -29,7 +29,9 @@ def model_from_nodes(nodes: DataFrame, records: DataFrame) -> RiskModel:
     return RiskModel(NamedInputs(trees.input_names, records, _features_to_rebuild(trees.input_names, records)), trees)
 
 
-def saved_model_and_records(spark: SparkSession, data_dir: str, split: str | None = None) -> tuple[RiskModel, DataFrame]:
+def saved_model_and_records(
+    spark: SparkSession, data_dir: str, split: str | None = None
+) -> tuple[RiskModel, DataFrame]:
     """The folder's model, and the engineered records of one split or of the whole book."""
     records = engineered_book(spark, data_dir)
     model = model_from_nodes(read_table(spark, data_dir, "tree_nodes"), records)

@@ -41,12 +41,16 @@ class Grower:
         self.bins = np.empty(inputs.shape, np.uint8)
         for index, values in enumerate(inputs):
             distinct = np.unique(values)
-            marks = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
+            marks = distinct if len(distinct) <= BINS else np.quantile(
+                values, np.arange(1, BINS) / BINS, method="lower"
+            )
             below = np.searchsorted(distinct, np.unique(marks[marks < distinct[-1]]))
             self.cuts[index, : len(below)] = (distinct[below] + distinct[below + 1]) / 2
             self.bins[index] = np.searchsorted(self.cuts[index], values, side="right")
 
-    def grow(self, gradient: np.ndarray, hessian: np.ndarray, allowed: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def grow(
+        self, gradient: np.ndarray, hessian: np.ndarray, allowed: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Grow a tree level by level, each node taking the split of the allowed inputs that lowers the loss most."""
         feature, threshold = np.zeros(2**depth, np.int64), np.full(2**depth, np.inf)
         drawn = np.flatnonzero(hessian)

@@ -54,7 +54,9 @@ def with_contributions(encoded: DataFrame, ensemble: Ensemble) -> DataFrame:
         values = ensemble.shapley_values(by_input(inputs))
         return pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * len(values), values.T.ravel())
 
-    return derive(encoded.withColumn(CONTRIBUTIONS, shapley_values(INPUTS)), base_value=literal(ensemble.expected_value))
+    return derive(
+        encoded.withColumn(CONTRIBUTIONS, shapley_values(INPUTS)), base_value=literal(ensemble.expected_value)
+    )
 
 
 class BoostedTrees:

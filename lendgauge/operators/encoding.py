@@ -50,7 +50,9 @@ class LevelCodes:
         weights = ["row_count", "defaults", "levels", "frequent"]
         counted = pin(running_totals(slice_by_range(levels, ["feature", "level"]), ["feature"], ["level"], weights))
         widths = dict(summarise(counted, ["feature"], width="sum(frequent) + 1 - min(frequent)").collect())
-        first_slots = dict(zip(features, accumulate((widths.get(name, 0) for name in features), initial=0), strict=False))
+        first_slots = dict(
+            zip(features, accumulate((widths.get(name, 0) for name in features), initial=0), strict=False)
+        )
         table = project(
             counted,
             "feature",
@@ -79,12 +81,16 @@ class LevelCodes:
             tables = {name: {} for name in self.features}
             for level in sorted(self._few_levels, key=lambda level: -level.row_count):
                 tables[level.feature][level.level] = level[attribute]
-            codes = {f"{name}_{attribute}": recode(_level(name), table, literal(unseen)) for name, table in tables.items()}
+            codes = {
+                f"{name}_{attribute}": recode(_level(name), table, literal(unseen)) for name, table in tables.items()
+            }
             return derive(rows, **codes)
         for name in self.features:
             known = project(self.table.where(f"feature = {literal(name)}"), _level="level", _code=attribute)
             matched = lookup(derive(rows, _level=_level(name)), known, ["_level"], "left")
-            rows = derive(matched, **{f"{name}_{attribute}": f"coalesce(_code, {literal(unseen)})"}).drop("_level", "_code")
+            rows = derive(
+                matched, **{f"{name}_{attribute}": f"coalesce(_code, {literal(unseen)})"}
+            ).drop("_level", "_code")
         return rows
 
     def ordinal(self, rows: DataFrame) -> DataFrame:

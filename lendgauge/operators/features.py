@@ -47,7 +47,9 @@ CREDIT_FEATURES = {
     "income_band": band(INCOME, {"<=50K": 50e3, "50K-75K": 75e3, "75K-100K": 100e3, "100K-150K": 150e3}, ">150K"),
     "interest_rate_band": band("interest_rate", {"<=8%": 8, "8%-12%": 12, "12%-16%": 16, "16%-20%": 20}, ">20%"),
     "tenure_band": band("tenure_years", {"<=1Y": 1, "1Y-3Y": 3, "3Y-5Y": 5}, ">5Y"),
-    "loan_to_income_band": band(LOAN_TO_INCOME, {"<=10%": 0.1, "10%-25%": 0.25, "25%-50%": 0.5, "50%-100%": 1}, ">100%"),
+    "loan_to_income_band": band(
+        LOAN_TO_INCOME, {"<=10%": 0.1, "10%-25%": 0.25, "25%-50%": 0.5, "50%-100%": 1}, ">100%"
+    ),
     "high_interest_flag": marker("interest_rate", ">= 16"),
     "long_tenure_flag": marker("tenure_years", "> 5"),
     "high_loan_to_income_flag": marker(LOAN_TO_INCOME, "> 0.5"),

@@ -146,7 +146,9 @@ def rank_models(metrics: DataFrame) -> DataFrame:
     """Add `selection_rank` to the validation rows of `ranking_metrics`, which has one row per model and split."""
     # Rounding keeps the order in which doubles were summed from deciding between equal models.
     order = f"round(pr_auc, 12) DESC, round(roc_auc, 12) DESC NULLS LAST, balanced_accuracy DESC, mcc DESC, {MODEL}"
-    return derive(metrics, selection_rank=f"if({SPLIT} = {literal(VALIDATION)}, row_number() {over([SPLIT], order)}, NULL)")
+    return derive(
+        metrics, selection_rank=f"if({SPLIT} = {literal(VALIDATION)}, row_number() {over([SPLIT], order)}, NULL)"
+    )
 
 
 def approx_ranking_metrics(
@@ -175,7 +177,9 @@ def approx_ranking_metrics(
     crowded = project(estimates.where("NOT close_enough"), *keys)
     if not crowded.isEmpty():
         results.append(ranking_metrics(lookup(scores, crowded, keys), keys, score, target))
-    return project(stack(results), *keys, "row_count", "default_count", approx_roc_auc="roc_auc", approx_pr_auc="pr_auc")
+    return project(
+        stack(results), *keys, "row_count", "default_count", approx_roc_auc="roc_auc", approx_pr_auc="pr_auc"
+    )
 
 
 def weak_segments(

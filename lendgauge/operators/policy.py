@@ -124,7 +124,9 @@ def usage_of(name: str) -> Usage:
         if name in names:
             return usage
     family = _classify(name, _FAMILIES, "baseline_candidate")
-    return Usage(family, "include_conservative_baseline", "include_in_baseline", "It is known when the loan is granted.")
+    return Usage(
+        family, "include_conservative_baseline", "include_in_baseline", "It is known when the loan is granted."
+    )
 
 
 def allowed_features(columns: Iterable[str], policies: Sequence[str] = INCLUDING_POLICIES) -> list[str]:
@@ -175,7 +177,9 @@ def column_roles(rows: DataFrame, columns: Sequence[str], target: str = TARGET)
     by_type = dict.fromkeys(numeric_columns(rows), "numeric_feature")
     by_type |= dict.fromkeys(text_columns(rows), "categorical_feature")
     patterns, types = {"target": f"^{re.escape(target)}$"} | _ROLES, dict(rows.dtypes)
-    records = [(name, types[name], _classify(name, patterns, by_type.get(name, "unknown_or_mixed"))) for name in columns]
+    records = [
+        (name, types[name], _classify(name, patterns, by_type.get(name, "unknown_or_mixed"))) for name in columns
+    ]
     return table_of(rows.sparkSession, records, "column_name string, data_type string, column_role string")
 
 
@@ -187,10 +191,14 @@ def leakage_review(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cleaning_advice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The recommended use of each cleaned column, and whether it is free of every reservation."""
-    records = [(name, _classify(name, _CLEANING_ADVICE, "candidate_after_leakage_and_quality_review")) for name in columns]
+    records = [
+        (name, _classify(name, _CLEANING_ADVICE, "candidate_after_leakage_and_quality_review")) for name in columns
+    ]
     advice = table_of(rows.sparkSession, records, "column_name string, recommended_use string")
     favoured, doubted = literal("candidate|include|model"), literal("exclude|audit|monitor|leakage|target|identifier")
-    return advice.selectExpr("*", f"recommended_use RLIKE {favoured} AND recommended_use NOT RLIKE {doubted} AS is_baseline")
+    return advice.selectExpr(
+        "*", f"recommended_use RLIKE {favoured} AND recommended_use NOT RLIKE {doubted} AS is_baseline"
+    )
 
 
 def flag_dictionary(rows: DataFrame) -> DataFrame:
@@ -201,7 +209,9 @@ def flag_dictionary(rows: DataFrame) -> DataFrame:
         for name in rows.columns
         if (kind := _classify(name, kinds, ""))
     ]
-    return table_of(rows.sparkSession, records, "field string, field_type string, meaning string, is_quality_signal boolean")
+    return table_of(
+        rows.sparkSession, records, "field string, field_type string, meaning string, is_quality_signal boolean"
+    )
 
 
 def column_lineage(before: DataFrame, after: DataFrame) -> DataFrame:

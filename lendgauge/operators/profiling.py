@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, IntegralType
 
 from lendgauge.functions.numbers import grade, labelled, percent, ratio, ratio_or_zero, total
-from lendgauge.functions.syntax import array_of, first_match, literal, one_of, over, quoted, recode
+from lendgauge.functions.syntax import array_of, first_match, literal, one_of, quoted, recode
 from lendgauge.functions.text import humanised
 from lendgauge.operators.features import LEVEL_ORDERS
 from lendgauge.operators.frames import derive, melt, melt_segments, project, side_by_side, stack, summarise, unfold
@@ -171,7 +171,9 @@ def feature_catalog(rows: DataFrame, columns: Sequence[str], policy: DataFrame,
         example="coalesce(text, string(whole), string(number))",
     )
     commonest = top_k(values, ["feature"], "copies DESC", "example", examples)
-    listing = summarise(commonest, ["feature"], example_values="sort_array(collect_list(struct(-copies, example))).example")
+    listing = summarise(
+        commonest, ["feature"], example_values="sort_array(collect_list(struct(-copies, example))).example"
+    )
     return side_by_side(["feature"], policy.where(one_of("feature", columns)), listing)
 
 
@@ -262,7 +264,9 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], **groups: str) -> Da
     """Per group and column: `row_count` and `missing_count`. Counted in one wide pass, then made long."""
     counts = {f"_missing_{index}": f"count_if({quoted(name)} IS NULL)" for index, name in enumerate(columns)}
     wide = summarise(derive(rows, **groups), list(groups), row_count="count(*)", **counts)
-    entries = ({"column_name": literal(name), "missing_count": count} for name, count in zip(columns, counts, strict=True))
+    entries = (
+        {"column_name": literal(name), "missing_count": count} for name, count in zip(columns, counts, strict=True)
+    )
     return unfold(wide, entries, *groups, "row_count")
 
 
@@ -317,12 +321,16 @@ def level_distribution(
 
 def sheet_grains(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The `grain_summary` of each source sheet."""
-    return per_table({name: grain_summary(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet")
+    return per_table(
+        {name: grain_summary(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet"
+    )
 
 
 def sheet_profiles(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The `column_profile` of each source sheet."""
-    return per_table({name: column_profile(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet")
+    return per_table(
+        {name: column_profile(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet"
+    )
 
 
 def cleaning_audit(raw: DataFrame, cleaned: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

@@ -82,7 +82,9 @@ def median_of(values: DataFrame, keys: Sequence[str], into: str = "median", weig
     return project(quantiles(values, keys, [1], 2, weight), *keys, **{into: "quantiles[0]"})
 
 
-def median_columns(values: DataFrame, keys: Sequence[str], medians: Mapping[str, str], by: str = "feature") -> DataFrame:
+def median_columns(
+    values: DataFrame, keys: Sequence[str], medians: Mapping[str, str], by: str = "feature"
+) -> DataFrame:
     """One row per group with a column per entry of `medians`: the median of the rows with that `by` value."""
     columns = {name: f"max(median) FILTER (WHERE {quoted(by)} = {literal(part)})" for name, part in medians.items()}
     return summarise(median_of(values, [*keys, by]), keys, **columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.functions.numbers import finite
 from lendgauge.functions.syntax import literal, one_of, quoted, recode
-from lendgauge.operators.frames import derive, summarise, table_of
+from lendgauge.operators.frames import derive, project, summarise, table_of
 from lendgauge.operators.quantiles import order_statistics, present_values
 from lendgauge.session import pin, spread
 
@@ -73,7 +73,9 @@ def fit_clipping(train: DataFrame, features: Sequence[str], percents: tuple[int,
     rows = train.count()
     tails = [divmod((rows - 1) * pct, 100) for pct in percents]
     filled_positions = [position + side for position, _ in tails for side in (0, 1)]
-    originals = [f"least(greatest({j} - {shift}, 0), n - 1)" for j in filled_positions for shift in (f"({rows} - n)", 0)]
+    originals = [
+        f"least(greatest({j} - {shift}, 0), n - 1)" for j in filled_positions for shift in (f"({rows} - n)", 0)
+    ]
     picks = order_statistics(present_values(train, features), ["feature"], ["(n - 1) DIV 2", "n DIV 2", *originals])
 
     rules = dict.fromkeys(features, NumericRule())

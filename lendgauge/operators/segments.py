@@ -119,7 +119,9 @@ def high_risk_segments(shares: DataFrame, min_rows: int = 250, min_lift: float =
     """From `segment_shares`, the sizeable segments that default markedly more often than the book, ranked."""
     risky = shares.where(f"row_count >= {min_rows} AND default_rate_lift >= {literal(min_lift)}")
     figures = ("row_count", "default_rate_pct", "default_rate_lift", "exposure", "exposure_at_risk")
-    return project(_ranked(risky, ["default_rate_lift", "row_count"], "place"), *SEGMENT, *figures, risk_rank="int(place)")
+    return project(
+        _ranked(risky, ["default_rate_lift", "row_count"], "place"), *SEGMENT, *figures, risk_rank="int(place)"
+    )
 
 
 def exposure_ranking(shares: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> DataFrame:
@@ -128,7 +130,14 @@ def exposure_ranking(shares: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> Dat
         _ranked(shares, ["exposure"], "exposure_rank"),
         *SEGMENT,
         *OUTCOME_FIGURES,
-        *("default_rate_lift", "exposure", "average_exposure", "exposure_share_pct", "exposure_at_risk", "exposure_rank"),
+        *(
+            "default_rate_lift",
+            "exposure",
+            "average_exposure",
+            "exposure_share_pct",
+            "exposure_at_risk",
+            "exposure_rank",
+        ),
         low_sample=f"row_count < {min_rows}",
     )
 

@@ -11,7 +11,9 @@ OUTCOMES = "outcomes"
 
 def merge_into(store: Store, claims: DataFrame) -> DataFrame:
     """Merge claims into the stored outcome table. Merging the same ones again changes nothing."""
-    return store.update(OUTCOMES, lambda stored: merge_claims(claims) if stored is None else merge_claims(stored, claims))
+    return store.update(
+        OUTCOMES, lambda stored: merge_claims(claims) if stored is None else merge_claims(stored, claims)
+    )
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

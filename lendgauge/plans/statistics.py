@@ -37,7 +37,9 @@ def action_register(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def strongest(name: str, area: _Area) -> DataFrame:
         notable = tables[area.table].where(f"{area.notable_if} AND {area.strength} IS NOT NULL")
-        findings = project(notable, area=literal(name), subject=area.subject, detail=area.detail, strength=area.strength)
+        findings = project(
+            notable, area=literal(name), subject=area.subject, detail=area.detail, strength=area.strength
+        )
         return findings.orderBy(["strength", "subject", "detail"], ascending=[False, True, True]).limit(1)
 
     return stack(strongest(name, area) for name, area in _AREAS.items())

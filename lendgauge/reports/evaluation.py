@@ -89,7 +89,9 @@ def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business segments in which each model misses defaults or raises false alarms."""
-    return metrics.weak_segments(labelled_scores(spark, data_dir, TEST), engineered_book(spark, data_dir), BUSINESS_SEGMENTS)
+    return metrics.weak_segments(
+        labelled_scores(spark, data_dir, TEST), engineered_book(spark, data_dir), BUSINESS_SEGMENTS
+    )
 
 
 def risk_limit_status(spark: SparkSession, data_dir: str) -> DataFrame:

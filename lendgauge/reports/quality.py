@@ -28,13 +28,18 @@ def missingness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness of every column, graded before and after cleaning."""
     book = read_table(spark, data_dir, LOAN_BOOK)
     stages = {"raw": book, "cleaned": clean(book)}
-    grades = {name: profiling.missingness_grades(profiling.column_profile(rows, RECORD_COLUMNS)) for name, rows in stages.items()}
+    grades = {
+        name: profiling.missingness_grades(profiling.column_profile(rows, RECORD_COLUMNS))
+        for name, rows in stages.items()
+    }
     return profiling.per_table(grades, "stage")
 
 
 def missingness_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether missing values go together with default."""
-    return profiling.missingness_by_target(cleaned_book(spark, data_dir), [name for name in CLEANED_COLUMNS if name != TARGET])
+    return profiling.missingness_by_target(
+        cleaned_book(spark, data_dir), [name for name in CLEANED_COLUMNS if name != TARGET]
+    )
 
 
 def column_role_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ def sheet_grain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The governance role, completeness, distinct count and commonest value of every raw sheet column."""
-    return sheet_profiles(read_sheets(spark, data_dir)).drop("data_type", "non_null_count", "is_binary", "is_integer_like")
+    return sheet_profiles(read_sheets(spark, data_dir)).drop(
+        "data_type", "non_null_count", "is_binary", "is_integer_like"
+    )
 
 
 def merge_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def categorical_psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's highest PSI over the held-out splits, with its grade."""
-    return drift.worst_drift(drift.drift_summary(drift.bucket_counts(cleaned_book(spark, data_dir), APPLICATION_NUMBERS, TEXT_COLUMNS)))
+    return drift.worst_drift(
+        drift.drift_summary(drift.bucket_counts(cleaned_book(spark, data_dir), APPLICATION_NUMBERS, TEXT_COLUMNS))
+    )
 
 
 def ks_split_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,14 @@ def stream_portfolio_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep monthly default and exposure figures per product up to date. Rows without event time are quarantined."""
-    store, arriving = Store(spark, output_dir, "portfolio_kpi_stream"), _arriving_records(spark, data_dir, files_per_batch)
+    store, arriving = Store(
+        spark, output_dir, "portfolio_kpi_stream"
+    ), _arriving_records(spark, data_dir, files_per_batch)
     dated = clean(arriving.where("reported_at IS NOT NULL"))
     groups = {"report_month": month_of("reported_at"), "loan_category": level_of("loan_category")}
-    figures = summarise(derive(dated, **groups), list(groups), **{name: headline_figures()[name] for name in _PRODUCT_FIGURES})
+    figures = summarise(
+        derive(dated, **groups), list(groups), **{name: headline_figures()[name] for name in _PRODUCT_FIGURES}
+    )
 
     def publish(kpis: DataFrame, _batch: int) -> None:
         store.write("kpis", kpis)
@@ -94,7 +98,9 @@ def stream_refresh_checks(
     def check(rows: DataFrame, batch: int) -> None:
         keyed = rows.where(HAS_RECORD_KEY).select(*RECORD_KEY, "load_date")
         earliest = History(store, "earliest_loads", batch).upsert(keyed, RECORD_KEY, "-unix_date(load_date)")
-        moves = unfold(earliest, [{"load_date": "load_date", "change": "1"}, {"load_date": "replaced.load_date", "change": "-1"}])
+        moves = unfold(
+            earliest, [{"load_date": "load_date", "change": "1"}, {"load_date": "replaced.load_date", "change": "-1"}]
+        )
         counts = summarise(
             rows,
             ["load_date"],
@@ -127,10 +133,14 @@ def stream_review_queue(
 
     A reloaded record replaces or clears its entry. Rows without a record key are quarantined.
     """
-    store, arriving = Store(spark, output_dir, "review_queue_stream"), _arriving_records(spark, data_dir, files_per_batch)
+    store, arriving = Store(
+        spark, output_dir, "review_queue_stream"
+    ), _arriving_records(spark, data_dir, files_per_batch)
     model, _ = saved_model_and_records(spark, data_dir)
     scored = model.score(add_features(clean(arriving.where(HAS_RECORD_KEY))))
-    entries = project(scored, *RECORD_KEY, ROW_ID, "loaded_at", SCORE, "amount", queued=f"{SCORE} >= {literal(threshold)}")
+    entries = project(
+        scored, *RECORD_KEY, ROW_ID, "loaded_at", SCORE, "amount", queued=f"{SCORE} >= {literal(threshold)}"
+    )
 
     def enqueue(rows: DataFrame, batch: int) -> None:
         History(store, "queue_changes", batch).upsert(rows, RECORD_KEY, _LATEST_LOAD)

@@ -55,7 +55,9 @@ class History:
 
     def latest_for(self, wanted: DataFrame, like: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """Before this batch, the current row of each key that occurs in `wanted`."""
-        return last_per_key(self.earlier(like).join(project(wanted, *keys).distinct(), list(keys), "left_semi"), keys, order)
+        return last_per_key(
+            self.earlier(like).join(project(wanted, *keys).distinct(), list(keys), "left_semi"), keys, order
+        )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """Remember and return the rows that become their key's current one, which is the last by `order`.
@@ -64,7 +66,9 @@ class History:
         """
         arrived = last_per_key(rows, keys, order)
         current = self.latest_for(rows, rows, keys, order)
-        current = project(current, *keys, _standing=f"struct({order})", replaced=f"struct({listed(rows.drop(*keys).columns)})")
+        current = project(
+            current, *keys, _standing=f"struct({order})", replaced=f"struct({listed(rows.drop(*keys).columns)})"
+        )
         contest = derive(arrived, _claim=f"struct({order})").join(current, list(keys), "left")
         return self._write(contest.where("_standing IS NULL OR _claim > _standing").drop("_claim", "_standing"))
 

@@ -26,7 +26,9 @@ _LATEST_REPORT = "observed_at, update_id"
 
 def _with_bucket(values: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add each score's baseline bucket, which is null for a model without a baseline."""
-    return derive(lookup(values, cuts, [MODEL], "left"), bucket=f"nvl2(cuts, {bucket_among('value', 'cuts', DECILES - 1)}, NULL)")
+    return derive(
+        lookup(values, cuts, [MODEL], "left"), bucket=f"nvl2(cuts, {bucket_among('value', 'cuts', DECILES - 1)}, NULL)"
+    )
 
 
 def _score_baseline(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +38,9 @@ def _score_baseline(spark: SparkSession, data_dir: str, store: Store) -> tuple[D
     test = read_table(spark, data_dir, MODEL_SCORES).where(f"{_SOUND} AND {SPLIT} = {literal(TEST)}")
     values = pin(project(test, SCORE_ID, MODEL, value=f"{SCORE} + 0D").distinct())
     cuts = store.write("baseline_cuts", baseline_cuts(values, [MODEL]))
-    return cuts, store.write("baseline_counts", summarise(_with_bucket(values, cuts), [MODEL, "bucket"], copies="count(*)"))
+    return cuts, store.write(
+        "baseline_counts", summarise(_with_bucket(values, cuts), [MODEL, "bucket"], copies="count(*)")
+    )
 
 
 def _score_drift(totals: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -70,7 +74,9 @@ def stream_score_drift(
     def watch(rows: DataFrame, batch: int) -> None:
         new = _with_bucket(History(store, "scores", batch).keep_new(rows, SCORE_ID), cuts)
         keys = [*_MONTH, "bucket"]
-        counts = summarise(new, keys, copies="count(*)", mass="sum(value)", flagged=f"count_if(value >= {literal(threshold)})")
+        counts = summarise(
+            new, keys, copies="count(*)", mass="sum(value)", flagged=f"count_if(value >= {literal(threshold)})"
+        )
         store.write("drift", _score_drift(History(store, "bucket_totals", batch).add_up(counts, keys), baseline))
 
     sound = project(arriving.where(_SOUND_AND_DATED), SCORE_ID, MODEL, score_month=month_of("scored_at"), value=SCORE)

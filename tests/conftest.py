@@ -16,7 +16,9 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         # The tests run many short queries, which gain nothing from the JVM's slow optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        )
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,7 +47,13 @@ def local_book(data_dir):
 @pytest.fixture(scope="module")
 def side_by_side(request):
     """Start a task for each selected value of a test parameter. One small query alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
     with ThreadPoolExecutor(6) as pool:
-        yield lambda parameter, task: {case[parameter]: pool.submit(task, case[parameter]) for case in cases if parameter in case}
+        yield lambda parameter, task: {
+            case[parameter]: pool.submit(task, case[parameter]) for case in cases if parameter in case
+        }
         pool.shutdown(cancel_futures=True)

@@ -14,13 +14,17 @@ def test_binned_ranking_metrics_stay_within_tolerance_even_for_crowded_scores(sp
     risk = random.random(3000)
     labels = random.random(3000) < risk**3
     models = {"spread": risk, "crowded": 0.5 + risk * 1e-9}
-    records = [(n, name, "test", int(labels[n]), float(values[n])) for name, values in models.items() for n in range(3000)]
+    records = [
+        (n, name, "test", int(labels[n]), float(values[n])) for name, values in models.items() for n in range(3000)
+    ]
     found = keyed(metrics.approx_ranking_metrics(scores_of(spark, records), ["model_name"]), "model_name")
 
     roc_auc = (risk[labels][:, None] > risk[~labels]).mean()
     pr_auc = np.mean([labels[risk >= score].mean() for score in risk[labels]])
     for name in models:
-        assert found[name][1:] == (3000, labels.sum(), pytest.approx(roc_auc, abs=0.002), pytest.approx(pr_auc, abs=0.005))
+        assert found[name][1:] == (
+            3000, labels.sum(), pytest.approx(roc_auc, abs=0.002), pytest.approx(pr_auc, abs=0.005)
+        )
 
 
 def test_cap_and_floor_are_relaxed_only_where_they_cannot_be_met(spark):
@@ -44,7 +48,9 @@ def test_threshold_stage_stops_without_usable_scores(spark, tmp_path):
 
 
 def test_typed_in_limits_are_read(spark):
-    typed = {"> 26.5%": 0.265, "<.2": 0.2, " $1.3m ": 1.3e6, "> $120,000": 12e4, "-5 % or 7": -0.05, "soon": None, None: None}
+    typed = {
+        "> 26.5%": 0.265, "<.2": 0.2, " $1.3m ": 1.3e6, "> $120,000": 12e4, "-5 % or 7": -0.05, "soon": None, None: None
+    }
     parsed = table_of(spark, [(text,) for text in typed], "text string").selectExpr(limits.limit_value("text"))
     assert same([value for (value,) in parsed.collect()], list(typed.values()))
 
@@ -52,7 +58,11 @@ def test_typed_in_limits_are_read(spark):
 def test_derived_limits_can_be_monitored(spark):
     tested = table_of(spark, [(0.93, 0.62, None)], "test_review_rate double, test_recall double, test_precision double")
     register = limits.limit_register(limits.with_derived_limits(tested))
-    month = table_of(spark, [("model", 0.99, 0.40, 0.2)], "model_name string, review_rate double, recall double, precision double")
+    month = table_of(
+        spark, [("model", 0.99, 0.40, 0.2)], "model_name string, review_rate double, recall double, precision double"
+    )
     statuses = keyed(limits.limit_status(month, register, ["model_name"]).join(register, "limit_id"), "metric")
-    assert [statuses[name].status for name in ("review_rate", "recall", "precision")] == ["warning", "breach", "baseline_only"]
+    assert [
+        statuses[name].status for name in ("review_rate", "recall", "precision")
+    ] == ["warning", "breach", "baseline_only"]
     assert statuses["review_rate"].breach_value == 1

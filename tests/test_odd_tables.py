@@ -62,8 +62,12 @@ def odd_dir(spark, tmp_path_factory):
     book = book_of(spark, [{name: next(choices) for name, choices in values.items()} for _ in range(420)])
     probabilities = cycle([0.0, -0.0, 0.5, 1.0, 0.29, 0.56, math.nextafter(0.57, 0), math.nan, None, 1.5, 0.005])
     scores = [(n, "edges", "test" if n % 4 == 0 else "validation", n % 3 % 2, next(probabilities)) for n in range(300)]
-    scores += [(1000, "copies", "validation", 1, 0.7)] * 40 + [(1001 + n, "copies", "validation", 0, 0.7) for n in range(7)]
-    scores += [(2000, "alone", "validation", 0, 1.0), (2001, None, "validation", 1, 0.2), (2002, "edges", "test", 9, 0.2)]
+    scores += [(1000, "copies", "validation", 1, 0.7)] * 40 + [
+        (1001 + n, "copies", "validation", 0, 0.7) for n in range(7)
+    ]
+    scores += [
+        (2000, "alone", "validation", 0, 1.0), (2001, None, "validation", 1, 0.2), (2002, "edges", "test", 9, 0.2)
+    ]
     scores += [(3000 + n, "three", "validation", 1, 0.001 * n) for n in range(3)]
     return write_tables(tmp_path_factory.mktemp("odd"), book, scores_of(spark, scores))
 

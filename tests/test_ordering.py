@@ -96,4 +96,6 @@ def test_top_k_breaks_ties_by_the_given_column(values, local):
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, values, local, broadcast_rows):
     codes = {"tied": 1, None: 2, "absent": 3}
     table = table_of(spark, codes.items(), "name string, code int")
-    assert column(lookup(values, table, ["name"], "left", broadcast_rows), "code") == [codes.get(name) for name in local.name]
+    assert column(
+        lookup(values, table, ["name"], "left", broadcast_rows), "code"
+    ) == [codes.get(name) for name in local.name]

@@ -54,11 +54,15 @@ def test_clipping_bounds_are_those_of_the_filled_values(spark, missing):
 
 def test_levels_encode_alike_whether_inlined_or_joined(spark):
     schema = "row_id int, home string, tier string, defaulter bigint"
-    train = table_of(spark, [(0, "Rent", "A", 0)] * 3 + [(0, None, "A", 1)] * 2 + [(0, "Own", "A", 0), (0, "Boat", "A", 0)], schema)
+    train = table_of(
+        spark, [(0, "Rent", "A", 0)] * 3 + [(0, None, "A", 1)] * 2 + [(0, "Own", "A", 0), (0, "Boat", "A", 0)], schema
+    )
     rows = table_of(spark, [(1, "Rent", "A", 0), (2, None, "G", 0), (3, "Own", "A", 0), (4, "Tent", None, 0)], schema)
     inlined = LevelCodes.fit(train, ["home", "tier"], min_rows=2)
     for levels in (inlined, LevelCodes(inlined.table, inlined.features, inline_levels=0)):
-        encoded = sorted(levels.ordinal(levels.one_hot(rows)).select("row_id", "width", "active_slots", "home_code").collect())
+        encoded = sorted(
+            levels.ordinal(levels.one_hot(rows)).select("row_id", "width", "active_slots", "home_code").collect()
+        )
         assert encoded == [(1, 4, [0, 3], 2), (2, 4, [1], 3), (3, 4, [2, 3], 1), (4, 4, [], -1)]
 
 
@@ -68,7 +72,9 @@ def test_levels_outside_the_documented_order_are_reported(spark):
 
 
 def test_column_groups_are_validated_when_read(spark, tmp_path):
-    groups = {"target": "defaulter", "split_column": "split", "id_columns": []} | dict.fromkeys(GROUP_KEYS.values(), ["id", "gone"])
+    groups = {
+        "target": "defaulter", "split_column": "split", "id_columns": []
+    } | dict.fromkeys(GROUP_KEYS.values(), ["id", "gone"])
 
     def read(document):
         (tmp_path / "groups.json").write_text(json.dumps(document))
@@ -82,6 +88,8 @@ def test_column_groups_are_validated_when_read(spark, tmp_path):
 
 
 def test_a_blocked_field_fails_the_policy_check(spark):
-    rows = spark.range(1).selectExpr("id AS user_id", "0 AS defaulter", "'train' AS split", "1 AS amount", "1 AS total_payment")
+    rows = spark.range(1).selectExpr(
+        "id AS user_id", "0 AS defaulter", "'train' AS split", "1 AS amount", "1 AS total_payment"
+    )
     checks = keyed(policy.policy_checks(rows), "check_name")
     assert [name for name, check in checks.items() if not check.passed] == ["no_blocked_fields"]

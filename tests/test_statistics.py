@@ -39,7 +39,9 @@ def classes(book, feature):
 
 def chi_square(book, feature, corrected=True):
     book = book[book.defaulter.isin([0, 1])]
-    table = pd.crosstab(book[feature].astype(object).where(book[feature].notna(), "Missing").astype(str), book.defaulter)
+    table = pd.crosstab(
+        book[feature].astype(object).where(book[feature].notna(), "Missing").astype(str), book.defaulter
+    )
     expected = np.outer(table.sum(axis=1), table.sum()) / len(book)
     deviations = np.maximum(abs(table.to_numpy() - expected) - 0.5 * (corrected and len(table) == 2), 0)
     statistic = (deviations**2 / expected).sum()
@@ -159,7 +161,10 @@ def approx_column_profile(result, book):
         assert row.non_null_count == len(values)
         assert row.approx_unique_values == pytest.approx(values.nunique(), rel=0.05, abs=2)
         if row.p50 is not None:
-            assert all(stands_near(*pair, tolerance=0.001) for pair in zip(row[3:], [values] * 5, (0.01, 0.25, 0.5, 0.75, 0.99)))
+            assert all(
+                stands_near(*pair, tolerance=0.001)
+                for pair in zip(row[3:], [values] * 5, (0.01, 0.25, 0.5, 0.75, 0.99))
+            )
 
 
 def approx_segment_medians(result, book):

@@ -16,7 +16,9 @@ from tests.support import assert_matches_definition, keyed
 
 
 def runs_of(spark, *runs):
-    records = [(run_id, "x", datetime(2025, 1, 1), "model", "forest", "train", *documents) for run_id, *documents in runs]
+    records = [
+        (run_id, "x", datetime(2025, 1, 1), "model", "forest", "train", *documents) for run_id, *documents in runs
+    ]
     schema = "run_id bigint, experiment_id string, timestamp_utc timestamp_ntz, model_name string, model_family string"
     return table_of(spark, records, f"{schema}, stage string, params string, metrics string")
 
@@ -25,7 +27,9 @@ def test_run_log_flattens_appends_and_sets_corrupt_runs_aside(spark, tmp_path):
     nested = '{"A": {"b": {"c": 1e-3, "d": {}}}, "on": true, "list": [1, "x y", [null]], "text": "7", "none": null}'
     # These documents are corrupted on purpose.
     corrupt = {2: '{"trees": 3', 3: "[1]", 4: "null", 5: '{"a": NaN}', 6: '{"a": 1} x', 7: ""}
-    first = runs_of(spark, (1, nested, None), (1, nested, None), *((n, "{}", text) for n, text in corrupt.items()), (8, None, "{}"))
+    first = runs_of(
+        spark, (1, nested, None), (1, nested, None), *((n, "{}", text) for n, text in corrupt.items()), (8, None, "{}")
+    )
     store = Store(spark, tmp_path, "experiments")
     append_runs(first, store)
     log = keyed(append_runs(first.union(runs_of(spark, (9, None, '{"auc": 1}'))), store), "run_id", "field")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendgauge.catalog import commands
+from lendgauge.schema import SCORE
 from lendgauge.sources.store import Store
 from tests.support import assert_matches_definition, connect
 
@@ -16,7 +17,7 @@ STREAMS = {
     "stream_matured_performance": (None, None),
     "stream_score_drift": (
         "test",
-        "model_scores WHERE (model_name NOTNULL AND scored_at NOTNULL AND predicted_default_probability BETWEEN 0 AND 1) IS NOT TRUE",
+        f"model_scores WHERE model_name IS NULL OR scored_at IS NULL OR ({SCORE} BETWEEN 0 AND 1) IS NOT TRUE",
     ),
     "stream_refresh_checks": ("train", None),
     "stream_review_queue": (None, "loan_book WHERE user_id IS NULL OR record_sequence IS NULL"),

@@ -79,7 +79,12 @@ def stumps(spark, *splits):
 
 def test_inputs_are_made_from_their_names_and_older_features_are_rebuilt(spark):
     records = clean(book_of(spark, [{"amount": 100.0, "loan_category": "Boat_2"}, {"amount": 5.0}, {}]))
-    nodes = stumps(spark, ("numeric__amount", 5.0, 1.0), ("categorical__loan_category_Boat_2", 0.5, 2.0), ("numeric__amount_log1p", 4.0, 4.0))
+    nodes = stumps(
+        spark,
+        ("numeric__amount", 5.0, 1.0),
+        ("categorical__loan_category_Boat_2", 0.5, 2.0),
+        ("numeric__amount_log1p", 4.0, 4.0),
+    )
     assert column(model_from_nodes(nodes, records).score(records), "margin") == [7.0, 1.0, 0.0]
 
 
