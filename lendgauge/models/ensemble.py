@@ -49,22 +49,19 @@ class Ensemble(NamedTuple):
         leaf_values = self.value * self.is_leaf
         return float(sum(leaf_values[nodes] @ shares for nodes, shares in self._levels()))
 
-    def _goes_left(self, node: np.ndarray | int, values: np.ndarray) -> np.ndarray:
-        return (values < self.threshold[node]) | (np.isnan(values) & self.missing_left[node])
+    def _goes_left(self, node: int, inputs: np.ndarray) -> np.ndarray:
+        values, threshold = inputs[self.feature[node]], self.threshold[node]
+        return ~(values >= threshold) if self.missing_left[node] else values < threshold
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The sum of the leaf values that each record reaches."""
-        records, depth = np.arange(inputs.shape[1]), self.depth
-        cells, first_cell = inputs.ravel(), self.feature * len(records)
-        sums = np.zeros(len(records))
-        for root in self.roots:
-            node = np.full(len(records), root)
-            for _ in range(depth):
-                node = np.where(
-                    self._goes_left(node, cells[first_cell[node] + records]), self.left[node], self.right[node]
-                )
-            sums += self.value[node]
-        return sums
+
+        def value_below(node: int) -> np.ndarray | float:
+            if self.left[node] == self.right[node]:
+                return self.value[node]
+            return np.where(self._goes_left(node, inputs), value_below(self.left[node]), value_below(self.right[node]))
+
+        return sum(map(value_below, self.roots), np.zeros(inputs.shape[1]))
 
     def shapley_values(self, inputs: np.ndarray) -> np.ndarray:
         """The exact Shapley value of each input for each record, unknown inputs being averaged out by cover.
@@ -83,7 +80,7 @@ class Ensemble(NamedTuple):
                 return self.value[node] * reach
             feature = self.feature[node]
             share, follows, factor, slope = tested.get(feature, (1.0, True, 1.0, 0.0))
-            goes_left, by_others, below = self._goes_left(node, inputs[feature]), reach / factor, 0
+            goes_left, by_others, below = self._goes_left(node, inputs), reach / factor, 0
             for child, goes in ((self.left[node], goes_left), (self.right[node], ~goes_left)):
                 child_share, child_follows = share * self.cover[child] / self.cover[node], follows & goes
                 child_factor = child_share * (1 - t) + child_follows * t

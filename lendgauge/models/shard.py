@@ -31,6 +31,12 @@ class Shard:
         probability, weights = 0.5 + 0.5 * np.tanh(self.margins / 2), self.weights * drawn
         return weights * (probability - self.labels), weights * probability * (1 - probability)
 
+    def step(self, leaves: np.ndarray, size: int, slopes: tuple[np.ndarray, ...], rate: float, l2: float) -> np.ndarray:
+        """Move the log-odds by this shard's own Newton step in each leaf, and return both slopes' sums per leaf."""
+        sums = np.array([np.bincount(leaves, slope, size) for slope in slopes])
+        self.margins -= (rate * sums[0] / (sums[1] + l2)).take(leaves)
+        return sums
+
 
 class Grower:
     """Finds splits for a shard, among the quantiles of each input."""

@@ -14,6 +14,13 @@ from lendgauge.functions.text import null_if_missing_word, title_case, trimmed,
 from lendgauge.operators.frames import derive, require_columns
 from lendgauge.schema import FIELDS, LOAN_TO_INCOME, NUMBER_COLUMNS, REPAYMENT_RATIOS, REPAYMENTS, TEXT_COLUMNS, UNKNOWN
 
+# Other names under which source systems deliver a column, in order of preference.
+COLUMN_ALIASES = {
+    "amount": ("loan_amount", "loan_amount_cad"),
+    "total_income_pa": ("annual_income", "annual_income_cad", "income"),
+    "interest_rate": ("interest_rate_pct",),
+}
+
 # Known spellings of a level, and the one that is kept.
 EMPLOYMENT_SPELLINGS = {
     "Self - Employeed": "Self-Employed",
@@ -60,6 +67,16 @@ QUALITY_SIGNALS = tuple(name for name in QUALITY_COLUMNS if name not in REPAYMEN
 QUALITY_FLAGS = tuple(name for name in QUALITY_SIGNALS if not name.endswith("_count"))
 
 
+def with_standard_names(rows: DataFrame) -> DataFrame:
+    """Where a column is absent, give its name to the first of its aliases that is there."""
+    present = set(rows.columns)
+    sources = {
+        name: [source for source in (name, *aliases) if source in present] for name, aliases in COLUMN_ALIASES.items()
+    }
+    renames = {found[0]: name for name, found in sources.items() if found and found[0] != name}
+    return rows.withColumnsRenamed(renames) if renames else rows
+
+
 def coerce_numbers(rows: DataFrame, columns: Iterable[str] = NUMBER_COLUMNS) -> DataFrame:
     """Leave a finite number or null in each column. Text is read as doubles; integers stay as they are."""
     types = dict(rows.dtypes)
@@ -121,5 +138,6 @@ def _count_issues(rows: DataFrame) -> DataFrame:
 
 def clean(book: DataFrame) -> DataFrame:
     """Standardise numbers and text, and add `loan_to_income_ratio` and the `QUALITY_COLUMNS`."""
-    tidy = normalise_text(coerce_numbers(require_columns(book, FIELDS, "The loan book")))
+    book = require_columns(with_standard_names(book), FIELDS, "The loan book")
+    tidy = normalise_text(coerce_numbers(book))
     return _count_issues(_describe_gaps(with_loan_to_income(_repair(tidy))))

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.syntax import listed, quoted
-from lendgauge.operators.frames import derive, project
-from lendgauge.session import pin
+from lendgauge.functions.numbers import total
+from lendgauge.functions.syntax import quoted
+from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.session import pin, slice_count
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 64 * 2**20
-SALTS = 256
+BROADCAST_BYTES = 128 * 2**20
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -21,19 +20,24 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.withColumnsRenamed(copies), F.expr(match), how).drop(*copies.values())
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    """A measured, slightly generous size: each row as text, plus a word per field."""
+    return summarise(table, size=total(f"octet_length(string(struct(*))) + {8 * len(table.columns)}")).first().size
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`. Null keys match.
 
     The table is broadcast only once it has been measured and found small. Otherwise the rows of each
     key are salted over many tasks, and a table row is copied to just the salts that its key occurs with.
     """
-    head = table.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows and head.nbytes <= BROADCAST_BYTES:
-        return _join(rows, F.broadcast(rows.sparkSession.createDataFrame(head, table.schema)), keys, how)
+    table = pin(table)
+    if _size_in_bytes(table) <= broadcast_bytes:
+        return _join(rows, F.broadcast(table), keys, how)
 
     # Equal rows get different salts too; pinning keeps each row's salt fixed if a task is retried.
-    salted = pin(derive(rows, _salt=f"pmod(xxhash64({listed(keys)}, monotonically_increasing_id()), {SALTS})"))
+    salted = pin(derive(rows, _salt=f"int(rand() * {slice_count(rows.sparkSession)})"))
     copies = _join(project(salted, *keys, "_salt").distinct(), table, keys, "inner")
     return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")

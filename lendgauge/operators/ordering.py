@@ -6,42 +6,68 @@ what lies in earlier slices is added from the per-cell totals, of which a group
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.functions.syntax import listed, over, quoted
 from lendgauge.operators.frames import derive, project, stack, summarise
 from lendgauge.operators.joins import lookup
-from lendgauge.session import pin
+from lendgauge.session import MOST_SLICES, pin, slice_count
 
-SLICE = "_slice"
-FEWEST_SLICES, MOST_SLICES = 128, 32_768
-TOP_K_LANES = 64
+SLICE, PART = "_slice", "_part"
 
+# Whether a row lies in a slice that `slice_around_ties` has given to a single value.
+IN_TIE_SLICE = f"{SLICE} % 2 = 1"
 
-def slice_count(spark: SparkSession) -> int:
-    """One slice per shuffle partition, so that a cell is no larger than an ordinary task."""
-    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), FEWEST_SLICES), MOST_SLICES)
+_PROBES_PER_SLICE, _PROBES_PER_TASK = 32, 4096
+_TOP_K_LANES = 32
 
 
-def slice_by_value(rows: DataFrame, column: str, isolate_ties: bool = False, into: str = SLICE) -> DataFrame:
-    """Number the slices of a numeric column that has no nulls.
+def _balancing_cuts(rows: DataFrame, column: str) -> list[float]:
+    """Values that cut a numeric column into slices of about equal size. They never affect a result.
 
-    The cuts come from a quantile sketch. They only balance the work and never affect a result. With
-    `isolate_ties`, each cut gets an odd-numbered slice of its own: every very frequent value is a cut,
-    so even slices are balanced and odd ones hold nothing but ties.
+    Each task deals its rows out to a few lanes, and every lane yields one random row and its size. The work per
+    task and the number of lanes are fixed, unlike with a quantile sketch, which every task sends whole to one.
     """
     slices = slice_count(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
-    splits = [-math.inf]
-    for cut in cuts or [0.0]:
-        if cut > splits[-1]:
-            splits += [cut, math.nextafter(cut, math.inf)] if isolate_ties else [cut]
-    numbering = Bucketizer(splits=[*splits, math.inf], inputCol=column, outputCol=into, handleInvalid="keep")
-    return derive(numbering.transform(rows), **{into: f"bigint({into})"})
+    lane = f"bigint((spark_partition_id() + rand(1)) * {_PROBES_PER_TASK}) % {slices * _PROBES_PER_SLICE}"
+    dealt = project(rows, value=f"double({quoted(column)})", lane=lane, luck="rand(1000003)")
+    lanes = summarise(dealt, ["lane"], value="min_by(value, luck)", size="count(*)").toArrow().sort_by("value")
+    if lanes.num_rows == 0:
+        return [0.0]
+    reached = lanes["size"].to_numpy().cumsum()
+    return lanes["value"].take(np.searchsorted(reached, reached[-1] / slices * np.arange(1, slices))).to_pylist()
+
+
+def _number_slices(rows: DataFrame, column: str, starts: Sequence[float], into: str) -> DataFrame:
+    """Add how many of the ascending `starts` are at or below each value."""
+    numbering = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=column, outputCol=into, handleInvalid="keep")
+    return derive(numbering.transform(rows), **{into: f"int({into})"})
+
+
+def slice_by_value(rows: DataFrame, column: str, into: str = SLICE) -> DataFrame:
+    """Number the slices of a column of finite numbers. Equal values share a slice."""
+    return _number_slices(rows, column, sorted(set(_balancing_cuts(rows, column))), into)
+
+
+def slice_around_ties(rows: DataFrame, column: str, tie_position: str) -> DataFrame:
+    """Slice a column so that a very frequent value cannot make a large cell.
+
+    Such a value is always a cut, and each cut gets an odd-numbered slice of its own. That slice is divided into
+    as many parts as its share of the rows calls for, by `tie_position`, an expression from 0 to below 1.
+    """
+    starts, parts = [], [1]
+    for cut, repeats in Counter(_balancing_cuts(rows, column)).items():
+        if not starts or cut > starts[-1]:
+            starts += [cut, math.nextafter(cut, math.inf)]
+            parts += [repeats, 1]
+    part = f"int(from_json('{parts}', 'array<int>')[{SLICE}] * ({tie_position}))"
+    return derive(_number_slices(rows, column, starts, SLICE), **{PART: part})
 
 
 def slice_by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,32 +112,35 @@ def average_ranks(values: DataFrame, keys: Sequence[str], row_id: str, among: Ma
 
     Ties share their average rank. A slice of ties needs no sorting, so its rows are spread by `row_id`.
     """
-    sliced = slice_by_value(values, "value", isolate_ties=True)
-    cell, tied = [*keys, SLICE], f"{SLICE} % 2 = 1"
+    sliced = slice_around_ties(values, "value", f"pmod(xxhash64({quoted(row_id)}), {MOST_SLICES}) / {MOST_SLICES}")
+    cell = [*keys, SLICE]
     sizes = summarise(sliced, cell, **{name: f"count_if({members})" for name, members in among.items()})
     starts = {
-        f"{name}_start": f"sum({name}) {over(keys, SLICE)} - if({tied}, ({name} - 1) / 2, {name})" for name in among
+        f"{name}_start": f"sum({name}) {over(keys, SLICE)} - if({IN_TIE_SLICE}, ({name} - 1) / 2, {name})"
+        for name in among
     }
 
-    lane = [*cell, "_lane"]
-    lanes = derive(sliced, _lane=f"if({tied}, pmod(xxhash64({quoted(row_id)}), {slice_count(values.sparkSession)}), 0)")
-    up_to_value, at_value = f"OVER (PARTITION BY {listed(lane)} ORDER BY value)", over([*lane, "value"])
+    up_to, ties = f"OVER (PARTITION BY {listed([*cell, PART])} ORDER BY value)", over([*cell, PART, "value"])
     in_cell = {
-        name: f"if({tied}, 0, count_if({members}) {up_to_value} - (count_if({members}) {at_value} - 1) / 2)"
+        name: f"if({IN_TIE_SLICE}, 0, count_if({members}) {up_to} - (count_if({members}) {ties} - 1) / 2)"
         for name, members in among.items()
     }
-    ranked = lookup(derive(lanes.repartition(*lane), **in_cell), project(sizes, *cell, **starts), cell)
-    return derive(ranked, **{name: f"{name} + {name}_start" for name in among}).drop(SLICE, "_lane", *starts)
+    ranked = lookup(derive(sliced.repartition(*cell, PART), **in_cell), project(sizes, *cell, **starts), cell)
+    return derive(ranked, **{name: f"{name} + {name}_start" for name in among}).drop(SLICE, PART, *starts)
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: str, tie_break: str, k: int) -> DataFrame:
-    """Each group's first k rows. Lanes pick their own k first, so no task sees a whole group."""
+    """Each group's first k rows, for k up to 1,000.
+
+    For such k, Spark keeps only each task's best rows before a shuffle. These meet in a few lanes first, so that
+    no task has to take the best rows of all other tasks.
+    """
 
     def first_rows(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
         position = f"row_number() {over(groups, f'{order}, {quoted(tie_break)}')}"
         return derive(candidates, _position=position).where(f"_position <= {k}").drop("_position")
 
-    lanes = derive(rows, _lane=f"pmod(xxhash64({quoted(tie_break)}), {TOP_K_LANES})")
+    lanes = derive(rows, _lane=f"pmod(xxhash64({quoted(tie_break)}), {_TOP_K_LANES})")
     return first_rows(first_rows(lanes, [*keys, "_lane"]).drop("_lane"), keys)
 
 

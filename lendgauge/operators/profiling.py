@@ -17,6 +17,7 @@ from lendgauge.operators.frames import derive, melt, melt_segments, project, sid
 from lendgauge.operators.ordering import running_totals, slice_by_range, top_k
 from lendgauge.operators.policy import INCLUDING_POLICIES, column_roles, usage_policy
 from lendgauge.schema import BORROWER, RECORD_COLUMNS, RECORD_KEY, SOURCE_ROW, TARGET
+from lendgauge.session import slice_count
 
 RARE_BELOW_PCT = 1.0
 
@@ -186,10 +187,11 @@ def approx_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile from mergeable sketches: one pass, and only a fixed-size sketch per column and task is shuffled.
 
     Distinct counts have a standard error of 0.8 percent; percentiles are off by at most 0.02 percent in rank.
+    The number of tasks is limited, because all sketches of a column meet in one place.
     """
     present = "text IS NOT NULL OR whole IS NOT NULL OR number IS NOT NULL"
     figures = summarise(
-        typed_cells(rows, columns).where(present),
+        typed_cells(rows, columns).where(present).coalesce(slice_count(rows.sparkSession)),
         ["column_name"],
         filled="count(*)",
         levels="hll_sketch_estimate(hll_sketch_agg(xxhash64(text, whole, number), 14))",

@@ -13,7 +13,7 @@ from lendgauge.operators.frames import derive, melt, melt_segments, project, sid
 from lendgauge.operators.ordering import SLICE, number_rows, slice_by_range, slice_by_value
 from lendgauge.operators.quantiles import median_columns, present_values
 from lendgauge.schema import BORROWER, EXPOSURE, LOAN_TO_INCOME, TARGET
-from lendgauge.session import pin
+from lendgauge.session import pin, slice_count
 
 SEGMENT = ("segment_column", "segment_value")
 MIN_SEGMENT_ROWS = 100
@@ -224,8 +224,12 @@ def approx_segment_profile(
     income: str = "total_income_pa",
     borrower: str = BORROWER,
 ) -> DataFrame:
-    """Exact totals with sketched medians and borrower counts: one pass, for columns with very many segments."""
+    """Exact totals with sketched medians and borrower counts: one pass, for columns with very many segments.
+
+    The number of tasks is limited, because all sketches of a segment meet in one place.
+    """
     columns = {"label": target, "owed": exposure, "income": income, "borrower": borrower}
+    rows = rows.coalesce(slice_count(rows.sparkSession))
     return summarise(
         melt_segments(rows, segments, **{name: quoted(column) for name, column in columns.items()}),
         SEGMENT,

@@ -69,6 +69,18 @@ CLEANED_COLUMNS = (*RECORD_COLUMNS, LOAN_TO_INCOME)
 TEXT_COLUMNS = tuple(name for name, kind in FIELDS.items() if kind == "string")
 NUMBER_COLUMNS = tuple(name for name, kind in FIELDS.items() if kind != "string")
 
+# The type of every input column that is not text, for formats that carry no types.
+COLUMN_TYPES = {
+    **{name: FIELDS[name] for name in NUMBER_COLUMNS},
+    **dict.fromkeys((ROW_ID, SOURCE_ROW, *RECORD_KEY, SCORE_ID, "update_id", "run_id", "limit_id"), "bigint"),
+    **dict.fromkeys(("file_id", "delivery_id", "node_id", "tree_id", "node_number", "cover"), "bigint"),
+    **dict.fromkeys((SCORE, "threshold", "leaf_value"), "double"),
+    **dict.fromkeys(("is_leaf", "missing_left"), "boolean"),
+    **dict.fromkeys(
+        ("reported_at", "loaded_at", "scored_at", "observed_at", "received_at", "timestamp_utc"), "timestamp_ntz"
+    ),
+}
+
 # Columns that say where and when a row was stored, not what the loan is.
 BOOKKEEPING_COLUMNS = (ROW_ID, SOURCE_ROW, SPLIT, "reported_at", "loaded_at")
 

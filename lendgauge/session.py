@@ -12,6 +12,7 @@ from lendgauge.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+FEWEST_SLICES, MOST_SLICES = 128, 32_768
 
 Result = TypeVar("Result")
 
@@ -49,6 +50,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many pieces a large group is cut: one per shuffle partition, so that each is an ordinary task."""
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), FEWEST_SLICES), MOST_SLICES)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a stored or pinned table out to all cores if it has fewer partitions. A large table is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -17,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder, in order; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

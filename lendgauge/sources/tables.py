@@ -1,48 +1,60 @@
-"""Input tables. Table X of a data folder is the Parquet file or folder X.parquet."""
+"""Input tables. Table X of a data folder is the file or folder X.parquet, or else X.csv."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.errors import MissingInputError
-from lendgauge.functions.syntax import one_of
+from lendgauge.functions.syntax import one_of, quoted
 from lendgauge.operators.cleaning import clean
 from lendgauge.operators.features import add_features
+from lendgauge.operators.frames import derive
 from lendgauge.operators.metrics import usable_scores
-from lendgauge.schema import ROW_ID, SPLIT
-from lendgauge.session import spread
+from lendgauge.schema import COLUMN_TYPES, SPLIT
 from lendgauge.sources import files
 
 LOAN_BOOK, MODEL_SCORES, OUTCOME_UPDATES = "loan_book", "model_scores", "outcome_updates"
 
-_SIZEABLE_BYTES = 2**21
+# The formats that a table may have, in order of preference, with the options to read each.
+FORMATS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def with_declared_types(text: DataFrame) -> DataFrame:
+    """Give the known columns of a CSV table their types, with null for cells that don't fit. Nothing is inferred."""
+
+    def typed(name: str) -> str:
+        # Spreadsheets and pandas write a whole number as '3.0' if its column has gaps.
+        cell = rf"regexp_replace({quoted(name)}, r'\.0*$', '')" if COLUMN_TYPES[name] == "bigint" else quoted(name)
+        return f"try_cast({cell} AS {COLUMN_TYPES[name]})"
+
+    return derive(text, **{name: typed(name) for name in text.columns if name in COLUMN_TYPES})
+
+
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    for kind in FORMATS:
+        if files.exists(spark, f"{data_dir}/{name}.{kind}"):
+            return kind
+    raise MissingInputError(f"There is no table {name} in {data_dir}. Found: {files.list_names(spark, data_dir)}.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, or an error that lists the tables there are."""
-    path = _table_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise MissingInputError(f"There is no table {name} in {data_dir}. Found: {files.list_names(spark, data_dir)}.")
-    return spark.read.parquet(path)
+    kind = _format_of(spark, data_dir, name)
+    rows = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **FORMATS[kind])
+    return with_declared_types(rows) if kind == "csv" else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, with the schema that it has now."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    kind = _format_of(spark, data_dir, name)
+    schema = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **FORMATS[kind]).schema
+    options = FORMATS[kind] | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     # A stream takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.load(f"{data_dir}/{{{name}.{kind}}}", kind, schema, **options)
+    return with_declared_types(rows) if kind == "csv" else rows
 
 
 def cleaned_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book, cleaned and with its quality flags."""
-    book = read_table(spark, data_dir, LOAN_BOOK)
-    # Cleaning costs much more than reading, so a book in one sizeable file is worth dealing out first.
-    sizeable_file = files.file_size(spark, _table_path(data_dir, LOAN_BOOK)) > _SIZEABLE_BYTES
-    return clean(spread(book, ROW_ID) if sizeable_file else book)
+    return clean(read_table(spark, data_dir, LOAN_BOOK))
 
 
 def engineered_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 from lendgauge.operators.frames import table_of
 from lendgauge.operators.joins import lookup
 from lendgauge.operators.ordering import (
+    PART,
     SLICE,
     average_ranks,
     cumulative_counts,
     number_rows,
+    slice_around_ties,
     slice_by_range,
-    slice_by_value,
     top_k,
 )
 from lendgauge.operators.quantiles import quantile_cuts, quantiles
@@ -57,10 +58,9 @@ def test_cuts_are_distinct_and_lie_inside_the_range(values):
     assert len(cuts["narrow"].cuts) == 9
 
 
-def test_no_slice_holds_much_of_the_data_unless_it_is_one_value(values, local):
-    sliced = slice_by_value(values, "value", isolate_ties=True).toArrow().to_pandas()
-    sizes = sliced.groupby(SLICE).value.agg(["size", "nunique"])
-    assert sizes[sizes["nunique"] > 1]["size"].max() < len(local) / 50
+def test_no_cell_holds_much_of_the_data_even_around_a_frequent_value(values, local):
+    sliced = slice_around_ties(values, "value", "pmod(xxhash64(row_id), 1000) / 1000").toArrow().to_pandas()
+    assert sliced.groupby([SLICE, PART]).size().max() < len(local) / 50
 
 
 def test_cumulative_counts(values, local):
@@ -92,10 +92,10 @@ def test_top_k_breaks_ties_by_the_given_column(values, local):
     assert column(found, "row_id") == sorted(expected.head(3).row_id)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10], ids=["salted", "broadcast"])
-def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, values, local, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, values, local, broadcast_bytes):
     codes = {"tied": 1, None: 2, "absent": 3}
     table = table_of(spark, codes.items(), "name string, code int")
     assert column(
-        lookup(values, table, ["name"], "left", broadcast_rows), "code"
+        lookup(values, table, ["name"], "left", broadcast_bytes), "code"
     ) == [codes.get(name) for name in local.name]
