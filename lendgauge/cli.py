@@ -61,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command and show the start of its result. A report is stored only if an output folder is given."""
     arguments = build_parser().parse_args(argv)
-    spark, function = build_session(), arguments.function
+    spark = build_session()
+    function = arguments.function
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     try:
         if "output_dir" in inspect.signature(function).parameters:

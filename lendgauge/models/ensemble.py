@@ -31,7 +31,8 @@ class Ensemble(NamedTuple):
 
     def _levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """The nodes at each depth, and the share of its tree's training rows that reached each."""
-        is_split, levels = ~self.is_leaf, [(self.roots, np.ones(len(self.roots)))]
+        is_split = ~self.is_leaf
+        levels = [(self.roots, np.ones(len(self.roots)))]
         while (splits := is_split[levels[-1][0]]).any():
             parents, shares = (np.tile(part[splits], 2) for part in levels[-1])
             children = np.concatenate([side[levels[-1][0][splits]] for side in (self.left, self.right)])
@@ -50,7 +51,8 @@ class Ensemble(NamedTuple):
         return float(sum(leaf_values[nodes] @ shares for nodes, shares in self._levels()))
 
     def _goes_left(self, node: int, inputs: np.ndarray) -> np.ndarray:
-        values, threshold = inputs[self.feature[node]], self.threshold[node]
+        values = inputs[self.feature[node]]
+        threshold = self.threshold[node]
         return ~(values >= threshold) if self.missing_left[node] else values < threshold
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -71,7 +73,8 @@ class Ensemble(NamedTuple):
         a polynomial exactly, so one walk through each tree at a few values of t is enough.
         """
         points, weights = np.polynomial.legendre.leggauss(max((self.depth + 1) // 2, 1))
-        t, weights = (points[:, None] + 1) / 2, weights / 2
+        t = (points[:, None] + 1) / 2
+        weights = weights / 2
         values = np.zeros(inputs.shape)
 
         def visit(node: int, reach: np.ndarray, tested: dict[int, tuple]) -> np.ndarray:
@@ -80,9 +83,12 @@ class Ensemble(NamedTuple):
                 return self.value[node] * reach
             feature = self.feature[node]
             share, follows, factor, slope = tested.get(feature, (1.0, True, 1.0, 0.0))
-            goes_left, by_others, below = self._goes_left(node, inputs), reach / factor, 0
+            goes_left = self._goes_left(node, inputs)
+            by_others = reach / factor
+            below = 0
             for child, goes in ((self.left[node], goes_left), (self.right[node], ~goes_left)):
-                child_share, child_follows = share * self.cover[child] / self.cover[node], follows & goes
+                child_share = share * self.cover[child] / self.cover[node]
+                child_follows = follows & goes
                 child_factor = child_share * (1 - t) + child_follows * t
                 child_slope = (child_follows - child_share) / child_factor
                 state = (child_share, child_follows, child_factor, child_slope)

@@ -13,8 +13,10 @@ from lendgauge.functions.syntax import array_of, literal, quoted
 from lendgauge.operators.features import Feature, add_features
 from lendgauge.operators.frames import derive, numeric_columns, text_columns
 
-INPUTS, CONTRIBUTIONS = "model_inputs", "contributions"
-NUMERIC, CATEGORICAL = "numeric__", "categorical__"
+INPUTS = "model_inputs"
+CONTRIBUTIONS = "contributions"
+NUMERIC = "numeric__"
+CATEGORICAL = "categorical__"
 
 
 class ModelInput(NamedTuple):
@@ -44,8 +46,10 @@ class NamedInputs:
     """
 
     def __init__(self, names: Sequence[str], rows: DataFrame, rebuilt: Mapping[str, Feature]):
-        self.rebuilt, rows = rebuilt, add_features(rows, rebuilt)
-        numbers, texts = numeric_columns(rows), sorted(text_columns(rows), key=len, reverse=True)
+        self.rebuilt = rebuilt
+        rows = add_features(rows, rebuilt)
+        numbers = numeric_columns(rows)
+        texts = sorted(text_columns(rows), key=len, reverse=True)
         self.inputs = [self._parse(name, numbers, texts) for name in names]
 
     @staticmethod

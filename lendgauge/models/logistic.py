@@ -55,6 +55,8 @@ class LogisticSettings:
 
     l2: float = 1.0
 
+    family = Logistic.family
+
     def fit(self, examples: Examples) -> Logistic:
         """Fit on all examples by Newton's method, which needs a few passes where L-BFGS needs hundreds."""
         cells = examples.rows.selectExpr(f"posexplode({INPUTS}) AS (input, value)")

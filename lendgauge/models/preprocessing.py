@@ -18,7 +18,9 @@ from lendgauge.sources.store import Store
 
 # Numbers are filled and clipped in all three styles. The second adds a power; the third also standardises them
 # and one-hot encodes text. For trees, a level is replaced by its training risk, so one split can part many levels.
-RAW, SKEW_TREATED, LINEAR = "raw", "skew_treated", "linear"
+RAW = "raw"
+SKEW_TREATED = "skew_treated"
+LINEAR = "linear"
 
 MOST_SLOTS = 4000
 
@@ -90,6 +92,7 @@ def fit_preprocessing(train: DataFrame, features: Sequence[str], styles: Collect
     """Fit an encoder per style. What the styles have in common is learned once."""
     text = [name for name in features if name in set(text_columns(train))]
     numbers = [name for name in features if name not in text]
-    fits = [lambda: _fit_numbers(train, numbers, styles), lambda: LevelCodes.fit(train, text)]
-    rules, levels = concurrently(train.sparkSession, fits)
+    rules, levels = concurrently(
+        train.sparkSession, lambda: _fit_numbers(train, numbers, styles), lambda: LevelCodes.fit(train, text)
+    )
     return {style: Preprocessing(rules[style], levels, one_hot=style == LINEAR) for style in styles}

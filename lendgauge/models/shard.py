@@ -13,14 +13,16 @@ class Shard:
     """Examples with their current log-odds. `inputs` has one row per model input."""
 
     def __init__(self, inputs: np.ndarray, labels: np.ndarray, default_weight: float):
-        self.inputs, self.labels = inputs, labels
+        self.inputs = inputs
+        self.labels = labels
         self.weights = np.where(labels == 1, default_weight, 1.0)
         self.records = np.arange(len(labels))
         self.margins = np.zeros(len(labels))
 
     def leaves(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
         """The leaf, counted from the left, that each record reaches."""
-        cells, first_cell = self.inputs.ravel(), feature * len(self.records)
+        cells = self.inputs.ravel()
+        first_cell = feature * len(self.records)
         node = 2 + (self.inputs[feature[1]] >= threshold[1])
         for _ in range(len(feature).bit_length() - 2):
             node = 2 * node + (cells.take(first_cell.take(node) + self.records) >= threshold.take(node))
@@ -28,7 +30,8 @@ class Shard:
 
     def loss_slopes(self, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and second derivative of each drawn record's weighted log loss; 0 for the others."""
-        probability, weights = 0.5 + 0.5 * np.tanh(self.margins / 2), self.weights * drawn
+        probability = 0.5 + 0.5 * np.tanh(self.margins / 2)
+        weights = self.weights * drawn
         return weights * (probability - self.labels), weights * probability * (1 - probability)
 
     def step(self, leaves: np.ndarray, size: int, slopes: tuple[np.ndarray, ...], rate: float, l2: float) -> np.ndarray:
@@ -42,7 +45,8 @@ class Grower:
     """Finds splits for a shard, among the quantiles of each input."""
 
     def __init__(self, inputs: np.ndarray, l2: float, min_leaf_weight: float):
-        self.l2, self.min_leaf_weight = l2, min_leaf_weight
+        self.l2 = l2
+        self.min_leaf_weight = min_leaf_weight
         self.cuts = np.full((len(inputs), BINS), np.inf)
         self.bins = np.empty(inputs.shape, np.uint8)
         for index, values in enumerate(inputs):
@@ -58,9 +62,11 @@ class Grower:
         self, gradient: np.ndarray, hessian: np.ndarray, allowed: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Grow a tree level by level, each node taking the split of the allowed inputs that lowers the loss most."""
-        feature, threshold = np.zeros(2**depth, np.int64), np.full(2**depth, np.inf)
+        feature = np.zeros(2**depth, np.int64)
+        threshold = np.full(2**depth, np.inf)
         drawn = np.flatnonzero(hessian)
-        bins, node = self.bins[allowed][:, drawn], np.zeros(len(drawn), np.int64)
+        bins = self.bins[allowed][:, drawn]
+        node = np.zeros(len(drawn), np.int64)
         slopes = [np.tile(slope[drawn], len(allowed)) for slope in (gradient, hessian)]
         candidates = len(allowed) * BINS
         candidate = bins + np.arange(0, candidates, BINS)[:, None]
@@ -68,11 +74,13 @@ class Grower:
         for nodes in 2 ** np.arange(depth):
             cell = (candidate + node * candidates).ravel()
             g, h = (np.bincount(cell, slope, nodes * candidates).reshape(nodes, -1, BINS).cumsum(2) for slope in slopes)
-            all_g, all_h = g[..., -1:], h[..., -1:]
+            all_g = g[..., -1:]
+            all_h = h[..., -1:]
             gain = g**2 / (h + self.l2) + (all_g - g) ** 2 / (all_h - h + self.l2) - all_g**2 / (all_h + self.l2)
             gain = np.where(np.minimum(h, all_h - h) > self.min_leaf_weight, gain, 0).reshape(nodes, -1)
             chosen, cut = np.divmod(gain.argmax(1), BINS)
             cut[gain.max(1) <= 0] = BINS - 1
-            feature[nodes : 2 * nodes], threshold[nodes : 2 * nodes] = allowed[chosen], self.cuts[allowed[chosen], cut]
+            feature[nodes : 2 * nodes] = allowed[chosen]
+            threshold[nodes : 2 * nodes] = self.cuts[allowed[chosen], cut]
             node = 2 * node + (bins[chosen[node], np.arange(len(drawn))] > cut[node])
         return feature, threshold

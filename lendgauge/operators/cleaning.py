@@ -50,7 +50,8 @@ MISSING_FLAGS = {f"{name}_missing_flag": name for name in ("amount", *FILLED_COL
 AMOUNT_FLAGS = ("amount_missing_raw_flag", "amount_non_positive_flag")
 CORE_ISSUES = (*AMOUNT_FLAGS, "principal_exceeds_amount_flag")
 BROAD_ISSUES = (*CORE_ISSUES, *PLACEHOLDER_FLAGS)
-HAS_CORE_ISSUE, HAS_BROAD_ISSUE = "has_core_data_quality_issue", "has_broad_data_quality_issue"
+HAS_CORE_ISSUE = "has_core_data_quality_issue"
+HAS_BROAD_ISSUE = "has_broad_data_quality_issue"
 
 QUALITY_COLUMNS = (
     *AMOUNT_FLAGS,
@@ -126,7 +127,8 @@ def _describe_gaps(rows: DataFrame) -> DataFrame:
 
 
 def _count_issues(rows: DataFrame) -> DataFrame:
-    core, broad = " + ".join(CORE_ISSUES), " + ".join(BROAD_ISSUES)
+    core = " + ".join(CORE_ISSUES)
+    broad = " + ".join(BROAD_ISSUES)
     return derive(
         rows,
         core_data_quality_issue_count=core,

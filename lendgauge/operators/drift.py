@@ -5,8 +5,7 @@ comparison a row belongs to (null for none). A row may be in both. Buckets come
 and all features and sides are counted together.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -30,9 +29,10 @@ from lendgauge.operators.joins import lookup
 from lendgauge.operators.ordering import cumulative_counts, top_k
 from lendgauge.operators.quantiles import DECILES, present_values, quantile_cuts
 from lendgauge.schema import HELD_OUT, MEASURES, SPLIT, TRAIN
-from lendgauge.session import concurrently, pin
+from lendgauge.session import map_concurrently, pin
 
-PSI_WARNING, PSI_BREACH = 0.10, 0.25
+PSI_WARNING = 0.10
+PSI_BREACH = 0.25
 SMALLEST_SHARE = 1e-6
 OWN_BUCKET_LEVELS = 50
 MISSINGNESS_GAP_POINTS = 5
@@ -104,12 +104,14 @@ def bucket_counts(
     ], categorical: Sequence[str], baseline: str = IN_TRAIN, side: str = HELD_OUT_SPLIT
 ) -> DataFrame:
     """The bucket counts of both kinds of feature in one small table, from which all drift reports follow."""
+    kinds = {"numeric": (numeric_buckets, numeric), "categorical": (categorical_buckets, categorical)}
 
-    def counted(kind: str, count: Callable[..., DataFrame], features: Sequence[str]) -> DataFrame:
+    def counted(kind: str) -> DataFrame:
+        count, features = kinds[kind]
         return derive(count(rows, features, baseline, side), bucket="string(bucket)", feature_type=literal(kind))
 
-    kinds = [("numeric", numeric_buckets, numeric), ("categorical", categorical_buckets, categorical)]
-    return pin(stack(concurrently(rows.sparkSession, (partial(counted, *kind) for kind in kinds if kind[-1]))))
+    wanted = [kind for kind, (_, features) in kinds.items() if features]
+    return pin(stack(map_concurrently(rows.sparkSession, counted, wanted).values()))
 
 
 def psi_bins(counts: DataFrame, key: str = "feature") -> DataFrame:

@@ -32,7 +32,9 @@ class LevelCodes:
     """
 
     def __init__(self, table: DataFrame, features: Sequence[str], inline_levels: int = INLINE_LEVELS):
-        self.table, self.features, self._inline_levels = table, tuple(features), inline_levels
+        self.table = table
+        self.features = tuple(features)
+        self._inline_levels = inline_levels
 
     @classmethod
     def fit(
@@ -88,9 +90,8 @@ class LevelCodes:
         for name in self.features:
             known = project(self.table.where(f"feature = {literal(name)}"), _level="level", _code=attribute)
             matched = lookup(derive(rows, _level=_level(name)), known, ["_level"], "left")
-            rows = derive(
-                matched, **{f"{name}_{attribute}": f"coalesce(_code, {literal(unseen)})"}
-            ).drop("_level", "_code")
+            coded = derive(matched, _code=f"coalesce(_code, {literal(unseen)})")
+            rows = coded.drop("_level").withColumnRenamed("_code", f"{name}_{attribute}")
         return rows
 
     def ordinal(self, rows: DataFrame) -> DataFrame:

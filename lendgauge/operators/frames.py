@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from lendgauge.errors import MissingInputError
 from lendgauge.functions.numbers import finite
-from lendgauge.functions.syntax import array_of, quoted, struct_of
+from lendgauge.functions.syntax import array_of, literal, quoted, struct_of
 from lendgauge.functions.text import level_of
 
 
@@ -61,6 +61,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """`stack`, with a leading column that says which table a row comes from."""
+    return stack(rows.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, rows in tables.items())
+
+
 def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Combine tables that each hold at most one row per key. Null keys match, and no keys are needed."""
     rows = stack(tables)
@@ -70,7 +75,8 @@ def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
 
 def table_of(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of settings or metadata."""
-    struct, records = StructType.fromDDL(schema), list(records)
+    struct = StructType.fromDDL(schema)
+    records = list(records)
     columns = {name: [record[index] for record in records] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
 

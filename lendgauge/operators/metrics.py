@@ -23,7 +23,8 @@ CONFUSION = ("true_negative", "false_positive", "false_negative", "true_positive
 RANKING_FIGURES = ("roc_auc", "pr_auc", "brier_score")
 VALID_SCORE = f"{SCORE} BETWEEN 0 AND 1"
 
-ROC_AUC_TOLERANCE, PR_AUC_TOLERANCE = 0.002, 0.005
+ROC_AUC_TOLERANCE = 0.002
+PR_AUC_TOLERANCE = 0.005
 
 
 class Costs(NamedTuple):
@@ -74,7 +75,8 @@ def with_rates(counts: DataFrame, costs: Costs = STANDARD_COSTS) -> DataFrame:
     """Add the usual rates and the business cost to confusion counts. An undefined rate is 0."""
     tn, fp, fn, tp = (f"double({name})" for name in CONFUSION)
     everyone = f"{tn} + {fp} + {fn} + {tp}"
-    recall, specificity = ratio(tp, f"{tp} + {fn}"), ratio(tn, f"{tn} + {fp}")
+    recall = ratio(tp, f"{tp} + {fn}")
+    specificity = ratio(tn, f"{tn} + {fp}")
     margins = f"({tp} + {fp}) * ({tp} + {fn}) * ({tn} + {fp}) * ({tn} + {fn})"
     return derive(
         counts,
@@ -113,7 +115,8 @@ def confusion_rows(counts: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) ->
 
 
 # Both curves follow from the defaults (bad) and non-defaults (good) at and below each distinct score.
-_BAD_FROM_HERE, _GOOD_FROM_HERE = "(bad_total - bad_before)", "(good_total - good_before)"
+_BAD_FROM_HERE = "(bad_total - bad_before)"
+_GOOD_FROM_HERE = "(good_total - good_before)"
 _CURVE_FIGURES = {
     "row_count": "sum(bad + good)",
     "default_count": "sum(bad)",

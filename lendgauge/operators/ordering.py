@@ -19,12 +19,14 @@ from lendgauge.operators.frames import derive, project, stack, summarise
 from lendgauge.operators.joins import lookup
 from lendgauge.session import MOST_SLICES, pin, slice_count
 
-SLICE, PART = "_slice", "_part"
+SLICE = "_slice"
+PART = "_part"
 
 # Whether a row lies in a slice that `slice_around_ties` has given to a single value.
 IN_TIE_SLICE = f"{SLICE} % 2 = 1"
 
-_PROBES_PER_SLICE, _PROBES_PER_TASK = 32, 4096
+_PROBES_PER_SLICE = 32
+_PROBES_PER_TASK = 4096
 _TOP_K_LANES = 32
 
 
@@ -61,7 +63,8 @@ def slice_around_ties(rows: DataFrame, column: str, tie_position: str) -> DataFr
     Such a value is always a cut, and each cut gets an odd-numbered slice of its own. That slice is divided into
     as many parts as its share of the rows calls for, by `tie_position`, an expression from 0 to below 1.
     """
-    starts, parts = [], [1]
+    starts = []
+    parts = [1]
     for cut, repeats in Counter(_balancing_cuts(rows, column)).items():
         if not starts or cut > starts[-1]:
             starts += [cut, math.nextafter(cut, math.inf)]
@@ -120,7 +123,8 @@ def average_ranks(values: DataFrame, keys: Sequence[str], row_id: str, among: Ma
         for name in among
     }
 
-    up_to, ties = f"OVER (PARTITION BY {listed([*cell, PART])} ORDER BY value)", over([*cell, PART, "value"])
+    up_to = f"OVER (PARTITION BY {listed([*cell, PART])} ORDER BY value)"
+    ties = over([*cell, PART, "value"])
     in_cell = {
         name: f"if({IN_TIE_SLICE}, 0, count_if({members}) {up_to} - (count_if({members}) {ties} - 1) / 2)"
         for name, members in among.items()

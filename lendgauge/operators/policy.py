@@ -6,11 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lendgauge.functions.syntax import literal, one_of
+from lendgauge.functions.syntax import one_of
 from lendgauge.operators.checks import known_checks
 from lendgauge.operators.cleaning import QUALITY_COLUMNS
 from lendgauge.operators.features import CREDIT_FEATURES
-from lendgauge.operators.frames import numeric_columns, summarise, table_of, text_columns
+from lendgauge.operators.frames import derive, numeric_columns, summarise, table_of, text_columns
 from lendgauge.schema import (
     BOOKKEEPING_COLUMNS,
     CLEANED_COLUMNS,
@@ -80,7 +80,9 @@ _RULINGS = {
 }
 
 # Patterns on column names; the first that is found in a name applies.
-_IDENTIFIER, _REPAYMENT, _FLAG = r"_id$|^record_sequence$", r"payment|principal|interest_received", r"_flag$|^has_"
+_IDENTIFIER = r"_id$|^record_sequence$"
+_REPAYMENT = r"payment|principal|interest_received"
+_FLAG = r"_flag$|^has_"
 _SENSITIVE = r"^(gender|married|pincode|social_profile|has_social_profile)$"
 _FAMILIES = {
     "data_quality_or_binary_flag": r"_(flag|count)$",
@@ -168,7 +170,8 @@ def policy_checks(modelling: DataFrame) -> DataFrame:
 
 def restricted_field_review(rows: DataFrame) -> DataFrame:
     """Every restricted field, and whether the table holds it."""
-    fields, present = (*LEAKING_FIELDS, *SENSITIVE_FIELDS, *OPAQUE_FIELDS, *UNTIMED_FIELDS), rows.columns
+    fields = (*LEAKING_FIELDS, *SENSITIVE_FIELDS, *OPAQUE_FIELDS, *UNTIMED_FIELDS)
+    present = rows.columns
     return usage_policy(rows, fields).selectExpr("*", f"{one_of('feature', present)} AS present_in_dataset")
 
 
@@ -176,7 +179,8 @@ def column_roles(rows: DataFrame, columns: Sequence[str], target: str = TARGET)
     """The type and governance role of each column."""
     by_type = dict.fromkeys(numeric_columns(rows), "numeric_feature")
     by_type |= dict.fromkeys(text_columns(rows), "categorical_feature")
-    patterns, types = {"target": f"^{re.escape(target)}$"} | _ROLES, dict(rows.dtypes)
+    patterns = {"target": f"^{re.escape(target)}$"} | _ROLES
+    types = dict(rows.dtypes)
     records = [
         (name, types[name], _classify(name, patterns, by_type.get(name, "unknown_or_mixed"))) for name in columns
     ]
@@ -190,15 +194,12 @@ def leakage_review(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cleaning_advice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The recommended use of each cleaned column, and whether it is free of every reservation."""
+    """The recommended use of each cleaned column, and whether that puts it on the first list of features."""
     records = [
         (name, _classify(name, _CLEANING_ADVICE, "candidate_after_leakage_and_quality_review")) for name in columns
     ]
     advice = table_of(rows.sparkSession, records, "column_name string, recommended_use string")
-    favoured, doubted = literal("candidate|include|model"), literal("exclude|audit|monitor|leakage|target|identifier")
-    return advice.selectExpr(
-        "*", f"recommended_use RLIKE {favoured} AND recommended_use NOT RLIKE {doubted} AS is_baseline"
-    )
+    return derive(advice, is_baseline="recommended_use NOT RLIKE 'exclude|audit|monitor|leakage|target'")
 
 
 def flag_dictionary(rows: DataFrame) -> DataFrame:
@@ -216,7 +217,8 @@ def flag_dictionary(rows: DataFrame) -> DataFrame:
 
 def column_lineage(before: DataFrame, after: DataFrame) -> DataFrame:
     """Which columns a step kept, added and removed."""
-    old, new = before.columns, after.columns
+    old = before.columns
+    new = after.columns
     records = [(name, "kept" if name in old else "added") for name in new]
     records += [(name, "removed") for name in old if name not in new]
     return table_of(before.sparkSession, records, "column_name string, status string")

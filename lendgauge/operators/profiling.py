@@ -13,7 +13,17 @@ from lendgauge.functions.numbers import grade, labelled, percent, ratio, ratio_o
 from lendgauge.functions.syntax import array_of, first_match, literal, one_of, quoted, recode
 from lendgauge.functions.text import humanised
 from lendgauge.operators.features import LEVEL_ORDERS
-from lendgauge.operators.frames import derive, melt, melt_segments, project, side_by_side, stack, summarise, unfold
+from lendgauge.operators.frames import (
+    derive,
+    melt,
+    melt_segments,
+    project,
+    side_by_side,
+    stack,
+    stack_labelled,
+    summarise,
+    unfold,
+)
 from lendgauge.operators.ordering import running_totals, slice_by_range, top_k
 from lendgauge.operators.policy import INCLUDING_POLICIES, column_roles, usage_policy
 from lendgauge.schema import BORROWER, RECORD_COLUMNS, RECORD_KEY, SOURCE_ROW, TARGET
@@ -49,7 +59,8 @@ def typed_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = _comparable(rows, columns)
     by_slot: dict[str, dict[str, str]] = {}
     for field in rows.schema:
-        is_whole, is_fraction = isinstance(field.dataType, IntegralType), isinstance(field.dataType, FractionalType)
+        is_whole = isinstance(field.dataType, IntegralType)
+        is_fraction = isinstance(field.dataType, FractionalType)
         slot = "whole" if is_whole else "number" if is_fraction else "text"
         by_slot.setdefault(slot, {})[field.name] = f"{_SLOTS[slot]}({quoted(field.name)})"
     cells = stack(melt(rows, values, ("column_name", slot)) for slot, values in by_slot.items())
@@ -95,11 +106,6 @@ def column_profile(rows: DataFrame, columns: Sequence[str], target: str = TARGET
     )
 
 
-def per_table(results: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack the same report on several tables, with a leading column that names the table."""
-    return stack(result.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, result in results.items())
-
-
 def data_dictionary(profile: DataFrame, *kept: str) -> DataFrame:
     """A first data dictionary, from a column profile."""
     return project(
@@ -323,18 +329,18 @@ def level_distribution(
 
 def sheet_grains(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The `grain_summary` of each source sheet."""
-    return per_table(
+    return stack_labelled(
         {name: grain_summary(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet"
     )
 
 
 def sheet_profiles(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The `column_profile` of each source sheet."""
-    return per_table(
+    return stack_labelled(
         {name: column_profile(rows, rows.drop(SOURCE_ROW).columns) for name, rows in sheets.items()}, "sheet"
     )
 
 
 def cleaning_audit(raw: DataFrame, cleaned: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """The `table_audit` before and after cleaning."""
-    return per_table({"raw": table_audit(raw, columns), "cleaned": table_audit(cleaned, columns)}, "stage")
+    return stack_labelled({"raw": table_audit(raw, columns), "cleaned": table_audit(cleaned, columns)}, "stage")

@@ -24,7 +24,8 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence
     last two are returned as well. Values that are already sliced keep their slices.
     """
     sliced = values if SLICE in values.columns else slice_by_value(values, "value")
-    cell, group = [*keys, SLICE], [*keys, "n", "entries"]
+    cell = [*keys, SLICE]
+    group = [*keys, "n", "entries"]
     cells = project(
         summarise(sliced, cell, _size=f"sum({weight})", _entries="count(*)"),
         *cell,
@@ -67,7 +68,8 @@ def quantile_cuts(
     `of` may lower the number of buckets group by group.
     """
     found = quantiles(values, keys, range(buckets + 1), of or buckets, weight)
-    lowest, highest = "quantiles[0]", f"quantiles[{buckets}]"
+    lowest = "quantiles[0]"
+    highest = f"quantiles[{buckets}]"
     cuts = f"array_distinct(filter(quantiles, cut -> cut > {lowest} AND cut < {highest}))"
     return project(found, *keys, "entries", lowest=lowest, highest=highest, cuts=cuts)
 

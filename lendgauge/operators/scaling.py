@@ -15,8 +15,10 @@ from lendgauge.session import pin, spread
 CLIP_PERCENTS = (1, 99)
 
 # The power search looks at this many points on each side of its centre, until they are this close together.
-_GRID_POINTS, _FINEST_SPACING = 16, 0.002
-_FIRST_SPACING, _MOST_SEARCH_PASSES = 0.5, 30
+_GRID_POINTS = 16
+_FINEST_SPACING = 0.002
+_FIRST_SPACING = 0.5
+_MOST_SEARCH_PASSES = 30
 
 
 def _box_cox(power: str, logarithm: str) -> str:
@@ -131,7 +133,8 @@ def fit_powers(train: DataFrame, rules: Rules) -> dict[str, PowerFit]:
     histogram = spread(pin(summarise(values, ["feature", "value"], copies="count(*)")), "value")
     histogram = derive(histogram, median=medians, size="log1p(abs(value))", anchor=f"log1p(abs({medians}))")
 
-    fits, grids = {}, dict.fromkeys(varying, (1.0, _FIRST_SPACING))
+    fits = {}
+    grids = dict.fromkeys(varying, (1.0, _FIRST_SPACING))
     for _ in range(_MOST_SEARCH_PASSES):
         for name, curve in _log_likelihoods(histogram, grids).items():
             centre, spacing = grids.pop(name)

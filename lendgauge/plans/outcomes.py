@@ -18,7 +18,8 @@ def merge_into(store: Store, claims: DataFrame) -> DataFrame:
 
 def upsert_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the book's outcomes, merge the servicing reports into them, and quarantine invalid reports."""
-    store, updates = Store(spark, output_dir, OUTCOMES), read_table(spark, data_dir, OUTCOME_UPDATES)
+    store = Store(spark, output_dir, OUTCOMES)
+    updates = read_table(spark, data_dir, OUTCOME_UPDATES)
     merge_into(store, book_claims(read_table(spark, data_dir, LOAN_BOOK)))
     store.write("quarantine", updates.where(f"NOT ({VALID_UPDATE})"))
     return current_outcomes(merge_into(store, update_claims(updates)))

@@ -47,7 +47,8 @@ def action_register(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def review_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the exploratory tests on the cleaned book, and list the findings that modelling must follow up."""
-    book, store = cleaned_book(spark, data_dir), Store(spark, output_dir, "statistics")
+    book = cleaned_book(spark, data_dir)
+    store = Store(spark, output_dir, "statistics")
     sizeable = f"row_count >= {segments.MIN_SEGMENT_ROWS}"
     tables = store.write_all(
         spearman_pairs=lambda: correlation.spearman_pairs(book),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import checks, distributions, portfolio, profiling
 from lendgauge.operators.cleaning import QUALITY_COLUMNS, clean
+from lendgauge.operators.frames import stack_labelled
 from lendgauge.schema import CLEANED_COLUMNS, RECORD_COLUMNS, REPAYMENT_RATIOS, REPAYMENTS, ROW_ID, TARGET, TEXT_COLUMNS
 from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, read_table
 
@@ -32,7 +33,7 @@ def missingness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         name: profiling.missingness_grades(profiling.column_profile(rows, RECORD_COLUMNS))
         for name, rows in stages.items()
     }
-    return profiling.per_table(grades, "stage")
+    return stack_labelled(grades, "stage")
 
 
 def missingness_by_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ EXPOSURE = "amount"
 LOAN_TO_INCOME = "loan_to_income_ratio"
 
 SPLIT = "split"
-TRAIN, VALIDATION, TEST, UNUSED = "train", "validation", "test", "unused"
+TRAIN = "train"
+VALIDATION = "validation"
+TEST = "test"
+UNUSED = "unused"
 HELD_OUT = (VALIDATION, TEST)
 
 MODEL = "model_name"

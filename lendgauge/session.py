@@ -1,8 +1,9 @@
 """The Spark session, its shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,10 @@ from lendgauge.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
-FEWEST_SLICES, MOST_SLICES = 128, 32_768
+FEWEST_SLICES = 128
+MOST_SLICES = 32_768
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
@@ -61,8 +64,19 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.select(key).rdd.getNumPartitions() < cores else rows
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent tasks that each start Spark jobs, and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in started]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(
+    spark: SparkSession, function: Callable[[Key], Result], keys: Collection[Key]
+) -> dict[Key, Result]:
+    """Call a function that starts Spark jobs for all keys side by side."""
+    results = concurrently(spark, *(partial(function, key) for key in keys))
+    return dict(zip(keys, results, strict=True))

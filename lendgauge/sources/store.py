@@ -2,13 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.errors import MissingInputError
-from lendgauge.session import concurrently, shared_dir
+from lendgauge.session import map_concurrently, shared_dir
 from lendgauge.sources import files
 
 
@@ -20,7 +19,8 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
-        self.spark, self.job = spark, job
+        self.spark = spark
+        self.job = job
         self.output_dir = str(output_dir or f"{shared_dir(spark)}/lendgauge-{uuid.uuid4().hex}")
 
     def of(self, job: str) -> "Store":
@@ -55,11 +55,7 @@ class Store:
 
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
-
-        def build(name: str) -> DataFrame:
-            return self.write(name, tables[name]())
-
-        return dict(zip(tables, concurrently(self.spark, (partial(build, name) for name in tables)), strict=True))
+        return map_concurrently(self.spark, lambda name: self.write(name, tables[name]()), tables)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write a table as standard CSV with a header, leaving text exactly as it is."""

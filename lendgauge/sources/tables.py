@@ -11,7 +11,9 @@ from lendgauge.operators.metrics import usable_scores
 from lendgauge.schema import COLUMN_TYPES, SPLIT
 from lendgauge.sources import files
 
-LOAN_BOOK, MODEL_SCORES, OUTCOME_UPDATES = "loan_book", "model_scores", "outcome_updates"
+LOAN_BOOK = "loan_book"
+MODEL_SCORES = "model_scores"
+OUTCOME_UPDATES = "outcome_updates"
 
 # The formats that a table may have, in order of preference, with the options to read each.
 FORMATS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}

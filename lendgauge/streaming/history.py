@@ -20,7 +20,9 @@ class History:
     """One remembered table, as batch number `batch` sees it."""
 
     def __init__(self, store: Store, name: str, batch: int):
-        self._store, self._name, self._batch = store, name, batch
+        self._store = store
+        self._name = name
+        self._batch = batch
 
     def _folder(self, batch: int) -> str:
         return f"{self._name}/{batch}"

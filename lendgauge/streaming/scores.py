@@ -94,7 +94,8 @@ def _matching_changes(rows: DataFrame, store: Store, batch: int) -> DataFrame:
 
     New scores meet the outcomes known by now, and earlier scores move from a replaced outcome to the new one.
     """
-    scores, outcomes = History(store, "scores", batch), History(store, "outcomes", batch)
+    scores = History(store, "scores", batch)
+    outcomes = History(store, "outcomes", batch)
     reports = rows.where(f"{SCORE_ID} IS NULL").select(*RECORD_KEY, TARGET, "observed_at", "update_id")
     new_outcomes = outcomes.upsert(reports, RECORD_KEY, _LATEST_REPORT)
     new_scores = rows.where(f"{SCORE_ID} IS NOT NULL").select(SCORE_ID, *RECORD_KEY, *_MONTH, "flagged")
