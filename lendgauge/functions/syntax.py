@@ -21,7 +21,7 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        # Spark would read "${...}" as a reference to a setting.
+        # Spark would read "${...}" as the name of a setting.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, float):
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"

@@ -1,6 +1,6 @@
 """Tidying and parsing of typed-in text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from lendgauge.functions.numbers import finite
 from lendgauge.functions.syntax import first_match, literal
@@ -19,6 +19,7 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER_CELL = rf"\A *{DECIMAL}(?:[eE][+-]?[0-9]+)? *\z"
 _INTEGER_CELL = r"\A *[+-]?[0-9]+ *\z"
 _NON_LETTER = r"(\P{L})"
+_LENT_SPACE = "\x01 "
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 
@@ -45,10 +46,16 @@ def yes_or_no(text: str) -> str:
 def title_case(text: str) -> str:
     """A capital after every non-letter, as in 'Non-Binary'.
 
-    `initcap` starts a word only after a space, so each non-letter is lent one for the call.
+    `initcap` starts a word only after a space, so each non-letter is lent a marked one for the call.
     """
-    spaced = f"regexp_replace({text}, {literal(_NON_LETTER)}, '$1 ')"
-    return f"regexp_replace(initcap({spaced}), {literal(_NON_LETTER + ' ')}, '$1')"
+    spaced = f"regexp_replace({text}, {literal(_NON_LETTER)}, {literal('$1' + _LENT_SPACE)})"
+    return f"replace(initcap({spaced}), {literal(_LENT_SPACE)})"
+
+
+def respelled(text: str, spellings: Mapping[str, str]) -> str:
+    """The text in its standard spelling, if it has one."""
+    entries = ", ".join(f"{literal(known)}, {literal(standard)}" for known, standard in spellings.items())
+    return f"coalesce(map({entries})[{text}], {text})"
 
 
 def level_of(value: str) -> str:

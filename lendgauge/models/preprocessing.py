@@ -1,5 +1,6 @@
 """The encoders of the models trained here. Everything they know comes from training rows."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,9 +11,10 @@ from lendgauge.errors import IntegrityError
 from lendgauge.functions.numbers import flag
 from lendgauge.functions.syntax import quoted
 from lendgauge.models.inputs import CATEGORICAL, NUMERIC, ModelInput, assemble
+from lendgauge.operators import scaling
 from lendgauge.operators.encoding import LevelCodes
 from lendgauge.operators.frames import project, text_columns
-from lendgauge.operators.scaling import NumericRule, Rules, fit_clipping, fit_powers, fit_standardising, with_powers
+from lendgauge.operators.scaling import NumericRule, Rules
 from lendgauge.session import concurrently
 from lendgauge.sources.store import Store
 
@@ -77,14 +79,23 @@ class Preprocessing:
         return cls(numbers, LevelCodes(store.read("levels"), saved["text"]), saved["one_hot"])
 
 
+def _keeps_values_apart(rule: NumericRule, power: float) -> bool:
+    """An extreme power would overflow, or round all values of the feature to the same double."""
+    return abs(power - 1) * math.log1p(max(-rule.low, rule.high)) < 40
+
+
 def _fit_numbers(train: DataFrame, features: Sequence[str], styles: Collection[str]) -> dict[str, Rules]:
-    rules = {RAW: fit_clipping(train, features)}
+    histogram = scaling.value_histogram(train, features)
+    clipping = scaling.fit_clipping(histogram, features)
+    rules = {RAW: clipping}
     if set(styles) - {RAW}:
         # No power changes what a model can learn from a 0/1 flag.
-        measures = {name: rule for name, rule in rules[RAW].items() if {rule.low, rule.median, rule.high} != {0, 1}}
-        rules[SKEW_TREATED] = with_powers(rules[RAW], fit_powers(train, measures))
+        measures = {name: rule for name, rule in clipping.items() if {rule.low, rule.median, rule.high} != {0, 1}}
+        fits = scaling.fit_powers(histogram, measures)
+        usable = {name: fit for name, fit in fits.items() if _keeps_values_apart(clipping[name], fit.power)}
+        rules[SKEW_TREATED] = scaling.with_powers(clipping, usable)
     if LINEAR in styles:
-        rules[LINEAR] = fit_standardising(train, rules[SKEW_TREATED])
+        rules[LINEAR] = scaling.fit_standardising(histogram, rules[SKEW_TREATED])
     return rules
 
 

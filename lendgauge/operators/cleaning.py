@@ -8,9 +8,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from lendgauge.functions.numbers import finite, flag, ratio_to_positive
-from lendgauge.functions.syntax import literal, quoted, recode
-from lendgauge.functions.text import null_if_missing_word, title_case, trimmed, yes_or_no
+from lendgauge.functions.numbers import finite, flag, ratio, ratio_to_positive
+from lendgauge.functions.syntax import literal, quoted
+from lendgauge.functions.text import null_if_missing_word, respelled, title_case, trimmed, yes_or_no
 from lendgauge.operators.frames import derive, require_columns
 from lendgauge.schema import FIELDS, LOAN_TO_INCOME, NUMBER_COLUMNS, REPAYMENT_RATIOS, REPAYMENTS, TEXT_COLUMNS, UNKNOWN
 
@@ -101,14 +101,14 @@ def _repair(rows: DataFrame) -> DataFrame:
     """Remove impossible values, flagging each, and unify spellings."""
     return derive(
         rows,
-        amount_missing_raw_flag=flag("amount IS NULL"),
+        amount_missing_raw_flag="int(amount IS NULL)",
         amount_non_positive_flag=flag("amount <= 0"),
         **{name: flag(f"{column} = '0'") for name, column in PLACEHOLDER_FLAGS.items()},
         **{column: f"nullif({column}, '0')" for column in PLACEHOLDER_COLUMNS},
         amount="if(amount > 0, amount, NULL)",
-        employment_type=recode("employment_type", EMPLOYMENT_SPELLINGS, "employment_type"),
-        home=recode("lower(home)", HOME_SPELLINGS, "lower(home)"),
-        is_verified=recode("is_verified", VERIFICATION_SPELLINGS, "is_verified"),
+        employment_type=respelled("employment_type", EMPLOYMENT_SPELLINGS),
+        home=respelled("lower(home)", HOME_SPELLINGS),
+        is_verified=respelled("is_verified", VERIFICATION_SPELLINGS),
         gender=title_case("gender"),
         married=yes_or_no("married"),
         social_profile=yes_or_no("social_profile"),
@@ -119,9 +119,9 @@ def _describe_gaps(rows: DataFrame) -> DataFrame:
     """Flag what is missing before any of it is filled in, and relate repayments to the amount."""
     return derive(
         rows,
-        **{name: flag(f"{column} IS NULL") for name, column in MISSING_FLAGS.items()},
+        **{name: f"int({column} IS NULL)" for name, column in MISSING_FLAGS.items()},
         **{column: f"coalesce({column}, {literal(UNKNOWN)})" for column in FILLED_COLUMNS},
-        **{name: ratio_to_positive(paid, "amount") for name, paid in zip(REPAYMENT_RATIOS, REPAYMENTS, strict=True)},
+        **{name: ratio(paid, "amount") for name, paid in zip(REPAYMENT_RATIOS, REPAYMENTS, strict=True)},
         principal_exceeds_amount_flag=flag("received_principal > amount"),
     )
 

@@ -36,13 +36,16 @@ def summarise(rows: DataFrame, keys: Sequence[str] = (), /, **figures: str) -> D
 def melt(rows: DataFrame, values: Mapping[str, str], into: tuple[str, str], /, *kept: str, **columns: str) -> DataFrame:
     """One row per input row and entry of `values`, whose name and value go to the columns `into`."""
     carried = {name: quoted(name) for name in kept} | columns
+    if not values:
+        return project(rows.limit(0), **carried, **dict.fromkeys(into, "string(NULL)"))
     return rows.unpivot(_named(carried), _named(values), *into)
 
 
 def melt_numbers(rows: DataFrame, features: Iterable[str], /, *kept: str, **columns: str) -> DataFrame:
     """Long form (feature, value) of numeric columns: finite doubles or null, with -0.0 as 0."""
     values = {name: finite(f"double({quoted(name)})") + " + 0D" for name in features}
-    return melt(rows, values, ("feature", "value"), *kept, **columns)
+    long = melt(rows, values, ("feature", "value"), *kept, **columns)
+    return long if values else derive(long, value="double(value)")
 
 
 def melt_segments(rows: DataFrame, segments: Iterable[str], /, *kept: str, **columns: str) -> DataFrame:

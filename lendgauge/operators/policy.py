@@ -1,10 +1,10 @@
 """What each column is, and whether a model may use it. These rules look at names and types only."""
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.functions.syntax import one_of
 from lendgauge.operators.checks import known_checks
@@ -79,45 +79,59 @@ _RULINGS = {
     ),
 }
 
-# Patterns on column names; the first that is found in a name applies.
-_IDENTIFIER = r"_id$|^record_sequence$"
-_REPAYMENT = r"payment|principal|interest_received"
-_FLAG = r"_flag$|^has_"
-_SENSITIVE = r"^(gender|married|pincode|social_profile|has_social_profile)$"
+_ALLOWED = Usage(
+    "baseline_candidate", "include_conservative_baseline", "include_in_baseline", "Nothing speaks against it."
+)
+
+# Labels with the column names that get them, where * stands for any text. The first label that fits applies.
+_IDENTIFIERS = ("*_id", "record_sequence")
+_REPAYMENT_NAMES = ("*payment*", "*principal*", "*interest_received*")
+_SENSITIVE_NAMES = (*SENSITIVE_FIELDS, "has_social_profile")
+_FLAGS = ("*_flag", "has_*")
 _FAMILIES = {
-    "data_quality_or_binary_flag": r"_(flag|count)$",
-    "business_band_feature": r"_band$",
-    "loan_terms": r"^(amount|interest_rate|tenure_years|loan_category)$",
-    "affordability": r"^(total_income_pa|loan_to_income_ratio|income_to_loan_buffer)$",
-    "employment_profile": r"^(employment_type|tier_of_employment|work_experience)$",
+    "data_quality_or_binary_flag": ("*_flag", "*_count"),
+    "business_band_feature": ("*_band",),
+    "loan_terms": ("amount", "interest_rate", "tenure_years", "loan_category"),
+    "affordability": ("total_income_pa", "loan_to_income_ratio", "income_to_loan_buffer"),
+    "employment_profile": ("employment_type", "tier_of_employment", "work_experience"),
 }
 _ROLES = {
-    "identifier": _IDENTIFIER,
-    "repayment_or_leakage_monitoring_only": _REPAYMENT,
-    "sensitive_or_proxy_review": f"{_SENSITIVE}|^home$",
-    "binary_flag_or_quality_signal": f"{_FLAG}|_issue_count$",
+    "identifier": _IDENTIFIERS,
+    "repayment_or_leakage_monitoring_only": _REPAYMENT_NAMES,
+    "sensitive_or_proxy_review": (*_SENSITIVE_NAMES, "home"),
+    "binary_flag_or_quality_signal": (*_FLAGS, "*_issue_count"),
 }
 _INTAKE_DECISIONS = {
-    "target_only": f"^{TARGET}$",
-    "exclude_identifier": _IDENTIFIER,
-    "monitoring_only_possible_leakage": _REPAYMENT,
-    "audit_only_sensitive_or_proxy": _SENSITIVE,
+    "target_only": (TARGET,),
+    "exclude_identifier": _IDENTIFIERS,
+    "monitoring_only_possible_leakage": _REPAYMENT_NAMES,
+    "audit_only_sensitive_or_proxy": _SENSITIVE_NAMES,
+    "candidate_after_quality_review": ("*",),
+}
+_WITHHELD_USES = {
+    "target_only": (TARGET,),
+    "exclude_from_model": _IDENTIFIERS,
+    "exclude_from_baseline_model": (*REPAYMENTS, *REPAYMENT_RATIOS),
+    "fairness_audit_only": ("gender",),
+    "fairness_audit_or_exclude": ("married",),
+    "portfolio_monitoring_or_exclude": ("pincode",),
+    "exclude_or_governance_review": ("social_profile",),
+    "candidate_after_leakage_and_quality_review": ("*",),
+}
+_LISTED_USES = {
+    "governance_review_before_model": OPAQUE_FIELDS,
+    "candidate_feature_with_governance_note": ("amount_missing_raw_flag", "core_data_quality_issue_count"),
 }
-_CLEANING_ADVICE = {
-    "target_only": f"^{TARGET}$",
-    "exclude_from_model": _IDENTIFIER,
-    "exclude_from_baseline_model": f"^({'|'.join((*REPAYMENTS, *REPAYMENT_RATIOS))})$",
-    "fairness_audit_only": r"^gender$",
-    "fairness_audit_or_exclude": r"^married$",
-    "portfolio_monitoring_or_exclude": r"^pincode$",
-    "exclude_or_governance_review": r"^social_profile$",
-    "governance_review_before_model": r"^(industry|role)$",
-    "candidate_feature_with_governance_note": r"^(amount_missing_raw_flag|core_data_quality_issue_count)$",
+_FIELD_TYPES = {"binary_flag": _FLAGS, "count_feature": ("*_issue_count", "*_missing_count")}
+_FIELD_SUBJECTS = {
+    "data_quality": ("*quality*", "*missing*", "*placeholder*", "*non_positive*", "*exceeds*"),
+    "borrower": ("*",),
 }
 
 
-def _classify(name: str, patterns: Mapping[str, str], otherwise: str) -> str:
-    return next((label for label, pattern in patterns.items() if re.search(pattern, name, re.IGNORECASE)), otherwise)
+def _classify(name: str, labels: Mapping[str, Sequence[str]]) -> str | None:
+    fitting = (label for label, names in labels.items() if any(fnmatchcase(name.lower(), each) for each in names))
+    return next(fitting, None)
 
 
 def usage_of(name: str) -> Usage:
@@ -125,10 +139,7 @@ def usage_of(name: str) -> Usage:
     for names, usage in _RULINGS.items():
         if name in names:
             return usage
-    family = _classify(name, _FAMILIES, "baseline_candidate")
-    return Usage(
-        family, "include_conservative_baseline", "include_in_baseline", "It is known when the loan is granted."
-    )
+    return _ALLOWED._replace(feature_family=_classify(name, _FAMILIES) or _ALLOWED.feature_family)
 
 
 def allowed_features(columns: Iterable[str], policies: Sequence[str] = INCLUDING_POLICIES) -> list[str]:
@@ -140,10 +151,10 @@ ENGINEERED_COLUMNS = (*CLEANED_COLUMNS, *QUALITY_COLUMNS, *CREDIT_FEATURES)
 MODEL_FEATURES = tuple(allowed_features(ENGINEERED_COLUMNS))
 
 
-def usage_policy(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def usage_policy(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """The ruling on each column as a table."""
     schema = "feature string, feature_family string, decision string, policy string, reason string"
-    return table_of(rows.sparkSession, [(name, *usage_of(name)) for name in columns], schema)
+    return table_of(spark, [(name, *usage_of(name)) for name in columns], schema)
 
 
 def policy_summary(policy: DataFrame) -> DataFrame:
@@ -171,48 +182,43 @@ def policy_checks(modelling: DataFrame) -> DataFrame:
 def restricted_field_review(rows: DataFrame) -> DataFrame:
     """Every restricted field, and whether the table holds it."""
     fields = (*LEAKING_FIELDS, *SENSITIVE_FIELDS, *OPAQUE_FIELDS, *UNTIMED_FIELDS)
-    present = rows.columns
-    return usage_policy(rows, fields).selectExpr("*", f"{one_of('feature', present)} AS present_in_dataset")
+    return derive(usage_policy(rows.sparkSession, fields), present_in_dataset=one_of("feature", rows.columns))
 
 
 def column_roles(rows: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """The type and governance role of each column."""
+    types = dict(rows.dtypes)
     by_type = dict.fromkeys(numeric_columns(rows), "numeric_feature")
     by_type |= dict.fromkeys(text_columns(rows), "categorical_feature")
-    patterns = {"target": f"^{re.escape(target)}$"} | _ROLES
-    types = dict(rows.dtypes)
-    records = [
-        (name, types[name], _classify(name, patterns, by_type.get(name, "unknown_or_mixed"))) for name in columns
-    ]
+
+    def role(name: str) -> str:
+        return "target" if name == target else _classify(name, _ROLES) or by_type.get(name, "unknown_or_mixed")
+
+    records = [(name, types[name], role(name)) for name in columns]
     return table_of(rows.sparkSession, records, "column_name string, data_type string, column_role string")
 
 
-def leakage_review(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def leakage_review(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """A first decision on each raw column, before anyone has looked at its values."""
-    records = [(name, _classify(name, _INTAKE_DECISIONS, "candidate_after_quality_review")) for name in columns]
-    return table_of(rows.sparkSession, records, "column_name string, governance_decision string")
+    records = [(name, _classify(name, _INTAKE_DECISIONS)) for name in columns]
+    return table_of(spark, records, "column_name string, governance_decision string")
 
 
-def cleaning_advice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The recommended use of each cleaned column, and whether that puts it on the first list of features."""
-    records = [
-        (name, _classify(name, _CLEANING_ADVICE, "candidate_after_leakage_and_quality_review")) for name in columns
-    ]
-    advice = table_of(rows.sparkSession, records, "column_name string, recommended_use string")
-    return derive(advice, is_baseline="recommended_use NOT RLIKE 'exclude|audit|monitor|leakage|target'")
+def cleaning_advice(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """The recommended use of each cleaned column, and whether that puts it on a first list of features."""
+    uses = {name: _classify(name, _LISTED_USES | _WITHHELD_USES) for name in columns}
+    records = [(name, use, use in _LISTED_USES) for name, use in uses.items()]
+    return table_of(spark, records, "column_name string, recommended_use string, is_listed boolean")
 
 
-def flag_dictionary(rows: DataFrame) -> DataFrame:
-    """The flags and issue counts of a table, and whether each describes data quality rather than the borrower."""
-    kinds = {"binary_flag": _FLAG, "count_feature": r"_(issue|missing)_count$"}
+def flag_dictionary(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """The flags and issue counts among the columns, and whether each is about data quality or the borrower."""
     records = [
-        (name, kind, name.replace("_", " "), bool(re.search("quality|missing|placeholder|non_positive|exceeds", name)))
-        for name in rows.columns
-        if (kind := _classify(name, kinds, ""))
+        (name, kind, name.replace("_", " "), _classify(name, _FIELD_SUBJECTS))
+        for name in columns
+        if (kind := _classify(name, _FIELD_TYPES))
     ]
-    return table_of(
-        rows.sparkSession, records, "field string, field_type string, meaning string, is_quality_signal boolean"
-    )
+    return table_of(spark, records, "field string, field_type string, meaning string, subject string")
 
 
 def column_lineage(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def numeric_kinds(profile: DataFrame) -> DataFrame:
 def feature_policy(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The usage policy of each column with its profile and, where a model may use it, its preprocessing group."""
     profile = column_profile(rows, columns).withColumnRenamed("column_name", "feature")
-    rulings = usage_policy(rows, columns)
+    rulings = usage_policy(rows.sparkSession, columns)
     groups = {
         None: f"NOT {one_of('policy', INCLUDING_POLICIES)}",
         "ordinal": one_of("feature", LEVEL_ORDERS),

@@ -1,4 +1,7 @@
-"""Filling, clipping, de-skewing and standardising numbers. Pass training rows only to the `fit_` functions."""
+"""Filling, clipping, de-skewing and standardising numbers.
+
+The training rows are read once, into a `value_histogram`, from which all statistics are then learned.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,10 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.functions.numbers import finite
+from lendgauge.functions.numbers import finite, total
 from lendgauge.functions.syntax import literal, one_of, quoted, recode
-from lendgauge.operators.frames import derive, project, summarise, table_of
-from lendgauge.operators.quantiles import order_statistics, present_values
+from lendgauge.operators.frames import derive, melt_numbers, project, summarise, table_of
+from lendgauge.operators.quantiles import order_statistics
 from lendgauge.session import pin, spread
 
 CLIP_PERCENTS = (1, 99)
@@ -66,19 +69,33 @@ def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     return derive(rows, **{name: rule.sql(name) for name, rule in rules.items()})
 
 
-def fit_clipping(train: DataFrame, features: Sequence[str], percents: tuple[int, int] = CLIP_PERCENTS) -> Rules:
+def value_histogram(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How many `copies` each feature has of each value, null included."""
+    return pin(summarise(melt_numbers(train, features), ["feature", "value"], copies="count(*)"))
+
+
+def _transformed(histogram: DataFrame, rules: Rules) -> DataFrame:
+    """The histogram of the features that have a rule, with the rule applied to each value."""
+    cases = " ".join(f"WHEN {literal(name)} THEN {rule.sql('value')}" for name, rule in rules.items())
+    return derive(histogram.where(one_of("feature", rules)), value=f"CASE feature {cases} END" if rules else "value")
+
+
+def _mean(value: str) -> str:
+    return f"(sum(copies * {value}) / sum(copies))"
+
+
+def fit_clipping(histogram: DataFrame, features: Sequence[str], percents: tuple[int, int] = CLIP_PERCENTS) -> Rules:
     """Learn each feature's exact median, and the exact tail quantiles of its values once filled with that median.
 
     Filling inserts m copies of the median into the sorted values, so the filled value at position j is the
     median held between the original values at j - m and j. One selection therefore gives all three statistics.
     """
-    rows = train.count()
+    rows = summarise(histogram, cells=total("copies")).first().cells // max(len(features), 1)
     tails = [divmod((rows - 1) * pct, 100) for pct in percents]
-    filled_positions = [position + side for position, _ in tails for side in (0, 1)]
-    originals = [
-        f"least(greatest({j} - {shift}, 0), n - 1)" for j in filled_positions for shift in (f"({rows} - n)", 0)
-    ]
-    picks = order_statistics(present_values(train, features), ["feature"], ["(n - 1) DIV 2", "n DIV 2", *originals])
+    positions = ["(n - 1) DIV 2", "n DIV 2"]
+    for j in (position + side for position, _ in tails for side in (0, 1)):
+        positions += [f"least(greatest({j} - ({rows} - n), 0), n - 1)", f"least({j}, n - 1)"]
+    picks = order_statistics(histogram.where("value IS NOT NULL"), ["feature"], positions, weight="copies")
 
     rules = dict.fromkeys(features, NumericRule())
     for found in picks.collect():
@@ -107,11 +124,8 @@ def _log_likelihoods(histogram: DataFrame, grids: Mapping[str, tuple[float, floa
         y=f"if((value >= 0) = (median >= 0), {_box_cox('own', 'size - anchor')}, {across_zero})",
     )
 
-    def mean(value: str) -> str:
-        return f"(sum(copies * {value}) / sum(copies))"
-
-    log_variance = f"ln({mean('y * y')} - pow({mean('y')}, 2)) + 2 * max(own * anchor)"
-    likelihood = f"(max(power) - 1) * {mean('sign(value) * size')} - ({log_variance}) / 2"
+    log_variance = f"ln({_mean('y * y')} - pow({_mean('y')}, 2)) + 2 * max(own * anchor)"
+    likelihood = f"(max(power) - 1) * {_mean('sign(value) * size')} - ({log_variance}) / 2"
     curves = {name: [-math.inf] * (2 * _GRID_POINTS + 1) for name in grids}
     for point in summarise(points, ["feature", "point"], likelihood=likelihood).collect():
         if point.likelihood is not None and math.isfinite(point.likelihood):
@@ -119,7 +133,7 @@ def _log_likelihoods(histogram: DataFrame, grids: Mapping[str, tuple[float, floa
     return curves
 
 
-def fit_powers(train: DataFrame, rules: Rules) -> dict[str, PowerFit]:
+def fit_powers(histogram: DataFrame, rules: Rules) -> dict[str, PowerFit]:
     """The maximum-likelihood Yeo-Johnson power of each filled and clipped feature that varies.
 
     The likelihood is concave in the power, so a grid around its best point always holds the maximum. All
@@ -128,29 +142,29 @@ def fit_powers(train: DataFrame, rules: Rules) -> dict[str, PowerFit]:
     varying = {name: rule for name, rule in rules.items() if rule.low != rule.high}
     if not varying:
         return {}
-    values = present_values(apply_rules(train, varying), list(varying))
     medians = recode("feature", {name: rule.median for name, rule in varying.items()})
-    histogram = spread(pin(summarise(values, ["feature", "value"], copies="count(*)")), "value")
-    histogram = derive(histogram, median=medians, size="log1p(abs(value))", anchor=f"log1p(abs({medians}))")
+    clipped = _transformed(spread(histogram, "value"), varying)
+    values = derive(clipped, median=medians, size="log1p(abs(value))", anchor=f"log1p(abs({medians}))")
 
     fits = {}
     grids = dict.fromkeys(varying, (1.0, _FIRST_SPACING))
     for _ in range(_MOST_SEARCH_PASSES):
-        for name, curve in _log_likelihoods(histogram, grids).items():
+        for name, curve in _log_likelihoods(values, grids).items():
             centre, spacing = grids.pop(name)
             peak = curve.index(max(curve))
             best = centre + (peak - _GRID_POINTS) * spacing
+            fits[name] = PowerFit(best, curve[peak])
             if peak in (0, len(curve) - 1):
                 grids[name] = (best, spacing * 4)
             elif spacing > _FINEST_SPACING:
                 grids[name] = (best, spacing / _GRID_POINTS)
             else:
                 left, top, right = curve[peak - 1 : peak + 2]
-                shift = (left - right) / (2 * (left - 2 * top + right))
+                shift = (left - right) / (2 * ((left - top) + (right - top)))
                 fits[name] = PowerFit(best + shift * spacing, top - (left - right) * shift / 4)
         if not grids:
-            return fits
-    raise ArithmeticError(f"The power search did not settle for {sorted(grids)}.")
+            break
+    return fits
 
 
 def with_powers(rules: Rules, fits: Mapping[str, PowerFit]) -> Rules:
@@ -158,15 +172,14 @@ def with_powers(rules: Rules, fits: Mapping[str, PowerFit]) -> Rules:
     return {name: rule._replace(power=fits[name].power) if name in fits else rule for name, rule in rules.items()}
 
 
-def fit_standardising(train: DataFrame, rules: Rules) -> Rules:
+def fit_standardising(histogram: DataFrame, rules: Rules) -> Rules:
     """Extend the rules so that training values get mean 0 and, unless constant, variance 1."""
-    moments = summarise(
-        present_values(apply_rules(train, rules), list(rules)),
-        ["feature"],
-        mean="if(min(value) = max(value), min(value), avg(value))",
-        deviation="if(min(value) = max(value), 1, stddev_pop(value))",
-    )
-    return rules | {m.feature: rules[m.feature]._replace(mean=m.mean, deviation=m.deviation) for m in moments.collect()}
+    values = _transformed(histogram, rules)
+    exact_if_constant = f"if(min(value) = max(value), min(value), {_mean('value')})"
+    means = dict(summarise(values, ["feature"], mean=exact_if_constant).dropna().collect())
+    squares = f"pow(value - {recode('feature', means)}, 2)"
+    deviations = dict(summarise(values, ["feature"], deviation=f"sqrt({_mean(squares)})").collect())
+    return rules | {name: rules[name]._replace(mean=means[name], deviation=deviations[name] or 1.0) for name in means}
 
 
 def rules_table(spark: SparkSession, rules: Rules) -> DataFrame:

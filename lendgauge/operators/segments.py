@@ -98,21 +98,17 @@ def _ranked(segments: DataFrame, falling: Sequence[str], into: str) -> DataFrame
     return number_rows(slice_by_range(derive(segments, **negated), order), [], order, into).drop(*negated)
 
 
-def segment_risk(
-    rows: DataFrame,
-    segments: Sequence[str] = RISK_SEGMENTS,
-    min_rows: int = MIN_SEGMENT_ROWS,
-    medians: Mapping[str, str] = TYPICAL_TERMS,
-    target: str = TARGET,
-    exposure: str = EXPOSURE,
-) -> DataFrame:
-    """Default rate, exposure and exact median terms of each sizeable segment. Shares are of the whole book."""
+def segment_medians(rows: DataFrame, segments: Sequence[str], medians: Mapping[str, str] = TYPICAL_TERMS) -> DataFrame:
+    """The exact medians of every segment. `medians` maps each result column to the column it describes."""
     # The values are sliced before they are repeated for each segment column.
     terms = slice_by_value(present_values(rows, list(medians.values()), *segments), "value")
-    typical = median_columns(melt_segments(terms, segments, "feature", "value", SLICE), SEGMENT, medians)
-    profile = side_by_side(SEGMENT, segment_shares(rows, segments, target, exposure), typical)
-    figures = (*OUTCOME_FIGURES, "portfolio_share_pct", "exposure", "exposure_share_pct")
-    return project(profile.where(f"row_count >= {min_rows}"), *SEGMENT, *figures, *medians)
+    return median_columns(melt_segments(terms, segments, "feature", "value", SLICE), SEGMENT, medians)
+
+
+def segment_risk(shares: DataFrame, medians: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> DataFrame:
+    """From `segment_shares` and `segment_medians`, the profile of each sizeable segment."""
+    figures = project(shares, *SEGMENT, *OUTCOME_FIGURES, "portfolio_share_pct", "exposure", "exposure_share_pct")
+    return side_by_side(SEGMENT, figures, medians).where(f"row_count >= {min_rows}")
 
 
 def high_risk_segments(shares: DataFrame, min_rows: int = 250, min_lift: float = 1.25) -> DataFrame:

@@ -56,7 +56,6 @@ def review_statistics(spark: SparkSession, data_dir: str, output_dir: str | None
         outlier_review=lambda: distributions.outlier_review(book),
         numeric_profile=lambda: distributions.numeric_profile(book),
         rank_sum_tests=lambda: significance.rank_sum_tests(book),
-        repayment_profile=lambda: distributions.class_means(book, (*REPAYMENTS, *REPAYMENT_RATIOS)),
         category_association=lambda: significance.category_association(book),
         chi_square_tests=lambda: significance.chi_square_tests(book),
         pearson_pairs=lambda: correlation.pearson_pairs(book),
@@ -67,7 +66,9 @@ def review_statistics(spark: SparkSession, data_dir: str, output_dir: str | None
         proxy_groups=lambda: segments.group_monitoring(segments.segment_shares(book, segments.PROXY_SEGMENTS)),
         split_target_stability=lambda: stability.target_stability(book),
     )
+    repayments = (*REPAYMENTS, *REPAYMENT_RATIOS)
     return store.write_all(
+        repayment_profile=lambda: distributions.with_class_means(tables["numeric_profile"], book, repayments),
         action_register=lambda: action_register(tables),
         readiness_gate=lambda: checks.readiness_gate(spark, tables),
     )["action_register"]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import banding, portfolio, segments
+from lendgauge.operators.segments import RISK_SEGMENTS
+from lendgauge.session import concurrently
 from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, read_table
 
 
@@ -18,17 +20,23 @@ def monthly_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, exposure and typical loan terms of each sizeable business segment."""
-    return segments.segment_risk(cleaned_book(spark, data_dir))
+    book = cleaned_book(spark, data_dir)
+    shares, medians = concurrently(
+        spark, lambda: segments.segment_shares(
+            book, RISK_SEGMENTS
+        ), lambda: segments.segment_medians(book, RISK_SEGMENTS)
+    )
+    return segments.segment_risk(shares, medians)
 
 
 def high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizeable segments that default markedly more often than the book, with their exposure at risk."""
-    return segments.high_risk_segments(segments.segment_shares(cleaned_book(spark, data_dir), segments.RISK_SEGMENTS))
+    return segments.high_risk_segments(segments.segment_shares(cleaned_book(spark, data_dir), RISK_SEGMENTS))
 
 
 def segment_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business segment ranked by exposure, with its lift and exposure at risk."""
-    return segments.exposure_ranking(segments.segment_shares(cleaned_book(spark, data_dir), segments.RISK_SEGMENTS))
+    return segments.exposure_ranking(segments.segment_shares(cleaned_book(spark, data_dir), RISK_SEGMENTS))
 
 
 def two_way_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:

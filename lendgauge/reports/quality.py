@@ -62,7 +62,9 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repayment fields by outcome, which shows how much they would leak into a model."""
-    return distributions.class_means(cleaned_book(spark, data_dir), (*REPAYMENTS, *REPAYMENT_RATIOS))
+    book = cleaned_book(spark, data_dir)
+    fields = (*REPAYMENTS, *REPAYMENT_RATIOS)
+    return distributions.with_class_means(distributions.numeric_profile(book, fields), book, fields)
 
 
 def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:

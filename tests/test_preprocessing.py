@@ -31,8 +31,9 @@ def test_powers_maximise_the_likelihood_and_can_be_reapplied(spark):
     }
     records = zip(range(500), *(values.tolist() for values in features.values()))
     rows = table_of(spark, records, ", ".join(["row_id int", *(f"{name} double" for name in features)]))
-    clipping = scaling.fit_clipping(rows, list(features))
-    fits = scaling.fit_powers(rows, clipping)
+    histogram = scaling.value_histogram(rows, list(features))
+    clipping = scaling.fit_clipping(histogram, list(features))
+    fits = scaling.fit_powers(histogram, clipping)
     kept = scaling.rules_from(scaling.rules_table(spark, scaling.with_powers(clipping, fits)))
     transformed = scaling.apply_rules(rows, kept)
 
@@ -48,7 +49,7 @@ def test_powers_maximise_the_likelihood_and_can_be_reapplied(spark):
 def test_clipping_bounds_are_those_of_the_filled_values(spark, missing):
     known = [1.0, 2.0, 4.0, 8.0, 16.0, 500.0]
     rows = table_of(spark, [(value,) for value in known + [None] * missing], "x double")
-    rule = scaling.fit_clipping(rows, ["x"])["x"]
+    rule = scaling.fit_clipping(scaling.value_histogram(rows, ["x"]), ["x"])["x"]
     assert same(rule[:3], (6.0, *np.percentile(known + [6.0] * missing, [1, 99])))
 
 
