@@ -15,7 +15,7 @@ from lendgauge.operators import scaling
 from lendgauge.operators.encoding import LevelCodes
 from lendgauge.operators.frames import project, text_columns
 from lendgauge.operators.scaling import NumericRule, Rules
-from lendgauge.session import concurrently
+from lendgauge.session import allow_wide_projections, concurrently
 from lendgauge.sources.store import Store
 
 # Numbers are filled and clipped in all three styles. The second adds a power; the third also standardises them
@@ -74,6 +74,7 @@ class Preprocessing:
     @classmethod
     def load(cls, store: Store) -> "Preprocessing":
         """Read what `save` kept."""
+        allow_wide_projections(store.spark)
         saved = store.find_json("preprocessing")
         numbers = {name: NumericRule(**rule) for name, rule in saved["numbers"].items()}
         return cls(numbers, LevelCodes(store.read("levels"), saved["text"]), saved["one_hot"])
@@ -101,6 +102,7 @@ def _fit_numbers(train: DataFrame, features: Sequence[str], styles: Collection[s
 
 def fit_preprocessing(train: DataFrame, features: Sequence[str], styles: Collection[str]) -> dict[str, Preprocessing]:
     """Fit an encoder per style. What the styles have in common is learned once."""
+    allow_wide_projections(train.sparkSession)
     text = [name for name in features if name in set(text_columns(train))]
     numbers = [name for name in features if name not in text]
     rules, levels = concurrently(

@@ -25,19 +25,31 @@ def _size_in_bytes(table: DataFrame) -> int:
     return summarise(table, size=total(f"octet_length(string(struct(*))) + {8 * len(table.columns)}")).first().size
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Add the columns of `table`, which has one row per key, to `rows`. Null keys match.
+class Lookup:
+    """A table with one row per key, to be joined to other rows. Null keys match.
 
-    The table is broadcast only once it has been measured and found small. Otherwise the rows of each
-    key are salted over many tasks, and a table row is copied to just the salts that its key occurs with.
+    It is computed once, and broadcast only if it has been measured and found small.
     """
-    table = pin(table)
-    if _size_in_bytes(table) <= broadcast_bytes:
-        return _join(rows, F.broadcast(table), keys, how)
-
-    # Equal rows get different salts too; pinning keeps each row's salt fixed if a task is retried.
-    salted = pin(derive(rows, _salt=f"int(rand() * {slice_count(rows.sparkSession)})"))
-    copies = _join(project(salted, *keys, "_salt").distinct(), table, keys, "inner")
-    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
+        self._table = pin(table)
+        self._keys = keys
+        self._is_small = _size_in_bytes(self._table) <= broadcast_bytes
+
+    def join_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows of which no key has many."""
+        return _join(rows, F.broadcast(self._table) if self._is_small else self._table, self._keys, how)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join any rows. For a large table they are salted, and a table row is copied to the salts its key has."""
+        if self._is_small:
+            return self.join_even(rows, how)
+        # Equal rows get different salts too; pinning keeps each row's salt fixed if a task is retried.
+        salted = pin(derive(rows, _salt=f"int(rand() * {slice_count(rows.sparkSession)})"))
+        copies = self.join_even(project(salted, *self._keys, "_salt").distinct())
+        return _join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of `table`, which has one row per key, to `rows`."""
+    return Lookup(table, keys).join(rows, how)

@@ -97,7 +97,7 @@ _FAMILIES = {
 }
 _ROLES = {
     "identifier": _IDENTIFIERS,
-    "repayment_or_leakage_monitoring_only": _REPAYMENT_NAMES,
+    "repayment_or_leakage_monitoring_only": (*_REPAYMENT_NAMES, *REPAYMENT_RATIOS),
     "sensitive_or_proxy_review": (*_SENSITIVE_NAMES, "home"),
     "binary_flag_or_quality_signal": (*_FLAGS, "*_issue_count"),
 }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.functions.syntax import array_of, literal, over, quoted
 from lendgauge.operators.frames import derive, melt_numbers, project, summarise
-from lendgauge.operators.joins import lookup
+from lendgauge.operators.joins import Lookup
 from lendgauge.operators.ordering import SLICE, slice_by_value
 
 DECILES = 10
@@ -34,13 +34,15 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence
         n=f"sum(_size) {over(keys)}",
         entries=f"sum(_entries) {over(keys)}",
     )
-    covered = "_position >= _start AND _position < _start + _size"
-    wanted = cells.where(f"exists({array_of(positions)}, _position -> {covered})").drop("_size")
-
-    runs = summarise(lookup(sliced, wanted, cell), [*group, SLICE, "_start", "value"], _size=f"sum({weight})")
-    runs = derive(runs, _start=f"_start + sum(_size) {over(cell, 'value')} - _size")
-    hits = runs.selectExpr("*", f"posexplode({array_of(positions)}) AS (_slot, _position)").where(covered)
-    return summarise(hits, group, picked="sort_array(collect_list(struct(_slot, value))).value")
+    targets = f"transform({array_of(positions)}, (position, slot) -> struct(slot, position - _start AS place))"
+    cells = project(cells, *group, SLICE, _targets=f"filter({targets}, target -> target.place BETWEEN 0 AND _size - 1)")
+    wanted = Lookup(cells.where("size(_targets) > 0"), cell)
+
+    runs = summarise(wanted.join(sliced), [*cell, "value"], _size=f"sum({weight})")
+    runs = derive(runs, _end=f"sum(_size) {over(cell, 'value')}")
+    hits = wanted.join_even(runs).selectExpr("*", "explode(_targets) AS _target")
+    hits = hits.where("_target.place BETWEEN _end - _size AND _end - 1")
+    return summarise(hits, group, picked="sort_array(collect_list(struct(_target.slot, value))).value")
 
 
 def quantiles(

@@ -123,7 +123,7 @@ def high_risk_segments(shares: DataFrame, min_rows: int = 250, min_lift: float =
 def exposure_ranking(shares: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> DataFrame:
     """All `segment_shares` ranked by exposure, with a warning on those too small to trust."""
     return project(
-        _ranked(shares, ["exposure"], "exposure_rank"),
+        _ranked(derive(shares, cents="round(exposure, 2)"), ["cents"], "exposure_rank"),
         *SEGMENT,
         *OUTCOME_FIGURES,
         *(

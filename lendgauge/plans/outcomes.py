@@ -9,17 +9,24 @@ from lendgauge.sources.tables import LOAN_BOOK, OUTCOME_UPDATES, read_table
 OUTCOMES = "outcomes"
 
 
-def merge_into(store: Store, claims: DataFrame) -> DataFrame:
+def merge_into(store: Store, *claims: DataFrame) -> DataFrame:
     """Merge claims into the stored outcome table. Merging the same ones again changes nothing."""
-    return store.update(
-        OUTCOMES, lambda stored: merge_claims(claims) if stored is None else merge_claims(stored, claims)
-    )
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        return merge_claims(*claims) if stored is None else merge_claims(stored, *claims)
+
+    return store.update(OUTCOMES, merged)
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the book's outcomes, merge the servicing reports into them, and quarantine invalid reports."""
+    """Store the book's outcomes, merge the servicing reports into them, and quarantine invalid reports.
+
+    A later run merges the book along with the reports, because it may have new records by then.
+    """
     store = Store(spark, output_dir, OUTCOMES)
     updates = read_table(spark, data_dir, OUTCOME_UPDATES)
-    merge_into(store, book_claims(read_table(spark, data_dir, LOAN_BOOK)))
+    claims = [book_claims(read_table(spark, data_dir, LOAN_BOOK)), update_claims(updates)]
+    if not store.has(OUTCOMES):
+        merge_into(store, claims.pop(0))
     store.write("quarantine", updates.where(f"NOT ({VALID_UPDATE})"))
-    return current_outcomes(merge_into(store, update_claims(updates)))
+    return current_outcomes(merge_into(store, *claims))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 CONCURRENT_JOBS = 8
 FEWEST_SLICES = 128
 MOST_SLICES = 32_768
@@ -26,14 +27,22 @@ def build_session(app_name: str = "lendgauge") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # The JVM never compiles a longer method, and cleaning all columns at once would generate one.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
 
+def allow_wide_projections(spark: SparkSession) -> None:
+    """Have Spark split up long generated code, unless the session has a limit of its own.
+
+    The JVM never compiles a method of over 8,000 bytes. Deriving or encoding dozens of columns in one stage
+    generates such a method, which then runs several times slower.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, "8000")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lendgauge.functions.syntax import listed, literal, quoted
+from lendgauge.functions.syntax import listed, quoted
 from lendgauge.operators.frames import derive, project, stack, summarise
+from lendgauge.operators.joins import Lookup
 from lendgauge.operators.ordering import last_per_key
 from lendgauge.sources import files
 from lendgauge.sources.store import Store
@@ -35,9 +36,16 @@ class History:
     def _write(self, rows: DataFrame) -> DataFrame:
         return self._store.write(self._folder(self._batch), rows)
 
-    def earlier(self, like: DataFrame) -> DataFrame:
-        """What all earlier batches wrote, with the columns of `like`."""
-        return self._read(range(self._batch), like)
+    def earlier_for(self, wanted: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """What earlier batches wrote for the keys that occur in `wanted`, with the columns of `like`.
+
+        The history is filtered where it lies, without a shuffle, whenever those keys are few enough to broadcast.
+        """
+        history = self._read(range(self._batch), like)
+        if not self._batch:
+            return history
+        arrived = Lookup(project(wanted, *keys).dropna().distinct(), keys)
+        return arrived.join_even(history.dropna(subset=keys), "left_semi")
 
     def add_up(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the batch's figures to the running totals per key, and return the new totals."""
@@ -47,19 +55,8 @@ class History:
 
     def keep_new(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Remember and return the rows that have not been delivered before. Rows with equal ids must be copies."""
-        new = rows.distinct()
-        if self._batch:
-            # Log positions mostly rise, so Parquet statistics rule out nearly all of the history.
-            lowest, highest = summarise(rows, low=f"min({quoted(row_id)})", high=f"max({quoted(row_id)})").first()
-            seen = self.earlier(rows).where(f"{quoted(row_id)} BETWEEN {literal(lowest)} AND {literal(highest)}")
-            new = new.join(seen, row_id, "left_anti")
-        return self._write(new)
-
-    def latest_for(self, wanted: DataFrame, like: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        """Before this batch, the current row of each key that occurs in `wanted`."""
-        return last_per_key(
-            self.earlier(like).join(project(wanted, *keys).distinct(), list(keys), "left_semi"), keys, order
-        )
+        seen = self.earlier_for(rows, [row_id], like=rows)
+        return self._write(rows.distinct().join(seen, row_id, "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """Remember and return the rows that become their key's current one, which is the last by `order`.
@@ -67,10 +64,9 @@ class History:
         The struct `replaced` holds the row that was current until now, so that totals can take it back.
         """
         arrived = last_per_key(rows, keys, order)
-        current = self.latest_for(rows, rows, keys, order)
-        current = project(
-            current, *keys, _standing=f"struct({order})", replaced=f"struct({listed(rows.drop(*keys).columns)})"
-        )
+        current = last_per_key(self.earlier_for(rows, keys, like=rows), keys, order)
+        details = listed(name for name in rows.columns if name not in keys)
+        current = project(current, *keys, _standing=f"struct({order})", replaced=f"struct({details})")
         contest = derive(arrived, _claim=f"struct({order})").join(current, list(keys), "left")
         return self._write(contest.where("_standing IS NULL OR _claim > _standing").drop("_claim", "_standing"))
 

@@ -9,7 +9,7 @@ from lendgauge.operators.frames import derive, project, side_by_side, stack, sum
 from lendgauge.operators.joins import lookup
 from lendgauge.operators.metrics import VALID_SCORE
 from lendgauge.operators.ordering import last_per_key
-from lendgauge.operators.outcomes import HAS_RECORD_KEY, VALID_UPDATE
+from lendgauge.operators.outcomes import VALID_UPDATE
 from lendgauge.operators.quantiles import DECILES
 from lendgauge.schema import MODEL, OPERATING_THRESHOLD, RECORD_KEY, SCORE, SCORE_ID, SPLIT, TARGET, TEST
 from lendgauge.session import pin
@@ -101,11 +101,11 @@ def _matching_changes(rows: DataFrame, store: Store, batch: int) -> DataFrame:
     new_scores = rows.where(f"{SCORE_ID} IS NOT NULL").select(SCORE_ID, *RECORD_KEY, *_MONTH, "flagged")
     new_scores = scores.keep_new(new_scores, SCORE_ID)
 
-    known = stack([outcomes.latest_for(new_scores, reports, RECORD_KEY, _LATEST_REPORT), new_outcomes.drop("replaced")])
+    known = stack([outcomes.earlier_for(new_scores, RECORD_KEY, like=reports), new_outcomes.drop("replaced")])
     known = project(last_per_key(known, RECORD_KEY, _LATEST_REPORT), *RECORD_KEY, outcome=TARGET)
     added = _per_record(new_scores).join(known, list(RECORD_KEY), "left")
 
-    affected = scores.earlier(new_scores).where(HAS_RECORD_KEY)
+    affected = scores.earlier_for(new_outcomes, RECORD_KEY, like=new_scores)
     moves = [{"outcome": TARGET, "scores": "scores"}, {"outcome": f"replaced.{TARGET}", "scores": "-scores"}]
     moved = unfold(_per_record(affected).join(new_outcomes, list(RECORD_KEY)), moves, *_MONTH, "flagged")
     return stack([added.drop(*RECORD_KEY), moved])

@@ -1,6 +1,7 @@
 """Results on small made-up tables that are full of ties, nulls, constants and copies."""
 
 import math
+import shutil
 from datetime import datetime
 from itertools import cycle
 
@@ -47,6 +48,8 @@ ROWS_FROM_EMPTY_TABLES = {
     "lift_table": 0,
     "metric_stability": 0,
     "govern_model": 0,
+    "explain_champion": 0,
+    "stream_review_queue": 0,
 }
 
 
@@ -73,8 +76,10 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), book_of(spark, []), scores_of(spark, []))
+def empty_dir(spark, small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    shutil.copyfile(f"{small_dir}/tree_nodes.parquet", folder / "tree_nodes.parquet")
+    return write_tables(folder, book_of(spark, []), scores_of(spark, []))
 
 
 @pytest.fixture(scope="module")

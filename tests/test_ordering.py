@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from lendgauge.operators.frames import table_of
-from lendgauge.operators.joins import lookup
+from lendgauge.operators.joins import Lookup
 from lendgauge.operators.ordering import (
     PART,
     SLICE,
@@ -96,6 +96,5 @@ def test_top_k_breaks_ties_by_the_given_column(values, local):
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, values, local, broadcast_bytes):
     codes = {"tied": 1, None: 2, "absent": 3}
     table = table_of(spark, codes.items(), "name string, code int")
-    assert column(
-        lookup(values, table, ["name"], "left", broadcast_bytes), "code"
-    ) == [codes.get(name) for name in local.name]
+    joined = Lookup(table, ["name"], broadcast_bytes).join(values, "left")
+    assert column(joined, "code") == [codes.get(name) for name in local.name]

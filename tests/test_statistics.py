@@ -8,6 +8,8 @@ import pytest
 
 from lendgauge.catalog import commands
 from lendgauge.functions import distributions
+from lendgauge.operators.correlation import pearson_pairs
+from lendgauge.operators.frames import table_of
 from lendgauge.operators.policy import MODEL_FEATURES
 from lendgauge.operators.significance import LEVELLED_COLUMNS
 from lendgauge.schema import CLEANED_COLUMNS, MEASURES
@@ -146,6 +148,24 @@ def review_statistics(result, book):
     assert {"Segment risk", "Outliers", "Categorical association"} < set(found)
 
 
+def feature_catalog(result, book):
+    found = keyed(result, "feature")
+    assert set(found) == set(MODEL_FEATURES)
+    for name, row in found.items():
+        assert (row.missing_count, row.unique_values) == (book[name].isna().sum(), book[name].nunique())
+        assert len(row.example_values) == min(row.unique_values, 5)
+    assert found["home"].example_values == book.home.value_counts().index[:5].tolist()
+    assert (found["home"].feature_family, found["amount"].feature_family) == ("proxy_governance_review", "loan_terms")
+
+
+def column_role_summary(result, book):
+    found = keyed(result, "column_name")
+    for name, row in found.items():
+        assert same((row.missing_pct, row.unique_values), (100 * book[name].isna().mean(), book[name].nunique()))
+    roles = [found[name].column_role for name in ("record_sequence", "home", "amount_missing_flag", "industry")]
+    assert roles == ["identifier", "sensitive_or_proxy_review", "binary_flag_or_quality_signal", "categorical_feature"]
+
+
 def stands_near(value, values, fraction, tolerance):
     first, last = (values < value).sum() + 1, (values <= value).sum()
     slack = tolerance * len(values) + 1
@@ -189,6 +209,8 @@ BRUTE_FORCE = {
         chi_square_vs_default,
         mean_difference_tests,
         rank_sum_tests,
+        feature_catalog,
+        column_role_summary,
         approx_column_profile,
         approx_segment_medians,
     )
@@ -218,3 +240,15 @@ def test_p_values_at_known_points(spark):
     }
     assert same(spark.range(1).selectExpr(*known).first(), list(known.values()))
     assert spark.range(1).selectExpr(distributions.chi_square_p_value("1400D", "2")).first()[0] == 0
+
+
+def test_correlations_are_the_same_when_discrete_features_are_grouped(spark):
+    random = np.random.default_rng(2)
+    base = random.normal(size=400)
+    table = pd.DataFrame({"flag": 1.0 * (base > 0), "count": base.round(), "constant": 1.0, "amount": 1e4 + 1e3 * base})
+    table = table.assign(rate=random.normal(base)).mask(random.random((400, 5)) < 0.2)
+    rows = table_of(spark, table.to_numpy().tolist(), ", ".join(f"{name} double" for name in table))
+    pairs = pearson_pairs(rows, list(table), discrete=["flag", "count", "constant"]).collect()
+    assert len(pairs) == 10
+    for first, second, count, correlation, _ in pairs:
+        assert same((count, correlation), (len(table[[first, second]].dropna()), table.corr()[first][second]))
