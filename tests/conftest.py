@@ -1,10 +1,20 @@
+"""The shared Spark session, and running tests side by side on it.
+
+One small query leaves most cores idle. Tests marked `background` therefore start together when the session
+does, and only report in their turn. They may use their parameters, `tmp_path` and the fixtures of this file.
+"""
+
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import connect, from_definition
+# Short queries gain nothing from the JVM's slow optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -14,11 +24,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "6g")
-        # The tests run many short queries, which gain nothing from the JVM's slow optimising compiler.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        )
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,25 +43,32 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def local_book(data_dir):
-    """The engineered book in pandas, computed without Spark."""
-    database = connect(data_dir)
-    cleaned, derived = (from_definition(database, name).df() for name in ("cleaned_book", "engineer_features"))
-    book = cleaned.merge(derived, on="row_id")
-    return book.astype({name: float for name in book.select_dtypes("number")})
-
-
-@pytest.fixture(scope="module")
-def side_by_side(request):
-    """Start a task for each selected value of a test parameter. One small query alone leaves most cores idle."""
-    cases = [
-        item.callspec.params
-        for item in request.session.items
-        if item.module is request.module and hasattr(item, "callspec")
-    ]
-    with ThreadPoolExecutor(6) as pool:
-        yield lambda parameter, task: {
-            case[parameter]: pool.submit(task, case[parameter]) for case in cases if parameter in case
-        }
-        pool.shutdown(cancel_futures=True)
+def in_background(item):
+    return item.get_closest_marker("background") is not None
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=in_background)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, tmp_path_factory):
+    def argument(item, name):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    # The training jobs are collected last and take longest.
+    for item in filter(in_background, reversed(request.session.items)):
+        arguments = {name: argument(item, name) for name in inspect.signature(item.obj).parameters}
+        item.stash[OUTCOME] = pool.submit(item.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

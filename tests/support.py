@@ -76,12 +76,20 @@ def from_definition(database, name):
     return database.sql(sql_definition(name))
 
 
+def local_book(data_dir):
+    """The engineered book in pandas, computed without Spark."""
+    database = connect(data_dir)
+    cleaned, derived = (from_definition(database, name).df() for name in ("cleaned_book", "engineer_features"))
+    book = cleaned.merge(derived, on="row_id")
+    return book.astype({name: float for name in book.select_dtypes("number")})
+
+
 def same(actual, expected):
-    """Equality, up to rounding in doubles. An expected NaN stands for null."""
+    """Equality, up to rounding in doubles."""
     if isinstance(expected, list | tuple):
         return len(actual) == len(expected) and all(map(same, actual, expected))
     if isinstance(expected, float) and math.isnan(expected):
-        return actual is None
+        return isinstance(actual, float) and math.isnan(actual)
     if isinstance(actual, float) and expected is not None:
         return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=1e-10)
     return actual == expected

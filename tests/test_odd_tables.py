@@ -59,8 +59,7 @@ def write_tables(folder, book, scores):
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
+def odd_tables(spark):
     values = {name: cycle(choices) for name, choices in ODD_VALUES.items()}
     book = book_of(spark, [{name: next(choices) for name, choices in values.items()} for _ in range(420)])
     probabilities = cycle([0.0, -0.0, 0.5, 1.0, 0.29, 0.56, math.nextafter(0.57, 0), math.nan, None, 1.5, 0.005])
@@ -72,34 +71,22 @@ def odd_dir(spark, tmp_path_factory):
         (2000, "alone", "validation", 0, 1.0), (2001, None, "validation", 1, 0.2), (2002, "edges", "test", 9, 0.2)
     ]
     scores += [(3000 + n, "three", "validation", 1, 0.001 * n) for n in range(3)]
-    return write_tables(tmp_path_factory.mktemp("odd"), book, scores_of(spark, scores))
+    return book, scores_of(spark, scores)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, small_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    shutil.copyfile(f"{small_dir}/tree_nodes.parquet", folder / "tree_nodes.parquet")
-    return write_tables(folder, book_of(spark, []), scores_of(spark, []))
+@pytest.mark.background
+@pytest.mark.parametrize("name", ON_ODD_TABLES)
+def test_result_on_odd_tables_equals_its_sql_definition(spark, tmp_path, name):
+    folder = write_tables(tmp_path, *odd_tables(spark))
+    assert_matches_definition(commands()[name](spark, folder), folder, name)
 
 
-@pytest.fixture(scope="module")
-def odd_checks(side_by_side, spark, odd_dir):
-    return side_by_side("odd", lambda name: assert_matches_definition(commands()[name](spark, odd_dir), odd_dir, name))
-
-
-@pytest.fixture(scope="module")
-def empty_results(side_by_side, spark, empty_dir):
-    return side_by_side("empty", lambda name: commands()[name](spark, empty_dir).collect())
-
-
-@pytest.mark.parametrize("odd", ON_ODD_TABLES)
-def test_result_on_odd_tables_equals_its_sql_definition(odd_checks, odd):
-    odd_checks[odd].result()
-
-
-@pytest.mark.parametrize("empty", ROWS_FROM_EMPTY_TABLES)
-def test_empty_tables_give_complete_results(empty_results, empty):
-    assert len(empty_results[empty].result()) == ROWS_FROM_EMPTY_TABLES[empty]
+@pytest.mark.background
+@pytest.mark.parametrize("name", ROWS_FROM_EMPTY_TABLES)
+def test_empty_tables_give_complete_results(spark, small_dir, tmp_path, name):
+    folder = write_tables(tmp_path, book_of(spark, []), scores_of(spark, []))
+    shutil.copyfile(f"{small_dir}/tree_nodes.parquet", tmp_path / "tree_nodes.parquet")
+    assert len(commands()[name](spark, folder).collect()) == ROWS_FROM_EMPTY_TABLES[name]
 
 
 def test_one_dirty_record_is_cleaned_and_flagged(spark):

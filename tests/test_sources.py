@@ -33,12 +33,10 @@ def test_columns_are_found_under_their_aliases(spark):
     assert clean(renamed).first().loan_to_income_ratio == 0.25
 
 
-def test_results_go_to_the_shared_folder_of_the_session(spark, tmp_path):
-    shared_dir(spark)
-    session = spark.newSession()
-    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    first, second = (Store(session, None, "job").path() for _ in range(2))
-    assert first.startswith(str(tmp_path)) and first != second
+def test_results_go_to_a_new_folder_within_the_shared_one(spark):
+    first, second = (Store(spark, None, "job").path() for _ in range(2))
+    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert first != second
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -6,14 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendgauge.catalog import commands
 from lendgauge.functions import distributions
 from lendgauge.operators.correlation import pearson_pairs
 from lendgauge.operators.frames import table_of
 from lendgauge.operators.policy import MODEL_FEATURES
 from lendgauge.operators.significance import LEVELLED_COLUMNS
+from lendgauge.plans.statistics import review_statistics
+from lendgauge.reports import features, portfolio, quality, stability, statistics
 from lendgauge.schema import CLEANED_COLUMNS, MEASURES
-from tests.support import keyed, same
+from tests.support import keyed, local_book, same
+
+pytestmark = pytest.mark.background
 
 
 def tail(log_density, start, length):
@@ -66,7 +69,8 @@ def close_p(p):
     return pytest.approx(p, rel=1e-6, abs=0)
 
 
-def variance_inflation(result, book):
+def test_variance_inflation(spark, data_dir):
+    result, book = statistics.variance_inflation(spark, data_dir), local_book(data_dir)
     complete, found = book[list(MEASURES)].dropna(), keyed(result, "feature")
     unit = complete / np.sqrt((complete**2).sum())
     for feature in MEASURES:
@@ -74,7 +78,8 @@ def variance_inflation(result, book):
         assert found[feature][1:] == (len(complete), pytest.approx(1 / residual, rel=1e-6))
 
 
-def chi_square_vs_default(result, book):
+def test_chi_square_vs_default(spark, data_dir):
+    result, book = statistics.chi_square_vs_default(spark, data_dir), local_book(data_dir)
     found = keyed(result, "feature")
     for feature in LEVELLED_COLUMNS:
         statistic, v, rates = chi_square(book, feature)
@@ -85,7 +90,8 @@ def chi_square_vs_default(result, book):
             assert found[feature].p_value == close_p(p)
 
 
-def mean_difference_tests(result, book):
+def test_mean_difference_tests(spark, data_dir):
+    result, book = statistics.mean_difference_tests(spark, data_dir), local_book(data_dir)
     found = keyed(result, "feature")
     for feature in MEASURES:
         (bad, good), row = classes(book, feature), found[feature]
@@ -98,7 +104,8 @@ def mean_difference_tests(result, book):
         assert row.point_biserial_p == close_p(student_tails(r * math.sqrt((n - 2) / (1 - r**2)), n - 2))
 
 
-def rank_sum_tests(result, book):
+def test_rank_sum_tests(spark, data_dir):
+    result, book = statistics.rank_sum_tests(spark, data_dir), local_book(data_dir)
     found = keyed(result, "feature")
     for feature in MEASURES:
         bad, good = classes(book, feature)
@@ -107,7 +114,8 @@ def rank_sum_tests(result, book):
         assert found[feature].p_value == close_p(p)
 
 
-def univariate_screening(result, book):
+def test_univariate_screening(spark, data_dir):
+    result, book = statistics.univariate_screening(spark, data_dir), local_book(data_dir)
     train, found = book[(book.split == "train") & book.defaulter.isin([0, 1])], keyed(result, "feature")
     assert len(found) == len(MODEL_FEATURES) == 41
     for feature, row in found.items():
@@ -123,7 +131,8 @@ def univariate_screening(result, book):
         assert row.signal == ("stronger" if abs(effect) >= 0.1 else "modest" if abs(effect) >= 0.03 else "weak")
 
 
-def ks_split_stability(result, book):
+def test_ks_split_stability(spark, data_dir):
+    result, book = stability.ks_split_stability(spark, data_dir), local_book(data_dir)
     found = keyed(result, "feature", "split")
     assert len(found) == 2 * len(MEASURES)
     for (feature, split), row in found.items():
@@ -139,7 +148,8 @@ def ks_split_stability(result, book):
         assert same(row[2:], (len(train), len(other), train.mean(), other.mean(), distance, p, psi))
 
 
-def review_statistics(result, book):
+def test_review_statistics(spark, data_dir):
+    result, book = review_statistics(spark, data_dir), local_book(data_dir)
     found, labelled = keyed(result, "area"), book[book.defaulter.isin([0, 1])]
     pairs = book[sorted(MEASURES)].corr().abs().where(np.triu(np.ones((11, 11), bool), 1)).stack()
     with_default = labelled[list(MEASURES)].corrwith(labelled.defaulter).abs()
@@ -148,7 +158,8 @@ def review_statistics(result, book):
     assert {"Segment risk", "Outliers", "Categorical association"} < set(found)
 
 
-def feature_catalog(result, book):
+def test_feature_catalog(spark, data_dir):
+    result, book = features.feature_catalog(spark, data_dir), local_book(data_dir)
     found = keyed(result, "feature")
     assert set(found) == set(MODEL_FEATURES)
     for name, row in found.items():
@@ -158,7 +169,8 @@ def feature_catalog(result, book):
     assert (found["home"].feature_family, found["amount"].feature_family) == ("proxy_governance_review", "loan_terms")
 
 
-def column_role_summary(result, book):
+def test_column_role_summary(spark, data_dir):
+    result, book = quality.column_role_summary(spark, data_dir), local_book(data_dir)
     found = keyed(result, "column_name")
     for name, row in found.items():
         assert same((row.missing_pct, row.unique_values), (100 * book[name].isna().mean(), book[name].nunique()))
@@ -172,7 +184,8 @@ def stands_near(value, values, fraction, tolerance):
     return first <= last and first - slack <= fraction * len(values) <= last + slack
 
 
-def approx_column_profile(result, book):
+def test_approx_column_profile(spark, data_dir):
+    result, book = quality.approx_column_profile(spark, data_dir), local_book(data_dir)
     found = keyed(result, "column_name")
     assert set(found) == set(CLEANED_COLUMNS)
     assert sum(row.p50 is not None for row in found.values()) == 7
@@ -187,7 +200,8 @@ def approx_column_profile(result, book):
             )
 
 
-def approx_segment_medians(result, book):
+def test_approx_segment_medians(spark, data_dir):
+    result, book = portfolio.approx_segment_medians(spark, data_dir), local_book(data_dir)
     found = keyed(result, "segment_column", "segment_value")
     for name in ("industry", "role", "pincode"):
         for level, segment in book.groupby(book[name].fillna("Missing")):
@@ -199,34 +213,6 @@ def approx_segment_medians(result, book):
     assert not found
 
 
-BRUTE_FORCE = {
-    check.__name__: check
-    for check in (
-        review_statistics,
-        ks_split_stability,
-        univariate_screening,
-        variance_inflation,
-        chi_square_vs_default,
-        mean_difference_tests,
-        rank_sum_tests,
-        feature_catalog,
-        column_role_summary,
-        approx_column_profile,
-        approx_segment_medians,
-    )
-}
-
-
-@pytest.fixture(scope="module")
-def checks(side_by_side, spark, data_dir, local_book):
-    return side_by_side("name", lambda name: BRUTE_FORCE[name](commands()[name](spark, data_dir), local_book.copy()))
-
-
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_result_equals_its_textbook_definition(checks, name):
-    checks[name].result()
-
-
 def test_p_values_at_known_points(spark):
     known = {
         distributions.student_p_value("1D", "1"): 0.5,
@@ -251,4 +237,5 @@ def test_correlations_are_the_same_when_discrete_features_are_grouped(spark):
     pairs = pearson_pairs(rows, list(table), discrete=["flag", "count", "constant"]).collect()
     assert len(pairs) == 10
     for first, second, count, correlation, _ in pairs:
-        assert same((count, correlation), (len(table[[first, second]].dropna()), table.corr()[first][second]))
+        assert count == len(table[[first, second]].dropna())
+        assert same(correlation, None if "constant" in (first, second) else table.corr()[first][second])

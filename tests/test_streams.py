@@ -5,11 +5,9 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lendgauge.catalog import commands
 from lendgauge.schema import SCORE
-from lendgauge.sources.store import Store
 from tests.support import assert_matches_definition, connect
 
 # Per stream: the split that must be there from the start, and the rows that it quarantines.
@@ -36,48 +34,27 @@ def deliver(source, inbox, part, baseline_split):
         pq.write_table(table.filter(parts == part), inbox / f"{name}.parquet/part-{part}.parquet")
 
 
-@pytest.fixture(scope="module")
-def stops():
-    """Output folders in which the next table is written and the job then dies, as if it had been killed."""
-    due, write = set(), Store.write
-
-    def write_then_stop(store, name, rows):
-        written = write(store, name, rows)
-        if store.output_dir in due:
-            due.remove(store.output_dir)
-            raise InterruptedError("Stopped by the test.")
-        return written
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Store, "write", write_then_stop)
-        yield due
-
-
-@pytest.fixture(scope="module")
-def runs(stops, side_by_side, spark, data_dir, tmp_path_factory):
-    root = tmp_path_factory.mktemp("streams")
-
-    def run(name):
-        (baseline_split, quarantined), stream = STREAMS[name], commands()[name]
-        inbox, output = root / name / "inbox", root / name / "output"
-        deliver(data_dir, inbox, 0, baseline_split)
-        shutil.copyfile(f"{data_dir}/tree_nodes.parquet", inbox / "tree_nodes.parquet")
-        stream(spark, str(inbox), str(output))
-
-        for part in (1, 2):
-            deliver(data_dir, inbox, part, baseline_split)
-        stops.add(str(output))
-        with pytest.raises(StreamingQueryException, match="Stopped by the test"):
-            stream(spark, str(inbox), str(output), files_per_batch=1)
-
-        assert_matches_definition(stream(spark, str(inbox), str(output), files_per_batch=1), data_dir, name)
-        if quarantined:
-            (folder,) = output.glob("*/quarantine")
-            assert spark.read.parquet(str(folder)).count() == len(connect(data_dir).sql(f"FROM {quarantined}"))
-
-    return side_by_side("name", run)
+def undo_last_commits(output):
+    """Leave the streams as if they had been killed after writing their last batch, but before recording that."""
+    for commits in output.glob("*/progress/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.mark.background
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_resumes_without_losing_or_doubling_rows(runs, name):
-    runs[name].result()
+def test_stream_resumes_without_losing_or_doubling_rows(spark, data_dir, tmp_path, name):
+    (baseline_split, quarantined), stream = STREAMS[name], commands()[name]
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    deliver(data_dir, inbox, 0, baseline_split)
+    deliver(data_dir, inbox, 1, baseline_split)
+    shutil.copyfile(f"{data_dir}/tree_nodes.parquet", inbox / "tree_nodes.parquet")
+    stream(spark, str(inbox), str(output), files_per_batch=1)
+    undo_last_commits(output)
+
+    deliver(data_dir, inbox, 2, baseline_split)
+    assert_matches_definition(stream(spark, str(inbox), str(output)), data_dir, name)
+    if quarantined:
+        (folder,) = output.glob("*/quarantine")
+        assert spark.read.parquet(str(folder)).count() == len(connect(data_dir).sql(f"FROM {quarantined}"))
