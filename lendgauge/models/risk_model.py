@@ -1,20 +1,20 @@
 """A default model together with the preprocessing it needs."""
 
-from typing import NamedTuple
+from typing import NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 
 from lendgauge.errors import MissingInputError
-from lendgauge.models.forest import Forest
 from lendgauge.models.inputs import INPUTS, ModelInput, NamedInputs
 from lendgauge.models.logistic import Logistic
 from lendgauge.models.preprocessing import Preprocessing
+from lendgauge.models.spark_trees import Forest, SparkBoostedTrees
 from lendgauge.models.trees import BoostedTrees
 from lendgauge.sources.store import Store
 
-Predictor = Logistic | Forest | BoostedTrees
+Predictor = Logistic | Forest | BoostedTrees | SparkBoostedTrees
 
-_FAMILIES = {predictor.family: predictor for predictor in (Logistic, Forest, BoostedTrees)}
+_FAMILIES = {predictor.family: predictor for predictor in get_args(Predictor)}
 
 
 class RiskModel(NamedTuple):

@@ -3,6 +3,8 @@
 A window partitioned by group sorts the whole group in one task. Here the sort order is first cut into
 slices of about equal size. Only a *cell*, the rows of one group in one slice, is ever sorted together;
 what lies in earlier slices is added from the per-cell totals, of which a group has one per slice.
+
+The input is read more than once, so pin it first if computing it again could give other values.
 """
 
 import math
