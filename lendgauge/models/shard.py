@@ -65,7 +65,7 @@ class Grower:
         feature = np.zeros(2**depth, np.int64)
         threshold = np.full(2**depth, np.inf)
         drawn = np.flatnonzero(hessian)
-        bins = self.bins[allowed][:, drawn]
+        bins = self.bins[allowed].take(drawn, axis=1)
         node = np.zeros(len(drawn), np.int64)
         slopes = [np.tile(slope[drawn], len(allowed)) for slope in (gradient, hessian)]
         candidates = len(allowed) * BINS
