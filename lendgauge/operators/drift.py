@@ -153,7 +153,11 @@ def drift_summary(counts: DataFrame) -> DataFrame:
     }
     return project(
         side_by_side(["feature", "side"], sides, indexes).join(baselines, "feature", "left"),
-        *("feature", "side", "row_count", "feature_type", "psi"),
+        "feature",
+        "side",
+        "row_count",
+        "feature_type",
+        "psi",
         severity=psi_severity("psi"),
         reference_missing_pct="reference_missing_pct",
         comparison_missing_pct="comparison_missing_pct",

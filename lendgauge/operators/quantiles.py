@@ -34,10 +34,12 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence
         n=f"sum(_size) {over(keys)}",
         entries=f"sum(_entries) {over(keys)}",
     )
+    # A target is a wanted position: its slot in the result, and its place within the cell that holds it.
     targets = f"transform({array_of(positions)}, (position, slot) -> struct(slot, position - _start AS place))"
     cells = project(cells, *group, SLICE, _targets=f"filter({targets}, target -> target.place BETWEEN 0 AND _size - 1)")
     wanted = Lookup(cells.where("size(_targets) > 0"), cell)
 
+    # A run is all copies of one value. It covers the places from its end minus its size up to its end.
     runs = summarise(wanted.join(sliced), [*cell, "value"], _size=f"sum({weight})")
     runs = derive(runs, _end=f"sum(_size) {over(cell, 'value')}")
     hits = wanted.join_even(runs).selectExpr("*", "explode(_targets) AS _target")

@@ -118,7 +118,12 @@ def _log_likelihoods(histogram: DataFrame, grids: Mapping[str, tuple[float, floa
     across_zero = f"-({_box_cox('2 - own', 'size')} + {_box_cox('own', 'anchor')}) * exp(-own * anchor)"
     points = project(
         points,
-        *("feature", "point", "copies", "value", "size", "anchor"),
+        "feature",
+        "point",
+        "copies",
+        "value",
+        "size",
+        "anchor",
         power="centre + point * spacing",
         own="if(median >= 0, power, 2 - power)",
         y=f"if((value >= 0) = (median >= 0), {_box_cox('own', 'size - anchor')}, {across_zero})",

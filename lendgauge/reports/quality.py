@@ -50,7 +50,7 @@ def column_role_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_column_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which numeric columns are flags, identifiers, codes or true measures, judged by their values."""
+    """Which numeric columns are flags, identifiers, codes or true measures, going by their values."""
     numbers = [name for name in (*CLEANED_COLUMNS, *QUALITY_COLUMNS) if name not in TEXT_COLUMNS]
     return profiling.numeric_kinds(profiling.column_profile(cleaned_book(spark, data_dir), numbers))
 

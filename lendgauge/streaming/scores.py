@@ -141,7 +141,9 @@ def stream_matured_performance(
     store = Store(spark, output_dir, "matured_performance_stream")
     scores = project(
         stream_table(spark, data_dir, MODEL_SCORES, files_per_batch).where(_SOUND_AND_DATED),
-        *(SCORE_ID, *RECORD_KEY, MODEL),
+        SCORE_ID,
+        *RECORD_KEY,
+        MODEL,
         score_month=month_of("scored_at"),
         flagged=f"{SCORE} >= {literal(threshold)}",
     )
