@@ -1,6 +1,6 @@
 """A default model together with the preprocessing it needs."""
 
-from typing import NamedTuple, get_args
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,13 +8,13 @@ from lendgauge.errors import MissingInputError
 from lendgauge.models.inputs import INPUTS, ModelInput, NamedInputs
 from lendgauge.models.logistic import Logistic
 from lendgauge.models.preprocessing import Preprocessing
-from lendgauge.models.spark_trees import Forest, SparkBoostedTrees
+from lendgauge.models.spark_trees import Booster, Forest
 from lendgauge.models.trees import BoostedTrees
 from lendgauge.sources.store import Store
 
-Predictor = Logistic | Forest | BoostedTrees | SparkBoostedTrees
+Predictor = Logistic | Forest | Booster | BoostedTrees
 
-_FAMILIES = {predictor.family: predictor for predictor in get_args(Predictor)}
+_FAMILIES = {predictor.family: predictor for predictor in (Logistic, Forest, Booster)}
 
 
 class RiskModel(NamedTuple):

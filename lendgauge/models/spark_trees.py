@@ -92,9 +92,9 @@ class Forest(SparkTrees):
         return np.full(self._model.getNumTrees, 1 / self._model.getNumTrees)
 
 
-class SparkBoostedTrees(SparkTrees):
+class Booster(SparkTrees):
     """Spark ML's boosted trees. Their predictions sum to half the log-odds, so contributions are doubled."""
 
-    family = "spark_boosted"
+    family = "boosted"
     _model_class = GBTClassificationModel
     _leaf_value = "2 * prediction"

@@ -18,8 +18,6 @@ from lendgauge.models.ensemble import Ensemble
 from lendgauge.models.inputs import CONTRIBUTIONS, INPUTS, by_input
 from lendgauge.operators.frames import derive
 from lendgauge.schema import SCORE
-from lendgauge.sources.store import Store
-
 
 # A model is sent to every executor, so its size is checked when it is read.
 MOST_NODES = 10_000_000
@@ -62,10 +60,7 @@ def with_contributions(encoded: DataFrame, ensemble: Ensemble) -> DataFrame:
 class BoostedTrees:
     """Trees whose leaf values sum to the log-odds of default."""
 
-    family = "boosted"
-
     def __init__(self, nodes: pd.DataFrame, input_names: Sequence[str] | None = None):
-        self.nodes = nodes
         self.input_names = sorted(set(nodes.feature[~nodes.is_leaf])) if input_names is None else list(input_names)
         left = 2 * nodes.node_number.astype("int64")
         self.ensemble = link_nodes(nodes, 1, left, left + 1, pd.Index(self.input_names).get_indexer(nodes.feature))
@@ -83,13 +78,3 @@ class BoostedTrees:
     def explain(self, encoded: DataFrame) -> DataFrame:
         """Add each input's contribution to the log-odds."""
         return with_contributions(encoded, self.ensemble)
-
-    def save(self, store: Store) -> None:
-        """Keep the node table."""
-        store.write("tree_nodes", store.spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False)))
-        store.write_json("input_names", self.input_names)
-
-    @classmethod
-    def load(cls, store: Store) -> "BoostedTrees":
-        """Read what `save` kept."""
-        return cls(collect_nodes(store.read("tree_nodes")), store.find_json("input_names"))
