@@ -6,20 +6,24 @@ from collections.abc import Callable, Sequence
 
 from lendgauge.catalog import commands
 from lendgauge.errors import IntegrityError, MissingInputError
+from lendgauge.models.tuning import boosted_candidates, forest_candidates
 from lendgauge.operators.metrics import Costs
 from lendgauge.operators.thresholds import ReviewPolicy
-from lendgauge.plans.stages import ROUTINE_REFIT, STAGE_NAMES, run_stage
-from lendgauge.plans.training import FULL_SEARCH, SHORT_SEARCH, TrainingPlan
+from lendgauge.plans.stages import STAGE_NAMES, run_stage
+from lendgauge.plans.training import CANDIDATES, TrainingPlan
 from lendgauge.session import build_session
 from lendgauge.sources.store import Store
 
-_PLANS = {"refit": ROUTINE_REFIT, "short": SHORT_SEARCH, "full": FULL_SEARCH}
 
-
-def _plan(name: str) -> TrainingPlan:
-    if name not in _PLANS:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(_PLANS)}")
-    return _PLANS[name]
+def _plan(text: str) -> TrainingPlan:
+    forests, boosters, *candidates = text.split(",")
+    if set(candidates) - set(CANDIDATES):
+        raise argparse.ArgumentTypeError(f"choose models from {', '.join(CANDIDATES)}")
+    return TrainingPlan(
+        tuple(candidates or CANDIDATES),
+        forest_trials=forest_candidates(int(forests)),
+        boosted_trials=boosted_candidates(int(boosters)),
+    )
 
 
 def _numbers(build: Callable, kind: type) -> Callable[[str], object]:
@@ -35,7 +39,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the random choices"},
     "threshold": {"type": float, "help": "probability from which a loan is reviewed"},
     "files_per_batch": {"type": int, "help": "most input files per micro-batch"},
-    "plan": {"type": _plan, "metavar": "|".join(_PLANS), "help": "which models to fit, and how widely to search"},
+    "plan": {"type": _plan, "metavar": "FORESTS,BOOSTERS[,MODEL...]", "help": "trials per search, models to fit"},
     "costs": {"type": _numbers(Costs, float), "metavar": "MISSED,REVIEWED", "help": "costs of the two errors"},
     "policy": {"type": _numbers(ReviewPolicy, float), "metavar": "CAP,FLOOR", "help": "review cap and recall floor"},
     "grid": {"type": _numbers(range, int), "metavar": "START,STOP,STEP", "help": "thresholds, in thousandths"},

@@ -29,11 +29,15 @@ MOST_SLOTS = 4000
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Learned rules for the numeric features, and learned levels for the text features."""
+    """Learned rules for the numeric features, and learned levels for the text features.
+
+    `skipped_powers` records the features whose best power is too extreme to apply, so that they stay untransformed.
+    """
 
     numbers: Rules
     levels: LevelCodes
     one_hot: bool
+    skipped_powers: dict[str, float]
 
     @property
     def features(self) -> list[str]:
@@ -69,7 +73,8 @@ class Preprocessing:
         """Keep all that was learned."""
         numbers = {name: rule._asdict() for name, rule in self.numbers.items()}
         store.write("levels", self.levels.table)
-        store.write_json("preprocessing", {"numbers": numbers, "text": self.levels.features, "one_hot": self.one_hot})
+        settings = {"text": self.levels.features, "one_hot": self.one_hot, "skipped_powers": self.skipped_powers}
+        store.write_json("preprocessing", {"numbers": numbers, **settings})
 
     @classmethod
     def load(cls, store: Store) -> "Preprocessing":
@@ -77,7 +82,7 @@ class Preprocessing:
         allow_wide_projections(store.spark)
         saved = store.find_json("preprocessing")
         numbers = {name: NumericRule(**rule) for name, rule in saved["numbers"].items()}
-        return cls(numbers, LevelCodes(store.read("levels"), saved["text"]), saved["one_hot"])
+        return cls(numbers, LevelCodes(store.read("levels"), saved["text"]), saved["one_hot"], saved["skipped_powers"])
 
 
 def _keeps_values_apart(rule: NumericRule, power: float) -> bool:
@@ -85,19 +90,24 @@ def _keeps_values_apart(rule: NumericRule, power: float) -> bool:
     return abs(power - 1) * math.log1p(max(-rule.low, rule.high)) < 40
 
 
-def _fit_numbers(train: DataFrame, features: Sequence[str], styles: Collection[str]) -> dict[str, Rules]:
+def _fit_numbers(
+    train: DataFrame, features: Sequence[str], styles: Collection[str]
+) -> tuple[dict[str, Rules], dict[str, float]]:
+    """The rules of each style, and the powers that were found but could not be applied."""
     histogram = scaling.value_histogram(train, features)
     clipping = scaling.fit_clipping(histogram, features)
     rules = {RAW: clipping}
+    skipped = {}
     if set(styles) - {RAW}:
         # No power changes what a model can learn from a 0/1 flag.
         measures = {name: rule for name, rule in clipping.items() if {rule.low, rule.median, rule.high} != {0, 1}}
         fits = scaling.fit_powers(histogram, measures)
         usable = {name: fit for name, fit in fits.items() if _keeps_values_apart(clipping[name], fit.power)}
+        skipped = {name: fit.power for name, fit in fits.items() if name not in usable}
         rules[SKEW_TREATED] = scaling.with_powers(clipping, usable)
     if LINEAR in styles:
         rules[LINEAR] = scaling.fit_standardising(histogram, rules[SKEW_TREATED])
-    return rules
+    return rules, skipped
 
 
 def fit_preprocessing(train: DataFrame, features: Sequence[str], styles: Collection[str]) -> dict[str, Preprocessing]:
@@ -105,7 +115,9 @@ def fit_preprocessing(train: DataFrame, features: Sequence[str], styles: Collect
     allow_wide_projections(train.sparkSession)
     text = [name for name in features if name in set(text_columns(train))]
     numbers = [name for name in features if name not in text]
-    rules, levels = concurrently(
+    (rules, skipped), levels = concurrently(
         train.sparkSession, lambda: _fit_numbers(train, numbers, styles), lambda: LevelCodes.fit(train, text)
     )
-    return {style: Preprocessing(rules[style], levels, one_hot=style == LINEAR) for style in styles}
+    return {
+        style: Preprocessing(rules[style], levels, style == LINEAR, {} if style == RAW else skipped) for style in styles
+    }

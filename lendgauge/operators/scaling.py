@@ -168,8 +168,8 @@ def fit_powers(histogram: DataFrame, rules: Rules) -> dict[str, PowerFit]:
                 shift = (left - right) / (2 * ((left - top) + (right - top)))
                 fits[name] = PowerFit(best + shift * spacing, top - (left - right) * shift / 4)
         if not grids:
-            break
-    return fits
+            return fits
+    raise IntegrityError(f"The search for a power did not converge for {sorted(grids)}.")
 
 
 def with_powers(rules: Rules, fits: Mapping[str, PowerFit]) -> Rules:

@@ -9,6 +9,8 @@ def test_options_follow_the_parameters_of_the_command():
     parser = build_parser()
     arguments = parser.parse_args("select_operating_threshold --data in --costs 900,30 --grid 100,901,100".split())
     assert (arguments.costs, arguments.grid) == (Costs(900, 30), range(100, 901, 100))
+    plan = parser.parse_args("run_all_stages --data in --plan 2,3,logistic,boosted_tuned".split()).plan
+    assert (len(plan.forest_trials), len(plan.boosted_trials), plan.candidates) == (2, 3, ("logistic", "boosted_tuned"))
     with pytest.raises(SystemExit):
         parser.parse_args("lift_table --data in --seed 1".split())
 
