@@ -67,6 +67,15 @@ QUALITY_COLUMNS = (
 QUALITY_SIGNALS = tuple(name for name in QUALITY_COLUMNS if name not in REPAYMENT_RATIOS)
 QUALITY_FLAGS = tuple(name for name in QUALITY_SIGNALS if not name.endswith("_count"))
 
+# The columns that each signal is computed from.
+SIGNAL_SOURCES = {
+    **dict.fromkeys(AMOUNT_FLAGS, ("amount",)),
+    **{name: (column,) for name, column in (PLACEHOLDER_FLAGS | MISSING_FLAGS).items()},
+    "principal_exceeds_amount_flag": ("received_principal", "amount"),
+    **dict.fromkeys(("core_data_quality_issue_count", HAS_CORE_ISSUE), CORE_ISSUES),
+    **dict.fromkeys(("broad_data_quality_issue_count", HAS_BROAD_ISSUE), BROAD_ISSUES),
+}
+
 
 def with_standard_names(rows: DataFrame) -> DataFrame:
     """Where a column is absent, give its name to the first of its aliases that is there."""

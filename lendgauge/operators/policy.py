@@ -1,19 +1,23 @@
-"""What each column is, and whether a model may use it. These rules look at names and types only."""
+"""What each column is about, and whether a model may use it.
 
-from collections.abc import Iterable, Mapping, Sequence
-from fnmatch import fnmatchcase
+Every column is declared once, as a member of a family, and derived features belong to the family of what they are made
+from. Policies, roles, reviews and the notes on a model's drivers all follow from that.
+"""
+
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.functions.syntax import one_of
+from lendgauge.functions.syntax import literal, one_of
 from lendgauge.operators.checks import known_checks
-from lendgauge.operators.cleaning import QUALITY_COLUMNS
+from lendgauge.operators.cleaning import QUALITY_COLUMNS, QUALITY_FLAGS, QUALITY_SIGNALS, SIGNAL_SOURCES
 from lendgauge.operators.features import CREDIT_FEATURES
 from lendgauge.operators.frames import derive, numeric_columns, summarise, table_of, text_columns
 from lendgauge.schema import (
     BOOKKEEPING_COLUMNS,
     CLEANED_COLUMNS,
+    LOAN_TO_INCOME,
     RECORD_KEY,
     REPAYMENT_RATIOS,
     REPAYMENTS,
@@ -21,150 +25,132 @@ from lendgauge.schema import (
     TARGET,
 )
 
-# Fields that a lender must keep out of a model, or watch when they are in it.
-LEAKING_FIELDS = (*REPAYMENTS, *REPAYMENT_RATIOS, "principal_exceeds_amount_flag")
-SENSITIVE_FIELDS = ("gender", "pincode", "social_profile", "married")
-MONITORED_FIELDS = ("dependents", "home", "is_verified")
-OPAQUE_FIELDS = ("industry", "role")
-UNTIMED_FIELDS = ("delinq_2yrs", "number_of_loans")
+INCLUDED = "include_in_baseline"
+MONITORED = "include_with_monitoring"
+ON_HOLD = "review_before_modelling"
+EXCLUDED = "exclude_from_baseline"
+INCLUDING_POLICIES = (INCLUDED, MONITORED)
 
-INCLUDING_POLICIES = ("include_in_baseline", "include_with_monitoring")
+FLAG_ROLE = "binary_flag_or_quality_signal"
+_PROXY_ROLE = "sensitive_or_proxy_review"
 
 
-class Usage(NamedTuple):
-    """The ruling on one column."""
+class Family(NamedTuple):
+    """Columns that are governed alike. Without a role of their own, they take one from their type."""
 
-    feature_family: str
-    decision: str
+    name: str
+    columns: tuple[str, ...]
     policy: str
-    reason: str
+    note: str
+    role: str | None = None
 
 
-# The first group that holds a column decides.
-_RULINGS = {
-    (TARGET,): Usage("target", "target_only", "exclude_from_features", "It is what the model predicts."),
-    (SPLIT,): Usage("split_metadata", "split_assignment", "exclude_from_model", "It only says how a row is used."),
-    (*RECORD_KEY, *BOOKKEEPING_COLUMNS): Usage(
-        "identifier", "audit_key_only", "exclude_from_model", "It locates a record and says nothing about its risk."
-    ),
-    LEAKING_FIELDS: Usage(
-        "repayment_monitoring",
-        "monitoring_only_leakage_risk",
-        "exclude_from_baseline",
-        "Repayments are known only after lending and give the outcome away.",
+REPAYMENT = Family(
+    "repayment",
+    (*REPAYMENTS, *REPAYMENT_RATIOS, "principal_exceeds_amount_flag"),
+    EXCLUDED,
+    "Repayments are known only after lending and give the outcome away.",
+    "repayment_or_leakage_monitoring_only",
+)
+FAMILIES = (
+    Family("outcome", (TARGET,), "exclude_from_features", "It is what the model predicts.", "target"),
+    Family(
+        "bookkeeping",
+        (*RECORD_KEY, *BOOKKEEPING_COLUMNS),
+        "exclude_from_model",
+        "It locates a record and says nothing about its risk.",
+        "identifier",
     ),
-    SENSITIVE_FIELDS: Usage(
-        "sensitive_or_high_risk_proxy",
-        "audit_governance_only",
-        "exclude_from_baseline",
+    REPAYMENT,
+    Family(
+        "protected_trait",
+        ("gender", "pincode", "social_profile", "married"),
+        EXCLUDED,
         "It is, or stands in for, a protected trait; keep it for fairness reviews.",
+        _PROXY_ROLE,
     ),
-    OPAQUE_FIELDS: Usage(
-        "high_cardinality_or_encrypted",
-        "audit_or_future_grouping_only",
-        "exclude_from_baseline",
-        "Its many masked levels cannot be explained to a borrower.",
-    ),
-    UNTIMED_FIELDS: Usage(
-        "timing_review",
-        "candidate_requires_timing_confirmation",
-        "review_before_modelling",
+    Family("masked_code", ("industry", "role"), EXCLUDED, "Its many masked levels cannot be explained to a borrower."),
+    Family(
+        "credit_history",
+        ("delinq_2yrs", "number_of_loans"),
+        ON_HOLD,
         "It may have been recorded after the lending decision.",
     ),
-    MONITORED_FIELDS: Usage(
-        "proxy_governance_review",
-        "include_with_governance_monitoring",
-        "include_with_monitoring",
-        "It is allowed, but may mirror social standing, so its effect is watched.",
+    Family("housing", ("home",), MONITORED, "Housing mirrors wealth, so its effect is watched.", _PROXY_ROLE),
+    Family(
+        "circumstances",
+        ("dependents", "is_verified"),
+        MONITORED,
+        "It may mirror social standing, so its effect is watched.",
+    ),
+    Family("price", ("interest_rate",), INCLUDED, "The rate echoes earlier underwriting and moves with the tariff."),
+    Family("product", ("loan_category", "tenure_years"), INCLUDED, "Its effect shifts when the product range does."),
+    Family(
+        "debt_burden",
+        ("amount", "total_income_pa", LOAN_TO_INCOME),
+        INCLUDED,
+        "It weighs the loan against the means to repay it, and can be given to a borrower as a reason.",
+    ),
+    Family(
+        "job",
+        ("employment_type", "tier_of_employment", "work_experience"),
+        INCLUDED,
+        "It is self-reported and often missing, so part of its effect may be that of the gap.",
+    ),
+    Family(
+        "record_quality",
+        tuple(name for name in (*QUALITY_SIGNALS, "loan_to_income_missing_flag") if name not in REPAYMENT.columns),
+        INCLUDED,
+        "It describes the record and not the borrower, so a change in a source system changes scores.",
+        FLAG_ROLE,
     ),
-}
-
-_ALLOWED = Usage(
-    "baseline_candidate", "include_conservative_baseline", "include_in_baseline", "Nothing speaks against it."
 )
+UNDECLARED = Family("undeclared", (), ON_HOLD, "Nobody has declared what it holds or when it is known.")
+
+_DECLARED = {name: family for family in FAMILIES for name in family.columns}
 
-# Labels with the column names that get them, where * stands for any text. The first label that fits applies.
-_IDENTIFIERS = ("*_id", "record_sequence")
-_REPAYMENT_NAMES = ("*payment*", "*principal*", "*interest_received*")
-_SENSITIVE_NAMES = (*SENSITIVE_FIELDS, "has_social_profile")
-_FLAGS = ("*_flag", "has_*")
-_FAMILIES = {
-    "data_quality_or_binary_flag": ("*_flag", "*_count"),
-    "business_band_feature": ("*_band",),
-    "loan_terms": ("amount", "interest_rate", "tenure_years", "loan_category"),
-    "affordability": ("total_income_pa", "loan_to_income_ratio", "income_to_loan_buffer"),
-    "employment_profile": ("employment_type", "tier_of_employment", "work_experience"),
-}
-_ROLES = {
-    "identifier": _IDENTIFIERS,
-    "repayment_or_leakage_monitoring_only": (*_REPAYMENT_NAMES, *REPAYMENT_RATIOS),
-    "sensitive_or_proxy_review": (*_SENSITIVE_NAMES, "home"),
-    "binary_flag_or_quality_signal": (*_FLAGS, "*_issue_count"),
-}
-_INTAKE_DECISIONS = {
-    "target_only": (TARGET,),
-    "exclude_identifier": _IDENTIFIERS,
-    "monitoring_only_possible_leakage": _REPAYMENT_NAMES,
-    "audit_only_sensitive_or_proxy": _SENSITIVE_NAMES,
-    "candidate_after_quality_review": ("*",),
-}
-_WITHHELD_USES = {
-    "target_only": (TARGET,),
-    "exclude_from_model": _IDENTIFIERS,
-    "exclude_from_baseline_model": (*REPAYMENTS, *REPAYMENT_RATIOS),
-    "fairness_audit_only": ("gender",),
-    "fairness_audit_or_exclude": ("married",),
-    "portfolio_monitoring_or_exclude": ("pincode",),
-    "exclude_or_governance_review": ("social_profile",),
-    "candidate_after_leakage_and_quality_review": ("*",),
-}
-_LISTED_USES = {
-    "governance_review_before_model": OPAQUE_FIELDS,
-    "candidate_feature_with_governance_note": ("amount_missing_raw_flag", "core_data_quality_issue_count"),
-}
-_FIELD_TYPES = {"binary_flag": _FLAGS, "count_feature": ("*_issue_count", "*_missing_count")}
-_FIELD_SUBJECTS = {
-    "data_quality": ("*quality*", "*missing*", "*placeholder*", "*non_positive*", "*exceeds*"),
-    "borrower": ("*",),
-}
-
-
-def _classify(name: str, labels: Mapping[str, Sequence[str]]) -> str | None:
-    fitting = (label for label, names in labels.items() if any(fnmatchcase(name.lower(), each) for each in names))
-    return next(fitting, None)
-
-
-def usage_of(name: str) -> Usage:
-    """The ruling on a column. One that nothing speaks against is allowed."""
-    for names, usage in _RULINGS.items():
-        if name in names:
-            return usage
-    return _ALLOWED._replace(feature_family=_classify(name, _FAMILIES) or _ALLOWED.feature_family)
+
+def family_of(name: str) -> Family:
+    """The family that a column is declared in, or else that of the first column it is derived from."""
+    if name not in _DECLARED and name in CREDIT_FEATURES:
+        return family_of(CREDIT_FEATURES[name].sources[0])
+    return _DECLARED.get(name, UNDECLARED)
 
 
 def allowed_features(columns: Iterable[str], policies: Sequence[str] = INCLUDING_POLICIES) -> list[str]:
     """The columns that a model may read, in their given order."""
-    return [name for name in columns if usage_of(name).policy in policies]
+    return [name for name in columns if family_of(name).policy in policies]
 
 
 ENGINEERED_COLUMNS = (*CLEANED_COLUMNS, *QUALITY_COLUMNS, *CREDIT_FEATURES)
 MODEL_FEATURES = tuple(allowed_features(ENGINEERED_COLUMNS))
 
 
+def note_on(column_name: str) -> str:
+    """The note on the family of the column that an expression names."""
+    members = {family: [name for name in ENGINEERED_COLUMNS if family_of(name) is family] for family in FAMILIES}
+    cases = (f"WHEN {one_of(column_name, names)} THEN {literal(family.note)}" for family, names in members.items())
+    return f"CASE {' '.join(cases)} ELSE {literal(UNDECLARED.note)} END"
+
+
 def usage_policy(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """The ruling on each column as a table."""
-    schema = "feature string, feature_family string, decision string, policy string, reason string"
-    return table_of(spark, [(name, *usage_of(name)) for name in columns], schema)
+    """Each column's family and policy, the reason for it, and whether that puts it on the baseline feature list."""
+    records = [
+        (name, family.name, family.policy, family.note, family.policy in INCLUDING_POLICIES)
+        for name, family in zip(columns, map(family_of, columns), strict=True)
+    ]
+    schema = "feature string, feature_family string, policy string, reason string, in_baseline boolean"
+    return table_of(spark, records, schema)
 
 
 def policy_summary(policy: DataFrame) -> DataFrame:
-    """How many features each decision covers."""
-    return summarise(policy, ["decision", "policy", "reason"], feature_count="count(*)")
+    """How many features of a usage policy each family has."""
+    return summarise(policy, ["feature_family", "policy", "reason"], feature_count="count(*)")
 
 
 def excluded_features(policy: DataFrame) -> DataFrame:
     """The rows of a usage policy for features that are kept out or held for review."""
-    return policy.where(f"NOT {one_of('policy', INCLUDING_POLICIES)}")
+    return policy.where("NOT in_baseline")
 
 
 def policy_checks(modelling: DataFrame) -> DataFrame:
@@ -180,11 +166,16 @@ def policy_checks(modelling: DataFrame) -> DataFrame:
 
 
 def restricted_field_review(rows: DataFrame) -> DataFrame:
-    """Every restricted field, and whether the table holds it."""
-    fields = (*LEAKING_FIELDS, *SENSITIVE_FIELDS, *OPAQUE_FIELDS, *UNTIMED_FIELDS)
+    """Every declared field that is excluded or on hold, and whether the table holds it."""
+    fields = allowed_features(_DECLARED, (EXCLUDED, ON_HOLD))
     return derive(usage_policy(rows.sparkSession, fields), present_in_dataset=one_of("feature", rows.columns))
 
 
+def leakage_review(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """The usage policy of raw columns, with a mark on those that would give the outcome away."""
+    return derive(usage_policy(spark, columns), leaks_outcome=f"feature_family = {literal(REPAYMENT.name)}")
+
+
 def column_roles(rows: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """The type and governance role of each column."""
     types = dict(rows.dtypes)
@@ -192,33 +183,17 @@ def column_roles(rows: DataFrame, columns: Sequence[str], target: str = TARGET)
     by_type |= dict.fromkeys(text_columns(rows), "categorical_feature")
 
     def role(name: str) -> str:
-        return "target" if name == target else _classify(name, _ROLES) or by_type.get(name, "unknown_or_mixed")
+        return "target" if name == target else family_of(name).role or by_type.get(name, "unknown_or_mixed")
 
     records = [(name, types[name], role(name)) for name in columns]
     return table_of(rows.sparkSession, records, "column_name string, data_type string, column_role string")
 
 
-def leakage_review(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """A first decision on each raw column, before anyone has looked at its values."""
-    records = [(name, _classify(name, _INTAKE_DECISIONS)) for name in columns]
-    return table_of(spark, records, "column_name string, governance_decision string")
-
-
-def cleaning_advice(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """The recommended use of each cleaned column, and whether that puts it on a first list of features."""
-    uses = {name: _classify(name, _LISTED_USES | _WITHHELD_USES) for name in columns}
-    records = [(name, use, use in _LISTED_USES) for name, use in uses.items()]
-    return table_of(spark, records, "column_name string, recommended_use string, is_listed boolean")
-
-
-def flag_dictionary(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """The flags and issue counts among the columns, and whether each is about data quality or the borrower."""
-    records = [
-        (name, kind, name.replace("_", " "), _classify(name, _FIELD_SUBJECTS))
-        for name in columns
-        if (kind := _classify(name, _FIELD_TYPES))
-    ]
-    return table_of(spark, records, "field string, field_type string, meaning string, subject string")
+def flag_dictionary(spark: SparkSession) -> DataFrame:
+    """The signals that cleaning leaves: whether each is a flag or a count, what it is about, and its usage policy."""
+    records = [(name, name in QUALITY_FLAGS, list(SIGNAL_SOURCES[name])) for name in QUALITY_SIGNALS]
+    signals = table_of(spark, records, "feature string, is_flag boolean, source_columns array<string>")
+    return signals.join(usage_policy(spark, QUALITY_SIGNALS), "feature")
 
 
 def column_lineage(before: DataFrame, after: DataFrame) -> DataFrame:

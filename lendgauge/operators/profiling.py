@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, IntegralType
 
 from lendgauge.functions.numbers import grade, labelled, percent, ratio, ratio_or_zero, total
-from lendgauge.functions.syntax import array_of, first_match, literal, one_of, quoted, recode
+from lendgauge.functions.syntax import array_of, first_match, literal, one_of, quoted
 from lendgauge.functions.text import humanised
 from lendgauge.operators.features import LEVEL_ORDERS
 from lendgauge.operators.frames import (
@@ -25,7 +25,7 @@ from lendgauge.operators.frames import (
     unfold,
 )
 from lendgauge.operators.ordering import running_totals, slice_by_range, top_k
-from lendgauge.operators.policy import INCLUDING_POLICIES, column_roles, usage_policy
+from lendgauge.operators.policy import FLAG_ROLE, column_roles, note_on, usage_policy
 from lendgauge.schema import BORROWER, RECORD_COLUMNS, RECORD_KEY, SOURCE_ROW, TARGET
 from lendgauge.session import slice_count
 
@@ -34,15 +34,6 @@ RARE_BELOW_PCT = 1.0
 _MISSINGNESS_GRADES = {"No missingness": 0, "Low missingness": 5, "Moderate missingness": 20, "High missingness": 50}
 _CARDINALITY_GRADES = {"single_value": 1, "low_cardinality": 10, "medium_cardinality": 50, "high_cardinality": 500}
 _ENCODING_ADVICE = {"low_cardinality_one_hot_candidate": 10, "medium_cardinality_review_grouping": 50}
-_ROLE_NOTES = {
-    "target": "The outcome; never a predictor.",
-    "identifier": "For joins and audits; never a predictor.",
-    "repayment_or_leakage_monitoring_only": "Known only after lending; use it for monitoring.",
-    "sensitive_or_proxy_review": "May stand in for a protected trait; needs a fairness review.",
-    "binary_flag_or_quality_signal": "Check what it means and whether it is stable.",
-    "numeric_feature": "A candidate predictor once its timing and quality are checked.",
-    "categorical_feature": "A candidate predictor once its levels are checked.",
-}
 _APPROX_PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _SLOTS = {"text": "string", "whole": "bigint", "number": "double"}
 
@@ -107,9 +98,10 @@ def column_profile(rows: DataFrame, columns: Sequence[str], target: str = TARGET
 
 
 def data_dictionary(profile: DataFrame, *kept: str) -> DataFrame:
-    """A first data dictionary, from a column profile."""
+    """A first data dictionary, from a column profile. A number that holds only 0 and 1 is a flag, whatever its name."""
+    is_flag = "column_role = 'numeric_feature' AND is_binary AND unique_values > 0"
     return project(
-        profile,
+        derive(profile, column_role=f"if({is_flag}, {literal(FLAG_ROLE)}, column_role)"),
         *kept,
         "column_name",
         "data_type",
@@ -117,7 +109,7 @@ def data_dictionary(profile: DataFrame, *kept: str) -> DataFrame:
         "missing_pct",
         "unique_values",
         business_name=humanised("column_name"),
-        governance_note=recode("column_role", _ROLE_NOTES, literal("Find out what it holds before using it.")),
+        governance_note=note_on("column_name"),
     )
 
 
@@ -159,7 +151,7 @@ def feature_policy(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     profile = column_profile(rows, columns).withColumnRenamed("column_name", "feature")
     rulings = usage_policy(rows.sparkSession, columns)
     groups = {
-        None: f"NOT {one_of('policy', INCLUDING_POLICIES)}",
+        None: "NOT in_baseline",
         "ordinal": one_of("feature", LEVEL_ORDERS),
         "nominal": "data_type = 'string'",
         "binary": "is_binary",

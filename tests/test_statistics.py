@@ -166,7 +166,7 @@ def test_feature_catalog(spark, data_dir):
         assert (row.missing_count, row.unique_values) == (book[name].isna().sum(), book[name].nunique())
         assert len(row.example_values) == min(row.unique_values, 5)
     assert found["home"].example_values == book.home.value_counts().index[:5].tolist()
-    assert (found["home"].feature_family, found["amount"].feature_family) == ("proxy_governance_review", "loan_terms")
+    assert (found["home"].feature_family, found["amount"].feature_family) == ("housing", "debt_burden")
 
 
 def test_column_role_summary(spark, data_dir):
