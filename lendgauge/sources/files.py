@@ -1,6 +1,7 @@
 """Small metadata files, through the same Hadoop file systems that Spark uses for tables."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A value that changes whenever a file under the paths is added, removed or rewritten. No content is read."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write or replace a JSON document."""
     file_system, location = _locate(spark, path)

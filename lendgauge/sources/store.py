@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from json import JSONDecodeError
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,9 @@ class Store:
         files.write_json(self.spark, self.path(f"{name}.json"), document)
 
     def find_json(self, name: str) -> Any:
-        """A JSON document, or None if it is not there."""
+        """A JSON document, or None if it is not there or was cut off by a stop."""
         path = self.path(f"{name}.json")
-        return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+        try:
+            return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+        except JSONDecodeError:
+            return None

@@ -6,6 +6,7 @@ import pytest
 from lendgauge.errors import MissingInputError
 from lendgauge.operators.cleaning import clean
 from lendgauge.session import CHECKPOINT_SETTING, shared_dir
+from lendgauge.sources.files import fingerprint
 from lendgauge.sources.store import Store
 from lendgauge.sources.tables import read_table
 from tests.support import book_of
@@ -27,6 +28,15 @@ def test_csv_cells_that_do_not_fit_their_type_become_null(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "loan_book").collect() == [(3, None, "7"), (None, 1000.0, None)]
 
 
+def test_a_fingerprint_follows_the_files_of_a_folder(spark, tmp_path):
+    def after_writing(name, content):
+        (tmp_path / name).write_text(content)
+        return fingerprint(spark, [str(tmp_path)])
+
+    seen = [after_writing("a.csv", "1"), after_writing("b.csv", "1"), after_writing("a.csv", "2")]
+    assert len(set(seen)) == 3 and fingerprint(spark, [str(tmp_path)]) == seen[-1]
+
+
 def test_columns_are_found_under_their_aliases(spark):
     book = book_of(spark, [{"amount": 50.0, "total_income_pa": 200.0}])
     renamed = book.withColumnsRenamed({"amount": "loan_amount", "total_income_pa": "income"})
