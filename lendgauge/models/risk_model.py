@@ -28,6 +28,11 @@ class RiskModel(NamedTuple):
         """The inputs, in the order of their contributions."""
         return self.encoder.inputs
 
+    def supplied_by(self, records: DataFrame) -> list[str]:
+        """The columns of the records that the model takes as they are, without rebuilding them."""
+        rebuilt = self.encoder.rebuilt if isinstance(self.encoder, NamedInputs) else ()
+        return [name for name in records.columns if name not in rebuilt]
+
     def score(self, records: DataFrame) -> DataFrame:
         """Add the default probability, and the `margin` if the model has log-odds."""
         return self.predictor.predict(self.encoder.encode(records)).drop(INPUTS)

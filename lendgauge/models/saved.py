@@ -4,23 +4,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgauge.errors import MissingInputError
 from lendgauge.functions.syntax import literal
 from lendgauge.models.inputs import CATEGORICAL, NUMERIC, NamedInputs
 from lendgauge.models.risk_model import RiskModel
 from lendgauge.models.trees import BoostedTrees, collect_nodes
-from lendgauge.operators.features import LEGACY_NAMES, Feature, legacy_features
+from lendgauge.operators.features import CREDIT_FEATURES, LEGACY_BANDS, LEGACY_NAMES, Feature, legacy_features
 from lendgauge.schema import SPLIT
 from lendgauge.sources.tables import engineered_book, read_table
 
 
+def _reads_older_band(name: str, input_names: Sequence[str]) -> bool:
+    """Whether the levels that a model reads belong to the earlier band of that name and not to the current one."""
+    prefix = f"{CATEGORICAL}{name}_"
+    levels = {item.removeprefix(prefix) for item in input_names if item.startswith(prefix)}
+    if levels <= set(CREDIT_FEATURES[name].levels):
+        return False
+    if levels <= set(LEGACY_BANDS[name].levels):
+        return True
+    raise MissingInputError(f"The model reads the levels {sorted(levels)}, which no version of {name} has together.")
+
+
 def _features_to_rebuild(input_names: Sequence[str], records: DataFrame) -> dict[str, Feature]:
-    """The features of earlier model versions that the model reads and the records don't have."""
-    absent = [
+    """The features of earlier model versions that the model reads and the records lack or define otherwise."""
+    wanted = [
         feature
         for feature in set(LEGACY_NAMES) - set(records.columns)
         if any(name == NUMERIC + feature or name.startswith(f"{CATEGORICAL}{feature}_") for name in input_names)
     ]
-    return {name: feature for name, feature in legacy_features(records).items() if name in absent} if absent else {}
+    wanted += [band for band in LEGACY_BANDS if band in CREDIT_FEATURES and _reads_older_band(band, input_names)]
+    return {name: feature for name, feature in legacy_features(records).items() if name in wanted} if wanted else {}
 
 
 def model_from_nodes(nodes: DataFrame, records: DataFrame) -> RiskModel:

@@ -15,8 +15,12 @@ LOAN_BOOK = "loan_book"
 MODEL_SCORES = "model_scores"
 OUTCOME_UPDATES = "outcome_updates"
 
-# The formats that a table may have, in order of preference, with the options to read each.
-FORMATS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
+# The formats that a table may have, in order of preference, with the options to read each. A CSV record may hold quoted
+# line breaks, so each file is read by one task; a record with too few or too many fields stops the job.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", "columnPruning": "false"},
+}
 
 
 def with_declared_types(text: DataFrame) -> DataFrame:

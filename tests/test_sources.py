@@ -16,7 +16,7 @@ def test_a_book_survives_the_round_trip_through_csv(spark, tmp_path):
     odd = {
         "industry": ' Dock, "Quick" \\ Yard ', "amount": 0.1 + 0.2, "reported_at": datetime(2025, 3, 30, 2, 30, 0, 7)
     }
-    book = book_of(spark, [odd, {"user_id": None, "tenure_years": 10}])
+    book = book_of(spark, [odd, {"user_id": None, "role": "two\nlines", "dependents": 10}])
     Store(spark, tmp_path, "export").write_csv("loan_book.csv", book)
     reread = read_table(spark, str(tmp_path / "export"), "loan_book")
     assert reread.dtypes == book.dtypes
@@ -28,6 +28,13 @@ def test_csv_cells_that_do_not_fit_their_type_become_null(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "loan_book").collect() == [(3, None, "7"), (None, 1000.0, None)]
 
 
+def test_a_broken_csv_record_stops_the_job(spark, tmp_path):
+    # The second record is cut short on purpose.
+    (tmp_path / "loan_book.csv").write_text("row_id,amount,remark\n1,5,fine\n2,7\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table(spark, str(tmp_path), "loan_book").select("row_id").collect()
+
+
 def test_a_fingerprint_follows_the_files_of_a_folder(spark, tmp_path):
     def after_writing(name, content):
         (tmp_path / name).write_text(content)

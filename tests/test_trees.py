@@ -11,7 +11,9 @@ from lendgauge.errors import IntegrityError, MissingInputError
 from lendgauge.models.saved import model_from_nodes
 from lendgauge.models.trees import BoostedTrees
 from lendgauge.operators.cleaning import clean
+from lendgauge.operators.features import feature_audit
 from lendgauge.operators.frames import table_of
+from lendgauge.sources.tables import engineered_book
 from tests.support import book_of, column
 
 NAMES = ["a", "b", "c", "d"]
@@ -88,6 +90,17 @@ def test_inputs_are_made_from_their_names_and_older_features_are_rebuilt(spark):
     assert column(model_from_nodes(nodes, records).score(records), "margin") == [7.0, 1.0, 0.0]
 
 
+def test_a_band_is_resolved_by_its_levels(spark, data_dir):
+    records = engineered_book(spark, data_dir)
+    older, current = (("categorical__income_band_" + level, 0.5, 1.0) for level in ("40K-60K", "50K-75K"))
+    model = model_from_nodes(stumps(spark, older), records)
+    assert model.score(records).where("margin = 1").count() == 2938
+    assert feature_audit(model.score(records), ["income_band"], model.supplied_by(records)).first().rebuilt
+    assert "income_band" in model_from_nodes(stumps(spark, current), records).supplied_by(records)
+    with pytest.raises(MissingInputError, match="no version of income_band"):
+        model_from_nodes(stumps(spark, older, current), records)
+
+
 def test_a_broken_model_is_refused(spark):
     records = clean(book_of(spark, [{}]))
     with pytest.raises(MissingInputError, match="shoe_size"):
