@@ -12,35 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 CONCURRENT_JOBS = 8
 FEWEST_SLICES = 128
 MOST_SLICES = 32_768
 
+# What the library runs best with. It never changes the settings of a session that it is given.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, and deriving dozens of columns in one stage generates such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every record, which would not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "lendgauge") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.compress", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-
-
-def allow_wide_projections(spark: SparkSession) -> None:
-    """Have Spark split up long generated code, unless the session has a limit of its own.
-
-    The JVM never compiles a method of over 8,000 bytes. Deriving or encoding dozens of columns in one stage
-    generates such a method, which then runs several times slower.
-    """
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, "8000")
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
