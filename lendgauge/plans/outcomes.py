@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators.outcomes import VALID_UPDATE, book_claims, current_outcomes, merge_claims, update_claims
+from lendgauge.schema import RECORD_KEY
+from lendgauge.sources.keyed_table import KeyedTable
 from lendgauge.sources.store import Store
-from lendgauge.sources.tables import LOAN_BOOK, OUTCOME_UPDATES, read_table
+from lendgauge.sources.tables import LOAN_BOOK, OUTCOME_UPDATES, read_table, table_fingerprint
 
 OUTCOMES = "outcomes"
 
 
-def merge_into(store: Store, *claims: DataFrame) -> DataFrame:
-    """Merge claims into the stored outcome table. Merging the same ones again changes nothing."""
-
-    def merged(stored: DataFrame | None) -> DataFrame:
-        return merge_claims(*claims) if stored is None else merge_claims(stored, *claims)
-
-    return store.update(OUTCOMES, merged)
+def merge_into(store: Store, claims: DataFrame) -> DataFrame:
+    """Merge claims into the stored outcome table. Merging the same ones again rewrites nothing."""
+    table = KeyedTable(store, OUTCOMES, RECORD_KEY)
+    table.upsert(merge_claims(claims), merge_claims)
+    return table.read()
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the book's outcomes, merge the servicing reports into them, and quarantine invalid reports.
 
-    A later run merges the book along with the reports, because it may have new records by then.
+    A later run reads the book again only if its files have changed.
     """
     store = Store(spark, output_dir, OUTCOMES)
+    book_files = table_fingerprint(spark, data_dir, LOAN_BOOK)
+    if store.find_json("merged_book") != book_files:
+        merge_into(store, book_claims(read_table(spark, data_dir, LOAN_BOOK)))
+        store.write_json("merged_book", book_files)
     updates = read_table(spark, data_dir, OUTCOME_UPDATES)
-    claims = [book_claims(read_table(spark, data_dir, LOAN_BOOK)), update_claims(updates)]
-    if not store.has(OUTCOMES):
-        merge_into(store, claims.pop(0))
     store.write("quarantine", updates.where(f"NOT ({VALID_UPDATE})"))
-    return current_outcomes(merge_into(store, *claims))
+    return current_outcomes(merge_into(store, update_claims(updates)))

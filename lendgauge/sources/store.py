@@ -74,19 +74,6 @@ class Store:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name), mode="overwrite")
 
-    def update(self, name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace a table by a function of itself.
-
-        The new rows are complete in a second folder before the table is touched, so one whole copy always
-        exists, and a run that stopped halfway is repaired from it.
-        """
-        staged = f"{name}_staged"
-        if not self.has(name):
-            if not self.has(staged):
-                return self.write(name, change(None))
-            self.write(name, self.read(staged))
-        return self.write(name, self.write(staged, change(self.read(name))))
-
     def write_json(self, name: str, document: Any) -> None:
         """Write a JSON document."""
         files.write_json(self.spark, self.path(f"{name}.json"), document)

@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_declared_types(rows) if kind == "csv" else rows
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value that changes whenever a file of the table does."""
+    return files.fingerprint(spark, [f"{data_dir}/{name}.{_format_of(spark, data_dir, name)}"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, with the schema that it has now."""
     kind = _format_of(spark, data_dir, name)

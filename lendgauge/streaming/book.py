@@ -15,10 +15,11 @@ from lendgauge.operators.ordering import last_per_key
 from lendgauge.operators.outcomes import HAS_RECORD_KEY
 from lendgauge.operators.portfolio import headline_figures
 from lendgauge.schema import OPERATING_THRESHOLD, RECORD_COLUMNS, RECORD_KEY, ROW_ID, SCORE
+from lendgauge.sources.keyed_table import KeyedTable
 from lendgauge.sources.store import Store
 from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, stream_table
-from lendgauge.streaming.history import History, all_batches
 from lendgauge.streaming.runner import catch_up
+from lendgauge.streaming.state import add_to_totals, remember
 
 _PRODUCT_FIGURES = (
     "row_count",
@@ -41,9 +42,8 @@ def stream_portfolio_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep monthly default and exposure figures per product up to date. Rows without event time are quarantined."""
-    store, arriving = Store(
-        spark, output_dir, "portfolio_kpi_stream"
-    ), _arriving_records(spark, data_dir, files_per_batch)
+    store = Store(spark, output_dir, "portfolio_kpi_stream")
+    arriving = _arriving_records(spark, data_dir, files_per_batch)
     dated = clean(arriving.where("reported_at IS NOT NULL"))
     groups = {"report_month": month_of("reported_at"), "loan_category": level_of("loan_category")}
     figures = summarise(
@@ -93,33 +93,30 @@ def stream_refresh_checks(
     """
     store = Store(spark, output_dir, "refresh_check_stream")
     baseline_pct = _baseline_missing_pct(spark, data_dir, store)
-    arriving = clean(_arriving_records(spark, data_dir, files_per_batch))
-
-    def check(rows: DataFrame, batch: int) -> None:
-        keyed = rows.where(HAS_RECORD_KEY).select(*RECORD_KEY, "load_date")
-        earliest = History(store, "earliest_loads", batch).upsert(keyed, RECORD_KEY, "-unix_date(load_date)")
-        moves = unfold(
-            earliest, [{"load_date": "load_date", "change": "1"}, {"load_date": "replaced.load_date", "change": "-1"}]
-        )
-        counts = summarise(
-            rows,
-            ["load_date"],
-            row_count="count(*)",
-            null_key_count=f"count_if(NOT ({HAS_RECORD_KEY}))",
-            missing_amounts="count_if(amount IS NULL)",
-        )
-        credits = summarise(moves.where("load_date IS NOT NULL"), ["load_date"], first_seen="sum(change)")
-        days = History(store, "daily_totals", batch).add_up(stack([counts, credits]), ["load_date"])
-        store.write("checks", _refresh_checks(days, baseline_pct))
-
-    catch_up(project(arriving, *RECORD_KEY, "amount", load_date="date(loaded_at)"), check, store)
+    arriving = derive(clean(_arriving_records(spark, data_dir, files_per_batch)), load_date="date(loaded_at)")
+    loads = remember(arriving.where(HAS_RECORD_KEY).select(*RECORD_KEY, "load_date"), RECORD_KEY)
+    moves = [
+        {"load_date": "array_min(known.load_date)", "first_seen": "1"},
+        {"load_date": "array_min(earlier.load_date)", "first_seen": "-1"},
+    ]
+    counts = project(
+        arriving,
+        "load_date",
+        row_count="1",
+        null_key_count=f"int(NOT ({HAS_RECORD_KEY}))",
+        missing_amounts="int(amount IS NULL)",
+    )
+
+    def check(changes: DataFrame, batch: int) -> None:
+        store.write("checks", _refresh_checks(add_to_totals(store, batch, changes, ["load_date"]), baseline_pct))
+
+    catch_up(stack([counts, unfold(loads, moves).where("load_date IS NOT NULL")]), check, store)
     return store.read("checks")
 
 
-def review_queue(store: Store) -> DataFrame:
-    """The queue as the stored changes leave it: the records whose current row needs a review."""
-    current = last_per_key(all_batches(store, "queue_changes").drop("replaced"), RECORD_KEY, _LATEST_LOAD)
-    return current.where("queued").drop("queued")
+def review_queue(store: Store) -> KeyedTable:
+    """The stored queue, which is current after every batch."""
+    return KeyedTable(store, "queue", RECORD_KEY)
 
 
 def stream_review_queue(
@@ -133,17 +130,19 @@ def stream_review_queue(
 
     A reloaded record replaces or clears its entry. Rows without a record key are quarantined.
     """
-    store, arriving = Store(
-        spark, output_dir, "review_queue_stream"
-    ), _arriving_records(spark, data_dir, files_per_batch)
+    store = Store(spark, output_dir, "review_queue_stream")
+    arriving = _arriving_records(spark, data_dir, files_per_batch)
     model, _ = saved_model_and_records(spark, data_dir)
     scored = model.score(add_features(clean(arriving.where(HAS_RECORD_KEY))))
     entries = project(
         scored, *RECORD_KEY, ROW_ID, "loaded_at", SCORE, "amount", queued=f"{SCORE} >= {literal(threshold)}"
     )
+    current = last_per_key(entries, RECORD_KEY, _LATEST_LOAD, ever_queued="bool_or(queued)")
+    queue = review_queue(store)
 
-    def enqueue(rows: DataFrame, batch: int) -> None:
-        History(store, "queue_changes", batch).upsert(rows, RECORD_KEY, _LATEST_LOAD)
+    def enqueue(changes: DataFrame, _batch: int) -> None:
+        queue.upsert(changes, lambda _stored, latest: latest.where("queued").drop("queued"))
 
-    catch_up(entries, enqueue, store, arriving.where(f"NOT ({HAS_RECORD_KEY})"))
-    return store.write("queue", review_queue(store))
+    unkeyed = arriving.where(f"NOT ({HAS_RECORD_KEY})")
+    catch_up(current.where("ever_queued").drop("ever_queued"), enqueue, store, unkeyed)
+    return queue.read()

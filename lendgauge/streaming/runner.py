@@ -14,7 +14,7 @@ def catch_up(
     handle: Callable[[DataFrame, int], None],
     store: Store,
     set_aside: DataFrame | None = None,
-    output_mode: str = "append",
+    output_mode: str = "update",
 ) -> None:
     """Give every new batch of `rows` to `handle`, and add the new rows of `set_aside` to the quarantine table.
 

@@ -8,20 +8,19 @@ from lendgauge.operators.drift import baseline_cuts, psi_bins, psi_severity
 from lendgauge.operators.frames import derive, project, side_by_side, stack, summarise, unfold
 from lendgauge.operators.joins import lookup
 from lendgauge.operators.metrics import VALID_SCORE
-from lendgauge.operators.ordering import last_per_key
 from lendgauge.operators.outcomes import VALID_UPDATE
 from lendgauge.operators.quantiles import DECILES
 from lendgauge.schema import MODEL, OPERATING_THRESHOLD, RECORD_KEY, SCORE, SCORE_ID, SPLIT, TARGET, TEST
 from lendgauge.session import pin
 from lendgauge.sources.store import Store
 from lendgauge.sources.tables import MODEL_SCORES, OUTCOME_UPDATES, read_table, stream_table
-from lendgauge.streaming.history import History
 from lendgauge.streaming.runner import catch_up
+from lendgauge.streaming.state import add_to_totals, first_deliveries, remember
 
 _MONTH = (MODEL, "score_month")
 _SOUND = f"{MODEL} IS NOT NULL AND {VALID_SCORE}"
 _SOUND_AND_DATED = f"({_SOUND} AND scored_at IS NOT NULL)"
-_LATEST_REPORT = "observed_at, update_id"
+_KIND = (*_MONTH, "flagged")
 
 
 def _with_bucket(values: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -72,43 +71,46 @@ def stream_score_drift(
     arriving = stream_table(spark, data_dir, MODEL_SCORES, files_per_batch)
 
     def watch(rows: DataFrame, batch: int) -> None:
-        new = _with_bucket(History(store, "scores", batch).keep_new(rows, SCORE_ID), cuts)
+        new = _with_bucket(rows, cuts)
         keys = [*_MONTH, "bucket"]
         counts = summarise(
             new, keys, copies="count(*)", mass="sum(value)", flagged=f"count_if(value >= {literal(threshold)})"
         )
-        store.write("drift", _score_drift(History(store, "bucket_totals", batch).add_up(counts, keys), baseline))
+        store.write("drift", _score_drift(add_to_totals(store, batch, counts, keys), baseline))
 
     sound = project(arriving.where(_SOUND_AND_DATED), SCORE_ID, MODEL, score_month=month_of("scored_at"), value=SCORE)
-    catch_up(sound, watch, store, arriving.where(f"{_SOUND_AND_DATED} IS NOT TRUE"))
+    catch_up(first_deliveries(sound), watch, store, arriving.where(f"{_SOUND_AND_DATED} IS NOT TRUE"))
     return store.read("drift")
 
 
-def _per_record(scores: DataFrame) -> DataFrame:
-    """Scores counted per record, model, month and flag, so that no record has many rows in a join."""
-    return summarise(scores, [*RECORD_KEY, *_MONTH, "flagged"], scores="count(*)")
+def _condense(scores: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
+    """A stream with a few rows per record and batch: its new scores counted by kind, and its latest report.
 
+    A batch that is replayed leaves its complete folder alone, so the stream never sees it twice.
+    """
 
-def _matching_changes(rows: DataFrame, store: Store, batch: int) -> DataFrame:
-    """How a batch of scores and reports changes the number of scores per model, month, flag and outcome.
+    def per_record(rows: DataFrame, batch: int) -> None:
+        digest = summarise(rows, [*RECORD_KEY, *_KIND], scores=f"count({SCORE_ID})", report="max(report)")
+        digest = derive(digest, source_batch=f"{batch}L")
+        if store.has(f"batches/{batch}"):
+            # The state store commits a batch only when all its rows have been computed.
+            digest.write.save(format="noop", mode="append")
+        else:
+            store.write(f"batches/{batch}", digest)
 
-    New scores meet the outcomes known by now, and earlier scores move from a replaced outcome to the new one.
-    """
-    scores = History(store, "scores", batch)
-    outcomes = History(store, "outcomes", batch)
-    reports = rows.where(f"{SCORE_ID} IS NULL").select(*RECORD_KEY, TARGET, "observed_at", "update_id")
-    new_outcomes = outcomes.upsert(reports, RECORD_KEY, _LATEST_REPORT)
-    new_scores = rows.where(f"{SCORE_ID} IS NOT NULL").select(SCORE_ID, *RECORD_KEY, *_MONTH, "flagged")
-    new_scores = scores.keep_new(new_scores, SCORE_ID)
+    dated = project(reports, *RECORD_KEY, report=f"struct(observed_at, update_id, {TARGET})")
+    catch_up(stack([first_deliveries(scores), dated]), per_record, store)
+    return store.spark.readStream.schema(store.read("batches/0").schema).parquet(store.path("batches/*"))
 
-    known = stack([outcomes.earlier_for(new_scores, RECORD_KEY, like=reports), new_outcomes.drop("replaced")])
-    known = project(last_per_key(known, RECORD_KEY, _LATEST_REPORT), *RECORD_KEY, outcome=TARGET)
-    added = _per_record(new_scores).join(known, list(RECORD_KEY), "left")
 
-    affected = scores.earlier_for(new_outcomes, RECORD_KEY, like=new_scores)
-    moves = [{"outcome": TARGET, "scores": "scores"}, {"outcome": f"replaced.{TARGET}", "scores": "-scores"}]
-    moved = unfold(_per_record(affected).join(new_outcomes, list(RECORD_KEY)), moves, *_MONTH, "flagged")
-    return stack([added.drop(*RECORD_KEY), moved])
+def _matching_changes(digests: DataFrame) -> DataFrame:
+    """For each record in a batch: all its scores under its current outcome, less those that were counted before."""
+    states = [
+        {"entries": entries, "sign": sign, "outcome": f"array_max({entries}.report).{TARGET}"}
+        for entries, sign in (("known", "1"), ("earlier", "-1"))
+    ]
+    entries = unfold(remember(digests, RECORD_KEY), states).selectExpr("sign", "outcome", "inline(entries)")
+    return project(entries.where("scores > 0"), *_KIND, "outcome", scores="sign * scores")
 
 
 def _realised_performance(totals: DataFrame) -> DataFrame:
@@ -149,10 +151,8 @@ def stream_matured_performance(
     )
     reports = stream_table(spark, data_dir, OUTCOME_UPDATES, files_per_batch).where(VALID_UPDATE)
 
-    def match(rows: DataFrame, batch: int) -> None:
-        changes = _matching_changes(rows, store, batch)
-        totals = History(store, "outcome_totals", batch).add_up(changes, [*_MONTH, "flagged", "outcome"])
-        store.write("performance", _realised_performance(totals))
+    def match(changes: DataFrame, batch: int) -> None:
+        store.write("performance", _realised_performance(add_to_totals(store, batch, changes, [*_KIND, "outcome"])))
 
-    catch_up(stack([scores, reports.select(*RECORD_KEY, TARGET, "observed_at", "update_id")]), match, store)
+    catch_up(_matching_changes(_condense(scores, reports, store.of(f"{store.job}_digests"))), match, store)
     return store.read("performance")

@@ -5,9 +5,12 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from lendgauge.catalog import commands
 from lendgauge.schema import SCORE
+from lendgauge.sources.store import Store
+from lendgauge.streaming.book import review_queue
 from tests.support import assert_matches_definition, connect
 
 # Per stream: the split that must be there from the start, and the rows that it quarantines.
@@ -23,15 +26,15 @@ STREAMS = {
 }
 
 
-def deliver(source, inbox, part, baseline_split):
-    """Add one of three random parts of each table to the inbox."""
+def deliver(source, inbox, part, baseline_split, parts=3):
+    """Add one of some random parts of each table to the inbox."""
     for name in ("loan_book", "model_scores", "outcome_updates"):
         table = pq.read_table(f"{source}/{name}.parquet")
-        parts = np.random.default_rng(0).integers(3, size=len(table))
+        dealt = np.random.default_rng(0).integers(parts, size=len(table))
         if baseline_split and "split" in table.column_names:
-            parts[table["split"].to_numpy() == baseline_split] = 0
+            dealt[table["split"].to_numpy() == baseline_split] = 0
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.filter(parts == part), inbox / f"{name}.parquet/part-{part}.parquet")
+        pq.write_table(table.filter(dealt == part), inbox / f"{name}.parquet/part-{part}.parquet")
 
 
 def undo_last_commits(output):
@@ -58,3 +61,34 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, data_dir, tmp_pat
     if quarantined:
         (folder,) = output.glob("*/quarantine")
         assert spark.read.parquet(str(folder)).count() == len(connect(data_dir).sql(f"FROM {quarantined}"))
+
+
+@pytest.mark.parametrize("name", ["stream_refresh_checks", "stream_matured_performance"])
+def test_a_late_batch_reads_no_more_stored_files_than_an_early_one(spark, small_dir, tmp_path, monkeypatch, name):
+    for part in range(20):
+        deliver(small_dir, tmp_path / "inbox", part, None, parts=20)
+    files_read = []
+    read = DataFrameReader.parquet
+
+    def counting(reader, *paths):
+        rows = read(reader, *paths)
+        if any(path.startswith(str(tmp_path)) for path in paths):
+            files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    result = commands()[name](spark, str(tmp_path / "inbox"), str(tmp_path / "output"), files_per_batch=1)
+    assert_matches_definition(result, small_dir, name)
+    assert len(list(tmp_path.glob("output/*/progress/results/commits/[0-9]*"))) >= 20
+    assert sum(files_read) <= 20 and max(files_read) == 1
+
+
+@pytest.mark.background
+def test_the_queue_is_published_by_every_batch(spark, small_dir, tmp_path):
+    for part in range(3):
+        deliver(small_dir, tmp_path / "inbox", part, None)
+    shutil.copyfile(f"{small_dir}/tree_nodes.parquet", tmp_path / "inbox/tree_nodes.parquet")
+    commands()["stream_review_queue"](spark, str(tmp_path / "inbox"), str(tmp_path), files_per_batch=1)
+    store = Store(spark, tmp_path, "review_queue_stream")
+    assert store.find_json("queue/manifest_1")["version"] == 3
+    assert_matches_definition(review_queue(store).read(), small_dir, "stream_review_queue")
