@@ -67,9 +67,11 @@ def baseline_cuts(values: DataFrame, keys: Sequence[str], buckets: int = DECILES
 
 
 def numeric_buckets(
-    rows: DataFrame, features: Sequence[
-        str
-    ], baseline: str = IN_TRAIN, side: str = HELD_OUT_SPLIT, buckets: int = DECILES
+    rows: DataFrame,
+    features: Sequence[str],
+    baseline: str = IN_TRAIN,
+    side: str = HELD_OUT_SPLIT,
+    buckets: int = DECILES,
 ) -> DataFrame:
     """Row counts per feature, role and bucket. The bucket is null for missing values and constant baselines."""
     rows, roles = _in_play(rows, baseline, side)
@@ -99,9 +101,11 @@ def categorical_buckets(
 
 
 def bucket_counts(
-    rows: DataFrame, numeric: Sequence[
-        str
-    ], categorical: Sequence[str], baseline: str = IN_TRAIN, side: str = HELD_OUT_SPLIT
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    baseline: str = IN_TRAIN,
+    side: str = HELD_OUT_SPLIT,
 ) -> DataFrame:
     """The bucket counts of both kinds of feature in one small table, from which all drift reports follow."""
     kinds = {"numeric": (numeric_buckets, numeric), "categorical": (categorical_buckets, categorical)}

@@ -32,13 +32,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
-        self._table = pin(table)
+        self.table = pin(table)
         self._keys = keys
-        self._is_small = _size_in_bytes(self._table) <= broadcast_bytes
+        self._is_small = _size_in_bytes(self.table) <= broadcast_bytes
 
     def join_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows of which no key has many."""
-        return _join(rows, F.broadcast(self._table) if self._is_small else self._table, self._keys, how)
+        return _join(rows, F.broadcast(self.table) if self._is_small else self.table, self._keys, how)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join any rows. For a large table they are salted, and a table row is copied to the salts its key has."""

@@ -7,10 +7,10 @@ there are, and frequent values are combined before it.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from lendgauge.functions.numbers import grade, labelled, percent, ratio, ratio_or_zero, total
-from lendgauge.functions.syntax import array_of, first_match, literal, one_of, quoted
+from lendgauge.functions.syntax import first_match, listed, literal, one_of, quoted, struct_of
 from lendgauge.functions.text import humanised
 from lendgauge.operators.features import LEVEL_ORDERS
 from lendgauge.operators.frames import (
@@ -19,15 +19,14 @@ from lendgauge.operators.frames import (
     melt_segments,
     project,
     side_by_side,
-    stack,
     stack_labelled,
     summarise,
     unfold,
 )
 from lendgauge.operators.ordering import running_totals, slice_by_range, top_k
 from lendgauge.operators.policy import FLAG_ROLE, column_roles, note_on, usage_policy
+from lendgauge.operators.sketches import Mergeable, distinct_count, percentiles, summarise_in_lanes
 from lendgauge.schema import BORROWER, RECORD_COLUMNS, RECORD_KEY, SOURCE_ROW, TARGET
-from lendgauge.session import slice_count
 
 RARE_BELOW_PCT = 1.0
 
@@ -48,15 +47,15 @@ def _comparable(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def typed_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell: its `column_name`, and its value in `text`, `whole` or `number`, whichever fits."""
     rows = _comparable(rows, columns)
-    by_slot: dict[str, dict[str, str]] = {}
-    for field in rows.schema:
+
+    def slots(field: StructField) -> str:
         is_whole = isinstance(field.dataType, IntegralType)
-        is_fraction = isinstance(field.dataType, FractionalType)
-        slot = "whole" if is_whole else "number" if is_fraction else "text"
-        by_slot.setdefault(slot, {})[field.name] = f"{_SLOTS[slot]}({quoted(field.name)})"
-    cells = stack(melt(rows, values, ("column_name", slot)) for slot, values in by_slot.items())
-    slots = {slot: slot if slot in by_slot else f"{kind}(NULL)" for slot, kind in _SLOTS.items()}
-    return project(cells, "column_name", **slots)
+        own = "whole" if is_whole else "number" if isinstance(field.dataType, FractionalType) else "text"
+        values = {slot: quoted(field.name) if slot == own else "NULL" for slot in _SLOTS}
+        return struct_of({slot: f"{kind}({values[slot]})" for slot, kind in _SLOTS.items()})
+
+    cells = melt(rows, {field.name: slots(field) for field in rows.schema}, ("column_name", "cell"))
+    return cells.select("column_name", "cell.*")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -184,17 +183,15 @@ def family_summary(policy: DataFrame) -> DataFrame:
 def approx_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile from mergeable sketches: one pass, and only a fixed-size sketch per column and task is shuffled.
 
-    Distinct counts have a standard error of 0.8 percent; percentiles are off by at most 0.02 percent in rank.
-    The number of tasks is limited, because all sketches of a column meet in one place.
+    Distinct counts have a standard error of 0.8 percent; percentiles are off by about 0.02 percent in rank.
     """
     present = "text IS NOT NULL OR whole IS NOT NULL OR number IS NOT NULL"
-    figures = summarise(
-        typed_cells(rows, columns).where(present).coalesce(slice_count(rows.sparkSession)),
-        ["column_name"],
-        filled="count(*)",
-        levels="hll_sketch_estimate(hll_sketch_agg(xxhash64(text, whole, number), 14))",
-        marks=f"approx_percentile(number, {array_of(map(literal, _APPROX_PERCENTILES.values()))}, 5000)",
-    )
+    sketched = {
+        "filled": Mergeable("count(*)"),
+        "levels": distinct_count("xxhash64(text, whole, number)", 14),
+        "marks": percentiles("number", list(_APPROX_PERCENTILES.values()), 16_384),
+    }
+    figures = summarise_in_lanes(typed_cells(rows, columns).where(present), ["column_name"], sketched)
     return project(
         side_by_side(["column_name"], column_roles(rows, columns), figures),
         "column_name",
@@ -205,15 +202,24 @@ def approx_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _duplicates(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], **counted: str) -> DataFrame:
-    """One row of counts from two nested groupings: by all columns, then by the key."""
-    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)
+    """One row of counts from two nested groupings: by a 128-bit digest of all columns, then by the key."""
+    gaps = [f"int({quoted(name)} IS NULL)" for name in columns]
+    content = f"{', '.join(gaps)}, {listed(columns)}"
+    digests = project(
+        _comparable(rows, columns),
+        *keys,
+        _high=f"xxhash64({content})",
+        _low=f"xxhash64(1, {content})",
+        _gaps=" + ".join(gaps),
+        **counted,
+    )
     per_key = summarise(
-        summarise(_comparable(rows, columns), columns, _copies="count(*)"),
+        summarise(digests, digests.columns, _copies="count(*)"),
         keys,
         _rows="sum(_copies)",
         _variants="count(*)",
-        _nulls=f"sum(_copies * ({nulls}))",
-        **{name: f"sum(_copies) FILTER (WHERE {condition})" for name, condition in counted.items()},
+        _nulls="sum(_copies * _gaps)",
+        **{name: f"sum(_copies) FILTER (WHERE {quoted(name)})" for name in counted},
     )
     return summarise(
         per_key,
@@ -243,16 +249,20 @@ def grain_summary(sheet: DataFrame, columns: Sequence[str], borrower: str = BORR
 
 
 def table_audit(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = RECORD_KEY, target: str = TARGET
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = RECORD_KEY, target: str = TARGET, **counted: str
 ) -> DataFrame:
-    """One row with the figures that a step must not distort: rows, gaps, duplicates and the default rate."""
+    """One row with the figures that a step must not distort: rows, gaps, duplicates and the default rate.
+
+    The rows that meet each `counted` condition are counted in the same pass.
+    """
     label = quoted(target)
-    counts = _duplicates(rows, columns, keys, _bad=f"{label} = 1", _known=labelled(target), _blank=f"{label} IS NULL")
+    labels = {"_bad": f"{label} = 1", "_known": labelled(target), "_blank": f"{label} IS NULL"}
     return project(
-        counts,
+        _duplicates(rows, columns, keys, **labels, **counted),
         "row_count",
         "missing_cells",
         "full_duplicate_rows",
+        *counted,
         record_key_duplicate_count="repeated_keys",
         default_rate=ratio("_bad", "_known"),
         target_missing_count="_blank",

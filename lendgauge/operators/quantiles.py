@@ -5,7 +5,7 @@ per slice, which tells in which cells the wanted positions lie; a second pass sh
 cells alone. Inputs are long tables with a non-null `value` column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,18 +16,24 @@ from lendgauge.operators.ordering import SLICE, slice_by_value
 
 DECILES = 10
 
+# Repeats sliced values once for each group that they belong to.
+Regroup = Callable[[DataFrame], DataFrame] | None
 
-def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence[str], weight: str = "1") -> DataFrame:
+
+def order_statistics(
+    values: DataFrame, keys: Sequence[str], positions: Sequence[str], weight: str = "1", regroup: Regroup = None
+) -> DataFrame:
     """Per group, the array `picked` of the values at the given sorted positions, counted from 0.
 
     Positions are expressions over the keys, `n` (the group's weight) and `entries` (its input rows); the
-    last two are returned as well. Values that are already sliced keep their slices.
+    last two are returned as well. Values that are already sliced keep their slices. With `regroup`, the second pass
+    repeats only the values of slices that some group wants.
     """
     sliced = values if SLICE in values.columns else slice_by_value(values, "value")
     cell = [*keys, SLICE]
     group = [*keys, "n", "entries"]
     cells = project(
-        summarise(sliced, cell, _size=f"sum({weight})", _entries="count(*)"),
+        summarise(regroup(sliced) if regroup else sliced, cell, _size=f"sum({weight})", _entries="count(*)"),
         *cell,
         "_size",
         _start=f"sum(_size) {over(keys, SLICE)} - _size",
@@ -38,6 +44,9 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence
     targets = f"transform({array_of(positions)}, (position, slot) -> struct(slot, position - _start AS place))"
     cells = project(cells, *group, SLICE, _targets=f"filter({targets}, target -> target.place BETWEEN 0 AND _size - 1)")
     wanted = Lookup(cells.where("size(_targets) > 0"), cell)
+    if regroup:
+        shared = [name for name in cell if name in sliced.columns]
+        sliced = regroup(Lookup(project(wanted.table, *shared).distinct(), shared).join(sliced, "semi"))
 
     # A run is all copies of one value. It covers the places from its end minus its size up to its end.
     runs = summarise(wanted.join(sliced), [*cell, "value"], _size=f"sum({weight})")
@@ -48,7 +57,12 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Sequence
 
 
 def quantiles(
-    values: DataFrame, keys: Sequence[str], steps: Sequence[int], of: int | str, weight: str = "1"
+    values: DataFrame,
+    keys: Sequence[str],
+    steps: Sequence[int],
+    of: int | str,
+    weight: str = "1",
+    regroup: Regroup = None,
 ) -> DataFrame:
     """Per group, the array `quantiles` at the fractions step / of, interpolated linearly at (n - 1) * fraction.
 
@@ -60,7 +74,7 @@ def quantiles(
         f"picked[{2 * slot}] + (picked[{2 * slot + 1}] - picked[{2 * slot}]) * ({offset} % {of} / {of})"
         for slot, offset in enumerate(offsets)
     )
-    picked = order_statistics(values, keys, positions, weight)
+    picked = order_statistics(values, keys, positions, weight, regroup)
     return project(picked, *keys, "n", "entries", quantiles=array_of(between))
 
 
@@ -89,8 +103,9 @@ def median_of(values: DataFrame, keys: Sequence[str], into: str = "median", weig
 
 
 def median_columns(
-    values: DataFrame, keys: Sequence[str], medians: Mapping[str, str], by: str = "feature"
+    values: DataFrame, keys: Sequence[str], medians: Mapping[str, str], by: str = "feature", regroup: Regroup = None
 ) -> DataFrame:
     """One row per group with a column per entry of `medians`: the median of the rows with that `by` value."""
     columns = {name: f"max(median) FILTER (WHERE {quoted(by)} = {literal(part)})" for name, part in medians.items()}
-    return summarise(median_of(values, [*keys, by]), keys, **columns)
+    middles = quantiles(values, [*keys, by], [1], 2, regroup=regroup)
+    return summarise(derive(middles, median="quantiles[0]"), keys, **columns)

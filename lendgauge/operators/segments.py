@@ -10,10 +10,11 @@ from lendgauge.functions.syntax import literal, quoted, struct_of
 from lendgauge.functions.text import level_of
 from lendgauge.operators.cleaning import HAS_BROAD_ISSUE, HAS_CORE_ISSUE, QUALITY_SIGNALS
 from lendgauge.operators.frames import derive, melt, melt_segments, project, side_by_side, summarise
-from lendgauge.operators.ordering import SLICE, number_rows, slice_by_range, slice_by_value
+from lendgauge.operators.ordering import SLICE, number_rows, slice_by_range
 from lendgauge.operators.quantiles import median_columns, present_values
+from lendgauge.operators.sketches import Mergeable, distinct_count, percentiles, summarise_in_lanes
 from lendgauge.schema import BORROWER, EXPOSURE, LOAN_TO_INCOME, TARGET
-from lendgauge.session import pin, slice_count
+from lendgauge.session import pin
 
 SEGMENT = ("segment_column", "segment_value")
 MIN_SEGMENT_ROWS = 100
@@ -100,9 +101,10 @@ def _ranked(segments: DataFrame, falling: Sequence[str], into: str) -> DataFrame
 
 def segment_medians(rows: DataFrame, segments: Sequence[str], medians: Mapping[str, str] = TYPICAL_TERMS) -> DataFrame:
     """The exact medians of every segment. `medians` maps each result column to the column it describes."""
-    # The values are sliced before they are repeated for each segment column.
-    terms = slice_by_value(present_values(rows, list(medians.values()), *segments), "value")
-    return median_columns(melt_segments(terms, segments, "feature", "value", SLICE), SEGMENT, medians)
+    terms = present_values(rows, list(medians.values()), *segments)
+    return median_columns(
+        terms, SEGMENT, medians, regroup=lambda sliced: melt_segments(sliced, segments, "feature", "value", SLICE)
+    )
 
 
 def segment_risk(shares: DataFrame, medians: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> DataFrame:
@@ -220,19 +222,15 @@ def approx_segment_profile(
     income: str = "total_income_pa",
     borrower: str = BORROWER,
 ) -> DataFrame:
-    """Exact totals with sketched medians and borrower counts: one pass, for columns with very many segments.
-
-    The number of tasks is limited, because all sketches of a segment meet in one place.
-    """
+    """Exact totals with sketched medians and borrower counts: one pass, for columns with very many segments."""
     columns = {"label": target, "owed": exposure, "income": income, "borrower": borrower}
-    rows = rows.coalesce(slice_count(rows.sparkSession))
-    return summarise(
-        melt_segments(rows, segments, **{name: quoted(column) for name, column in columns.items()}),
-        SEGMENT,
-        row_count="count(*)",
-        default_count="count_if(label = 1)",
-        exposure=total("owed"),
-        approx_borrowers="hll_sketch_estimate(hll_sketch_agg(borrower, 13))",
-        approx_median_amount="approx_percentile(owed, 0.5, 500)",
-        approx_median_income="approx_percentile(income, 0.5, 500)",
-    )
+    medians = {"approx_median_amount": "owed", "approx_median_income": "income"}
+    figures = {
+        "row_count": Mergeable("count(*)"),
+        "default_count": Mergeable("count_if(label = 1)"),
+        "exposure": Mergeable(total("owed")),
+        "approx_borrowers": distinct_count("borrower", 13),
+        **{name: percentiles(f"double({column})", [0.5], 1024) for name, column in medians.items()},
+    }
+    cells = melt_segments(rows, segments, **{name: quoted(column) for name, column in columns.items()})
+    return derive(summarise_in_lanes(cells, SEGMENT, figures), **{name: f"{name}[0]" for name in medians})

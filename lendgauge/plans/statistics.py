@@ -50,11 +50,12 @@ def review_statistics(spark: SparkSession, data_dir: str, output_dir: str | None
     book = cleaned_book(spark, data_dir)
     store = Store(spark, output_dir, "statistics")
     sizeable = f"row_count >= {segments.MIN_SEGMENT_ROWS}"
+    histogram = distributions.sliced_histogram(book)
     tables = store.write_all(
         spearman_pairs=lambda: correlation.spearman_pairs(book),
         split_distribution_shift=lambda: drift.distribution_shift(book),
-        outlier_review=lambda: distributions.outlier_review(book),
-        numeric_profile=lambda: distributions.numeric_profile(book),
+        outlier_review=lambda: distributions.outlier_review(book, histogram=histogram),
+        numeric_profile=lambda: distributions.numeric_profile(book, histogram=histogram),
         rank_sum_tests=lambda: significance.rank_sum_tests(book),
         category_association=lambda: significance.category_association(book),
         chi_square_tests=lambda: significance.chi_square_tests(book),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import banding, portfolio, segments
-from lendgauge.operators.segments import RISK_SEGMENTS
-from lendgauge.session import concurrently
+from lendgauge.operators.segments import RISK_SEGMENTS, TYPICAL_TERMS
+from lendgauge.schema import TARGET
+from lendgauge.session import concurrently, pin
 from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, read_table
 
 
@@ -20,11 +21,11 @@ def monthly_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, exposure and typical loan terms of each sizeable business segment."""
-    book = cleaned_book(spark, data_dir)
+    book = pin(cleaned_book(spark, data_dir).select(*RISK_SEGMENTS, *TYPICAL_TERMS.values(), TARGET))
     shares, medians = concurrently(
-        spark, lambda: segments.segment_shares(
-            book, RISK_SEGMENTS
-        ), lambda: segments.segment_medians(book, RISK_SEGMENTS)
+        spark,
+        lambda: segments.segment_shares(book, RISK_SEGMENTS),
+        lambda: segments.segment_medians(book, RISK_SEGMENTS),
     )
     return segments.segment_risk(shares, medians)
 

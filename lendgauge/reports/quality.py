@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import checks, distributions, portfolio, profiling
 from lendgauge.operators.cleaning import QUALITY_COLUMNS, clean
-from lendgauge.operators.frames import stack_labelled
+from lendgauge.operators.frames import derive
 from lendgauge.schema import CLEANED_COLUMNS, RECORD_COLUMNS, REPAYMENT_RATIOS, REPAYMENTS, ROW_ID, TARGET, TEXT_COLUMNS
 from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, read_table
 
@@ -27,13 +27,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness of every column, graded before and after cleaning."""
-    book = read_table(spark, data_dir, LOAN_BOOK)
-    stages = {"raw": book, "cleaned": clean(book)}
-    grades = {
-        name: profiling.missingness_grades(profiling.column_profile(rows, RECORD_COLUMNS))
-        for name, rows in stages.items()
-    }
-    return stack_labelled(grades, "stage")
+    raw, cleaned = ({f"{stage}:{name}": name for name in RECORD_COLUMNS} for stage in ("raw", "cleaned"))
+    both = derive(clean(derive(read_table(spark, data_dir, LOAN_BOOK), **raw)), **cleaned)
+    grades = profiling.missingness_grades(profiling.column_profile(both, [*raw, *cleaned]))
+    named = derive(grades, stage="split_part(column_name, ':', 1)", column_name="split_part(column_name, ':', 2)")
+    return named.select("stage", *grades.columns)
 
 
 def missingness_by_target(spark: SparkSession, data_dir: str) -> DataFrame:

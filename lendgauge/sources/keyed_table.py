@@ -61,7 +61,7 @@ class KeyedTable:
         for bucket in changed:
             sides[bucket] = int(sides[bucket] == 0) if bucket in filled else None
         second = one_of("bucket", (bucket for bucket in changed if sides[bucket] == 1))
-        placed = derive(rows, side=f"int({second})").repartition("bucket")
+        placed = derive(rows.where(one_of("bucket", changed)), side=f"int({second})").repartition("bucket")
         self._store.replace_partitions("rows", placed, ["bucket", "side"])
         version = manifest["version"] + 1
         self._store.write_json(f"manifest_{version % 2}", manifest | {"version": version, "sides": sides})
