@@ -10,7 +10,7 @@ from lendgauge.models.tuning import boosted_candidates, forest_candidates
 from lendgauge.operators.metrics import Costs
 from lendgauge.operators.thresholds import ReviewPolicy
 from lendgauge.plans.stages import STAGE_NAMES, run_stage
-from lendgauge.plans.training import CANDIDATES, TrainingPlan
+from lendgauge.plans.training import CANDIDATES, FULL_SEARCH, TrainingPlan
 from lendgauge.session import build_session
 from lendgauge.sources.store import Store
 
@@ -40,6 +40,8 @@ _OPTIONS = {
     "threshold": {"type": float, "help": "probability from which a loan is reviewed"},
     "files_per_batch": {"type": int, "help": "most input files per micro-batch"},
     "plan": {"type": _plan, "metavar": "FORESTS,BOOSTERS[,MODEL...]", "help": "trials per search, models to fit"},
+    "learner": {"choices": tuple(FULL_SEARCH.baselines), "help": "the model to refit"},
+    "standardise": {"action": "store_true", "help": "scale continuous features to mean 0 and variance 1"},
     "costs": {"type": _numbers(Costs, float), "metavar": "MISSED,REVIEWED", "help": "costs of the two errors"},
     "policy": {"type": _numbers(ReviewPolicy, float), "metavar": "CAP,FLOOR", "help": "review cap and recall floor"},
     "grid": {"type": _numbers(range, int), "metavar": "START,STOP,STEP", "help": "thresholds, in thousandths"},

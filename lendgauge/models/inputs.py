@@ -18,6 +18,9 @@ CONTRIBUTIONS = "contributions"
 NUMERIC = "numeric__"
 CATEGORICAL = "categorical__"
 
+# An encoder that would need more one-hot inputs than this stops.
+MOST_SLOTS = 4000
+
 
 class ModelInput(NamedTuple):
     """One input: the model's name for it, the column it is made from, and its SQL."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lendgauge.errors import IntegrityError
 from lendgauge.functions.numbers import flag
 from lendgauge.functions.syntax import quoted
-from lendgauge.models.inputs import CATEGORICAL, NUMERIC, ModelInput, assemble
+from lendgauge.models.inputs import CATEGORICAL, MOST_SLOTS, NUMERIC, ModelInput, assemble
 from lendgauge.operators import scaling
 from lendgauge.operators.encoding import LevelCodes
 from lendgauge.operators.frames import project, text_columns
@@ -24,8 +24,6 @@ RAW = "raw"
 SKEW_TREATED = "skew_treated"
 LINEAR = "linear"
 
-MOST_SLOTS = 4000
-
 
 @dataclass(frozen=True)
 class Preprocessing:

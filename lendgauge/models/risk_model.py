@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lendgauge.errors import MissingInputError
+from lendgauge.models.documented import DocumentedEncoding
 from lendgauge.models.inputs import INPUTS, ModelInput, NamedInputs
 from lendgauge.models.logistic import Logistic
 from lendgauge.models.preprocessing import Preprocessing
@@ -15,12 +16,13 @@ from lendgauge.sources.store import Store
 Predictor = Logistic | Forest | Booster | BoostedTrees
 
 _FAMILIES = {predictor.family: predictor for predictor in (Logistic, Forest, Booster)}
+_ENCODERS = {encoder.__name__: encoder for encoder in (Preprocessing, DocumentedEncoding)}
 
 
 class RiskModel(NamedTuple):
     """Scores and explains cleaned, engineered records, row by row and without a shuffle."""
 
-    encoder: Preprocessing | NamedInputs
+    encoder: Preprocessing | DocumentedEncoding | NamedInputs
     predictor: Predictor
 
     @property
@@ -45,11 +47,12 @@ class RiskModel(NamedTuple):
         """Keep a model that was trained here. The description comes last, as the sign that all of it is there."""
         self.encoder.save(store)
         self.predictor.save(store)
-        store.write_json("model", {"family": self.predictor.family, "features": self.encoder.features})
+        kinds = {"family": self.predictor.family, "encoder": type(self.encoder).__name__}
+        store.write_json("model", {**kinds, "features": self.encoder.features})
 
     @classmethod
     def load(cls, store: Store) -> "RiskModel":
         """Read a saved model. It gives exactly the scores that it gave before."""
         if (description := store.find_json("model")) is None:
             raise MissingInputError(f"There is no saved model in {store.path()}.")
-        return cls(Preprocessing.load(store), _FAMILIES[description["family"]].load(store))
+        return cls(_ENCODERS[description["encoder"]].load(store), _FAMILIES[description["family"]].load(store))

@@ -19,7 +19,8 @@ MIN_LEVEL_ROWS = 50
 INLINE_LEVELS = 500
 
 
-def _level(feature: str) -> str:
+def known_level(feature: str) -> str:
+    """A text feature's level, where null is 'Unknown'."""
     return f"coalesce({quoted(feature)}, {literal(UNKNOWN)})"
 
 
@@ -42,7 +43,7 @@ class LevelCodes:
     ) -> "LevelCodes":
         """Learn the levels of the training rows. Null counts as the level 'Unknown'."""
         levels = summarise(
-            melt(train, {name: _level(name) for name in features}, ("feature", "level"), label=quoted(target)),
+            melt(train, {name: known_level(name) for name in features}, ("feature", "level"), label=quoted(target)),
             ["feature", "level"],
             row_count="count(*)",
             defaults="count_if(label = 1)",
@@ -84,12 +85,13 @@ class LevelCodes:
             for level in sorted(self._few_levels, key=lambda level: -level.row_count):
                 tables[level.feature][level.level] = level[attribute]
             codes = {
-                f"{name}_{attribute}": recode(_level(name), table, literal(unseen)) for name, table in tables.items()
+                f"{name}_{attribute}": recode(known_level(name), table, literal(unseen))
+                for name, table in tables.items()
             }
             return derive(rows, **codes)
         for name in self.features:
             known = project(self.table.where(f"feature = {literal(name)}"), _level="level", _code=attribute)
-            matched = lookup(derive(rows, _level=_level(name)), known, ["_level"], "left")
+            matched = lookup(derive(rows, _level=known_level(name)), known, ["_level"], "left")
             coded = derive(matched, _code=f"coalesce(_code, {literal(unseen)})")
             rows = coded.drop("_level").withColumnRenamed("_code", f"{name}_{attribute}")
         return rows
@@ -107,14 +109,14 @@ class LevelCodes:
 
 def documented_code(feature: str, orders: Mapping[str, Sequence[str]] = LEVEL_ORDERS) -> str:
     """A level's position in the documented order of its feature; -1 if it is not listed."""
-    return recode(_level(feature), {level: position for position, level in enumerate(orders[feature])}, "-1")
+    return recode(known_level(feature), {level: position for position, level in enumerate(orders[feature])}, "-1")
 
 
 def undocumented_levels(rows: DataFrame, orders: Mapping[str, Sequence[str]] = LEVEL_ORDERS) -> DataFrame:
     """The observed levels that the documented orders lack, with their row counts."""
     present = set(rows.columns)
     strays = {
-        name: f"if({one_of(_level(name), levels)}, NULL, {_level(name)})"
+        name: f"if({one_of(known_level(name), levels)}, NULL, {known_level(name)})"
         for name, levels in orders.items()
         if name in present
     }
