@@ -6,7 +6,6 @@ k draws k documents without replacement, in proportion to their weights.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +20,27 @@ from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.ordering import cumulative_counts
 from lendgauge.session import pin
 
-BUCKET_BITS = 16
+# Unigrams get many buckets, so that a single telling word stands out; bigrams get few, so that none is sparse.
+UNIGRAM_BITS = 20
+BIGRAM_BITS = 14
 MAX_LABELS = 500_000
 
 # Weights are those of a passage of this many tokens, so that length alone neither helps nor harms a document.
 PASSAGE_TOKENS = 128
 
+# An n-gram that the target uses this much less than the corpus is taken to be absent from it, and its few counts to
+# come from collisions and wrong labels. The target model leaves it only a floor.
+_AVOIDED_RATIO = 0.1
+_FLOOR_RATIO = 1e-9
+
 # Losing a good document counts as much as keeping this many bad ones.
 _LOSS_RATIO = 10
 _BANDS_PER_LOG_UNIT = 32
+_BUCKETS = 2**UNIGRAM_BITS + 2**BIGRAM_BITS
 _STUTTER = np.uint64(1)
 
 
-def _buckets(texts: pa.Array, bits: int) -> tuple[Ragged, np.ndarray]:
+def _buckets(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The tokens of the texts, and two buckets per token: of itself, and of the bigram that it ends.
 
     Tokens are runs of letters and digits, or of other characters. All bigrams that repeat a token share one bucket, so
@@ -46,29 +53,31 @@ def _buckets(texts: pa.Array, bits: int) -> tuple[Ragged, np.ndarray]:
     previous = np.roll(unigrams, 1)
     previous[tokens.starts[tokens.lengths > 0]] = 0
     bigrams = scramble(np.where(previous == unigrams, _STUTTER, 3 * previous + unigrams))
-    return tokens, (np.stack([unigrams, bigrams]) >> 64 - bits).view(np.int64)
+    buckets = np.stack([unigrams >> 64 - UNIGRAM_BITS, 2**UNIGRAM_BITS + (bigrams >> 64 - BIGRAM_BITS)])
+    return tokens, buckets.view(np.int64)
 
 
-def _count_buckets(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, 2**bits), np.int64)
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    raw, target = np.zeros((2, _BUCKETS), np.int64)
     for batch in text_slices(batches):
-        tokens, buckets = _buckets(batch["text"], bits)
+        tokens, buckets = _buckets(batch["text"])
         in_target = np.repeat(batch["is_target"], tokens.lengths)
         raw += np.bincount(buckets.ravel(), minlength=len(raw))
         target += np.bincount(buckets.compress(in_target, axis=1).ravel(), minlength=len(raw))
     yield pa.record_batch({"bucket": np.arange(len(raw)), "raw": raw, "target": target}).filter(raw > 0)
 
 
-def _log_ratios(texts: DataFrame, bits: int) -> np.ndarray:
+def _log_ratios(texts: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability in the target over that in the raw corpus.
 
     Both models are smoothed by the same share, one count of the target's, so that rare buckets say little.
     """
-    partial_counts = texts.mapInArrow(partial(_count_buckets, bits), "bucket bigint, raw bigint, target bigint")
+    partial_counts = texts.mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
     counts = summarise(partial_counts, ["bucket"], raw="sum(raw)", target="sum(target)").toArrow()
     raw, target = counts["raw"].to_numpy(), counts["target"].to_numpy()
-    log_ratios = np.zeros(2**bits, np.float32)
-    log_ratios[counts["bucket"].to_numpy()] = np.log1p(target) - np.log1p(raw * (target.sum() / max(raw.sum(), 1)))
+    ratios = (target + 1) / (raw * (target.sum() / max(raw.sum(), 1)) + 1)
+    log_ratios = np.zeros(_BUCKETS, np.float32)
+    log_ratios[counts["bucket"].to_numpy()] = np.log(np.where(ratios < _AVOIDED_RATIO, _FLOOR_RATIO, ratios))
     return log_ratios
 
 
@@ -96,16 +105,14 @@ def _kth_highest(keys: DataFrame, k: int) -> float | None:
     return summarise(ranked.where(f"n_before < {k}"), key="-max(value)").first().key
 
 
-def _resample(
-    documents: DataFrame, labels: DataFrame, size: int | None, max_labels: int, bits: int, seed: int
-) -> DataFrame:
+def _resample(documents: DataFrame, labels: DataFrame, size: int | None, max_labels: int, seed: int) -> DataFrame:
     texts = project(documents, "doc_id", version=VERSION, text=TEXT)
     labelled = texts.join(F.broadcast(_label_sample(labels, max_labels)), "doc_id", "left")
-    log_ratios = _log_ratios(project(labelled, "text", is_target="(good AND NOT calibrates) IS TRUE"), bits)
+    log_ratios = _log_ratios(project(labelled, "text", is_target="(good AND NOT calibrates) IS TRUE"))
     shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
 
     def log_weights(part: pa.Array) -> list[pa.Array]:
-        tokens, buckets = _buckets(part, bits)
+        tokens, buckets = _buckets(part)
         per_token = tokens.sums(shared.value[buckets].sum(0)) / np.maximum(tokens.lengths, 1)
         return [pa.array(PASSAGE_TOKENS * per_token, mask=tokens.lengths == 0)]
 
@@ -117,12 +124,7 @@ def _resample(
 
 
 def resample_by_importance(
-    documents: DataFrame,
-    labels: DataFrame,
-    size: int | None = None,
-    max_labels: int = MAX_LABELS,
-    bucket_bits: int = BUCKET_BITS,
-    seed: int = SEED,
+    documents: DataFrame, labels: DataFrame, size: int | None = None, max_labels: int = MAX_LABELS, seed: int = SEED
 ) -> DataFrame:
     """(doc_id, kept, log_weight, key) for every row; `size` rows are kept, those with the highest Gumbel key.
 
@@ -134,18 +136,13 @@ def resample_by_importance(
     Repeated rows share their key, and ties at the last place are all kept. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    judged = _resample(documents, labels, size, max_labels, bucket_bits, seed)
+    judged = _resample(documents, labels, size, max_labels, seed)
     return judged.select("doc_id", "kept", "log_weight", "key")
 
 
 def select_by_importance(
-    documents: DataFrame,
-    labels: DataFrame,
-    size: int | None = None,
-    max_labels: int = MAX_LABELS,
-    bucket_bits: int = BUCKET_BITS,
-    seed: int = SEED,
+    documents: DataFrame, labels: DataFrame, size: int | None = None, max_labels: int = MAX_LABELS, seed: int = SEED
 ) -> DataFrame:
     """The rows that `resample_by_importance` keeps, with all their columns."""
-    rejected = _resample(documents, labels, size, max_labels, bucket_bits, seed).where("NOT kept")
+    rejected = _resample(documents, labels, size, max_labels, seed).where("NOT kept")
     return with_findings(documents, rejected.select(*IDENTITY).distinct(), "anti").select("row.*")
