@@ -90,13 +90,19 @@ def _label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _calibrated_size(weighted: DataFrame) -> int:
-    """The number of documents above the weight that best parts the good from the bad among the calibration labels."""
-    banded = derive(weighted, band=f"floor({_BANDS_PER_LOG_UNIT} * asinh(log_weight))")
+    """The number of documents above the weight that best parts the good from the bad among the calibration labels.
+
+    That weight lies midway between the labels on either side of it, and never above the ratio 1.
+    """
+    banded = derive(weighted, band=f"least(floor({_BANDS_PER_LOG_UNIT} * asinh(log_weight)), 0)")
     gain = f"count_if(calibrates AND NOT good) - {_LOSS_RATIO} * count_if(calibrates AND good)"
-    bands = summarise(banded, ["band"], n="count(*)", gain=gain).toArrow().sort_by("band")
-    unlike_target = bands["gain"].to_numpy()[bands["band"].to_numpy() < 0]
-    rejected = np.append(0, unlike_target.cumsum()).argmax()
-    return int(bands["n"].to_numpy()[rejected:].sum())
+    histogram = summarise(banded, ["band"], n="count(*)", gain=gain).toArrow().sort_by("band")
+    bands, sizes, gains = (column.to_numpy() for column in histogram.columns)
+    rejected = np.append(0, gains[bands < 0].cumsum()).argmax()
+    if not rejected:
+        return int(sizes.sum())
+    first_good = bands[rejected:][gains[rejected:] < 0].min(initial=0)
+    return int(sizes[2 * bands > bands[rejected - 1] + first_good].sum())
 
 
 def _kth_highest(keys: DataFrame, k: int) -> float | None:

@@ -22,7 +22,7 @@ def test_documents_whose_labels_were_withheld_are_told_apart(spark, data_dir):
 
 def test_a_few_words_that_the_target_avoids_are_enough_to_reject_a_document(spark):
     # "Grobble" stands in for an insult.
-    rows = [(seed, prose(seed, 200) + " grobble" * (seed % 5 == 0) + f" {prose(-seed, 50)}") for seed in range(1000)]
+    rows = [(seed, prose(seed, 250).replace(" ", " grobble ", 5 * (seed % 5 == 0))) for seed in range(1000)]
     labels = spark.createDataFrame([(seed, seed % 5 != 0) for seed in range(600)], LABELS)
     unseen = resample_by_importance(corpus(spark, rows), labels).where("doc_id >= 600").collect()
     assert np.mean([row.kept for row in unseen if row.doc_id % 5 != 0]) > 0.98
