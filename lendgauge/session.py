@@ -1,8 +1,9 @@
 """The Spark session, its shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from functools import partial
 from typing import TypeVar
 
@@ -71,13 +72,27 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
-    """Run independent tasks that each start Spark jobs, and return their results in order."""
+    """Run independent tasks that each start Spark jobs, and return their results in order.
+
+    If one fails or the caller is interrupted, the jobs of all others are cancelled.
+    """
+    tag = uuid.uuid4().hex
+
+    def tagged(task: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return task()
+
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    started = [pool.submit(inheritable_thread_target(spark)(tagged), task) for task in tasks]
     try:
-        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        for task in as_completed(started):
+            task.result()
         return [task.result() for task in started]
     finally:
-        pool.shutdown(cancel_futures=True)
+        pool.shutdown(wait=False, cancel_futures=True)
+        while running := [task for task in started if not task.done()]:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            wait(running, timeout=0.1)
 
 
 def map_concurrently(

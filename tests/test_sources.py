@@ -5,7 +5,7 @@ import pytest
 
 from lendgauge.errors import MissingInputError
 from lendgauge.operators.cleaning import clean
-from lendgauge.session import CHECKPOINT_SETTING, shared_dir
+from lendgauge.session import CHECKPOINT_SETTING, concurrently, shared_dir
 from lendgauge.sources.files import fingerprint
 from lendgauge.sources.store import Store
 from lendgauge.sources.tables import read_table
@@ -56,6 +56,15 @@ def test_results_go_to_a_new_folder_within_the_shared_one(spark):
     assert first != second
 
 
+def test_a_failing_task_stops_those_beside_it(spark):
+    def endless():
+        while True:
+            spark.range(10**15).selectExpr("sum(id % 7)").collect()
+
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: concurrently(spark, endless), lambda: 1 / 0)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingInputError, match=CHECKPOINT_SETTING):
