@@ -23,12 +23,13 @@ WORD = r"r'[^\x20\x09-\x0D]+'"
 DOCUMENT_ORDER = "doc_id IS NULL AS anonymous, doc_id, version"
 
 # Executors also hold text batches and Python workers, so they take smaller broadcasts than elsewhere.
+BROADCAST_SETTING = "spark.lendgauge.corpus.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 
 def side_table(table: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Keep a table with one row per key for joins. It is broadcast only if it measures under `BROADCAST_BYTES`."""
-    return Lookup(table, keys, BROADCAST_BYTES)
+    """Keep a table with one row per key for joins. It is broadcast only if it measures under the session's limit."""
+    return Lookup(table, keys, int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))))
 
 
 def uniform(seed: int) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.llm.arrays import Ragged, SpanHasher, offsets_of, scramble
 from lendgauge.llm.components import connected_components
-from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, side_table, with_findings
+from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, WORD, side_table, with_findings
 from lendgauge.llm.edit_distance import WIDEST_BAND, within_edits
 from lendgauge.llm.linking import spanning_links
 from lendgauge.llm.texts import code_points, map_texts
@@ -146,6 +146,19 @@ def line_classes(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE)
     return project(classed, *IDENTITY, "line_no", line_class="coalesce(line_class, digest)")
 
 
+def _edited(documents: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each document as a `row` with its shortened text, and the numbers of the lines `removed` from it."""
+    lines = derive(line_classes(documents, tolerance), place=f"struct({DOCUMENT_ORDER}, line_no)")
+    firsts = summarise(lines, ["line_class"], first="min(place)", n="count(*)").where("n > 1").drop("n")
+    repeats = side_table(firsts, ["line_class"]).join_even(lines).where("place != first")
+    removals = summarise(repeats, IDENTITY, removed="sort_array(collect_set(line_no))")
+
+    split = derive(with_findings(documents, removals), lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))")
+    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"
+    edited = project(split, "row", text=f"if(removed IS NULL, row.text, {kept})", removed="coalesce(removed, array())")
+    return edited.select(edited["row"].withField("text", edited["text"]).alias("row"), "removed")
+
+
 def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Keep only the first line of each class, by doc_id and line number.
 
@@ -155,13 +168,10 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = DEFAULT_T
     last, rows that share an id are ordered by a hash of their text, and repeated rows get equal results. An empty
     table gives an empty one.
     """
-    lines = derive(line_classes(documents, tolerance), place=f"struct({DOCUMENT_ORDER}, line_no)")
-    firsts = summarise(lines, ["line_class"], first="min(place)", n="count(*)").where("n > 1").drop("n")
-    repeats = side_table(firsts, ["line_class"]).join_even(lines).where("place != first")
-    removals = summarise(repeats, IDENTITY, removed="sort_array(collect_set(line_no))")
+    edited = _edited(documents, tolerance)
+    return edited.select(edited["row"].withField("removed_lines", edited["removed"]).alias("row")).select("row.*")
 
-    split = derive(with_findings(documents, removals), lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))")
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"
-    edited = project(split, "row", text=f"if(removed IS NULL, row.text, {kept})", removed="coalesce(removed, array())")
-    row = edited["row"].withField("text", edited["text"]).withField("removed_lines", edited["removed"])
-    return edited.select(row.alias("row")).select("row.*")
+
+def drop_repeated_lines(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """`remove_repeated_lines` as a filter: it adds no column, and drops the documents of which it leaves no word."""
+    return _edited(documents, tolerance).where(f"size(removed) = 0 OR row.text RLIKE {WORD}").select("row.*")

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from lendgauge.llm.corpus import BROADCAST_SETTING
 from tests.llm.support import ODD_ROWS, corpus, prose
 
 pytestmark = pytest.mark.background
@@ -22,7 +23,12 @@ def run_on(spark, folder, rows, labels):
     return [stage.collect() for stage in stages]
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_every_stage_takes_effect(spark, tmp_path, broadcasts):
+    if not broadcasts:
+        spark = spark.newSession()
+        for setting in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.set(setting, "-1")
     clean = {doc_id: prose(doc_id, 400) for doc_id in range(80)}
     rows = [(doc_id, f"{text}\n{FOOTER}{doc_id}", "en", "ab"[doc_id % 2]) for doc_id, text in clean.items()]
     rows += [(100, clean[1]), (101, clean[2].replace(" ", "  "))]
