@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences: select, deduplicate, mix and pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.llm.corpus import WORD
 from lendgauge.llm.importance import select_by_importance
-from lendgauge.llm.line_dedup import remove_repeated_lines
+from lendgauge.llm.line_dedup import drop_repeated_lines
 from lendgauge.llm.queries import DOCUMENTS, good_labels, packing_manifest, training_mixture
 from lendgauge.llm.simhash import drop_near_duplicates
 from lendgauge.operators.frames import derive
+from lendgauge.session import build_session
 from lendgauge.sources.store import Store
 from lendgauge.sources.tables import read_table
 
@@ -19,8 +21,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents of which that leaves no word."""
-    edited = remove_repeated_lines(docs).where(f"size(removed_lines) = 0 OR text RLIKE {WORD}")
-    return derive(edited, n_chars="bigint(length(text))").select(*docs.columns)
+    return derive(drop_repeated_lines(docs), n_chars="bigint(length(text))")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.output)
