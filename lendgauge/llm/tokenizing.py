@@ -17,13 +17,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lendgauge.errors import MissingInputError
 from lendgauge.llm.arrays import Ragged, offsets_of
-from lendgauge.llm.texts import is_space, text_slices
+from lendgauge.llm.texts import Words, is_space, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 
-_SHARED_BYTES = 2**25
-_ENCODED_BYTES = 2**16
+# So much text shares one table of distinct chunks, of which so much goes to the tokenizer in one call.
+_SHARED_BYTES = 2**26
+_ENCODED_BYTES = 2**13
+_CHUNKS_PER_STRING = 64
 
 # The first bytes in UTF-8 of all white-space and control characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -36,55 +38,81 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which places hold the last white space before a word. The split pattern cuts there, whatever precedes."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = is_space(data[:-1]) & ~_MAY_START_SPACE[data[1:]]
+    # What follows the last byte of a text belongs to another, and says nothing.
+    starts[offsets - 1] = False
+    return starts
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return Ragged(data, bounds).to_bytes().view(pa.string())
+
+
+def _chunks(texts: pa.Array) -> Words:
+    """Cut texts before words, and between a letter and a comma or full stop."""
+    data, offsets = Ragged.from_bytes(texts)
+    lowered, following = data[:-1] | 0x20, data[1:]
+    cuts = _word_starts(data, offsets)
+    cuts[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((following == ord(",")) | (following == ord(".")))
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    distinct = pc.dictionary_encode(_strings(data, bounds))
+    return Words(distinct.dictionary, Ragged(distinct.indices.to_numpy(), np.searchsorted(bounds, offsets)))
+
+
 class TextEncoder:
     """Encodes without adding, truncating or padding anything. The strings of special tokens are ordinary text."""
 
     def __init__(self, definition: str):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+
+        vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
         self._may_cut = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and all(byte in vocabulary for byte in ByteLevel.alphabet())
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The chunks of all texts, and the offsets of each text among them."""
-        data, offsets = Ragged.from_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._may_cut and len(data):
-            before, after = data[:-1], data[1:]
-            is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-            cuts[:-2] = is_space(before) & ~_MAY_START_SPACE[after]
-            cuts[1:-1] |= is_letter & ((after == ord(",")) | (after == ord(".")))
-        # What follows the last byte of a text belongs to another, and says nothing.
-        cuts[offsets - 1] = False
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        return Ragged(data, bounds).to_bytes().view(pa.string()), np.searchsorted(bounds, offsets)
-
-    def _ids(self, chunks: pa.Array) -> Ragged:
+    def _ids(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, ID_TYPE)], []
-        for part in text_slices([pa.record_batch({"text": chunks})], _ENCODED_BYTES):
-            strings = part["text"].to_numpy(zero_copy_only=False).tolist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-            lengths.extend(map(len, ids))
+        for part in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES):
+            found = self._tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
+            values.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in found), ID_TYPE))
+            lengths.extend(map(len, found))
         return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
+    def _chunk_ids(self, chunks: pa.Array) -> Ragged:
+        """Chunks that start a word are tokenized in strings of many, and parted again by the lengths of the tokens."""
+        data, offsets = Ragged.from_bytes(chunks)
+        joins_previous = _word_starts(data, offsets)[offsets]
+        joins_previous[::_CHUNKS_PER_STRING] = False
+        ids = self._ids(_strings(data, offsets[~joins_previous])).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_in_chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+        slices = [(part, _chunks(part["text"])) for part in text_slices([batch])]
+        distinct = pc.dictionary_encode(pa.concat_arrays([chunks.vocabulary for _, chunks in slices]))
+        table, numbers = self._chunk_ids(distinct.dictionary), distinct.indices.to_numpy()
+        for part, (vocabulary, chunks) in slices:
+            own, numbers = np.split(numbers, [len(vocabulary)])
+            yield part, Ragged(own[chunks.values], chunks.offsets).expand(table)
+
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """Slices of the batches, each with the ids of its column `text`."""
-        for batch in text_slices(batches, _SHARED_BYTES):
-            slices = list(text_slices([batch]))
-            chunks, layouts = zip(*(self._chunks(part["text"]) for part in slices), strict=True)
-            distinct = pc.dictionary_encode(pa.chunked_array(chunks)).combine_chunks()
-            del chunks
-            table = self._ids(distinct.dictionary)
-            numbers = np.split(distinct.indices.to_numpy(), np.cumsum([offsets[-1] for offsets in layouts])[:-1])
-            for part, own, offsets in zip(slices, numbers, layouts, strict=True):
-                yield part, Ragged(own, offsets).expand(table)
+        if self._may_cut:
+            return chain.from_iterable(map(self._encode_in_chunks, text_slices(batches, _SHARED_BYTES)))
+        return ((part, self._ids(part["text"])) for part in text_slices(batches))
