@@ -28,8 +28,8 @@ MAX_LABELS = 500_000
 # Weights are those of a passage of this many tokens, so that length alone neither helps nor harms a document.
 PASSAGE_TOKENS = 128
 
-# An n-gram that the target uses this much less than the corpus is taken to be absent from it, and its few counts to
-# come from collisions and wrong labels. The target model leaves it only a floor.
+# A word that the target uses this much less than the corpus is taken to be absent from it, and its few counts to come
+# from collisions and wrong labels. The target model leaves it only a floor. Bigram buckets are too crowded for that.
 _AVOIDED_RATIO = 0.1
 _FLOOR_RATIO = 1e-9
 
@@ -74,10 +74,11 @@ def _log_ratios(texts: DataFrame) -> np.ndarray:
     """
     partial_counts = texts.mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
     counts = summarise(partial_counts, ["bucket"], raw="sum(raw)", target="sum(target)").toArrow()
-    raw, target = counts["raw"].to_numpy(), counts["target"].to_numpy()
+    buckets, raw, target = (column.to_numpy() for column in counts.columns)
     ratios = (target + 1) / (raw * (target.sum() / max(raw.sum(), 1)) + 1)
+    ratios[(ratios < _AVOIDED_RATIO) & (buckets < 2**UNIGRAM_BITS)] = _FLOOR_RATIO
     log_ratios = np.zeros(_BUCKETS, np.float32)
-    log_ratios[counts["bucket"].to_numpy()] = np.log(np.where(ratios < _AVOIDED_RATIO, _FLOOR_RATIO, ratios))
+    log_ratios[buckets] = np.log(ratios)
     return log_ratios
 
 
