@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendgauge.functions.numbers import sum_of
 from lendgauge.functions.syntax import array_of, literal
@@ -59,13 +61,14 @@ class LogisticSettings:
 
     def fit(self, examples: Examples) -> Logistic:
         """Fit on all examples by Newton's method, which needs a few passes where L-BFGS needs hundreds."""
-        cells = examples.rows.selectExpr(f"posexplode({INPUTS}) AS (input, value)")
+        cells = examples.arrays.selectExpr(f"posexplode({INPUTS}) AS (input, value)")
         inputs = sorted(summarise(cells, ["input"], mean="avg(value)", varies="min(value) < max(value)").collect())
         # A constant input would make the normal equations singular; its weight is 0 anyway.
         varying = [item.input for item in inputs if item.varies]
         size = examples.defaults + examples.non_defaults
-        features = array_of(f"{INPUTS}[{index}]" for index in varying)
-        weighted = examples.for_mllib(size / 2 / examples.non_defaults, size / 2 / examples.defaults, features)
+        features = array_to_vector(F.expr(array_of(f"{INPUTS}[{index}]" for index in varying)))
+        balanced = f"{size} / 2 / if(label = 1, {examples.defaults}, {examples.non_defaults})"
+        weighted = derive(examples.arrays, weight=balanced).withColumn("features", features)
 
         def solve(curvature: float, tolerance: float) -> Logistic:
             estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=tolerance)
