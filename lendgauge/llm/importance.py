@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.llm.arrays import Ragged, SpanHasher, scramble
 from lendgauge.llm.corpus import IDENTITY, SEED, TEXT, VERSION, uniform, with_findings
-from lendgauge.llm.texts import map_texts, split_words, text_slices
+from lendgauge.llm.texts import map_texts, pin_text_results, small_batches, split_words, text_slices
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.ordering import cumulative_counts
 from lendgauge.session import pin
@@ -73,7 +73,8 @@ def _log_ratios(texts: DataFrame) -> np.ndarray:
     Both models are smoothed by the same share, one count of the target's, so that rare buckets say little.
     """
     partial_counts = texts.mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
-    counts = summarise(partial_counts, ["bucket"], raw="sum(raw)", target="sum(target)").toArrow()
+    with small_batches(texts.sparkSession):
+        counts = summarise(partial_counts, ["bucket"], raw="sum(raw)", target="sum(target)").toArrow()
     buckets, raw, target = (column.to_numpy() for column in counts.columns)
     ratios = (target + 1) / (raw * (target.sum() / max(raw.sum(), 1)) + 1)
     ratios[(ratios < _AVOIDED_RATIO) & (buckets < 2**UNIGRAM_BITS)] = _FLOOR_RATIO
@@ -124,7 +125,7 @@ def _resample(documents: DataFrame, labels: DataFrame, size: int | None, max_lab
         return [pa.array(PASSAGE_TOKENS * per_token, mask=tokens.lengths == 0)]
 
     weighted = map_texts(labelled, log_weights, "log_weight double")
-    keyed = pin(derive(weighted, key=f"log_weight - ln(-ln({uniform(seed)}))"))
+    keyed = pin_text_results(derive(weighted, key=f"log_weight - ln(-ln({uniform(seed)}))"))
     candidates = keyed.where("key IS NOT NULL")
     lowest = _kth_highest(candidates, _calibrated_size(candidates) if size is None else size)
     return keyed.withColumn("kept", F.coalesce(F.col("key") >= F.lit(lowest), F.lit(False)))

@@ -18,9 +18,8 @@ from lendgauge.llm.components import connected_components
 from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, WORD, side_table, with_findings
 from lendgauge.llm.edit_distance import WIDEST_BAND, within_edits
 from lendgauge.llm.linking import spanning_links
-from lendgauge.llm.texts import code_points, map_texts
+from lendgauge.llm.texts import code_points, map_texts, pin_text_results
 from lendgauge.operators.frames import derive, project, summarise
-from lendgauge.session import pin
 
 # Segment widths keep this many leading bits, so neighbouring lengths share a layout and are probed together.
 _WIDTH_BITS = 3
@@ -129,7 +128,7 @@ def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance) -> D
     wanted = side_table(shared.join_even(_postings(index), "semi").select("digest").distinct(), ["digest"])
     distinct = wanted.join_even(lines, "semi").select("digest", "text").distinct()
     keyed = map_texts(derive(distinct, item="text"), tolerance.keys, "keys array<bigint>", _SLICE_BYTES)
-    candidates = pin(derive(keyed, node="monotonically_increasing_id()"))
+    candidates = pin_text_results(derive(keyed, node="monotonically_increasing_id()"))
 
     members = shared.join_even(_postings(candidates), "semi")
     links = spanning_links(members, tolerance.matcher, weight="1 + octet_length(item) DIV 1024")
@@ -141,7 +140,7 @@ def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance) -> D
 def line_classes(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """(doc_id, version, line_no, line_class) for every line with a word. Chains of matching lines share a class."""
     lines = _lines(documents)
-    index = pin(map_texts(lines, tolerance.keys, "keys array<bigint>", _SLICE_BYTES))
+    index = pin_text_results(map_texts(lines, tolerance.keys, "keys array<bigint>", _SLICE_BYTES))
     classed = side_table(_near_classes(lines, index, tolerance), ["digest"]).join_even(index, "left")
     return project(classed, *IDENTITY, "line_no", line_class="coalesce(line_class, digest)")
 

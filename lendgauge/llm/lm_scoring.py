@@ -18,9 +18,8 @@ from lendgauge.functions.syntax import one_of
 from lendgauge.llm.arrays import Ragged, add_up, offsets_of, runs_within
 from lendgauge.llm.corpus import TEXT
 from lendgauge.llm.log_bilinear import SYMBOL_TYPE, LogBilinear, Training
-from lendgauge.llm.texts import Words, map_texts, split_words, text_slices
+from lendgauge.llm.texts import Words, map_texts, pin_text_results, split_words, text_slices
 from lendgauge.operators.frames import derive, project, summarise
-from lendgauge.session import pin
 
 # The model remembers a normaliser for every pair of symbols, which takes 64 MB at this bound.
 MOST_SYMBOLS = 4096
@@ -153,14 +152,14 @@ def score_texts(
         raise ValueError(f"symbols must be 2 to {MOST_SYMBOLS}.")
     texts = project(documents, "doc_id", held_out=f"({held_out}) IS TRUE", text=TEXT)
     partial_counts = texts.where("NOT held_out").select("text").mapInArrow(_count_tokens, "token string, n bigint")
-    counts = pin(summarise(partial_counts, ["token"], n="sum(n)"))
+    counts = pin_text_results(summarise(partial_counts, ["token"], n="sum(n)"))
     train_tokens, distinct = summarise(counts, tokens="coalesce(sum(n), 0)", distinct="count(*)").first()
     total_mass = train_tokens + distinct + 1
 
     lexicon = _lexicon(counts, total_mass, symbols)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(lexicon))
     encoded = map_texts(texts, lambda part: _Lexicon(*shared.value).encode(part), _ENCODED, _SLICE_BYTES)
-    encoded = pin(derive(encoded, row_id="monotonically_increasing_id()"))
+    encoded = pin_text_results(derive(encoded, row_id="monotonically_increasing_id()"))
 
     model = training.fit(encoded.where("NOT held_out"), train_tokens, np.log(lexicon.masses / total_mass))
     return project(

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from lendgauge.errors import IntegrityError
 from lendgauge.llm.arrays import Ragged, offsets_of, ranges
 from lendgauge.llm.corpus import TEXT, side_table
+from lendgauge.llm.texts import pin_text_results
 from lendgauge.llm.tokenizing import TextEncoder, read_tokenizer
 from lendgauge.operators.frames import derive, project, summarise, table_of
 from lendgauge.operators.ordering import SLICE, number_rows
-from lendgauge.session import pin, slice_count
+from lendgauge.session import slice_count
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -129,7 +130,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are taken in a random order, which
     keeps copies of a document apart and is the same for the same input files. An empty table gives an empty one.
     """
-    rows = pin(project(pieces, "length", luck="xxhash64(monotonically_increasing_id())", row="struct(*)"))
+    rows = pin_text_results(project(pieces, "length", luck="xxhash64(monotonically_increasing_id())", row="struct(*)"))
     usable = derive(rows, length=f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     counts = dict(summarise(usable, ["length"], n="count(*)").collect())
     if None in counts:

@@ -9,7 +9,7 @@ from lendgauge.functions.syntax import array_of
 from lendgauge.llm.arrays import Ragged
 from lendgauge.llm.corpus import TEXT, VERSION, side_table
 from lendgauge.llm.robust_covariance import RobustCovariance, chi_square_quantile
-from lendgauge.llm.texts import map_texts, split_words
+from lendgauge.llm.texts import map_texts, pin_text_results, split_words
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.session import pin
 
@@ -101,7 +101,7 @@ def apply_quality_rules(
     statistics in a group get equal verdicts, other columns are ignored, and an empty table gives an empty one.
     """
     texts = project(documents, "doc_id", lang="string(lang)", source="string(source)", version=VERSION, text=TEXT)
-    counted = pin(map_texts(texts, _statistics, ", ".join(f"{name} bigint" for name in STATISTICS)))
+    counted = pin_text_results(map_texts(texts, _statistics, ", ".join(f"{name} bigint" for name in STATISTICS)))
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     coordinates = array_of(f"{value} / {unit}D" for value, unit in COORDINATES.items())
     rows = derive(counted, base_failed=failed, x=f"if({failed}, NULL, {coordinates})")

@@ -22,7 +22,7 @@ from lendgauge.llm.arrays import Ragged, offsets_of, ranges
 from lendgauge.llm.components import connected_components
 from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, side_table, with_findings
 from lendgauge.llm.linking import spanning_links
-from lendgauge.llm.texts import map_texts, split_words
+from lendgauge.llm.texts import map_texts, pin_text_results, split_words
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.session import pin, spread
 
@@ -103,7 +103,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every row's fingerprint, and the `first` document of its group unless the row is alone."""
     texts = project(documents, "doc_id", version=VERSION, text=TEXT)
-    fingerprints = pin(map_texts(texts, partial(_fingerprints, shingle_words), "fingerprint bigint"))
+    fingerprints = pin_text_results(map_texts(texts, partial(_fingerprints, shingle_words), "fingerprint bigint"))
     rows = group_fingerprints(fingerprints, max_distance)
     firsts = summarise(rows, ["root"], first=f"min(struct({DOCUMENT_ORDER}))", n="count(*)").where("n > 1").drop("n")
     return side_table(firsts, ["root"]).join(rows, "left")

@@ -1,19 +1,47 @@
 """Whole texts in Arrow batches: bounded slices, words and code points."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendgauge.llm.arrays import Ragged, offsets_of, runs_within
+from lendgauge.session import pin
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 SLICE_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "3800k"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that start meanwhile send small Arrow batches, of which JVM and Python each hold several copies."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
+def pin_text_results(rows: DataFrame) -> DataFrame:
+    """`pin` for rows that Python computes from texts."""
+    with small_batches(rows.sparkSession):
+        return pin(rows)
+
+
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system, because a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices whose column `text` holds at most `limit` bytes. A longer text comes whole, in a slice of its own."""
@@ -32,6 +60,7 @@ def map_texts(
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit):
             yield pa.record_batch([*batch.drop_columns("text").columns, *compute(batch["text"])], names)
+        release_memory()
 
     return rows.mapInArrow(on_partition, schema)
 

@@ -17,13 +17,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lendgauge.errors import MissingInputError
 from lendgauge.llm.arrays import Ragged, offsets_of
-from lendgauge.llm.texts import Words, is_space, text_slices
+from lendgauge.llm.texts import Words, is_space, release_memory, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 
 # So much text shares one table of distinct chunks, of which so much goes to the tokenizer in one call.
-_SHARED_BYTES = 2**26
+_SHARED_BYTES = 40 * 2**20
 _ENCODED_BYTES = 2**13
 _CHUNKS_PER_STRING = 64
 
@@ -86,6 +86,7 @@ class TextEncoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        release_memory()
 
     def _ids(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, ID_TYPE)], []
@@ -103,16 +104,25 @@ class TextEncoder:
         ids = self._ids(_strings(data, offsets[~joins_previous])).values
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _encode_in_chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-        slices = [(part, _chunks(part["text"])) for part in text_slices([batch])]
-        distinct = pc.dictionary_encode(pa.concat_arrays([chunks.vocabulary for _, chunks in slices]))
+    def _resolve(self, slices: list[tuple[pa.RecordBatch, Words]]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+        distinct = pc.dictionary_encode(pa.chunked_array([chunks.vocabulary for _, chunks in slices])).combine_chunks()
+        release_memory()
         table, numbers = self._chunk_ids(distinct.dictionary), distinct.indices.to_numpy()
-        for part, (vocabulary, chunks) in slices:
+        for rows, (vocabulary, chunks) in slices:
             own, numbers = np.split(numbers, [len(vocabulary)])
-            yield part, Ragged(own[chunks.values], chunks.offsets).expand(table)
+            yield rows, Ragged(own[chunks.values], chunks.offsets).expand(table)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-        """Slices of the batches, each with the ids of its column `text`."""
-        if self._may_cut:
-            return chain.from_iterable(map(self._encode_in_chunks, text_slices(batches, _SHARED_BYTES)))
-        return ((part, self._ids(part["text"])) for part in text_slices(batches))
+        """Slices of the batches without their column `text`, each with the ids of that column."""
+        waiting, waiting_bytes = [], 0
+        for part in text_slices(batches):
+            if not self._may_cut:
+                yield part.drop_columns("text"), self._ids(part["text"])
+                continue
+            # A view of the other columns would keep the text in memory too.
+            waiting.append((part.drop_columns("text").take(np.arange(len(part))), _chunks(part["text"])))
+            if (waiting_bytes := waiting_bytes + part.nbytes) >= _SHARED_BYTES:
+                yield from self._resolve(waiting)
+                waiting, waiting_bytes = [], 0
+        if waiting:
+            yield from self._resolve(waiting)
