@@ -20,28 +20,26 @@ class KeyedTable:
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str]):
-        self._store = store.of(f"{store.job}/{name}")
+        self._store = store
+        self._name = name
         self._keys = list(keys)
 
-    def _manifest(self) -> dict | None:
-        manifests = filter(None, (self._store.find_json(f"manifest_{side}") for side in (0, 1)))
-        return max(manifests, key=lambda manifest: manifest["version"], default=None)
-
     def _rows(self, manifest: dict, buckets: Iterable[int]) -> DataFrame:
         sides = manifest["sides"]
-        folders = [self._store.path(f"rows/bucket={n}/side={sides[n]}") for n in buckets if sides[n] is not None]
+        filled = (bucket for bucket in buckets if sides[bucket] is not None)
+        folders = [self._store.path(f"{self._name}/rows/bucket={bucket}/side={sides[bucket]}") for bucket in filled]
         return self._store.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
     def read(self) -> DataFrame | None:
         """The current version, or None before the first update."""
-        manifest = self._manifest()
+        manifest = self._store.pointer(self._name)
         return manifest and self._rows(manifest, range(len(manifest["sides"])))
 
     def upsert(self, arrivals: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the stored rows of the arriving keys by merge(those rows, arrivals), which may leave keys out."""
         buckets = min(int(self._store.spark.conf.get("spark.sql.shuffle.partitions")), MOST_SLICES)
         schema = merge(arrivals, arrivals).schema.jsonValue()
-        manifest = self._manifest() or {"version": 0, "schema": schema, "sides": [None] * buckets}
+        manifest = self._store.pointer(self._name) or {"schema": schema, "sides": [None] * buckets}
         bucket = f"pmod(xxhash64({listed(self._keys)}), {len(manifest['sides'])})"
 
         def buckets_of(rows: DataFrame) -> list[int]:
@@ -62,6 +60,5 @@ class KeyedTable:
             sides[bucket] = int(sides[bucket] == 0) if bucket in filled else None
         second = one_of("bucket", (bucket for bucket in changed if sides[bucket] == 1))
         placed = derive(rows.where(one_of("bucket", changed)), side=f"int({second})").repartition("bucket")
-        self._store.replace_partitions("rows", placed, ["bucket", "side"])
-        version = manifest["version"] + 1
-        self._store.write_json(f"manifest_{version % 2}", manifest | {"version": version, "sides": sides})
+        self._store.replace_partitions(f"{self._name}/rows", placed, ["bucket", "side"])
+        self._store.point_to(self._name, manifest | {"sides": sides})

@@ -85,3 +85,25 @@ class Store:
             return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
         except JSONDecodeError:
             return None
+
+    def pointer(self, name: str) -> dict | None:
+        """What `point_to` last recorded in full, with its `version` from 1."""
+        records = filter(None, (self.find_json(f"{name}/manifest_{side}") for side in (0, 1)))
+        return max(records, key=lambda record: record["version"], default=None)
+
+    def point_to(self, name: str, record: dict) -> None:
+        """Record a new version. Two files take turns, so the earlier version stands until this one is complete."""
+        version = (self.pointer(name) or {"version": 0})["version"] + 1
+        self.write_json(f"{name}/manifest_{version % 2}", record | {"version": version})
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Replace a table that others may be reading: write it beside the current one, then switch the pointer."""
+        folder = "b" if (self.pointer(name) or {}).get("folder") == "a" else "a"
+        self.write(f"{name}/{folder}", rows)
+        self.point_to(name, {"folder": folder})
+
+    def published(self, name: str) -> DataFrame:
+        """The current version of a published table."""
+        if (pointer := self.pointer(name)) is None:
+            raise MissingInputError(f"Nothing has been published in {self.path(name)}.")
+        return self.read(f"{name}/{pointer['folder']}")

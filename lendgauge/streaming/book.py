@@ -51,10 +51,10 @@ def stream_portfolio_kpis(
     )
 
     def publish(kpis: DataFrame, _batch: int) -> None:
-        store.write("kpis", kpis)
+        store.publish("kpis", kpis)
 
     catch_up(figures, publish, store, arriving.where("reported_at IS NULL"), output_mode="complete")
-    return store.read("kpis")
+    return store.published("kpis")
 
 
 def _baseline_missing_pct(spark: SparkSession, data_dir: str, store: Store) -> float | None:
@@ -108,10 +108,10 @@ def stream_refresh_checks(
     )
 
     def check(changes: DataFrame, batch: int) -> None:
-        store.write("checks", _refresh_checks(add_to_totals(store, batch, changes, ["load_date"]), baseline_pct))
+        store.publish("checks", _refresh_checks(add_to_totals(store, batch, changes, ["load_date"]), baseline_pct))
 
     catch_up(stack([counts, unfold(loads, moves).where("load_date IS NOT NULL")]), check, store)
-    return store.read("checks")
+    return store.published("checks")
 
 
 def review_queue(store: Store) -> KeyedTable:

@@ -76,11 +76,11 @@ def stream_score_drift(
         counts = summarise(
             new, keys, copies="count(*)", mass="sum(value)", flagged=f"count_if(value >= {literal(threshold)})"
         )
-        store.write("drift", _score_drift(add_to_totals(store, batch, counts, keys), baseline))
+        store.publish("drift", _score_drift(add_to_totals(store, batch, counts, keys), baseline))
 
     sound = project(arriving.where(_SOUND_AND_DATED), SCORE_ID, MODEL, score_month=month_of("scored_at"), value=SCORE)
     catch_up(first_deliveries(sound), watch, store, arriving.where(f"{_SOUND_AND_DATED} IS NOT TRUE"))
-    return store.read("drift")
+    return store.published("drift")
 
 
 def _condense(scores: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
@@ -152,7 +152,7 @@ def stream_matured_performance(
     reports = stream_table(spark, data_dir, OUTCOME_UPDATES, files_per_batch).where(VALID_UPDATE)
 
     def match(changes: DataFrame, batch: int) -> None:
-        store.write("performance", _realised_performance(add_to_totals(store, batch, changes, [*_KIND, "outcome"])))
+        store.publish("performance", _realised_performance(add_to_totals(store, batch, changes, [*_KIND, "outcome"])))
 
     catch_up(_matching_changes(_condense(scores, reports, store.of(f"{store.job}_digests"))), match, store)
-    return store.read("performance")
+    return store.published("performance")

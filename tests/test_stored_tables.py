@@ -75,6 +75,17 @@ def test_an_upsert_writes_only_changed_buckets_and_survives_a_stop_while_publish
     assert table.read().collect() == [(9, "old")]
 
 
+def test_a_published_table_stays_readable_while_its_successor_is_written(spark, tmp_path):
+    store = Store(spark, tmp_path, "job")
+    store.publish("live", spark.range(1))
+    opened = store.published("live")
+    with pytest.raises(Exception, match="stopped"):
+        store.publish("live", spark.range(5).selectExpr("bigint(raise_error('stopped')) AS id"))
+    assert store.published("live").count() == 1
+    store.publish("live", spark.range(2))
+    assert (opened.count(), store.published("live").count()) == (1, 2)
+
+
 def test_a_rerun_of_the_outcome_job_rewrites_no_row(spark, small_dir, tmp_path):
     upsert_outcomes(spark, small_dir, str(tmp_path))
     stored = set((tmp_path / "outcomes/outcomes").rglob("*.parquet"))
