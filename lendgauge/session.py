@@ -1,5 +1,7 @@
 """The Spark session, its shared folder, and running independent Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection
@@ -17,7 +19,7 @@ CONCURRENT_JOBS = 8
 FEWEST_SLICES = 128
 MOST_SLICES = 32_768
 
-# What the library runs best with. It never changes the settings of a session that it is given.
+# What the library runs best with. It sets none of them in a session that it is given.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -42,13 +44,14 @@ def build_session(app_name: str = "lendgauge") -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. A local session may fall back on one that ends with the process."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="lendgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
