@@ -50,6 +50,14 @@ ROWS_FROM_EMPTY_TABLES = {
     "govern_model": 0,
     "explain_champion": 0,
     "stream_review_queue": 0,
+    "stream_refresh_checks": 0,
+    "stream_score_drift": 0,
+    "decision_table": 0,
+    "audit_fairness": 0,
+    "review_challengers": 0,
+    "recalibrate_scores": 0,
+    "backtest_by_quarter": 0,
+    "approx_column_profile": 26,
 }
 
 

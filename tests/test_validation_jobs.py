@@ -69,6 +69,26 @@ def test_planted_drift_breaches_every_limit_and_a_calm_month_none(spark, tmp_pat
     assert len(pd.read_parquet(tmp_path / "model_monitoring/alerts").dropna(subset="follow_up")) == 5
 
 
+def test_monthly_indexes_equal_those_of_plain_histograms(spark, small_dir, tmp_path):
+    database = connect(small_dir)
+    book = local_book(small_dir).merge(from_definition(database, "score_portfolio").df())
+    drivers = from_definition(database, "explain_champion").df().query("importance_rank <= 5").raw_feature
+    found = monitor_model(spark, small_dir, str(tmp_path)).where("metric LIKE '%psi'").collect()
+    assert {row.subject for row in found} == {"model", *drivers}
+
+    for row in found:
+        name, split = (SCORE, "test") if row.subject == "model" else (row.subject, "train")
+        if book[name].dtype == object:
+            buckets = book[name].fillna("Missing")
+        else:
+            usual = book[name][book.split == split].dropna()
+            cuts = np.unique(usual.quantile(np.linspace(0, 1, min(usual.nunique(), 10) + 1)))[1:-1]
+            buckets = book[name].dropna().map(cuts.searchsorted)
+        sides = (book.split == split, book.reported_at.dt.strftime("%Y-%m-01") == str(row.report_month))
+        shares = pd.DataFrame([buckets[side].value_counts(normalize=True) for side in sides]).fillna(1e-6).to_numpy()
+        assert row.kpi_value == pytest.approx((shares[1] - shares[0]) @ np.log(shares[1] / shares[0]))
+
+
 def test_decision_table_lists_the_first_ranked_model(spark, data_dir, tmp_path):
     models = from_definition(connect(data_dir), "select_operating_threshold").df()
     chosen = models.query("operational_rank == 1").iloc[0]
