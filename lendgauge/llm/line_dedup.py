@@ -152,9 +152,10 @@ def _edited(documents: DataFrame, tolerance: Tolerance) -> DataFrame:
     repeats = side_table(firsts, ["line_class"]).join_even(lines).where("place != first")
     removals = summarise(repeats, IDENTITY, removed="sort_array(collect_set(line_no))")
 
-    split = derive(with_findings(documents, removals), lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"
-    edited = project(split, "row", text=f"if(removed IS NULL, row.text, {kept})", removed="coalesce(removed, array())")
+    # As a lambda's argument, the text is split once however Spark inlines this expression.
+    text = rf"if(removed IS NULL, row.text, transform(array(split(row.text, '\n')), lines -> {kept})[0])"
+    edited = project(with_findings(documents, removals), "row", text=text, removed="coalesce(removed, array())")
     return edited.select(edited["row"].withField("text", edited["text"]).alias("row"), "removed")
 
 
@@ -173,4 +174,6 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = DEFAULT_T
 
 def drop_repeated_lines(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """`remove_repeated_lines` as a filter: it adds no column, and drops the documents of which it leaves no word."""
-    return _edited(documents, tolerance).where(f"size(removed) = 0 OR row.text RLIKE {WORD}").select("row.*")
+    # A plain filter would be pushed below the edit and compute it a second time.
+    survivor = f"filter(array(row), edited -> size(removed) = 0 OR edited.text RLIKE {WORD})"
+    return _edited(documents, tolerance).selectExpr(f"inline({survivor})")

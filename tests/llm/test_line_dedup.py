@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lendgauge.llm.edit_distance import within_edits
-from lendgauge.llm.line_dedup import Tolerance, remove_repeated_lines
+from lendgauge.llm.line_dedup import Tolerance, drop_repeated_lines, remove_repeated_lines
 from lendgauge.llm.texts import code_points
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, prose, smallest_reachable, words_of
 
@@ -94,6 +94,15 @@ def test_odd_rows_and_very_long_lines(spark):
     assert {row[name] for row in result for name in CLASHING} == {"extra"}
 
 
+@pytest.mark.background
+def test_the_filter_drops_emptied_documents_and_edits_one_of_very_many_lines(spark):
+    numbers = "\n".join(map(str, range(60_000)))
+    documents = corpus(spark, [(1, "head"), (2, "head\n \nhead"), (3, f"head\n{numbers}"), (4, None), (5, " ")])
+    kept = drop_repeated_lines(documents.withColumnRenamed("x", "removed_lines"))
+    expected = [(1, "head", "extra"), (3, numbers, "extra"), (4, None, "extra"), (5, " ", "extra")]
+    assert sorted(kept.select("doc_id", "text", "removed_lines").collect()) == expected
+
+
 @pytest.mark.background
 def test_empty_table(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
