@@ -65,8 +65,6 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, data_dir, tmp_pat
 
 @pytest.mark.parametrize("name", ["stream_refresh_checks", "stream_matured_performance"])
 def test_the_files_that_a_batch_reads_do_not_grow_with_its_number(spark, small_dir, tmp_path, monkeypatch, name):
-    for part in range(20):
-        deliver(small_dir, tmp_path / "inbox", part, None, parts=20)
     files_read = []
     read = DataFrameReader.parquet
 
@@ -76,12 +74,19 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_its_number(spark, small_d
             files_read.append(len(rows.inputFiles()))
         return rows
 
+    def files_read_for(parts):
+        for part in parts:
+            deliver(small_dir, tmp_path / "inbox", part, STREAMS[name][0], parts=20)
+        files_read.clear()
+        result = commands()[name](spark, str(tmp_path / "inbox"), str(tmp_path / "output"), files_per_batch=1)
+        return sum(files_read), result
+
     monkeypatch.setattr(DataFrameReader, "parquet", counting)
-    result = commands()[name](spark, str(tmp_path / "inbox"), str(tmp_path / "output"), files_per_batch=1)
-    assert_matches_definition(result, small_dir, name)
+    (early, _), (late, result) = files_read_for(range(10)), files_read_for(range(10, 20))
     assert len(list(tmp_path.glob("output/*/progress/results/commits/[0-9]*"))) >= 20
-    # Each batch reads only the totals before it, which have at most one file per shuffle partition.
-    assert len(files_read) <= 21 and max(files_read) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Reading the history in every batch would make the later ten cost three times as much.
+    assert 0 < late <= 1.25 * early
+    assert_matches_definition(result, small_dir, name)
 
 
 @pytest.mark.background
