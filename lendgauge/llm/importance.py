@@ -1,103 +1,46 @@
 """Selecting documents that resemble good ones, by importance resampling (Xie et al. 2023).
 
-Two generative models, bags of hashed unigrams and bigrams, describe the target text and the raw corpus. A document's
-importance weight is the ratio of its likelihoods under them. Adding Gumbel noise to the log weights and taking the top
-k draws k documents without replacement, in proportion to their weights.
+Two generative models, bags of hashed n-grams, describe the target text and the raw corpus. A document's importance
+weight is the ratio of its likelihoods under them. Adding Gumbel noise to the log weights and taking the top k draws k
+documents without replacement, in proportion to their weights.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.arrays import Ragged, SpanHasher, scramble
 from lendgauge.llm.corpus import IDENTITY, SEED, TEXT, VERSION, uniform, with_findings
-from lendgauge.llm.texts import map_texts, pin_text_results, small_batches, split_words, text_slices
+from lendgauge.llm.ngram_ratio import SLICE_BYTES, fit_ratio
+from lendgauge.llm.texts import map_texts, pin_text_results
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.ordering import cumulative_counts
 from lendgauge.session import pin
 
-# Unigrams get many buckets, so that a single telling word stands out; bigrams get few, so that none is sparse.
-UNIGRAM_BITS = 20
-BIGRAM_BITS = 14
 MAX_LABELS = 500_000
 
 # Weights are those of a passage of this many tokens, so that length alone neither helps nor harms a document.
 PASSAGE_TOKENS = 128
 
-# A word that the target uses this much less than the corpus is taken to be absent from it, and its few counts to come
-# from collisions and wrong labels. The target model leaves it only a floor. Bigram buckets are too crowded for that.
-_AVOIDED_RATIO = 0.1
-_FLOOR_RATIO = 1e-9
-
 # Losing a good document counts as much as keeping this many bad ones.
 _LOSS_RATIO = 10
 _BANDS_PER_LOG_UNIT = 32
-_BUCKETS = 2**UNIGRAM_BITS + 2**BIGRAM_BITS
-_STUTTER = np.uint64(1)
-
-
-def _buckets(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The tokens of the texts, and two buckets per token: of itself, and of the bigram that it ends.
-
-    Tokens are runs of letters and digits, or of other characters. All bigrams that repeat a token share one bucket, so
-    that stuttering is recognised whatever the word.
-    """
-    words = split_words(texts)
-    vocabulary, tokens = words.respell(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", r" \0 "))
-    spellings = Ragged.from_bytes(vocabulary)
-    unigrams = SpanHasher(spellings.values)(spellings.starts, spellings.lengths)[tokens.values]
-    previous = np.roll(unigrams, 1)
-    previous[tokens.starts[tokens.lengths > 0]] = 0
-    bigrams = scramble(np.where(previous == unigrams, _STUTTER, 3 * previous + unigrams))
-    buckets = np.stack([unigrams >> 64 - UNIGRAM_BITS, 2**UNIGRAM_BITS + (bigrams >> 64 - BIGRAM_BITS)])
-    return tokens, buckets.view(np.int64)
-
-
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, _BUCKETS), np.int64)
-    for batch in text_slices(batches):
-        tokens, buckets = _buckets(batch["text"])
-        in_target = np.repeat(batch["is_target"], tokens.lengths)
-        raw += np.bincount(buckets.ravel(), minlength=len(raw))
-        target += np.bincount(buckets.compress(in_target, axis=1).ravel(), minlength=len(raw))
-    yield pa.record_batch({"bucket": np.arange(len(raw)), "raw": raw, "target": target}).filter(raw > 0)
-
-
-def _log_ratios(texts: DataFrame) -> np.ndarray:
-    """Per bucket, the log of its probability in the target over that in the raw corpus.
-
-    Both models are smoothed by the same share, one count of the target's, so that rare buckets say little.
-    """
-    partial_counts = texts.mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
-    with small_batches(texts.sparkSession):
-        counts = summarise(partial_counts, ["bucket"], raw="sum(raw)", target="sum(target)").toArrow()
-    buckets, raw, target = (column.to_numpy() for column in counts.columns)
-    ratios = (target + 1) / (raw * (target.sum() / max(raw.sum(), 1)) + 1)
-    ratios[(ratios < _AVOIDED_RATIO) & (buckets < 2**UNIGRAM_BITS)] = _FLOOR_RATIO
-    log_ratios = np.zeros(_BUCKETS, np.float32)
-    log_ratios[buckets] = np.log(ratios)
-    return log_ratios
 
 
 def _label_sample(labels: DataFrame, max_labels: int) -> DataFrame:
-    """(doc_id, good, calibrates) for a random `max_labels` ids or fewer. An id is good only if all its labels are."""
+    """(doc_id, good) for a random `max_labels` ids or fewer. An id is good only if all its labels are."""
     verdicts = pin(summarise(labels.dropna(subset=["doc_id", "good"]), ["doc_id"], good="every(good)"))
     drawn = derive(verdicts, draw=f"pmod(xxhash64(doc_id), {max(verdicts.count(), 1)})").where(f"draw < {max_labels}")
-    sample = drawn.orderBy("draw", "doc_id").limit(max_labels)
-    return pin(project(sample, "doc_id", "good", calibrates="pmod(hash(doc_id), 4) = 0"))
+    return pin(drawn.orderBy("draw", "doc_id").limit(max_labels).drop("draw"))
 
 
 def _calibrated_size(weighted: DataFrame) -> int:
-    """The number of documents above the weight that best parts the good from the bad among the calibration labels.
+    """The number of documents above the weight that best parts those labelled good from those labelled bad.
 
     That weight lies midway between the labels on either side of it, and never above the ratio 1.
     """
     banded = derive(weighted, band=f"least(floor({_BANDS_PER_LOG_UNIT} * asinh(log_weight)), 0)")
-    gain = f"count_if(calibrates AND NOT good) - {_LOSS_RATIO} * count_if(calibrates AND good)"
+    gain = f"count_if(NOT good) - {_LOSS_RATIO} * count_if(good)"
     histogram = summarise(banded, ["band"], n="count(*)", gain=gain).toArrow().sort_by("band")
     bands, sizes, gains = (column.to_numpy() for column in histogram.columns)
     rejected = np.append(0, gains[bands < 0].cumsum()).argmax()
@@ -116,15 +59,13 @@ def _kth_highest(keys: DataFrame, k: int) -> float | None:
 def _resample(documents: DataFrame, labels: DataFrame, size: int | None, max_labels: int, seed: int) -> DataFrame:
     texts = project(documents, "doc_id", version=VERSION, text=TEXT)
     labelled = texts.join(F.broadcast(_label_sample(labels, max_labels)), "doc_id", "left")
-    log_ratios = _log_ratios(project(labelled, "text", is_target="(good AND NOT calibrates) IS TRUE"))
-    shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
+    ratio = documents.sparkSession.sparkContext.broadcast(fit_ratio(labelled))
 
-    def log_weights(part: pa.Array) -> list[pa.Array]:
-        tokens, buckets = _buckets(part)
-        per_token = tokens.sums(shared.value[buckets].sum(0)) / np.maximum(tokens.lengths, 1)
-        return [pa.array(PASSAGE_TOKENS * per_token, mask=tokens.lengths == 0)]
+    def log_ratios(part: pa.Array, good: pa.Array) -> list[pa.Array]:
+        return [ratio.value.per_token(part, good)]
 
-    weighted = map_texts(labelled, log_weights, "log_weight double")
+    compared = map_texts(labelled, log_ratios, "log_ratio double", SLICE_BYTES, beside=["good"])
+    weighted = derive(compared, log_weight=f"{PASSAGE_TOKENS} * log_ratio").drop("log_ratio")
     keyed = pin_text_results(derive(weighted, key=f"log_weight - ln(-ln({uniform(seed)}))"))
     candidates = keyed.where("key IS NOT NULL")
     lowest = _kth_highest(candidates, _calibrated_size(candidates) if size is None else size)
@@ -136,9 +77,10 @@ def resample_by_importance(
 ) -> DataFrame:
     """(doc_id, kept, log_weight, key) for every row; `size` rows are kept, those with the highest Gumbel key.
 
-    `labels` has the columns doc_id and good, of which at most `max_labels` random ids are used. Three quarters of the
-    good ones are the target text; the raw model counts all documents, whole. Without a `size`, the other quarter of the
-    labels sets it, so that about as many documents are drawn as look good. Without labels that is all of them.
+    `labels` has the columns doc_id and good, of which at most `max_labels` random ids are used. The good ones are the
+    target text; the raw model counts all documents, whole. Each row is weighed without its own counts, so labelled
+    rows fare like unseen ones. Without a `size` they set it, so that about as many documents are drawn as look good.
+    Without good labels that is all of them.
 
     A text that is null or has no token has no weight and is never kept. Null ids and null labels are unlabelled.
     Repeated rows share their key, and ties at the last place are all kept. Other columns are ignored, and an empty

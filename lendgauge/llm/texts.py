@@ -51,15 +51,23 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str, limit: int = SLICE_BYTES
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    columns: str,
+    limit: int = SLICE_BYTES,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the non-null column `text` by the `columns` that `compute` gives for a slice of texts."""
+    """Replace the non-null column `text` by the `columns` that `compute` gives for a slice of texts.
+
+    The columns named in `beside` are further arguments of `compute`, and stay.
+    """
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
     names = schema.names
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit):
-            yield pa.record_batch([*batch.drop_columns("text").columns, *compute(batch["text"])], names)
+            computed = compute(*batch.select(["text", *beside]).columns)
+            yield pa.record_batch([*batch.drop_columns("text").columns, *computed], names)
         release_memory()
 
     return rows.mapInArrow(on_partition, schema)

@@ -29,6 +29,32 @@ def test_a_few_words_that_the_target_avoids_are_enough_to_reject_a_document(spar
     assert np.mean([row.kept for row in unseen if row.doc_id % 5 == 0]) < 0.1
 
 
+def test_unseen_forms_of_an_avoided_word_are_recognised_by_their_stem(spark):
+    # Every document inflects the made-up insult in its own way.
+    rows = [(seed, prose(seed, 250).replace(" ", f" grobble{seed} ", 4 * (seed % 5 == 0))) for seed in range(500)]
+    labels = spark.createDataFrame([(seed, seed % 5 != 0) for seed in range(200)], LABELS)
+    unseen = resample_by_importance(corpus(spark, rows), labels).where("doc_id >= 200").collect()
+    assert {row.doc_id for row in unseen if not row.kept} == set(range(200, 500, 5))
+
+
+def test_a_few_hundred_labels_find_most_toxic_documents(spark, data_dir):
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    found = importance_resampling(spark, data_dir).join(labels, "doc_id").collect()
+    assert np.mean([row.kept for row in found if not row.toxic]) > 0.99
+    assert np.mean([row.kept for row in found if row.toxic]) < 0.4
+
+
+def test_a_label_does_not_vouch_for_its_own_document(spark):
+    documents = corpus(spark, [(seed, prose(seed, 100)) for seed in range(400)] + [(400, prose(0, 100, "qxjw"))])
+    others = [(seed, seed % 5 != 0) for seed in range(400)]
+
+    def weight(label):
+        labels = spark.createDataFrame([*others, (400, label)], LABELS)
+        return resample_by_importance(documents, labels).where("doc_id = 400").first().log_weight
+
+    assert [weight(True), weight(False)] == pytest.approx([weight(None)] * 2, abs=0.2)
+
+
 def test_query_keeps_the_highest_keys(spark, small_dir):
     found = importance_resampling(spark, small_dir).toPandas()
     assert len(found) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
@@ -60,3 +86,8 @@ def test_without_labels_every_text_is_kept_and_an_empty_table_stays_empty(spark)
     found = resample_by_importance(corpus(spark, ODD_ROWS), no_labels).collect()
     assert [row.kept for row in found] == [bool((text or "").strip()) for _, text, *_ in ODD_ROWS]
     assert select_by_importance(corpus(spark, []), no_labels).collect() == []
+
+
+def test_bad_labels_alone_describe_no_target(spark):
+    labels = spark.createDataFrame([(seed, False) for seed in range(20)], LABELS)
+    assert select_by_importance(corpus(spark, [(seed, prose(seed, 100)) for seed in range(50)]), labels).count() == 50
