@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.functions.numbers import total
-from lendgauge.functions.syntax import quoted
+from lendgauge.functions.syntax import listed, quoted
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.session import pin, slice_count
 
@@ -20,6 +20,27 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.withColumnsRenamed(copies), F.expr(match), how).drop(*copies.values())
 
 
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table of any size, with one row per key, dealing the rows of each hot key out by their columns `by`.
+
+    A key gets one salt for each slice of all rows that it fills. So fewer keys are hot than there are slices, which
+    bounds their broadcast and the copies of table rows. `rows` is not stored, but its keys are read two more times.
+    """
+    key = f"xxhash64({listed(keys)})"
+    slice_rows = rows.count() // slice_count(rows.sparkSession) + 1
+    sizes = summarise(project(rows, _key=key), ["_key"], _salts=f"ceil(count(*) / {slice_rows})")
+    hot = F.broadcast(pin(sizes.where("_salts > 1")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = derive(side, _key=key).join(hot, "_key", "left").fillna(1, ["_salts"])
+        return derive(marked, _salt=salt).drop("_key", "_salts")
+
+    dealt = salted(rows, f"pmod(xxhash64({listed(by)}), _salts)")
+    return _join(dealt, salted(table, "explode(sequence(0L, _salts - 1))"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """A measured, slightly generous size: each row as text, plus a word per field."""
     return summarise(table, size=total(f"octet_length(string(struct(*))) + {8 * len(table.columns)}")).first().size
@@ -40,6 +61,10 @@ class Lookup:
         """Join rows of which no key has many."""
         return _join(rows, F.broadcast(self.table) if self._is_small else self.table, self._keys, how)
 
+    def join_split(self, rows: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows that are too large to store again, and that differ within a key in the columns `by`."""
+        return self.join_even(rows, how) if self._is_small else split_join(rows, self.table, self._keys, by, how)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join any rows. For a large table they are salted, and a table row is copied to the salts its key has."""
         if self._is_small:
