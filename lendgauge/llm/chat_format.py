@@ -66,10 +66,10 @@ def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     turns = project(conversations, "conv_id", "turn", role="string(role)", text=TEXT, unnumbered="turn IS NULL")
     turns = derive(turns, text_hash="xxhash64(text)")
     long = side_table(summarise(turns, ["conv_id"], n="count(*)").where(f"n > {part_turns}"), ["conv_id"])
-    sliced = slice_by_range(long.join_even(turns, "semi").distinct(), ["conv_id", *_TURN_ORDER])
+    sliced = slice_by_range(long.join_split(turns, _TURN_ORDER, "semi").distinct(), ["conv_id", *_TURN_ORDER])
     numbered = number_rows(sliced, ["conv_id"], _TURN_ORDER, "place")
     cut = derive(numbered, part=f"int((place - 1) DIV {part_turns})").drop("place")
-    whole = derive(long.join_even(turns, "anti"), part="0")
+    whole = derive(long.join_split(turns, _TURN_ORDER, "anti"), part="0")
     in_order = f"sort_array(collect_set(struct({listed(_TURN_ORDER)}, text)))"
     return summarise(whole.unionByName(cut), ["conv_id", "part"], turns=in_order)
 

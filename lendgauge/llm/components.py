@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.llm.arrays import whole_groups
 from lendgauge.operators.frames import project, summarise
+from lendgauge.operators.joins import split_join
 from lendgauge.session import pin
 
 LINKS = "node bigint, parent bigint"
@@ -49,12 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Two steps alternate until only stars are left, which takes a number of passes polylogarithmic in the largest
     component. Tasks merge the parents of each node by union-find; then every link skips to its grandparent. The
-    children of a hub never meet in one task, except in that join, which Spark splits where it is skewed.
+    children of a hub never meet in one task.
     """
     while True:
         forest = pin(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
         lowest = pin(summarise(forest, ["node"], component="min(parent)", forked="min(parent) != max(parent)"))
-        skipping = pin(forest.join(project(lowest, parent="node", grandparent="component"), "parent", "left"))
+        grandparents = project(lowest, parent="node", grandparent="component")
+        skipping = pin(split_join(forest, grandparents, ["parent"], ["node"], "left"))
         unsettled = lowest.where("forked").select("node").union(skipping.dropna().select("node"))
         if unsettled.count() == 0:
             return lowest.drop("forked")

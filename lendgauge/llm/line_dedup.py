@@ -20,10 +20,12 @@ from lendgauge.llm.edit_distance import WIDEST_BAND, within_edits
 from lendgauge.llm.linking import spanning_links
 from lendgauge.llm.texts import code_points, map_texts, pin_text_results
 from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.joins import split_join
 
 # Segment widths keep this many leading bits, so neighbouring lengths share a layout and are probed together.
 _WIDTH_BITS = 3
 _SLICE_BYTES = 2**19
+_LINE = (*IDENTITY, "line_no")
 
 
 @dataclass(frozen=True)
@@ -125,23 +127,23 @@ def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance) -> D
     """(digest, line_class) for the distinct lines whose class is named after another line."""
     buckets = summarise(_postings(index), ["bucket"], mixed="min(digest.high) != max(digest.high) AND any(resident)")
     shared = side_table(buckets.where("mixed").select("bucket"), ["bucket"])
-    wanted = side_table(shared.join_even(_postings(index), "semi").select("digest").distinct(), ["digest"])
-    distinct = wanted.join_even(lines, "semi").select("digest", "text").distinct()
+    wanted = side_table(shared.join_split(_postings(index), _LINE, "semi").select("digest").distinct(), ["digest"])
+    distinct = wanted.join_split(lines, _LINE, "semi").select("digest", "text").distinct()
     keyed = map_texts(derive(distinct, item="text"), tolerance.keys, "keys array<bigint>", _SLICE_BYTES)
     candidates = pin_text_results(derive(keyed, node="monotonically_increasing_id()"))
 
-    members = shared.join_even(_postings(candidates), "semi")
+    members = shared.join_split(_postings(candidates), ["node"], "semi")
     links = spanning_links(members, tolerance.matcher, weight="1 + octet_length(item) DIV 1024")
     names = project(candidates, component="node", line_class="digest")
-    classes = connected_components(links).join(candidates.select("node", "digest"), "node").join(names, "component")
-    return classes.select("digest", "line_class")
+    classes = split_join(connected_components(links), names, ["component"], ["node"])
+    return classes.join(candidates.select("node", "digest"), "node").select("digest", "line_class")
 
 
 def line_classes(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """(doc_id, version, line_no, line_class) for every line with a word. Chains of matching lines share a class."""
     lines = _lines(documents)
     index = pin_text_results(map_texts(lines, tolerance.keys, "keys array<bigint>", _SLICE_BYTES))
-    classed = side_table(_near_classes(lines, index, tolerance), ["digest"]).join_even(index, "left")
+    classed = side_table(_near_classes(lines, index, tolerance), ["digest"]).join_split(index, _LINE, "left")
     return project(classed, *IDENTITY, "line_no", line_class="coalesce(line_class, digest)")
 
 
@@ -149,7 +151,7 @@ def _edited(documents: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each document as a `row` with its shortened text, and the numbers of the lines `removed` from it."""
     lines = derive(line_classes(documents, tolerance), place=f"struct({DOCUMENT_ORDER}, line_no)")
     firsts = summarise(lines, ["line_class"], first="min(place)", n="count(*)").where("n > 1").drop("n")
-    repeats = side_table(firsts, ["line_class"]).join_even(lines).where("place != first")
+    repeats = side_table(firsts, ["line_class"]).join_split(lines, _LINE).where("place != first")
     removals = summarise(repeats, IDENTITY, removed="sort_array(collect_set(line_no))")
 
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')"

@@ -32,7 +32,8 @@ def _tiles(members: DataFrame, weight: str) -> DataFrame:
         height=f"greatest(ceil(sum(if(resident, {weight}, 0)) / {TILE_WEIGHT}), 1)",
         width=f"ceil(sum({weight}) / {TILE_WEIGHT})",
     )
-    placed = side_table(grids.where("width > 1"), ["bucket"]).join_even(members, "left").fillna(1, ["height", "width"])
+    crowded = side_table(grids.where("width > 1"), ["bucket"])
+    placed = crowded.join_split(members, ["node"], "left").fillna(1, ["height", "width"])
     rows = derive(placed, y="explode(sequence(0, height - 1))", own_x="pmod(xxhash64(node), width)")
     rows = derive(rows, indexed="resident AND y = pmod(xxhash64(node), height)")
     cells = derive(rows, x="explode(if(indexed, sequence(0, width - 1), array(own_x)))")
@@ -63,8 +64,8 @@ def _link_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator
 def spanning_links(members: DataFrame, matcher: Matcher, weight: str = "1") -> DataFrame:
     """Links (node, parent) that connect exactly the nodes which chains of similar pairs connect.
 
-    `members` has the columns bucket, resident, node and item, and is read twice. `weight` says for how many ordinary
-    members a large item counts.
+    `members` has the columns bucket, resident, node and item, and is read more than once. `weight` says for how many
+    ordinary members a large item counts.
     """
     tiles = _tiles(members, weight).repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_link_tiles, matcher), LINKS)
