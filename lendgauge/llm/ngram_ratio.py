@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.llm.arrays import Ragged, SpanHasher, scramble
 from lendgauge.llm.texts import release_memory, small_batches, split_words, text_slices
-from lendgauge.operators.frames import summarise
+from lendgauge.operators.frames import derive, summarise
 
 # Words and stems get many buckets, so that a single telling one stands out; pairs get few, so that none is sparse.
 WORD_BITS = 20
@@ -124,8 +124,10 @@ def fit_ratio(texts: DataFrame) -> NgramRatio:
     """Count all rows of a non-null `text` and a label `good`, which is null where there is none."""
     columns = ", ".join(f"{name} bigint" for name in ("bucket", *Counts._fields))
     partial_counts = texts.select("text", "good").mapInArrow(_count_partition, columns)
-    with small_batches(texts.sparkSession):
-        sums = summarise(partial_counts, ["bucket"], **{name: f"sum({name})" for name in Counts._fields}).toArrow()
+    sums = summarise(partial_counts, ["bucket"], **{name: f"float(sum({name}))" for name in Counts._fields})
     counts = np.zeros((_BUCKETS, len(Counts._fields)), np.float32)
-    counts[sums["bucket"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in Counts._fields])
+    with small_batches(texts.sparkSession):
+        for batch in derive(sums, bucket="int(bucket)").toArrow().to_batches():
+            counts[batch["bucket"].to_numpy()] = np.column_stack([batch[name] for name in Counts._fields])
+    release_memory()
     return NgramRatio(counts)
