@@ -13,7 +13,7 @@ from lendgauge.session import pin, slice_count
 BROADCAST_BYTES = 128 * 2**20
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match."""
     copies = {key: f"_other_{key}" for key in keys}
     match = " AND ".join(f"{quoted(key)} <=> {quoted(copy)}" for key, copy in copies.items())
@@ -38,7 +38,8 @@ def split_join(
         return derive(marked, _salt=salt).drop("_key", "_salts")
 
     dealt = salted(rows, f"pmod(xxhash64({listed(by)}), _salts)")
-    return _join(dealt, salted(table, "explode(sequence(0L, _salts - 1))"), [*keys, "_salt"], how).drop("_salt")
+    copies = salted(table, "explode(sequence(0L, _salts - 1))")
+    return null_safe_join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -59,7 +60,7 @@ class Lookup:
 
     def join_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows of which no key has many."""
-        return _join(rows, F.broadcast(self.table) if self._is_small else self.table, self._keys, how)
+        return null_safe_join(rows, F.broadcast(self.table) if self._is_small else self.table, self._keys, how)
 
     def join_split(self, rows: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join rows that are too large to store again, and that differ within a key in the columns `by`."""
@@ -72,7 +73,7 @@ class Lookup:
         # Equal rows get different salts too; pinning keeps each row's salt fixed if a task is retried.
         salted = pin(derive(rows, _salt=f"int(rand() * {slice_count(rows.sparkSession)})"))
         copies = self.join_even(project(salted, *self._keys, "_salt").distinct())
-        return _join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+        return null_safe_join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,6 +1,7 @@
 """Small metadata files, through the same Hadoop file systems that Spark uses for tables."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -41,6 +42,20 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder a new path unless that is taken, and say whether it was moved."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    return not file_system.exists(location) and file_system.rename(_locate(spark, source)[1], location)
+
+
+def create_json(spark: SparkSession, path: str, document: Any) -> bool:
+    """Make a JSON document appear all at once unless its path is taken, and say whether it did."""
+    hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}.json"
+    write_json(spark, hidden, document)
+    return move(spark, hidden, path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a JSON document."""
     file_system, location = _locate(spark, path)

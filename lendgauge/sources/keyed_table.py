@@ -1,64 +1,169 @@
-"""A stored table with one row per key, which is updated while others read it."""
+"""A stored table with one row per key, which is updated while others read it.
 
-from collections.abc import Callable, Iterable, Sequence
+The table is a pile of Parquet *layers*. An update adds one that holds only the changed rows and a marker for each
+removed key, so what it writes follows the update and not the table. Readers merge the layers, and the newest row of a
+key counts. When layers get many, the newest are compacted into one. No file is ever changed or deleted, so every
+version stays readable and a stop leaves the last one whole.
+"""
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendgauge.functions.syntax import listed, one_of
-from lendgauge.operators.frames import derive, project, stack
-from lendgauge.operators.joins import Lookup
-from lendgauge.session import MOST_SLICES, pin
+from lendgauge.functions.numbers import total
+from lendgauge.functions.syntax import listed, quoted
+from lendgauge.operators.frames import derive, project, stack, summarise
+from lendgauge.operators.joins import BROADCAST_BYTES, Lookup, null_safe_join
+from lendgauge.operators.ordering import last_per_key
+from lendgauge.session import pin
 from lendgauge.sources.store import Store
 
+REMOVED = "_removed"
+MOST_LAYERS = 12
 
-class KeyedTable:
-    """Rows in hash buckets of their key, one per shuffle partition of the session that first writes the table.
 
-    An update rewrites only the buckets in which something changes. Each bucket has two folders: the new rows go to the
-    one that is not in use, and a manifest then switches all of them at once. A stop leaves the earlier version whole.
+class Layer(NamedTuple):
+    """A folder with at most one row per key. `key_bytes` is what its keys would take in a broadcast."""
+
+    folder: str
+    rows: int
+    key_bytes: int
+
+
+class Manifest(NamedTuple):
+    """One version: its layers from the oldest, and whatever its writer has noted with it. Version 0 is no table."""
+
+    version: int
+    schema: dict | None
+    layers: list[Layer]
+    notes: dict[str, Any]
+
+    @classmethod
+    def of(cls, record: dict | None) -> Self:
+        """The manifest in a commit record."""
+        if record is None:
+            return cls(0, None, [], {})
+        return cls(**record | {"layers": [Layer(*layer) for layer in record["layers"]]})
+
+
+def first_to_compact(sizes: Sequence[int]) -> int:
+    """The oldest layer that the newer ones together have outgrown, or else the last but one.
+
+    Rewriting a layer is thus paid for by as many newer rows, and small updates never rewrite a large table.
     """
+    return next((place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str]):
-        self._store = store
-        self._name = name
+class KeyedTable:
+    """The table `name` of a store. Its first update fixes its columns. Null is a key like any other."""
+
+    def __init__(self, store: Store, name: str, keys: Sequence[str], most_layers: int = MOST_LAYERS):
+        self._store = store.within(name)
         self._keys = list(keys)
+        self._most_layers = most_layers
+
+    def manifest(self, version: int | None = None) -> Manifest:
+        """What a version consists of, by default the current one."""
+        commits = self._store.commits
+        return Manifest.of(commits.latest() if version is None else commits.read(version))
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The rows of a version, by default the current one; None before the first update."""
+        manifest = self.manifest(version)
+        return self._live(manifest) if manifest.version else None
+
+    def apply(self, changes: DataFrame, **notes: Any) -> None:
+        """Store rows with distinct keys without reading the table. A true column `REMOVED` removes the row's key."""
+        self._add(self.manifest(), changes, notes)
+
+    def upsert(self, arrivals: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
+        """Replace the stored rows of the arriving keys by merge(those rows, arrivals), which may leave keys out.
+
+        Only rows that differ are written. If none does, there is no new version.
+        """
+        manifest = self.manifest()
+        if not manifest.version:
+            self._add(manifest, merge(arrivals.limit(0), arrivals), notes)
+        elif not (arrivals := pin(arrivals)).isEmpty():
+            arrived = Lookup(project(arrivals, *self._keys).distinct(), self._keys)
+            before = pin(arrived.join_even(self._live(manifest), "semi"))
+            after = project(merge(before, arrivals), *before.columns)
+            gone = null_safe_join(project(before, *self._keys), project(after, *self._keys), self._keys, "anti")
+            self._add(manifest, stack([after.exceptAll(before), derive(gone, **{REMOVED: "true"})]), notes)
+
+    def apply_in_steps(self, changes: DataFrame, step: str, notes: Mapping[str, dict]) -> None:
+        """Add one version per entry of `notes`, from the changes whose column `step` has that value as text.
+
+        One job writes all layers, and the versions then appear in order. Nothing is compacted.
+        """
+        manifest = self.manifest()
+        folder = f"layers/{uuid.uuid4().hex}"
+        stepped = derive(changes, _step=f"string({quoted(step)})").drop(step)
+        schema, rows = self._conformed(manifest, stepped, "_step")
+        rows.hint("rebalance", "_step").write.parquet(self._store.path(folder), partitionBy="_step")
+        written = self._store.spark.read.schema(rows.schema).parquet(self._store.path(folder))
+        sizes = {name: size for name, *size in self._sizes(written, "_step").collect()}
+        for name, noted in notes.items():
+            added = [Layer(f"{folder}/_step={name}", *sizes[name])] if name in sizes else []
+            manifest = self._commit(manifest._replace(schema=schema, layers=manifest.layers + added, notes=noted))
+
+    def compact(self, first_layer: int = 0) -> None:
+        """Add a version with the same rows, in which the layers from `first_layer` on are one."""
+        manifest = self.manifest()
+        kept, merged = manifest.layers[:first_layer], manifest.layers[first_layer:]
+        if len(merged) > 1:
+            rows = self._merged(manifest.schema, merged)
+            # A marker is needed only while an older layer may still hold its key.
+            self._commit(manifest._replace(layers=kept + self._write(rows if kept else rows.where(f"NOT {REMOVED}"))))
+
+    def _scan(self, schema: dict, *layers: Layer) -> DataFrame:
+        folders = (self._store.path(layer.folder) for layer in layers)
+        return self._store.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+
+    def _merged(self, schema: dict, layers: Sequence[Layer]) -> DataFrame:
+        """The newest row or marker of each key. While the keys of the others are few, the oldest layer only streams."""
+        if len(layers) < 2:
+            return self._scan(schema, *layers)
+        oldest, *newer = layers
+        changes = stack(derive(self._scan(schema, layer), _age=str(age)) for age, layer in enumerate(newer))
+        changed = project(changes, *self._keys)
+        if sum(layer.key_bytes for layer in newer) <= BROADCAST_BYTES:
+            changed = F.broadcast(changed)
+        unchanged = null_safe_join(self._scan(schema, oldest), changed, self._keys, "anti")
+        return unchanged.unionByName(last_per_key(changes, self._keys, "_age").drop("_age"))
+
+    def _live(self, manifest: Manifest) -> DataFrame:
+        return self._merged(manifest.schema, manifest.layers).where(f"NOT {REMOVED}").drop(REMOVED)
+
+    def _sizes(self, rows: DataFrame, *groups: str) -> DataFrame:
+        key_bytes = f"octet_length(string(struct({listed(self._keys)}))) + {8 * len(self._keys)}"
+        return summarise(rows, groups, rows="count(*)", key_bytes=total(key_bytes))
+
+    def _write(self, rows: DataFrame) -> list[Layer]:
+        """The new layer, unless it is empty."""
+        folder = f"layers/{uuid.uuid4().hex}"
+        layer = Layer(folder, *self._sizes(self._store.write(folder, rows)).first())
+        return [layer] if layer.rows else []
+
+    @staticmethod
+    def _conformed(manifest: Manifest, changes: DataFrame, *kept: str) -> tuple[dict, DataFrame]:
+        """The schema of the layers, and the changes in that schema."""
+        marked = derive(changes, **{REMOVED: f"{REMOVED} IS TRUE" if REMOVED in changes.columns else "false"})
+        schema = manifest.schema or marked.drop(*kept).schema.toNullable().jsonValue()
+        columns = (F.col(quoted(field.name)).cast(field.dataType) for field in StructType.fromJson(schema))
+        return schema, marked.select(*columns, *kept)
+
+    def _commit(self, manifest: Manifest) -> Manifest:
+        return Manifest.of(self._store.commits.append(manifest._asdict(), built_on=manifest.version))
 
-    def _rows(self, manifest: dict, buckets: Iterable[int]) -> DataFrame:
-        sides = manifest["sides"]
-        filled = (bucket for bucket in buckets if sides[bucket] is not None)
-        folders = [self._store.path(f"{self._name}/rows/bucket={bucket}/side={sides[bucket]}") for bucket in filled]
-        return self._store.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
-
-    def read(self) -> DataFrame | None:
-        """The current version, or None before the first update."""
-        manifest = self._store.pointer(self._name)
-        return manifest and self._rows(manifest, range(len(manifest["sides"])))
-
-    def upsert(self, arrivals: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of the arriving keys by merge(those rows, arrivals), which may leave keys out."""
-        buckets = min(int(self._store.spark.conf.get("spark.sql.shuffle.partitions")), MOST_SLICES)
-        schema = merge(arrivals, arrivals).schema.jsonValue()
-        manifest = self._store.pointer(self._name) or {"schema": schema, "sides": [None] * buckets}
-        bucket = f"pmod(xxhash64({listed(self._keys)}), {len(manifest['sides'])})"
-
-        def buckets_of(rows: DataFrame) -> list[int]:
-            return [found.bucket for found in project(rows, bucket=bucket).distinct().collect()]
-
-        arrivals = pin(arrivals)
-        arrived = Lookup(arrivals.select(*self._keys).distinct(), self._keys)
-        before = pin(arrived.join_even(self._rows(manifest, buckets_of(arrivals)), "semi"))
-        after = merge(before, arrivals)
-        changed = buckets_of(after.exceptAll(before).union(before.exceptAll(after)))
-
-        rows = stack([arrived.join_even(self._rows(manifest, changed), "anti"), after])
-        self._publish(manifest, derive(rows, bucket=bucket), changed, set(buckets_of(rows)))
-
-    def _publish(self, manifest: dict, rows: DataFrame, changed: Sequence[int], filled: set[int]) -> None:
-        sides = list(manifest["sides"])
-        for bucket in changed:
-            sides[bucket] = int(sides[bucket] == 0) if bucket in filled else None
-        second = one_of("bucket", (bucket for bucket in changed if sides[bucket] == 1))
-        placed = derive(rows.where(one_of("bucket", changed)), side=f"int({second})").repartition("bucket")
-        self._store.replace_partitions(f"{self._name}/rows", placed, ["bucket", "side"])
-        self._store.point_to(self._name, manifest | {"sides": sides})
+    def _add(self, manifest: Manifest, changes: DataFrame, notes: dict[str, Any]) -> None:
+        schema, rows = self._conformed(manifest, changes)
+        if (added := self._write(rows)) or not manifest.version:
+            layers = manifest.layers + added
+            self._commit(manifest._replace(schema=schema, layers=layers, notes=manifest.notes | notes))
+            if len(layers) > self._most_layers:
+                self.compact(first_to_compact([layer.rows for layer in layers]))

@@ -1,7 +1,8 @@
 """The folder in which a job keeps its results."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from json import JSONDecodeError
 from typing import Any
 
@@ -10,27 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.errors import MissingInputError
 from lendgauge.session import map_concurrently, shared_dir
 from lendgauge.sources import files
+from lendgauge.sources.commits import CommitLog
 
 
 class Store:
     """Named Parquet tables and JSON documents in `<output_dir>/<job>`.
 
-    Writing a name again replaces the earlier result. Without an output folder, a new one is taken in the
-    cluster's shared folder.
+    Writing a name again replaces the earlier result. Results that belong together are therefore written to a `draft`
+    and read from `current`, so that nobody sees old and new ones mixed. Without an output folder, a new one is taken in
+    the cluster's shared folder.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
+    def __init__(self, spark: SparkSession, output_dir: str | None, job: str, prefix: str = ""):
         self.spark = spark
         self.job = job
         self.output_dir = str(output_dir or f"{shared_dir(spark)}/lendgauge-{uuid.uuid4().hex}")
+        self._prefix = prefix
 
     def of(self, job: str) -> "Store":
         """The store of another job in the same output folder."""
         return Store(self.spark, self.output_dir, job)
 
+    def within(self, folder: str) -> "Store":
+        """A folder of this store, as a store of the same job."""
+        return Store(self.spark, self.output_dir, self.job, f"{self._prefix}{folder}/")
+
     def path(self, name: str = "") -> str:
         """Where a result lies."""
-        return f"{self.output_dir}/{self.job}/{name}"
+        return f"{self.output_dir}/{self.job}/{self._prefix}{name}"
+
+    @property
+    def commits(self) -> CommitLog:
+        """The record of every published version."""
+        return CommitLog(self.spark, self.path("commits"))
+
+    @contextmanager
+    def draft(self, **notes: Any) -> Iterator["Store"]:
+        """An empty store whose results are published together, as the next version, when the block ends well.
+
+        After an error or a stop the earlier version stands. The commit lists the `outputs` and keeps the `notes`.
+        """
+        folder = f"versions/{uuid.uuid4().hex}"
+        try:
+            yield self.within(folder)
+        except Exception as problem:
+            problem.add_note(f"Nothing was published. What had been written is in {self.path(folder)}.")
+            raise
+        record = {"folder": folder, "outputs": files.list_names(self.spark, self.path(folder)), **notes}
+        self.commits.append(record, built_on=self.commits.latest_version())
+
+    def version(self, number: int) -> "Store":
+        """The results of one published version, counted from 1. They never change."""
+        return self.within(self.commits.read(number)["folder"])
+
+    def current(self) -> "Store":
+        """The latest version, which it keeps to whatever is published later. Without versions, the store itself."""
+        return self.version(number) if (number := self.commits.latest_version()) else self
 
     def has(self, name: str) -> bool:
         """Whether a table has been written to its end."""

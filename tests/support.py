@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -110,6 +111,20 @@ def assert_matches_definition(result, data_dir, name):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def published(folder):
+    """Where a job's latest version lies, found without Spark; the folder itself if it has no versions."""
+    commits = sorted(Path(folder).glob("commits/0*.json"))
+    return Path(folder, json.loads(commits[-1].read_text())["folder"] if commits else "")
+
+
+def undo_last_commits(output):
+    """Leave the streams as if they had been killed after writing their last batch, but before recording that."""
+    for commits in output.glob("*/progress/*/commits"):
+        for last in sorted(commits.glob("[0-9]*"), key=lambda path: int(path.name))[-1:]:
+            last.unlink()
+            (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def stored_names(folder):
     return {path.name for path in Path(folder).iterdir()}
 
