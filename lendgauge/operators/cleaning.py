@@ -19,6 +19,9 @@ COLUMN_ALIASES = {
     "amount": ("loan_amount", "loan_amount_cad"),
     "total_income_pa": ("annual_income", "annual_income_cad", "income"),
     "interest_rate": ("interest_rate_pct",),
+    "dependents": ("number_of_dependents",),
+    "delinq_2yrs": ("delinq_2_years", "delinquency_2yrs", "delinquencies_2yrs"),
+    "number_of_loans": ("num_loans", "existing_loans", "loan_count"),
 }
 
 # Known spellings of a level, and the one that is kept.

@@ -84,6 +84,14 @@ COLUMN_TYPES = {
     ),
 }
 
+# The input columns that are text even if all their values look like numbers.
+DECLARED_TEXT = (
+    *TEXT_COLUMNS,
+    *(SPLIT, MODEL, "sheet_name", "content", "feature"),
+    *("experiment_id", "model_family", "stage", "notes", "params", "metrics"),
+    *("metric", "warning_limit", "breach_limit", "frequency", "follow_up"),
+)
+
 # Columns that say where and when a row was stored, not what the loan is.
 BOOKKEEPING_COLUMNS = (ROW_ID, SOURCE_ROW, SPLIT, "reported_at", "loaded_at")
 

@@ -3,35 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.errors import MissingInputError
-from lendgauge.functions.syntax import one_of, quoted
+from lendgauge.functions.syntax import one_of
 from lendgauge.operators.cleaning import clean
 from lendgauge.operators.features import add_features
-from lendgauge.operators.frames import derive
+from lendgauge.operators.frames import require_columns
 from lendgauge.operators.metrics import usable_scores
-from lendgauge.schema import COLUMN_TYPES, SPLIT
+from lendgauge.schema import RECORD_COLUMNS, ROW_ID, SPLIT
 from lendgauge.sources import files
+from lendgauge.sources.csv_files import CSV_OPTIONS, read_csv_text, with_declared_types, with_types
 
 LOAN_BOOK = "loan_book"
 MODEL_SCORES = "model_scores"
 OUTCOME_UPDATES = "outcome_updates"
 
-# The formats that a table may have, in order of preference, with the options to read each. A CSV record may hold quoted
-# line breaks, so each file is read by one task; a record with too few or too many fields stops the job.
-FORMATS = {
-    "parquet": {},
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", "columnPruning": "false"},
-}
-
-
-def with_declared_types(text: DataFrame) -> DataFrame:
-    """Give the known columns of a CSV table their types, with null for cells that don't fit. Nothing is inferred."""
-
-    def typed(name: str) -> str:
-        # Spreadsheets and pandas write a whole number as '3.0' if its column has gaps.
-        cell = rf"regexp_replace({quoted(name)}, r'\.0*$', '')" if COLUMN_TYPES[name] == "bigint" else quoted(name)
-        return f"try_cast({cell} AS {COLUMN_TYPES[name]})"
-
-    return derive(text, **{name: typed(name) for name in text.columns if name in COLUMN_TYPES})
+# The formats that a table may have, in order of preference.
+FORMATS = ("parquet", "csv")
 
 
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -44,8 +30,8 @@ def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, or an error that lists the tables there are."""
     kind = _format_of(spark, data_dir, name)
-    rows = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **FORMATS[kind])
-    return with_declared_types(rows) if kind == "csv" else rows
+    path = f"{data_dir}/{name}.{kind}"
+    return with_types(read_csv_text(spark, path)) if kind == "csv" else spark.read.load(path, kind)
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -54,15 +40,22 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, with the schema that it has now."""
+    """A table as a stream of its files, with the schema that it has now. Undeclared CSV columns stay text."""
     kind = _format_of(spark, data_dir, name)
-    schema = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **FORMATS[kind]).schema
-    options = FORMATS[kind] | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    options = CSV_OPTIONS if kind == "csv" else {}
+    schema = spark.read.load(f"{data_dir}/{name}.{kind}", kind, **options).schema
+    options = options | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     # A stream takes a single file only if it is named by a pattern.
     rows = spark.readStream.load(f"{data_dir}/{{{name}.{kind}}}", kind, schema, **options)
     return with_declared_types(rows) if kind == "csv" else rows
 
 
+def stream_book(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The loan book as a stream, or an error that names the columns it lacks."""
+    arriving = stream_table(spark, data_dir, LOAN_BOOK, files_per_batch)
+    return require_columns(arriving, (ROW_ID, *RECORD_COLUMNS, "reported_at", "loaded_at"), LOAN_BOOK)
+
+
 def cleaned_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book, cleaned and with its quality flags."""
     return clean(read_table(spark, data_dir, LOAN_BOOK))

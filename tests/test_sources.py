@@ -24,7 +24,7 @@ def test_a_book_survives_the_round_trip_through_csv(spark, tmp_path):
 
 
 def test_csv_cells_that_do_not_fit_their_type_become_null(spark, tmp_path):
-    (tmp_path / "loan_book.csv").write_text("tenure_years,amount,remark\n3.0,tbd,7\n2.5,1e3,\n")
+    (tmp_path / "loan_book.csv").write_text("tenure_years,amount,role\n3.0,tbd,7\n2.5,1e3,\n")
     assert read_table(spark, str(tmp_path), "loan_book").collect() == [(3, None, "7"), (None, 1000.0, None)]
 
 
@@ -45,9 +45,10 @@ def test_a_fingerprint_follows_the_files_of_a_folder(spark, tmp_path):
 
 
 def test_columns_are_found_under_their_aliases(spark):
-    book = book_of(spark, [{"amount": 50.0, "total_income_pa": 200.0}])
-    renamed = book.withColumnsRenamed({"amount": "loan_amount", "total_income_pa": "income"})
-    assert clean(renamed).first().loan_to_income_ratio == 0.25
+    book = book_of(spark, [{"amount": 50.0, "total_income_pa": 200.0, "dependents": 2}])
+    aliases = {"amount": "loan_amount", "total_income_pa": "income", "dependents": "number_of_dependents"}
+    row = clean(book.withColumnsRenamed(aliases | {"number_of_loans": "loan_count"})).first()
+    assert (row.loan_to_income_ratio, row.dependents) == (0.25, 2)
 
 
 def test_results_go_to_a_new_folder_within_the_shared_one(spark):
