@@ -1,11 +1,13 @@
 """Decision trees as flat arrays, evaluated on one Arrow batch of records at a time."""
 
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple, Self
 
 import numpy as np
 
 # Contributions smaller than this are rounding errors of ones that are exactly 0.
 _NOISE = 1e-14
+_TREES_AT_ONCE = 16
 
 
 class Ensemble(NamedTuple):
@@ -29,7 +31,7 @@ class Ensemble(NamedTuple):
         """Which nodes are leaves."""
         return self.left == self.right
 
-    def _levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """The nodes at each depth, and the share of its tree's training rows that reached each."""
         is_split = ~self.is_leaf
         levels = [(self.roots, np.ones(len(self.roots)))]
@@ -42,28 +44,47 @@ class Ensemble(NamedTuple):
     @property
     def depth(self) -> int:
         """The most splits on any path."""
-        return len(self._levels()) - 1
+        return len(self.levels()) - 1
 
     @property
     def expected_value(self) -> float:
         """The prediction when nothing is known about a record."""
         leaf_values = self.value * self.is_leaf
-        return float(sum(leaf_values[nodes] @ shares for nodes, shares in self._levels()))
+        return float(sum(leaf_values[nodes] @ shares for nodes, shares in self.levels()))
 
     def _goes_left(self, node: int, inputs: np.ndarray) -> np.ndarray:
         values = inputs[self.feature[node]]
         threshold = self.threshold[node]
         return ~(values >= threshold) if self.missing_left[node] else values < threshold
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The sum of the leaf values that each record reaches."""
+    def first(self, tree_count: int) -> Self:
+        """The ensemble of the first trees."""
+        return self._replace(roots=self.roots[:tree_count])
+
+    def tree_values(self, inputs: np.ndarray | Mapping[int, np.ndarray]) -> Iterator[np.ndarray | float]:
+        """Tree by tree, the value of the leaf that each record reaches. The inputs' arrays need only broadcast."""
 
         def value_below(node: int) -> np.ndarray | float:
             if self.left[node] == self.right[node]:
                 return self.value[node]
             return np.where(self._goes_left(node, inputs), value_below(self.left[node]), value_below(self.right[node]))
 
-        return sum(map(value_below, self.roots), np.zeros(inputs.shape[1]))
+        return map(value_below, self.roots)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The sum of the leaf values that each record reaches."""
+        return sum(self.tree_values(inputs), np.zeros(inputs.shape[1]))
+
+    def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For a few trees at a time, the leaf of each tree and record. The work follows the depth, not the nodes."""
+        records, is_leaf = np.arange(inputs.shape[1]), self.is_leaf
+        for start in range(0, len(self.roots), _TREES_AT_ONCE):
+            nodes = self.roots[start : start + _TREES_AT_ONCE, None].repeat(len(records), 1)
+            while not is_leaf[nodes].all():
+                values = inputs[self.feature[nodes], records]
+                goes_left = np.where(np.isnan(values), self.missing_left[nodes], values < self.threshold[nodes])
+                nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+            yield nodes
 
     def shapley_values(self, inputs: np.ndarray) -> np.ndarray:
         """The exact Shapley value of each input for each record, unknown inputs being averaged out by cover.

@@ -15,7 +15,7 @@ from lendgauge.sources.store import Store
 
 Predictor = Logistic | Forest | Booster | BoostedTrees
 
-_FAMILIES = {predictor.family: predictor for predictor in (Logistic, Forest, Booster)}
+FAMILIES = {predictor.family: predictor for predictor in (Logistic, Forest, Booster, BoostedTrees)}
 _ENCODERS = {encoder.__name__: encoder for encoder in (Preprocessing, DocumentedEncoding)}
 
 
@@ -55,4 +55,4 @@ class RiskModel(NamedTuple):
         """Read a saved model. It gives exactly the scores that it gave before."""
         if (description := store.find_json("model")) is None:
             raise MissingInputError(f"There is no saved model in {store.path()}.")
-        return cls(_ENCODERS[description["encoder"]].load(store), _FAMILIES[description["family"]].load(store))
+        return cls(_ENCODERS[description["encoder"]].load(store), FAMILIES[description["family"]].load(store))

@@ -26,6 +26,7 @@ class SparkTrees:
 
     def __init__(self, spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel):
         self._spark = spark
+        self._saved_in: Store | None = None
         self._model = model.setFeaturesCol("_vector").setProbabilityCol("_shares")
         # Each further output column would walk all trees again.
         self._model.setRawPredictionCol("").setPredictionCol("")
@@ -40,9 +41,9 @@ class SparkTrees:
 
     def _nodes(self) -> pd.DataFrame:
         """Spark ML shows its nodes only in the table in which it saves them."""
-        store = Store(self._spark, None, self.family)
-        self.save(store)
-        saved = self._spark.read.parquet(store.path("trees/data")).select("treeID", "nodeData.*")
+        if self._saved_in is None:
+            self.save(Store(self._spark, None, self.family))
+        saved = self._spark.read.parquet(self._saved_in.path("trees/data")).select("treeID", "nodeData.*")
         nodes = project(
             saved,
             "leftChild",
@@ -74,11 +75,14 @@ class SparkTrees:
     def save(self, store: Store) -> None:
         """Keep the Spark ML model."""
         self._model.write().overwrite().save(store.path("trees"))
+        self._saved_in = store
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """Read what `save` kept."""
-        return cls(store.spark, cls._model_class.load(store.path("trees")))
+        trees = cls(store.spark, cls._model_class.load(store.path("trees")))
+        trees._saved_in = store
+        return trees
 
 
 class Forest(SparkTrees):

@@ -5,6 +5,7 @@ Each tree's root is node 1, and node k has the children 2k and 2k + 1.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from lendgauge.models.ensemble import Ensemble
 from lendgauge.models.inputs import CONTRIBUTIONS, INPUTS, by_input
 from lendgauge.operators.frames import derive
 from lendgauge.schema import SCORE
+from lendgauge.sources.store import Store
 
 # A model is sent to every executor, so its size is checked when it is read.
 MOST_NODES = 10_000_000
@@ -41,7 +43,9 @@ def link_nodes(nodes: pd.DataFrame, root: int, left: pd.Series, right: pd.Series
     if min(side.min() for side in children) < 0:
         raise IntegrityError("The model has a split that lacks a child.")
     figures = (nodes[name].to_numpy() for name in ("threshold", "missing_left", "cover", "leaf_value"))
-    return Ensemble(np.flatnonzero(nodes.node_number == root), *children, np.where(nodes.is_leaf, 0, feature), *figures)
+    roots = np.flatnonzero(nodes.node_number == root)
+    by_tree_id = roots[np.argsort(nodes.tree_id.to_numpy()[roots])]
+    return Ensemble(by_tree_id, *children, np.where(nodes.is_leaf, 0, feature), *figures)
 
 
 def with_contributions(encoded: DataFrame, ensemble: Ensemble) -> DataFrame:
@@ -60,11 +64,50 @@ def with_contributions(encoded: DataFrame, ensemble: Ensemble) -> DataFrame:
 class BoostedTrees:
     """Trees whose leaf values sum to the log-odds of default."""
 
+    family = "boosted_nodes"
+
     def __init__(self, nodes: pd.DataFrame, input_names: Sequence[str] | None = None):
+        self.nodes = nodes
         self.input_names = sorted(set(nodes.feature[~nodes.is_leaf])) if input_names is None else list(input_names)
         left = 2 * nodes.node_number.astype("int64")
         self.ensemble = link_nodes(nodes, 1, left, left + 1, pd.Index(self.input_names).get_indexer(nodes.feature))
 
+    @classmethod
+    def of(cls, ensemble: Ensemble, input_names: Sequence[str]) -> Self:
+        """The node table of an ensemble."""
+        tree_ids, numbers = np.zeros((2, len(ensemble.value)), np.int64)
+        tree_ids[ensemble.roots], numbers[ensemble.roots] = np.arange(len(ensemble.roots)), 1
+        for level, _ in ensemble.levels():
+            splits = level[~ensemble.is_leaf[level]]
+            for side, children in enumerate((ensemble.left[splits], ensemble.right[splits])):
+                tree_ids[children], numbers[children] = tree_ids[splits], 2 * numbers[splits] + side
+        columns = {
+            "tree_id": tree_ids,
+            "node_number": numbers,
+            "is_leaf": ensemble.is_leaf,
+            "feature": np.where(ensemble.is_leaf, "", np.array(input_names, object)[ensemble.feature]),
+            "threshold": np.where(ensemble.is_leaf, 0.0, ensemble.threshold),
+            "missing_left": ensemble.missing_left,
+            "cover": ensemble.cover,
+            "leaf_value": np.where(ensemble.is_leaf, ensemble.value, 0.0),
+        }
+        return cls(pd.DataFrame(columns)[numbers > 0], input_names)
+
+    def first(self, tree_count: int) -> Self:
+        """The model of the trees with the lowest ids."""
+        kept = np.unique(self.nodes.tree_id)[:tree_count]
+        return type(self)(self.nodes[self.nodes.tree_id.isin(kept)], self.input_names)
+
+    def save(self, store: Store) -> None:
+        """Keep the node table and the order of the inputs."""
+        store.write("nodes", store.spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False)))
+        store.write_json("inputs", self.input_names)
+
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """Read what `save` kept."""
+        return cls(collect_nodes(store.read("nodes")), store.find_json("inputs"))
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the `margin` and the default probability."""
         ensemble = self.ensemble

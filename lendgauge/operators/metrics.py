@@ -115,12 +115,12 @@ def confusion_rows(counts: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) ->
 
 
 # Both curves follow from the defaults (bad) and non-defaults (good) at and below each distinct score.
-_BAD_FROM_HERE = "(bad_total - bad_before)"
-_GOOD_FROM_HERE = "(good_total - good_before)"
+_BAD_FROM_HERE = "double(bad_total - bad_before)"
+_GOOD_FROM_HERE = "double(good_total - good_before)"
 _CURVE_FIGURES = {
     "row_count": "sum(bad + good)",
     "default_count": "sum(bad)",
-    "roc_auc": ratio("sum(bad * (good_before + good / 2))", "double(sum(bad)) * sum(good)"),
+    "roc_auc": ratio("sum(bad * (good_before + double(good) / 2))", "double(sum(bad)) * sum(good)"),
     "pr_auc": ratio_or_zero(f"sum(bad * ({_BAD_FROM_HERE} / ({_BAD_FROM_HERE} + {_GOOD_FROM_HERE})))", "sum(bad)"),
 }
 _CLASS_COUNTS = {"bad": "count_if(label = 1)", "good": "count_if(label = 0)"}
@@ -145,6 +145,27 @@ def ranking_metrics(
     return with_rates(figures)
 
 
+def curve_metrics(counts: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Exact ROC-AUC and average precision from the numbers of `bad` and `good` rows per score `value`."""
+    cumulated = cumulative_counts(counts, keys, bad="sum(bad)", good="sum(good)")
+    return summarise(cumulated, keys, **_CURVE_FIGURES, **figures)
+
+
+def margin_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`curve_metrics` of log-odds, with Brier score and log loss. Extreme ones neither tie nor overflow."""
+
+    def mean(of_default: str, of_other: str) -> str:
+        return f"sum(bad * ({of_default}) + good * ({of_other})) / double(sum(bad + good))"
+
+    tail = "log1p(exp(-abs(value)))"
+    return curve_metrics(
+        counts,
+        keys,
+        brier_score=mean("pow(1 + exp(value), -2)", "pow(1 + exp(-value), -2)"),
+        log_loss=mean(f"greatest(-value, 0) + {tail}", f"greatest(value, 0) + {tail}"),
+    )
+
+
 def rank_models(metrics: DataFrame) -> DataFrame:
     """Add `selection_rank` to the validation rows of `ranking_metrics`, which has one row per model and split."""
     # Rounding keeps the order in which doubles were summed from deciding between equal models.
