@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 
 from lendgauge.catalog import commands
 from lendgauge.errors import IntegrityError, MissingInputError
-from lendgauge.models.tuning import boosted_candidates, forest_candidates
+from lendgauge.models.candidates import boosted_candidates, forest_candidates
 from lendgauge.operators.metrics import Costs
 from lendgauge.operators.thresholds import ReviewPolicy
 from lendgauge.plans.stages import STAGE_NAMES, run_stage
 from lendgauge.plans.training import CANDIDATES, FULL_SEARCH, TrainingPlan
 from lendgauge.session import build_session
 from lendgauge.sources.store import Store
+from lendgauge.streaming.rolling import Windows
 
 
 def _plan(text: str) -> TrainingPlan:
@@ -39,6 +40,8 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the random choices"},
     "threshold": {"type": float, "help": "probability from which a loan is reviewed"},
     "files_per_batch": {"type": int, "help": "most input files per micro-batch"},
+    "batches": {"type": int, "help": "micro-batches into which the new rows are cut"},
+    "windows": {"type": _numbers(Windows, int), "metavar": "LENGTH,SLIDE,LATENESS", "help": "window settings, in days"},
     "plan": {"type": _plan, "metavar": "FORESTS,BOOSTERS[,MODEL...]", "help": "trials per search, models to fit"},
     "learner": {"choices": tuple(FULL_SEARCH.baselines), "help": "the model to refit"},
     "standardise": {"action": "store_true", "help": "scale continuous features to mean 0 and variance 1"},

@@ -9,15 +9,15 @@ from lendgauge.models.saved import saved_model_and_records
 from lendgauge.operators.cleaning import clean
 from lendgauge.operators.drift import IN_TRAIN
 from lendgauge.operators.features import add_features
-from lendgauge.operators.frames import derive, project, require_columns, stack, summarise, unfold
+from lendgauge.operators.frames import derive, project, stack, summarise, unfold
 from lendgauge.operators.limits import MISSINGNESS_BREACH, MISSINGNESS_WARNING
 from lendgauge.operators.ordering import last_per_key
 from lendgauge.operators.outcomes import HAS_RECORD_KEY
 from lendgauge.operators.portfolio import headline_figures
-from lendgauge.schema import OPERATING_THRESHOLD, RECORD_COLUMNS, RECORD_KEY, ROW_ID, SCORE
-from lendgauge.sources.keyed_table import KeyedTable
+from lendgauge.schema import OPERATING_THRESHOLD, RECORD_KEY, ROW_ID, SCORE
+from lendgauge.sources.keyed_table import REMOVED, KeyedTable
 from lendgauge.sources.store import Store
-from lendgauge.sources.tables import LOAN_BOOK, cleaned_book, stream_table
+from lendgauge.sources.tables import cleaned_book, stream_book
 from lendgauge.streaming.runner import catch_up
 from lendgauge.streaming.state import add_to_totals, remember
 
@@ -33,17 +33,12 @@ _PRODUCT_FIGURES = (
 _LATEST_LOAD = f"loaded_at, {ROW_ID}"
 
 
-def _arriving_records(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    arriving = stream_table(spark, data_dir, LOAN_BOOK, files_per_batch)
-    return require_columns(arriving, (ROW_ID, *RECORD_COLUMNS, "reported_at", "loaded_at"), LOAN_BOOK)
-
-
 def stream_portfolio_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep monthly default and exposure figures per product up to date. Rows without event time are quarantined."""
     store = Store(spark, output_dir, "portfolio_kpi_stream")
-    arriving = _arriving_records(spark, data_dir, files_per_batch)
+    arriving = stream_book(spark, data_dir, files_per_batch)
     dated = clean(arriving.where("reported_at IS NOT NULL"))
     groups = {"report_month": month_of("reported_at"), "loan_category": level_of("loan_category")}
     figures = summarise(
@@ -93,7 +88,7 @@ def stream_refresh_checks(
     """
     store = Store(spark, output_dir, "refresh_check_stream")
     baseline_pct = _baseline_missing_pct(spark, data_dir, store)
-    arriving = derive(clean(_arriving_records(spark, data_dir, files_per_batch)), load_date="date(loaded_at)")
+    arriving = derive(clean(stream_book(spark, data_dir, files_per_batch)), load_date="date(loaded_at)")
     loads = remember(arriving.where(HAS_RECORD_KEY).select(*RECORD_KEY, "load_date"), RECORD_KEY)
     moves = [
         {"load_date": "array_min(known.load_date)", "first_seen": "1"},
@@ -131,7 +126,7 @@ def stream_review_queue(
     A reloaded record replaces or clears its entry. Rows without a record key are quarantined.
     """
     store = Store(spark, output_dir, "review_queue_stream")
-    arriving = _arriving_records(spark, data_dir, files_per_batch)
+    arriving = stream_book(spark, data_dir, files_per_batch)
     model, _ = saved_model_and_records(spark, data_dir)
     scored = model.score(add_features(clean(arriving.where(HAS_RECORD_KEY))))
     entries = project(
@@ -141,7 +136,7 @@ def stream_review_queue(
     queue = review_queue(store)
 
     def enqueue(changes: DataFrame, _batch: int) -> None:
-        queue.upsert(changes, lambda _stored, latest: latest.where("queued").drop("queued"))
+        queue.apply(derive(changes, **{REMOVED: "NOT queued"}).drop("queued"))
 
     unkeyed = arriving.where(f"NOT ({HAS_RECORD_KEY})")
     catch_up(current.where("ever_queued").drop("ever_queued"), enqueue, store, unkeyed)

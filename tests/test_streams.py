@@ -11,7 +11,7 @@ from lendgauge.catalog import commands
 from lendgauge.schema import SCORE
 from lendgauge.sources.store import Store
 from lendgauge.streaming.book import review_queue
-from tests.support import assert_matches_definition, connect
+from tests.support import assert_matches_definition, connect, undo_last_commits
 
 # Per stream: the split that must be there from the start, and the rows that it quarantines.
 STREAMS = {
@@ -37,14 +37,6 @@ def deliver(source, inbox, part, baseline_split, parts=3):
         pq.write_table(table.filter(dealt == part), inbox / f"{name}.parquet/part-{part}.parquet")
 
 
-def undo_last_commits(output):
-    """Leave the streams as if they had been killed after writing their last batch, but before recording that."""
-    for commits in output.glob("*/progress/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.background
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_without_losing_or_doubling_rows(spark, data_dir, tmp_path, name):
@@ -96,5 +88,5 @@ def test_the_queue_is_published_by_every_batch(spark, small_dir, tmp_path):
     shutil.copyfile(f"{small_dir}/tree_nodes.parquet", tmp_path / "inbox/tree_nodes.parquet")
     commands()["stream_review_queue"](spark, str(tmp_path / "inbox"), str(tmp_path), files_per_batch=1)
     store = Store(spark, tmp_path, "review_queue_stream")
-    assert store.find_json("queue/manifest_1")["version"] == 3
+    assert review_queue(store).manifest().version == 3
     assert_matches_definition(review_queue(store).read(), small_dir, "stream_review_queue")
