@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.explanations import anchors, attribution, counterfactuals, samples
+from lendgauge.explanations import anchors, attribution, counterfactuals, permutation, samples
+from lendgauge.functions.numbers import labelled
 from lendgauge.models.inputs import CONTRIBUTIONS
 from lendgauge.models.saved import saved_model_and_records
 from lendgauge.operators.features import BUSINESS_SEGMENTS
@@ -22,6 +23,12 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.contribution_rows(model.explain(records), model.inputs)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test performance the model loses when each column is shuffled, to find those it does not need."""
+    model, records = saved_model_and_records(spark, data_dir, TEST)
+    return permutation.permutation_importance(model, records.where(labelled(TARGET)))
+
+
 def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly and in which direction each input of the model acts on the test records."""
     model, records = saved_model_and_records(spark, data_dir, TEST)
