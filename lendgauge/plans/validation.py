@@ -38,7 +38,6 @@ _QUARTER = "test_quarter"
 
 def review_challengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare every rival with the champion on the same test records: ranking, significance, swaps and cost."""
-    store = Store(spark, output_dir, "challengers")
     scores = labelled_scores(spark, data_dir, *HELD_OUT)
     models = pin(thresholds.operating_points(thresholds.threshold_grid(scores)))
     champion = thresholds.first_choice(models).model_name
@@ -49,7 +48,7 @@ def review_challengers(spark: SparkSession, data_dir: str, output_dir: str | Non
     swaps, tests = comparison.swapped_reviews(pairs), comparison.paired_auc_test(pairs)
     figures = side_by_side([MODEL], rivals, tests, swaps).fillna(0, swaps.columns[1:])
     ordered = figures.select(*rivals.columns, "paired_count", *tests.columns[1:], *swaps.columns[2:])
-    review = store.write("comparison", ordered.withColumnRenamed(MODEL, "challenger_model"))
+    review = pin(ordered.withColumnRenamed(MODEL, "challenger_model"))
 
     champion_records = decisions.where(f"{MODEL} = {literal(champion)}").count()
     records = summarise(project(decisions, challenger_model=MODEL), ["challenger_model"], records="count(*)")
@@ -59,8 +58,8 @@ def review_challengers(spark: SparkSession, data_dir: str, output_dir: str | Non
         challenger_unpaired="coalesce(records, 0) - paired_count",
         champion_unpaired=f"{champion_records} - paired_count",
     )
-    store.write("unpaired", unpaired)
-    return review
+    with Store(spark, output_dir, "challengers").draft() as store:
+        return store.write_all(comparison=lambda: review, unpaired=lambda: unpaired)["comparison"]
 
 
 def audit_fairness(
@@ -70,35 +69,36 @@ def audit_fairness(
     model, records = saved_model_and_records(spark, data_dir)
     scored = pin(model.score(records).select(*PROXY_SEGMENTS, TARGET, SCORE))
     is_read = one_of("feature", (item.column for item in model.inputs))
-    return Store(spark, output_dir, "fairness").write_all(
-        groups=lambda: group_fairness(scored, threshold=threshold),
-        sensitive_inputs=lambda: derive(usage_policy(spark, PROXY_SEGMENTS), read_by_model=is_read),
-    )["groups"]
+    with Store(spark, output_dir, "fairness").draft() as store:
+        return store.write_all(
+            groups=lambda: group_fairness(scored, threshold=threshold),
+            sensitive_inputs=lambda: derive(usage_policy(spark, PROXY_SEGMENTS), read_by_model=is_read),
+        )["groups"]
 
 
 def recalibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map each model's scores to the default rates of its validation data, keeping their order, and test the gain."""
-    store = Store(spark, output_dir, "recalibration")
-    log = read_table(spark, data_dir, MODEL_SCORES).select(SCORE_ID, MODEL, SPLIT, SCORE, TARGET)
-    reasons = {"no_model_name": f"{MODEL} IS NULL", "invalid_probability": f"({VALID_SCORE}) IS NOT TRUE"}
-    log = pin(derive(log.distinct(), reason=first_match(reasons)))
-    scores = log.where("reason IS NULL").drop("reason")
-
-    def labelled_in(rows: DataFrame, split: str) -> DataFrame:
-        return rows.where(f"{SPLIT} = {literal(split)} AND {labelled(TARGET)}")
-
-    maps = store.write("maps", recalibration.fit_maps(labelled_in(scores, VALIDATION)))
-    calibrated = store.write("calibrated_scores", recalibration.apply_maps(scores, maps))
-    errors = {}
-    for stage, probability in (("before", SCORE), ("after", CALIBRATED)):
-        errors[f"brier_score_{stage}"] = f"avg(pow({probability} - {TARGET}, 2))"
-        errors[f"calibration_gap_{stage}"] = f"avg({probability} - {TARGET})"
-    store.write_all(
-        left_out=lambda: log.where("reason IS NOT NULL"),
-        unfitted_models=lambda: calibrated.where(f"{CALIBRATED} IS NULL").select(MODEL).distinct(),
-        test_calibration=lambda: summarise(labelled_in(calibrated, TEST), [MODEL], **errors),
-    )
-    return calibrated.drop(TARGET)
+    with Store(spark, output_dir, "recalibration").draft() as store:
+        log = read_table(spark, data_dir, MODEL_SCORES).select(SCORE_ID, MODEL, SPLIT, SCORE, TARGET)
+        reasons = {"no_model_name": f"{MODEL} IS NULL", "invalid_probability": f"({VALID_SCORE}) IS NOT TRUE"}
+        log = pin(derive(log.distinct(), reason=first_match(reasons)))
+        scores = log.where("reason IS NULL").drop("reason")
+
+        def labelled_in(rows: DataFrame, split: str) -> DataFrame:
+            return rows.where(f"{SPLIT} = {literal(split)} AND {labelled(TARGET)}")
+
+        maps = store.write("maps", recalibration.fit_maps(labelled_in(scores, VALIDATION)))
+        calibrated = store.write("calibrated_scores", recalibration.apply_maps(scores, maps))
+        errors = {}
+        for stage, probability in (("before", SCORE), ("after", CALIBRATED)):
+            errors[f"brier_score_{stage}"] = f"avg(pow({probability} - {TARGET}, 2))"
+            errors[f"calibration_gap_{stage}"] = f"avg({probability} - {TARGET})"
+        store.write_all(
+            left_out=lambda: log.where("reason IS NOT NULL"),
+            unfitted_models=lambda: calibrated.where(f"{CALIBRATED} IS NULL").select(MODEL).distinct(),
+            test_calibration=lambda: summarise(labelled_in(calibrated, TEST), [MODEL], **errors),
+        )
+        return calibrated.drop(TARGET)
 
 
 def _testable_quarters(rows: DataFrame) -> list[tuple[date, int, int, int, int]]:

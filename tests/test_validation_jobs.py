@@ -22,7 +22,7 @@ from lendgauge.plans.model_monitoring import monitor_model
 from lendgauge.plans.thresholds import decision_table
 from lendgauge.schema import SCORE, SHEETS
 from lendgauge.sources.store import Store
-from tests.support import book_of, column, connect, from_definition, keyed, local_book, roc_auc, same
+from tests.support import book_of, column, connect, from_definition, keyed, local_book, published, roc_auc, same
 
 pytestmark = pytest.mark.background
 
@@ -98,7 +98,7 @@ def test_decision_table_lists_the_first_ranked_model(spark, data_dir, tmp_path):
     for item in set(found) - set(texts):
         name = item.lower().replace(" ", "_").removeprefix("validation_").removeprefix("operating_")
         assert same(found[item].number_value, chosen[name])
-    hand_off = pd.read_parquet(tmp_path / "decision/hand_off").set_index("decision_item")
+    hand_off = pd.read_parquet(published(tmp_path / "decision") / "hand_off").set_index("decision_item")
     assert same(hand_off.number_value["test_review_rate"], chosen.test_review_rate)
 
 
@@ -231,7 +231,7 @@ def test_deliveries_are_gated_merged_and_scored_on_their_own(spark, tmp_path):
         (1, 2, 4, 7, 2, 1, "Boat", None, None, False),
         (1, 2, 5, None, 1, 1, "Van", 50.0, 2000.0, False),
     ]
-    store = Store(spark, tmp_path, "delivery_scoring")
+    store = Store(spark, tmp_path, "delivery_scoring").current()
     lacking = {(2, "loan_information", "tenure_years"), *((2, sheet, None) for sheet in list(SHEETS)[1:])}
     assert set(store.read("held_back").collect()) == lacking
     assert store.read("quarantine").collect() == [(2, 3, "too,short", "loan_information")]
