@@ -23,6 +23,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of rows that agree in all keys starts, followed by where the last one ends."""
+    changes = np.ones(len(keys[0]) + 1, bool)
+    changes[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(changes)
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose sizes sum to at most `limit`. A larger item is a run of its own."""
     offsets = offsets_of(sizes)
@@ -48,6 +55,15 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, array: pa.ListArray) -> Self:
+        """A view of lists of numbers without nulls."""
+        return cls(array.flatten().to_numpy(), offsets_of(array.value_lengths().to_numpy()))
+
+    def to_lists(self) -> pa.ListArray:
+        """Each row as a list."""
+        return pa.ListArray.from_arrays(self.offsets, self.values)
+
     def to_bytes(self) -> pa.BinaryArray:
         """Each row as the bytes of its values."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]

@@ -6,7 +6,7 @@ the id together with a hash of the text, its `version`. Rows that agree in both
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators.frames import project
 from lendgauge.operators.joins import Lookup
@@ -27,9 +27,14 @@ BROADCAST_SETTING = "spark.lendgauge.corpus.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that an operator sends to every executor as one table."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def side_table(table: DataFrame, keys: Sequence[str]) -> Lookup:
     """Keep a table with one row per key for joins. It is broadcast only if it measures under the session's limit."""
-    return Lookup(table, keys, int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))))
+    return Lookup(table, keys, broadcast_limit(table.sparkSession))
 
 
 def uniform(seed: int) -> str:

@@ -24,7 +24,7 @@ _PAIRS_AT_ONCE = 2**16
 Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def _tiles(members: DataFrame, weight: str) -> DataFrame:
+def tile_buckets(members: DataFrame, weight: str) -> DataFrame:
     """Each resident is indexed along one row of its bucket's grid, and each member probes along one column."""
     grids = summarise(
         members,
@@ -67,5 +67,5 @@ def spanning_links(members: DataFrame, matcher: Matcher, weight: str = "1") -> D
     `members` has the columns bucket, resident, node and item, and is read more than once. `weight` says for how many
     ordinary members a large item counts.
     """
-    tiles = _tiles(members, weight).repartition("tile").sortWithinPartitions("tile")
+    tiles = tile_buckets(members, weight).repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_link_tiles, matcher), LINKS)

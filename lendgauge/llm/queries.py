@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.llm.chat_format import rotate_perspectives
+from lendgauge.llm.corpus import side_table
+from lendgauge.llm.id_lists import sha256_of_ids
 from lendgauge.llm.importance import resample_by_importance
+from lendgauge.llm.jaccard_join import jaccard_groups
 from lendgauge.llm.language_id import identify_languages, learn_languages
 from lendgauge.llm.line_dedup import remove_repeated_lines
 from lendgauge.llm.lm_scoring import score_texts
 from lendgauge.llm.mixing import Mixture, cyclic_weights
 from lendgauge.llm.packing import cut_pieces, place_pieces
+from lendgauge.llm.prefix_trie import prefix_trie
 from lendgauge.llm.quality_rules import apply_quality_rules
 from lendgauge.llm.simhash import near_duplicate_groups
 from lendgauge.llm.vector_search import nearest_vectors, quantise
@@ -42,6 +46,16 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return place_pieces(derive(cut_pieces(documents), ids_crc32="crc32(ids)").drop("ids"))
 
 
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the `prefix_trie`, each with a checksum of the ids of the conversations that end at it."""
+    nodes, endings = prefix_trie(turns, conv_ids)
+    node = ["conv_id", "depth"]
+    several = side_table(nodes.where("n_ends > 1").select(*node), node).join_split(endings, ["member"], "semi")
+    summed = side_table(sha256_of_ids(several, node, "member"), node).join_even(nodes, "left")
+    figures = ("parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return project(summed, *node, *figures, ends_sha256="coalesce(sha256, sha2(coalesce(string(first_end), ''), 256))")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line within three edits."""
     edited = remove_repeated_lines(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
@@ -98,3 +112,8 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product."""
     vectors = quantise(read_table(spark, data_dir, "embeddings"))
     return nearest_vectors(vectors.where(f"vec_id % {QUERY_SPACING} = 0"), vectors)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts whose sets of four-word shingles are linked by a similarity of 0.85."""
+    return jaccard_groups(read_table(spark, data_dir, DOCUMENTS), shingle_words=4, min_percent=85)

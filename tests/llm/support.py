@@ -1,7 +1,10 @@
 """Small corpora and brute-force helpers. All texts are made up for the tests."""
 
+import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
@@ -53,3 +56,48 @@ def smallest_reachable(nodes, linked):
             component.update(dict.fromkeys(reached, node))
             frontier.extend(reached)
     return component
+
+
+def plain_trie(conversations):
+    """The rows of the trie report, from each conversation's list of (role, text)."""
+    members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    rows = Counter()
+    for node, own in sorted(members.items(), key=lambda entry: -len(entry[0])):
+        n_leaves = leaves[node] or 1
+        n_saved = saved[node] + (len(own) - 1) * len(node[-1][1].encode() if node else b"")
+        ends = ",".join(str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(node))
+        place = (own[0], len(node), members[node[:-1]][0] if node else None)
+        rows[*place, len(own), children[node], n_leaves, n_saved, hashlib.sha256(ends.encode()).hexdigest()] += 1
+        for totals, amount in ((children, 1), (leaves, n_leaves), (saved, n_saved)):
+            totals[node[:-1]] += amount
+    return rows
+
+
+def one_edit_apart(one, other):
+    shorter, longer = sorted((one, other), key=len)
+    place = len(commonprefix([one, other]))
+    return one != other and longer[place + 1 :] == shorter[place + (len(one) == len(other)) :]
+
+
+def plain_spellings(counts, min_length=7, dominance=10):
+    """The rows of the spelling groups. Near words become equal if each loses at most one letter."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= 2}
+    remains = {word: {word[:place] + word[place + 1 :] for place in range(len(word) + 1)} for word in counts}
+    sources = defaultdict(set)
+    for word, own in remains.items():
+        for rest in own:
+            sources[rest].add(word)
+    forms, n_near = {}, {}
+    for word, own in remains.items():
+        near = {other for rest in own for other in sources[rest] if one_edit_apart(word, other)}
+        dominant = (other for other in near if counts[other] >= dominance * counts[word])
+        forms[word], n_near[word] = min(dominant, key=lambda other: (-counts[other], other), default=None), len(near)
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    rows = ((word, form, root(word), counts[word], n_near[word], counts.get(form)) for word, form in forms.items())
+    return sorted(rows)
