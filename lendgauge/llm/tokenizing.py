@@ -5,6 +5,7 @@ certain to be such boundaries, and each distinct chunk is tokenized once. Other
 """
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lendgauge.errors import MissingInputError
@@ -38,10 +39,10 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Which places hold the last white space before a word. The split pattern cuts there, whatever precedes."""
     starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = is_space(data[:-1]) & ~_MAY_START_SPACE[data[1:]]
+    starts[:-2] = is_space(data[:-1]) & starts_word[data[1:]]
     # What follows the last byte of a text belongs to another, and says nothing.
     starts[offsets - 1] = False
     return starts
@@ -51,11 +52,11 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Ragged(data, bounds).to_bytes().view(pa.string())
 
 
-def _chunks(texts: pa.Array) -> Words:
+def _chunks(texts: pa.Array, starts_word: np.ndarray) -> Words:
     """Cut texts before words, and between a letter and a comma or full stop."""
     data, offsets = Ragged.from_bytes(texts)
     lowered, following = data[:-1] | 0x20, data[1:]
-    cuts = _word_starts(data, offsets)
+    cuts = _word_starts(data, offsets, starts_word)
     cuts[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((following == ord(",")) | (following == ord(".")))
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
@@ -63,26 +64,35 @@ def _chunks(texts: pa.Array) -> Words:
     return Words(distinct.dictionary, Ragged(distinct.indices.to_numpy(), np.searchsorted(bounds, offsets)))
 
 
+def _is_never_cut(token: AddedToken) -> bool:
+    """Whether an added token lies within one chunk, and is found there whatever surrounds it."""
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return not looks_around and re.fullmatch(r"(?!.*[,.])[!-~]+", token.content) is not None
+
+
 class TextEncoder:
-    """Encodes without adding, truncating or padding anything. The strings of special tokens are ordinary text."""
+    """Encodes without adding, truncating or padding anything. A special token in a text gets its own id."""
 
     def __init__(self, definition: str):
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
         self._may_cut = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(byte in vocabulary for byte in ByteLevel.alphabet())
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(map(_is_never_cut, added))
         )
+        # An added token is taken out first, so the white space before it ends a text and does not start a word.
+        self._starts_word = ~_MAY_START_SPACE
+        self._starts_word[[token.content.encode()[0] for token in added]] = False
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -99,7 +109,7 @@ class TextEncoder:
     def _chunk_ids(self, chunks: pa.Array) -> Ragged:
         """Chunks that start a word are tokenized in strings of many, and parted again by the lengths of the tokens."""
         data, offsets = Ragged.from_bytes(chunks)
-        joins_previous = _word_starts(data, offsets)[offsets]
+        joins_previous = _word_starts(data, offsets, self._starts_word)[offsets]
         joins_previous[::_CHUNKS_PER_STRING] = False
         ids = self._ids(_strings(data, offsets[~joins_previous])).values
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
@@ -120,7 +130,8 @@ class TextEncoder:
                 yield part.drop_columns("text"), self._ids(part["text"])
                 continue
             # A view of the other columns would keep the text in memory too.
-            waiting.append((part.drop_columns("text").take(np.arange(len(part))), _chunks(part["text"])))
+            others = part.drop_columns("text").take(np.arange(len(part)))
+            waiting.append((others, _chunks(part["text"], self._starts_word)))
             if (waiting_bytes := waiting_bytes + part.nbytes) >= _SHARED_BYTES:
                 yield from self._resolve(waiting)
                 waiting, waiting_bytes = [], 0

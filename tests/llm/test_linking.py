@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lendgauge.llm.components import LINKS, connected_components
-from lendgauge.llm.linking import TILE_WEIGHT, _tiles, spanning_links
+from lendgauge.llm.linking import TILE_WEIGHT, spanning_links, tile_buckets
 from tests.llm.support import smallest_reachable
 
 pytestmark = pytest.mark.background
@@ -27,7 +27,7 @@ def test_components_of_chains_hubs_and_random_links_over_many_partitions(spark):
 def test_a_crowded_bucket_is_cut_into_bounded_tiles_and_loses_no_link(spark):
     size = 3 * TILE_WEIGHT
     members = spark.range(size).selectExpr("7L AS bucket", "id % 2 = 0 AS resident", "id AS node", "id DIV 2 AS item")
-    assert _tiles(members, "1").groupBy("tile").count().agg({"count": "max"}).first()[0] <= 2 * TILE_WEIGHT
+    assert tile_buckets(members, "1").groupBy("tile").count().agg({"count": "max"}).first()[0] <= 2 * TILE_WEIGHT
 
     def equal_items(items):
         return lambda left, right: np.asarray(items)[left] == np.asarray(items)[right]

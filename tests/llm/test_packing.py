@@ -18,7 +18,6 @@ from tests.llm.support import ODD_ROWS, corpus, prose
 
 def plain_ids(texts, definition=None):
     tokenizer = Tokenizer.from_str(definition or read_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -59,6 +58,12 @@ def test_chunks_give_the_ids_of_whole_texts(name):
     assert [own.tolist() for own in np.split(ids.values, ids.offsets[1:-1])] == plain_ids(texts, definition)
 
 
+@pytest.mark.background
+def test_a_special_token_in_a_text_keeps_its_id(spark):
+    (piece,) = cut_pieces(corpus(spark, [(1, "a <|endoftext|> b")]).coalesce(1)).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [64, 220, 50256, 275, 2]
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 7, 16, 100])
 def test_plan_equals_placing_piece_by_piece(capacity):
     draws = random.Random(capacity)
