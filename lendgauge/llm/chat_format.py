@@ -62,7 +62,7 @@ _LOSS_SPANS = """aggregate(
 
 
 def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """(conv_id, part, turns in order). Long conversations are numbered in slices and never meet in one task."""
+    """(conv_id, part, turns in order, all roles of the conversation). A long one never meets in one task."""
     turns = project(conversations, "conv_id", "turn", role="string(role)", text=TEXT, unnumbered="turn IS NULL")
     turns = derive(turns, text_hash="xxhash64(text)")
     long = side_table(summarise(turns, ["conv_id"], n="count(*)").where(f"n > {part_turns}"), ["conv_id"])
@@ -71,7 +71,9 @@ def _parts(conversations: DataFrame, part_turns: int) -> DataFrame:
     cut = derive(numbered, part=f"int((place - 1) DIV {part_turns})").drop("place")
     whole = derive(long.join_split(turns, _TURN_ORDER, "anti"), part="0")
     in_order = f"sort_array(collect_set(struct({listed(_TURN_ORDER)}, text)))"
-    return summarise(whole.unionByName(cut), ["conv_id", "part"], turns=in_order)
+    parts = summarise(whole.unionByName(cut), ["conv_id", "part"], turns=in_order)
+    casts = side_table(summarise(sliced, ["conv_id"], roles="collect_set(role)"), ["conv_id"])
+    return derive(casts.join_split(parts, ["part"], "left"), roles="coalesce(roles, turns.role)")
 
 
 def rotate_perspectives(
@@ -81,14 +83,15 @@ def rotate_perspectives(
 
     Each role but 'system' is a participant; the others appear as users under their names. The result has conv_id,
     part, speaker, text, `turn_mask` (which turns are the speaker's) and `loss_spans` (the characters [start, stop),
-    from 0, of those turns' contents and closing markers). A conversation of over `part_turns` turns continues in
-    further parts, each rendered for those who speak in it. Texts are never shortened.
+    from 0, of those turns' contents and closing markers). Every participant gets the whole dialogue. So that rows stay
+    bounded, it is stored in parts of `part_turns` turns: in order of `part`, their texts and masks concatenate to the
+    whole rendering, and spans count from the start of their own part.
 
     Null text is empty. A null role is the user 'unknown', who gets no example, so a conversation without a named
     participant gives no row. Null conv_ids form one conversation. Turns without a number come last, ties go by role
     and a hash of the text, and repeated rows count once. Other columns are ignored; an empty table gives an empty one.
     """
-    speakers = f"array_except(turns.role, array('{SYSTEM}', NULL))"
+    speakers = f"array_except(roles, array('{SYSTEM}', NULL))"
     seen_by = derive(_parts(conversations, part_turns), speaker=f"explode({speakers})")
     return project(
         derive(seen_by, messages=f"transform(turns, turn -> {template.message('turn', 'speaker')})"),
