@@ -1,5 +1,6 @@
 """Whole texts in Arrow batches: bounded slices, words and code points."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -18,17 +19,28 @@ SLICE_BYTES = 2**21
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "3800k"
+_SETTING_LOCK = threading.Lock()
+_ORIGINAL_SETTINGS: dict[SparkSession, list[str]] = {}
 
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs that start meanwhile send small Arrow batches, of which JVM and Python each hold several copies."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    """Have the jobs that start meanwhile send small Arrow batches, of which JVM and Python each hold several copies.
+
+    Spark offers this only as a setting of the session. Of calls that overlap, the last to end restores it.
+    """
+    with _SETTING_LOCK:
+        originals = _ORIGINAL_SETTINGS.setdefault(spark, [])
+        originals.append(originals[0] if originals else spark.conf.get(_BATCH_SETTING))
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_SETTING, before)
+        with _SETTING_LOCK:
+            original = originals.pop()
+            if not originals:
+                spark.conf.set(_BATCH_SETTING, original)
+                del _ORIGINAL_SETTINGS[spark]
 
 
 def pin_text_results(rows: DataFrame) -> DataFrame:
