@@ -5,6 +5,7 @@ time. What the remaining dimensions can still add is at most the product of the
 candidate that cannot beat its query's k-th best score is dropped, and only the survivors are read further.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
@@ -14,8 +15,8 @@ BLOCK_DIMENSIONS = 8
 
 _QUERIES_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 1024
-# Matrix products are so much cheaper per pair than gathers that survivors are listed only below this share.
-_LISTED_SHARE = 0.04
+# The first blocks rule out hardly any pair. From this share of survivors on, they are compacted after every block.
+_LISTED_SHARE = 0.9
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
 
@@ -38,11 +39,12 @@ class _Vertical(NamedTuple):
         return _Vertical(*(array[..., start : start + size] for array in self))
 
 
-def _survivors(queries: _Vertical, candidates: _Vertical, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+def _survivors(queries: _Vertical, candidates: _Vertical, floors: np.ndarray, work: Counter) -> tuple[np.ndarray, ...]:
     """Query positions, candidate positions and scores of the pairs that score above their query's floor."""
     scores = np.zeros((len(queries.ids), len(candidates.ids)), queries.blocks.dtype)
     unread = iter(range(len(queries.blocks)))
     for block in unread:
+        work["products"] += BLOCK_DIMENSIONS * scores.size
         scores += queries.blocks[block].T @ candidates.blocks[block]
         alive = scores + np.outer(queries.rests[block], candidates.rests[block]) > floors[:, None]
         if np.count_nonzero(alive) <= _LISTED_SHARE * alive.size:
@@ -51,13 +53,15 @@ def _survivors(queries: _Vertical, candidates: _Vertical, floors: np.ndarray) ->
     asking, found = np.nonzero(alive)
     scores = scores[asking, found]
     for block in unread:
-        scores += np.einsum("dp,dp->p", queries.blocks[block][:, asking], candidates.blocks[block][:, found])
-        alive = scores + queries.rests[block, asking] * candidates.rests[block, found] > floors[asking]
+        work["products"] += BLOCK_DIMENSIONS * scores.size
+        for of_queries, of_candidates in zip(queries.blocks[block], candidates.blocks[block], strict=True):
+            scores += of_queries[asking] * of_candidates[found]
+        alive = np.flatnonzero(scores + queries.rests[block][asking] * candidates.rests[block][found] > floors[asking])
         asking, found, scores = asking[alive], found[alive], scores[alive]
     return asking, found, scores.astype(np.int64)
 
 
-def _search(queries: _Vertical, candidates: _Vertical, k: int, slack: float) -> tuple[np.ndarray, ...]:
+def _search(queries: _Vertical, candidates: _Vertical, k: int, slack: float, work: Counter) -> tuple[np.ndarray, ...]:
     """Candidates come in order of id, so a later one has to beat the k-th best score and not merely reach it."""
     count = len(queries.ids)
     best_scores, best_ids = np.full((2, count, k), _NO_SCORE)
@@ -66,7 +70,7 @@ def _search(queries: _Vertical, candidates: _Vertical, k: int, slack: float) ->
         # Small first steps raise the floors early.
         step = candidates.part(start, min(max(start, 2 * k), _CANDIDATES_AT_ONCE))
         start += len(step.ids)
-        asking, found, scores = _survivors(queries, step, best_scores[:, -1] - slack)
+        asking, found, scores = _survivors(queries, step, best_scores[:, -1] - slack, work)
         others = step.ids[found] != queries.ids[asking]
 
         owners = np.append(np.arange(count).repeat(k), asking[others])
@@ -79,12 +83,19 @@ def _search(queries: _Vertical, candidates: _Vertical, k: int, slack: float) ->
 
 
 def highest_products(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    work: Counter | None = None,
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays (query id, candidate id, score) of each query's k best candidates with another id; ties to lower ids.
 
-    Both matrices have one vector per row, and equally many columns, a multiple of `BLOCK_DIMENSIONS`.
+    Both matrices have one vector per row, and equally many columns, a multiple of `BLOCK_DIMENSIONS`. The
+    products of components that were computed are counted in `work`.
     """
+    work = Counter() if work is None else work
     query_masses, masses = np.square(queries, dtype=np.float64), np.square(vectors, dtype=np.float64)
     largest_score = np.sqrt(query_masses.sum(1).max() * masses.sum(1).max())
     if largest_score >= 2.0**63:
@@ -98,4 +109,4 @@ def highest_products(
     candidates = _Vertical.of(ids[by_id], vectors[by_id][:, heavy_first], dtype)
     asking = _Vertical.of(query_ids, queries[:, heavy_first], dtype)
     for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
-        yield _search(asking.part(start, _QUERIES_AT_ONCE), candidates, k, slack)
+        yield _search(asking.part(start, _QUERIES_AT_ONCE), candidates, k, slack, work)

@@ -1,9 +1,12 @@
 """Branch-and-bound search against all inner products."""
 
 import math
+import os
+from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lendgauge.llm.branch_and_bound import highest_products
@@ -14,7 +17,7 @@ from lendgauge.llm.vector_search import nearest_vectors, quantise
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
-@pytest.mark.parametrize(("largest", "width"), [(0, 8), (1, 16), (20, 64), (2**28, 24)])
+@pytest.mark.parametrize(("largest", "width"), [(0, 8), (1, 16), (20, 64), (2**28, 24), (3, 1024)])
 def test_pruning_loses_no_score_and_no_tie(largest, width):
     random = np.random.default_rng(largest)
     vectors, ids = random.integers(-largest, largest + 1, (3000, width)), random.permutation(3000) - 50
@@ -28,6 +31,21 @@ def test_pruning_loses_no_score_and_no_tie(largest, width):
     assert found == expected
 
 
+def test_the_bounds_spare_products_on_the_stored_embeddings_and_most_on_skewed_ones():
+    stored = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))["embedding"]
+    even = 64 * np.array(stored.to_pylist())
+    for components, most_computed in ((even, 0.9), (100 * even * 0.85 ** np.arange(even.shape[1]), 0.25)):
+        vectors, ids, work = np.floor(components).astype(np.int64), np.arange(len(even)), Counter()
+        list(highest_products(ids[::20], vectors[::20], ids, vectors, 20, work))
+        assert work["products"] < most_computed * len(ids[::20]) * vectors.size
+
+
+def test_vectors_whose_scores_could_overflow_are_refused():
+    vectors, ids = np.full((2, 8), 2**30), np.arange(2)
+    with pytest.raises(OverflowError, match="too large"):
+        list(highest_products(ids, vectors, ids, vectors, 1))
+
+
 @pytest.mark.background
 def test_query_equals_its_sql(spark, data_dir):
     database = duckdb.connect()
