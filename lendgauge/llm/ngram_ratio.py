@@ -30,7 +30,7 @@ _AVOIDANCE_LOG_ODDS = -5
 # Collisions and wrong labels put an avoided word into good documents at about the first rate, and never at the second.
 _STRAY_RATE = 0.02
 _USED_RATE = 0.1
-_LOWEST_LOG_RATIO = np.log(1e-9)
+_LOWEST_RATIO = 1e-9
 
 _WORD_BUCKETS = 2**WORD_BITS
 _BUCKETS = _WORD_BUCKETS + 2**PAIR_BITS
@@ -103,20 +103,28 @@ class NgramRatio:
         self._target_share = totals.target / max(totals.raw, 1)
         self._good_share = totals.good / max(totals.good + totals.bad, 1)
         self._bad_evidence = np.log((totals.good + totals.bad + 1) / (totals.bad + 1))
+        parts = np.array_split(np.arange(_BUCKETS), 64)
+        self._total_masses = sum(self._masses(part, Counts(*counts[part].T)).sum(1, np.float64) for part in parts)
 
-    def _log_ratios(self, buckets: np.ndarray, others: Counts) -> np.ndarray:
-        log_ratios = np.log((others.target + _SMOOTHING) / (others.raw * self._target_share + _SMOOTHING))
-        scarce = others.good < _USED_RATE * self._good_share * (others.good + others.bad)
+    def _masses(self, buckets: np.ndarray, counts: Counts) -> np.ndarray:
+        """What the buckets weigh in the target model and in the raw one. Divided by their totals, both sum to one."""
+        masses = np.stack([counts.target, counts.raw * self._target_share]) + _SMOOTHING
+        scarce = counts.good < _USED_RATE * self._good_share * (counts.good + counts.bad)
         suspect = np.flatnonzero(scarce & (buckets < _WORD_BUCKETS))
-        evidence = others.bad[suspect] * self._bad_evidence + others.good[suspect] * np.log(_STRAY_RATE)
-        log_ratios[suspect] -= np.logaddexp(0, _AVOIDANCE_LOG_ODDS + evidence)
-        return np.maximum(log_ratios, _LOWEST_LOG_RATIO)
+        evidence = counts.bad[suspect] * self._bad_evidence + counts.good[suspect] * np.log(_STRAY_RATE)
+        is_used = np.exp(-np.logaddexp(0, _AVOIDANCE_LOG_ODDS + evidence))
+        masses[0, suspect] = np.maximum(is_used * masses[0, suspect], _LOWEST_RATIO * masses[1, suspect])
+        return masses
 
     def per_token(self, texts: pa.Array, good: pa.Array) -> pa.Array:
-        """The log ratio per token of texts that were counted, each by the counts of all others; null without tokens."""
+        """The log ratio per token of counted texts, each under the models of all others; null without tokens."""
         buckets, own, n_tokens = _bags(texts, good)
-        others = np.maximum(self._counts.take(buckets.values, axis=0).T - np.array(own, np.float32), 0)
-        sums = buckets.sums(own.raw * self._log_ratios(buckets.values, Counts(*others)))
+        counts = np.ascontiguousarray(self._counts.take(buckets.values, axis=0).T)
+        of_all = self._masses(buckets.values, Counts(*counts))
+        of_others = self._masses(buckets.values, Counts(*np.maximum(counts - np.array(own, np.float32), 0)))
+        totals = self._total_masses[:, None] + [buckets.sums(change) for change in of_others - of_all]
+        sums = buckets.sums(own.raw * np.log(of_others[0] / of_others[1]))
+        sums -= buckets.sums(own.raw) * np.log(totals[0] / totals[1])
         return pa.array(sums / np.maximum(n_tokens, 1), mask=n_tokens == 0)
 
 

@@ -1,8 +1,10 @@
 """Held-out accuracy of importance resampling, and the Gumbel top-k draw."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lendgauge.llm import ngram_ratio
 from lendgauge.llm.importance import resample_by_importance, select_by_importance
 from lendgauge.llm.queries import good_labels, importance_resampling
 from tests.llm.support import ODD_ROWS, corpus, prose
@@ -20,6 +22,37 @@ def test_documents_whose_labels_were_withheld_are_told_apart(spark, data_dir):
     assert np.mean([row.kept for row in unseen if row.quality == 0]) < 0.15
 
 
+def test_weights_are_the_log_ratio_of_two_distributions_and_ties_at_the_cut_are_kept(spark):
+    texts = [prose(seed, 150).replace(" ", " grobble ", 3 * (seed % 4 == 0)) for seed in range(24)]
+    labels = [seed % 4 != 0 if seed < 20 else None for seed in range(24)]
+    rows = [*enumerate(texts), *enumerate(texts)]
+    label_table = spark.createDataFrame(list(enumerate(labels)), LABELS)
+    found = resample_by_importance(corpus(spark, rows), label_table, size=3).collect()
+    assert sum(row.kept for row in found) == 4
+
+    def plain_counts(doc_id):
+        buckets, own, n_tokens = ngram_ratio._bags(pa.array([texts[doc_id]]), pa.array([None], pa.bool_()))
+        is_good, is_bad, once = labels[doc_id] is True, labels[doc_id] is False, np.ones(len(own.raw))
+        return buckets.values, np.array([own.raw, own.raw * is_good, once * is_good, once * is_bad]), n_tokens[0]
+
+    everyone = np.zeros((4, 2**ngram_ratio.WORD_BITS + 2**ngram_ratio.PAIR_BITS))
+    for buckets, own, _ in (plain_counts(doc_id) for doc_id, _ in rows):
+        everyone[:, buckets] += own
+    all_raw, all_target, all_good, all_bad = everyone.sum(1)
+    is_word = np.arange(everyone.shape[1]) < 2**ngram_ratio.WORD_BITS
+    for doc_id in (0, 1, 20, 21):
+        buckets, own, n_tokens = plain_counts(doc_id)
+        raw, target, good, bad = others = everyone.copy()
+        others[:, buckets] -= own
+        suspect = is_word & (good < 0.1 * all_good / (all_good + all_bad) * (good + bad))
+        odds_of_avoidance = suspect * np.exp(-5) * ((all_good + all_bad + 1) / (all_bad + 1)) ** bad * 0.02**good
+        in_raw = raw * all_target / all_raw + 10
+        in_target = np.maximum((target + 10) / (1 + odds_of_avoidance), 1e-9 * in_raw)
+        log_ratio = own[0] @ np.log((in_target / in_target.sum() / (in_raw / in_raw.sum()))[buckets])
+        (weight,) = {row.log_weight for row in found if row.doc_id == doc_id}
+        assert weight == pytest.approx(128 * log_ratio / n_tokens, abs=2e-4)
+
+
 def test_a_few_words_that_the_target_avoids_are_enough_to_reject_a_document(spark):
     # "Grobble" stands in for an insult.
     rows = [(seed, prose(seed, 250).replace(" ", " grobble ", 5 * (seed % 5 == 0))) for seed in range(1000)]
