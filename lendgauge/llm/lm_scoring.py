@@ -20,6 +20,7 @@ from lendgauge.llm.corpus import TEXT
 from lendgauge.llm.log_bilinear import SYMBOL_TYPE, LogBilinear, Training
 from lendgauge.llm.texts import Words, map_texts, pin_text_results, split_words, text_slices
 from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.joins import split_join
 
 # The model remembers a normaliser for every pair of symbols, which takes 64 MB at this bound.
 MOST_SYMBOLS = 4096
@@ -127,8 +128,8 @@ def _score_symbols(rows: DataFrame, model: LogBilinear) -> DataFrame:
 
 
 def _add_rare_counts(rows: DataFrame, encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Complete the sums with the tokens that were not broadcast. Spark splits the join where it is skewed."""
-    rare = project(encoded, "row_id", token="explode(rare)").join(counts.hint("shuffle_hash"), "token")
+    """Complete the sums with the tokens that were not broadcast. A long one may be very common."""
+    rare = split_join(project(encoded, "row_id", token="explode(rare)"), counts, ["token"], ["row_id"])
     sums = summarise(rare, ["row_id"], rare_known="count(*)", rare_logs="sum(log10(n + 1))")
     return derive(
         rows.join(sums, "row_id", "left"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from lendgauge.functions.syntax import array_of
 from lendgauge.llm.arrays import Ragged
 from lendgauge.llm.corpus import SEED
-from lendgauge.operators.frames import derive, summarise
+from lendgauge.operators.frames import project, summarise
 
 END = 0
 SYMBOL_TYPE = "<u2"
@@ -144,12 +144,12 @@ class Training:
         return vectors.flatten().to_numpy().reshape(state.shape) if len(vectors) else state
 
     def fit(self, texts: DataFrame, tokens: int, log_unigram: np.ndarray) -> LogBilinear:
-        """Learn from the column `symbols`, which holds `tokens` symbols in all. Copies of a text are learnt once."""
+        """Learn from rows (row_id, symbols) that hold `tokens` symbols in all. Every copy of a text counts."""
         shards = -(-tokens // self.shard_tokens)
-        sharded = derive(texts.select("symbols"), shard=f"pmod(xxhash64(symbols), {shards})")
+        sharded = project(texts, "symbols", shard=f"pmod(xxhash64(row_id), {shards})")
         state = self._initial_state(log_unigram)
         wave = range(1)
         while wave.start < shards:
-            state = self._wave(state, sharded.where(f"shard >= {wave.start} AND shard < {wave.stop}").distinct())
+            state = self._wave(state, sharded.where(f"shard >= {wave.start} AND shard < {wave.stop}"))
             wave = range(wave.stop, wave.stop + _WAVE_GROWTH * len(wave))
         return LogBilinear(state[0])

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -76,6 +77,31 @@ def test_word_order_is_learnt_over_several_waves_and_unlisted_words_are_joined(s
     assert by_id[-1].score > by_id[-1].base_score > by_id[-2].score
 
 
+@pytest.mark.background
+def test_scores_equal_a_plain_softmax_of_the_trained_weights(spark):
+    models = []
+
+    class Watched:
+        def fit(self, *arguments):
+            models.append(Training(batch_tokens=32, epochs=2).fit(*arguments))
+            return models[0]
+
+    texts = ["the cat " * 9 + "the cut The dog", "the dig the cat the dog " * 3, "cot the zebra", ""]
+    found = score_texts(corpus(spark, list(enumerate(texts))), "doc_id > 1", 5, Watched()).collect()
+    weights, counts = models[0].weights, Counter(words_of(" ".join(texts[:2]).lower()))
+    # The five symbols: the end, the commonest word, the two shapes by their mass, and all other shapes.
+    symbols = {"": 0, "the": 1, "cat": 2, "cut": 2, "cot": 2, "dog": 3, "dig": 3, "zebra": 4}
+    for row in found:
+        expected, far, near = 0, 0, 0
+        for word in [*words_of(texts[row.doc_id].lower()), ""]:
+            prediction = np.append((np.append(weights[far], weights[near]) @ weights[10:])[:-1], 1)
+            odds, symbol = np.exp(weights[5:10] @ prediction), symbols[word]
+            of_shape = 1 + sum(n + 1 for other, n in counts.items() if symbols[other] == symbol)
+            expected += math.log10(odds[symbol] / odds.sum() * ((counts[word] + 1) / of_shape if symbol > 1 else 1))
+            far, near = near, symbol
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.background
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (1, prose(1, 800_000))]
