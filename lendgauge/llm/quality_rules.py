@@ -1,33 +1,38 @@
 """Rejecting documents whose statistics are robust multivariate outliers among their language and source."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lendgauge.functions.syntax import array_of
-from lendgauge.llm.arrays import Ragged
-from lendgauge.llm.corpus import TEXT, VERSION, side_table
-from lendgauge.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from lendgauge.llm.arrays import Ragged, run_offsets
+from lendgauge.llm.corpus import TEXT, VERSION
+from lendgauge.llm.robust_covariance import RobustCovariance
 from lendgauge.llm.texts import map_texts, pin_text_results, split_words
-from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.frames import derive, project
 from lendgauge.session import pin
 
 SYMBOLS = b"#*$%&|<>"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MARKS = b".,;:!?"
+STATISTICS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_marks", "n_capitals", "n_distinct_words"),
+)
 
-# The coordinates in which documents are compared, each with the spread that is normal even in uniform text. Rates
-# enter by their square root, which evens out their variance.
-COORDINATES = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / n_words)": 0.06,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_repeat_words / n_words)": 0.18,
-    "sqrt(n_dup_lines / n_lines)": 0.25,
-}
+# The coordinates in which documents are compared. Each varies among ordinary texts, so that its spread can be learnt.
+# Rates enter by their square root, which evens out their variance.
+COORDINATES = (
+    "ln(word_chars / n_words)",
+    "sqrt((n_symbols + n_marks) / n_words)",
+    "sqrt(n_capitals / n_words)",
+    "log1p(n_distinct_words) / log1p(n_words)",
+)
 
-# A document's peer groups, from the narrowest to the widest.
-_PEERS = array_of(f"to_json(array({names}))" for names in ("'source', lang, source", "'language', lang", "'corpus'"))
+# A document's peer groups, from the widest to the narrowest.
+_PEERS = [f"to_json(array({names}))" for names in ("'corpus'", "'language', lang", "'source', lang, source")]
 
 
 def _dense(keys: pa.Array | np.ndarray) -> np.ndarray:
@@ -61,41 +66,46 @@ def _repeat_words(words: Ragged) -> np.ndarray:
 def _statistics(texts: pa.Array) -> list[np.ndarray]:
     vocabulary, words = split_words(texts)
     spellings = Ragged.from_bytes(vocabulary)
-    chars, symbols, capitals = (
+    chars, symbols, marks, capitals = (
         words.sums(per_word[words.values])
         for per_word in (
             pc.utf8_length(vocabulary).to_numpy(),
-            spellings.sums(np.isin(spellings.values, list(SYMBOLS), kind="sort")),
+            *(spellings.sums(np.isin(spellings.values, list(signs), kind="sort")) for signs in (SYMBOLS, MARKS)),
             spellings.sums((spellings.values >= ord("A")) & (spellings.values <= ord("Z"))),
         )
     )
+    uses = np.sort(words.values * len(texts) + words.owners())
+    distinct_words = np.bincount(uses[run_offsets(uses)[:-1]] % len(texts), minlength=len(texts))
     lines, distinct_lines = _line_counts(texts)
-    return [words.lengths, chars, symbols, lines - distinct_lines, _repeat_words(words), lines, capitals]
+    base = [words.lengths, chars, symbols, lines - distinct_lines, _repeat_words(words)]
+    return [*base, marks, capitals, distinct_words]
 
 
-def _peer_groups(points: DataFrame, min_peers: int) -> DataFrame:
-    """Per language and source, the narrowest `group` with enough points."""
-    sizes = summarise(points, ["lang", "source"], n="count(*)")
-    memberships = pin(sizes.selectExpr("*", f"posexplode({_PEERS}) AS (breadth, group)"))
-    large = summarise(memberships, ["group"], size="sum(n)").where(f"size >= {min_peers}")
-    eligible = side_table(large, ["group"]).join(memberships)
-    return pin(summarise(eligible, ["lang", "source"], group="min_by(group, breadth)"))
+def _peer_estimates(points: DataFrame, estimator: RobustCovariance, half_trusted: int) -> DataFrame:
+    """The estimate of each language and source, drawn towards that of the language and thereby of the corpus."""
+    peers = derive(points, point_id="xxhash64(lang, source, version)", group=f"explode({array_of(_PEERS)})")
+    estimates = fits = estimator.fit(peers.select("group", "point_id", "x"))
+    sources = pin(points.select("lang", "source").distinct())
+    for parent, group in pairwise(_PEERS):
+        family = project(sources, group=group, parent=parent).distinct()
+        estimates = estimator.shrink(fits.join(family, "group"), estimates, half_trusted)
+    return estimates
 
 
 def apply_quality_rules(
     documents: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    confidence: float = 0.9999,
-    min_peers: int = 30,
+    max_tail_share: float = 0.05,
+    half_trusted: int = 30,
 ) -> DataFrame:
     """For every row: doc_id, the `STATISTICS` of its whole text, base_failed, kept, peer_group and distance.
 
     A text with too few words, or too many of them in repeated three-word windows, fails outright; null text has no
     words. All other texts, copies counted once, give a minimum-covariance-determinant estimate of the `COORDINATES`
-    per language and source. A text is kept if its Mahalanobis distance is within the `confidence` quantile of a normal
-    sample. A source with fewer than `min_peers` texts is judged by its whole language, such a language by the whole
-    corpus, and in a corpus that small the base rules decide alone.
+    per language and source. Every estimate is blended with that of the next wider group, in equal parts if it rests on
+    `half_trusted` texts. Text statistics have heavy tails, so a text is kept unless its Mahalanobis distance is one
+    that no distribution reaches with more than `max_tail_share` of its points (Chebyshev's inequality).
 
     A null language or source is a value like any other. Null ids and repeated rows come back as they are, equal
     statistics in a group get equal verdicts, other columns are ignored, and an empty table gives an empty one.
@@ -103,16 +113,10 @@ def apply_quality_rules(
     texts = project(documents, "doc_id", lang="string(lang)", source="string(source)", version=VERSION, text=TEXT)
     counted = pin_text_results(map_texts(texts, _statistics, ", ".join(f"{name} bigint" for name in STATISTICS)))
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    coordinates = array_of(f"{value} / {unit}D" for value, unit in COORDINATES.items())
-    rows = derive(counted, base_failed=failed, x=f"if({failed}, NULL, {coordinates})")
+    rows = derive(counted, base_failed=failed, x=f"if({failed}, NULL, {array_of(COORDINATES)})", group=_PEERS[-1])
 
     points = pin(rows.where("NOT base_failed").select("lang", "source", "version", "x").distinct())
-    peers = _peer_groups(points, min_peers)
-    in_any_group = project(points, "x", point_id="xxhash64(lang, source, version)", group=f"explode({_PEERS})")
     estimator = RobustCovariance(len(COORDINATES))
-    estimates = estimator.fit(side_table(peers.select("group").distinct(), ["group"]).join(in_any_group))
-
-    measured = estimator.distances(side_table(peers, ["lang", "source"]).join(rows, "left"), estimates)
-    limit = chi_square_quantile(confidence, len(COORDINATES)) ** 0.5
-    kept = f"NOT base_failed AND coalesce(distance <= {limit}D, true)"
+    measured = estimator.distances(rows, _peer_estimates(points, estimator, half_trusted))
+    kept = f"NOT base_failed AND distance <= sqrt({len(COORDINATES) / max_tail_share}D)"
     return project(measured, "doc_id", *STATISTICS, "base_failed", kept=kept, peer_group="group", distance="distance")

@@ -5,8 +5,7 @@ concentration steps (Rousseeuw and Van Driessen 1999), each of which refits to t
 raises the determinant. Bounded shards of a group first converge on their own; their pooled result then starts steps
 over the whole group, in which Spark sums the points' moments per thin shell of distance.
 
-The identity matrix is added to every covariance. A coordinate that is constant in most points thus stays usable, and
-its unit is the smallest spread that it is ever granted.
+All scales are learnt. A small floor on the spread only keeps a coordinate usable that is constant in most points.
 """
 
 import math
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.functions.syntax import array_of, over
 from lendgauge.llm.corpus import side_table
-from lendgauge.operators.frames import derive, summarise
+from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.session import pin
 
 SHARD_POINTS = 4096
@@ -60,6 +59,7 @@ class RobustCovariance:
 
     width: int
     support: float = 0.6
+    least_spread: float = 1e-3
 
     @cached_property
     def _consistency(self) -> float:
@@ -72,7 +72,7 @@ class RobustCovariance:
         rows, columns = np.tril_indices(self.width)
         scatter = np.zeros((*centres.shape, self.width))
         scatter[..., rows, columns] = products - centres[..., rows] * centres[..., columns]
-        roots = np.linalg.cholesky(self._consistency * scatter + np.eye(self.width))
+        roots = np.linalg.cholesky(self._consistency * scatter + self.least_spread**2 * np.eye(self.width))
         return centres, np.linalg.inv(roots), 2 * np.log(np.linalg.diagonal(roots)).sum(-1)
 
     def _concentrate(self, points: np.ndarray, distances: np.ndarray) -> tuple[float, np.ndarray]:
@@ -95,8 +95,8 @@ class RobustCovariance:
         deviations = np.abs(points - np.median(points, 0))
         starts = (
             deviations,
-            deviations / np.hypot(np.median(deviations, 0), 1),
-            (points - points.mean(0)) / np.hypot(points.std(0), 1),
+            deviations / np.hypot(np.median(deviations, 0), self.least_spread),
+            (points - points.mean(0)) / np.hypot(points.std(0), self.least_spread),
         )
         fits = (self._concentrate(points, np.square(start).sum(1)) for start in starts)
         _, moments = min(fits, key=lambda fit: fit[0])
@@ -109,10 +109,14 @@ class RobustCovariance:
             for batch in filter(len, batches):
                 centres, whitenings, log_determinants = self._ellipsoids(_matrix(batch["moments"]))
                 gains = batch["previous"].to_numpy() - log_determinants
-                columns = [batch["group"], _lists(centres), _lists(whitenings), log_determinants, gains]
-                yield pa.record_batch(columns, ["group", "centre", "whitening", "log_determinant", "gain"])
+                shape = {"centre": _lists(centres), "whitening": _lists(whitenings)}
+                kept = {name: batch[name] for name in ("group", "size", "moments")}
+                yield pa.record_batch(kept | shape | {"log_determinant": log_determinants, "gain": gains})
 
-        schema = "group string, centre array<double>, whitening array<double>, log_determinant double, gain double"
+        schema = (
+            "group string, size bigint, moments array<double>, centre array<double>, whitening array<double>, "
+            "log_determinant double, gain double"
+        )
         return pin(fits.mapInArrow(solve, schema))
 
     @property
@@ -127,25 +131,35 @@ class RobustCovariance:
             lambda shard: self._fit_shard(shard), "group string, n bigint, moments array<double>"
         )
         pooled = array_of(f"sum(n * moments[{index}]) / sum(n)" for index in range(len(self._terms)))
-        return self._estimates(summarise(fits, ["group"], moments=pooled, previous="double('inf')"))
+        # A group of one shard has already settled.
+        previous = "if(count(*) > 1, double('inf'), double('-inf'))"
+        return self._estimates(summarise(fits, ["group"], size="sum(n)", moments=pooled, previous=previous))
 
     def _step(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """One concentration step over all points. The shell in which the support runs out counts in part."""
-        shelled = derive(self.distances(points, estimates), shell=f"floor({_SHELLS_PER_LOG_UNIT} * log1p(distance))")
+        measured = self.distances(points, estimates).where("centre IS NOT NULL")
+        shelled = derive(measured, shell=f"floor({_SHELLS_PER_LOG_UNIT} * log1p(distance))")
         sums = array_of(f"sum({term})" for term in self._terms)
         shells = summarise(shelled, ["group", "shell"], n="count(*)", sums=sums, previous="max(log_determinant)")
         room = f"ceil({self.support}D * sum(n) {over(['group'])}) - sum(n) {over(['group'], 'shell')} + n"
-        inner = derive(shells, part=f"least(({room}) / n, 1)").where("part > 0")
+        inner = derive(shells, part=f"least(({room}) / n, 1)", size=f"sum(n) {over(['group'])}").where("part > 0")
         moments = array_of(f"sum(part * sums[{index}]) / sum(part * n)" for index in range(len(self._terms)))
-        return self._estimates(summarise(inner, ["group"], moments=moments, previous="max(previous)"))
+        return self._estimates(summarise(inner, ["group"], size="max(size)", moments=moments, previous="max(previous)"))
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One estimate per group, from rows (group, point_id, x) whose ids are distinct within a group."""
         points = pin(points)
         estimates = self._start(points)
-        while estimates.where(f"gain > {_SETTLED}").count():
-            estimates = self._step(points, estimates)
-        return estimates.drop("gain")
+        while (moving := estimates.where(f"gain > {_SETTLED}")).count():
+            estimates = estimates.where(f"gain <= {_SETTLED}").union(self._step(points, moving))
+        return estimates
+
+    def shrink(self, estimates: DataFrame, parents: DataFrame, half_trusted: int) -> DataFrame:
+        """Mix each estimate with that of its `parent`, smoothly by size. A lone point hardly counts."""
+        inherited = side_table(project(parents, parent="group", inherited="moments"), ["parent"]).join(estimates)
+        trust = f"1 / (1 + pow({half_trusted} / size, 2))"
+        mixed = f"zip_with(moments, inherited, (own, wider) -> wider + {trust} * (own - wider))"
+        return self._estimates(project(inherited, "group", "size", moments=mixed, previous="log_determinant"))
 
     def distances(self, rows: DataFrame, estimates: DataFrame) -> DataFrame:
         """Add the Mahalanobis `distance` of `x` from its group's estimate; null for a group without one."""
@@ -154,4 +168,5 @@ class RobustCovariance:
             for row in range(self.width)
         )
         distance = f"sqrt({' + '.join(f'pow({coordinate}, 2)' for coordinate in whitened)})"
-        return derive(side_table(estimates, ["group"]).join(rows, "left"), distance=distance)
+        ellipsoids = side_table(estimates.select("group", "centre", "whitening", "log_determinant"), ["group"])
+        return derive(ellipsoids.join(rows, "left"), distance=distance)

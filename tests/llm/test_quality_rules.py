@@ -42,7 +42,7 @@ def test_a_sharded_group_gets_the_estimate_of_exact_steps_on_all_its_points(spar
     inner = clean
     for _ in range(30):
         offsets = points - inner.mean(0)
-        precision = np.linalg.inv(estimator._consistency * np.cov(inner.T, bias=True) + np.eye(2))
+        precision = np.linalg.inv(estimator._consistency * np.cov(inner.T, bias=True))
         distances = np.sqrt(np.einsum("ni,ij,nj->n", offsets, precision, offsets))
         inner = points[np.argsort(distances)[: int(np.ceil(estimator.support * len(points)))]]
     assert np.ravel(found) == pytest.approx(distances, rel=0.02, abs=0.02)
@@ -72,6 +72,22 @@ def test_each_source_sets_its_own_norm_and_small_ones_borrow_it(spark):
     assert {row.doc_id for row in apply_quality_rules(corpus(spark, rows)).collect() if not row.kept} == {200, 201}
 
 
+@pytest.mark.background
+def test_a_broken_correlation_is_rejected_and_groups_of_29_and_30_are_treated_alike(spark):
+    def text(seed, stops, capitals):
+        words = prose(seed, 300).split()
+        words = [word.title() if place < capitals else word for place, word in enumerate(words)]
+        return " ".join(word + "." * (place < stops) for place, word in enumerate(words))
+
+    # Ordinary texts have about as many capitals as full stops. The planted one has a usual number of each.
+    ordinary = [text(seed, 10 + seed * 7 % 41, 10 + seed * 7 % 41 + seed % 2) for seed in range(200)]
+    sources = {"large": ordinary, "29": ordinary[:28], "30": ordinary[:29]}
+    rows = [(1, own, "en", source) for source, texts in sources.items() for own in texts]
+    rows += [(-len(texts) - 1, text(999, 42, 18), "en", source) for source, texts in sources.items()]
+    rejected = {row.doc_id: row.distance for row in apply_quality_rules(corpus(spark, rows)).collect() if not row.kept}
+    assert rejected.keys() == {-201, -29, -30} and rejected[-29] == pytest.approx(rejected[-30], rel=0.1)
+
+
 @pytest.mark.background
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (1, prose(1, 400_000)), (2, "a b c\n \n \na b c\r\na b c\na a a a"), (3, "x " * 100)]
