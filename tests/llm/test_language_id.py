@@ -1,12 +1,14 @@
 """Held-out accuracy of the language filters, and their behaviour on odd rows."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendgauge.llm.language_id import LanguageFilters, identify_languages, learn_languages
+from lendgauge.errors import IntegrityError
+from lendgauge.llm.language_id import MOST_LANGUAGES, LanguageFilters, identify_languages, learn_languages
 from lendgauge.llm.queries import language_id
 from tests.llm.support import ODD_ROWS, corpus, prose
 
@@ -29,6 +31,32 @@ def test_more_languages_than_a_machine_word_has_bits(spark):
     assert [row.lang_pred for row in found] == [f"l{index}" for index in range(70)]
 
 
+@pytest.mark.background
+def test_predictions_and_scores_equal_those_of_plain_ngram_sets(spark):
+    def grams(text):
+        padded = [f" {word} " for word in text.split()]
+        return [word[at : at + size] for word in padded for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+
+    training = {name: prose(1, 150, letters) for name, letters in (("x", "abcde"), ("y", "cdefg"), ("z", "efgha"))}
+    shares = {name: Counter(grams(text)) for name, text in training.items()}
+    shares = {name: {gram: n / own.total() for gram, n in own.items()} for name, own in shares.items()}
+    sets = {
+        name: {gram for gram in own if max(other.get(gram, 0) for other in shares.values()) / own[gram] <= 4}
+        for name, own in shares.items()
+    }
+    filters = learn_languages(corpus(spark, [(0, text, name) for name, text in training.items()]))
+    texts = [prose(seed, 12, "abcdefghi") for seed in range(60)]
+    for doc_id, name, score in identify_languages(corpus(spark, list(enumerate(texts))), filters).collect():
+        expected = {other: np.mean([gram in own for gram in grams(texts[doc_id])]) for other, own in sets.items()}
+        assert score == pytest.approx(expected[name], abs=1e-6) and expected[name] == max(expected.values())
+
+
+@pytest.mark.background
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(IntegrityError, match=f"over {MOST_LANGUAGES} values"):
+        learn_languages(corpus(spark, [(index, "word", f"l{index}") for index in range(MOST_LANGUAGES + 1)]))
+
+
 def test_a_crowded_filter_does_not_win_by_false_positives():
     random = np.random.default_rng(1)
     crowded, sparse = random.random((2, 2**21)) < [[0.9], [0.5]]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from lendgauge.llm.corpus import SEED, VERSION, uniform
 from lendgauge.llm.mixing import Mixture, cyclic_weights
 from lendgauge.llm.queries import source_mixing, training_mixture
 from tests.llm.support import ODD_ROWS, corpus, prose, words_of
@@ -42,6 +43,23 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     assert found.groupby(found.doc_id % 2).copies.mean().tolist() == pytest.approx([1.28, 1.52], abs=0.015)
 
 
+def test_the_draw_equals_a_plain_pareto_sort(spark):
+    documents = corpus(spark, [(n, prose(n, 5 + n * 37 % 400), "en", "ab"[n % 2]) for n in range(300)])
+    luck = dict(documents.selectExpr("doc_id", f"{VERSION} AS version").selectExpr("doc_id", uniform(SEED)).collect())
+    found = Mixture(documents, cyclic_weights(documents, [3, 1]), volume=1.1).allocation().collect()
+
+    def odds(probability):
+        return probability / (1 - probability)
+
+    for source in "ab":
+        own = [row for row in found if row.source == source]
+        certain, missing = divmod(own[0].target, own[0].source_size)
+        assert sum(row.inclusion * row.size for row in own) == pytest.approx(missing)
+        for row in sorted(own, key=lambda row: odds(luck[row.doc_id]) / odds(row.inclusion)):
+            assert row.copies == certain + (row.size / 2 < missing)
+            missing -= row.size
+
+
 def test_odd_rows_are_repeated_as_allocated_in_any_partitioning(spark):
     documents = corpus(spark, [*ODD_ROWS, (0, prose(0, 200_000)), *((n, prose(n, 9000)) for n in range(1, 40))])
     allocation = training_mixture(documents).allocation().collect()
