@@ -4,6 +4,9 @@ A line that tolerates k edits is split into k + 1 segments, one of which must su
 close to its place (Li et al. 2011, "Pass-Join"). Segments are indexed by the line's length class, their number and
 their content. Every line probes that index with its substrings at the few possible places, and the candidates are
 verified by banded bit-parallel edit distance. Only hashes of all lines are shuffled; text moves only for candidates.
+
+Lines from one template would all meet in the bucket of a common segment. Such a bucket is split: what all its lines
+have in common is taken out, and the rest is partitioned into k + 1 segments again, which loses no match.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,13 +22,18 @@ from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, WORD,
 from lendgauge.llm.edit_distance import WIDEST_BAND, within_edits
 from lendgauge.llm.linking import spanning_links
 from lendgauge.llm.texts import code_points, map_texts, pin_text_results
-from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.frames import derive, project, stack, summarise
 from lendgauge.operators.joins import split_join
 
+# A bucket with more lines is split. This changes the work, never the result.
+CROWDED_LINES = 4096
+
 # Segment widths keep this many leading bits, so neighbouring lengths share a layout and are probed together.
 _WIDTH_BITS = 3
 _SLICE_BYTES = 2**19
+_SPLIT_LEVELS = 3
 _LINE = (*IDENTITY, "line_no")
+_MEMBER = ("bucket", "resident", "node", "item")
 
 
 @dataclass(frozen=True)
@@ -62,15 +70,14 @@ class Tolerance:
                     yield lines, allowed, widths[lines], shortfall == 0
             seen = (edits, widths)
 
-    def keys(self, texts: pa.Array) -> list[pa.Array]:
-        """Per line, the index keys that it probes. The lowest bit marks the line's own segments.
+    def _segments(self, characters: Ragged) -> list[np.ndarray]:
+        """(line, key, start, width) of all substrings that the lines probe, by line. A key's lowest bit marks the own.
 
         Some intact segment has no more edits on either side than there are segments on that side. Placing each
         segment from the nearer end of the line therefore leaves only a few shifts to try.
         """
-        characters = code_points(texts)
         hasher = SpanHasher(characters.values)
-        owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        found = [np.empty((4, 0), np.int64)]
         for lines, edits, widths, is_own in self._probed_layouts(characters.lengths):
             for segment in range(edits + 1):
                 reach = min(segment, edits - segment)
@@ -78,11 +85,26 @@ class Tolerance:
                 starts = from_start if reach == segment else characters.offsets[lines + 1] - (reach + 1) * widths
                 slot = scramble((widths << 16 | edits << 8 | segment).astype(np.uint64))
                 for shift in range(-reach, reach + 1):
-                    owners.append(lines)
-                    keys.append((hasher(starts + shift, widths) ^ slot) << 1 | int(is_own and shift == 0))
-        owner = np.concatenate(owners)
-        by_line = np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)
-        return [pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts))), by_line)]
+                    shifted = starts + shift * (widths > 0)
+                    keys = (hasher(shifted, widths) ^ slot) << 1 | int(is_own and shift == 0)
+                    found.append(np.stack([lines, keys.view(np.int64), shifted, widths]))
+        segments = np.hstack(found)
+        return list(segments.take(np.argsort(segments[0], kind="stable"), axis=1))
+
+    def keys(self, texts: pa.Array) -> list[pa.Array]:
+        """Per line, the index keys that it probes."""
+        lines, keys, _, _ = self._segments(code_points(texts))
+        return [pa.ListArray.from_arrays(offsets_of(np.bincount(lines, minlength=len(texts))), keys)]
+
+    def rests(self, texts: pa.Array, buckets: pa.Array) -> list[pa.Array]:
+        """Per line, what is left of it without the segment that has put it into its bucket, for each such place."""
+        characters = code_points(texts)
+        lines, keys, starts, widths = self._segments(characters)
+        own = np.stack([lines, starts - characters.offsets[lines], widths])[:, keys >> 1 == buckets.to_numpy()[lines]]
+        whole, rests = texts.to_pylist(), [[] for _ in texts]
+        for line, start, width in own.T.tolist():
+            rests[line].append(whole[line][:start] + whole[line][start + width :])
+        return [pa.array(rests, pa.list_(pa.string()))]
 
     def matcher(self, texts: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A test of which pairs of the lines match."""
@@ -98,6 +120,14 @@ class Tolerance:
         return match
 
 
+class _RestTolerance(Tolerance):
+    """What is left of two matching lines without a common part may hold all their edits, however short it is."""
+
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        """Always the most."""
+        return np.full(len(lengths), self.max_edits)
+
+
 DEFAULT_TOLERANCE = Tolerance()
 
 
@@ -123,7 +153,44 @@ def _postings(lines: DataFrame) -> DataFrame:
     return derive(keyed, bucket="shiftright(key, 1)", resident="key & 1 = 1").drop("keys", "key")
 
 
-def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _common_start(text: str) -> str:
+    """The number of characters with which all texts of a group begin alike, as the first and the last one do."""
+    alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (one, other) -> one <=> other)"
+    return f"least(int(array_position(array_append({alike}, false), false)) - 1, min(length({text})))"
+
+
+def _cores(members: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Take the `segment`, and the beginning and end that the whole bucket shares, out of each `text`."""
+    cut = map_texts(members, tolerance.rests, "rests array<string>", _SLICE_BYTES, beside=["segment"])
+    rests = pin_text_results(derive(cut, text="explode(array_distinct(rests))").drop("rests"))
+    lengths = {"shortest": "min(length(text))", "usual": "avg(length(text))"}
+    shared = summarise(rests, ["bucket"], head=_common_start("text"), tail=_common_start("reverse(text)"), **lengths)
+    framed = side_table(derive(shared, tail="least(tail, shortest - head)"), ["bucket"]).join_split(rests, ["node"])
+    core = "substr(text, head + 1, length(text) - head - tail)"
+    return project(framed, *_MEMBER, text=core, usual_length="usual - head - tail")
+
+
+def _split_crowded(members: DataFrame, tolerance: Tolerance, crowded_lines: int) -> DataFrame:
+    """Replace crowded buckets by finer ones, as long as their lines differ in enough characters to be told apart."""
+    settled, pending = [], derive(members, text="item", segment="bucket")
+    for _ in range(_SPLIT_LEVELS):
+        sizes = summarise(pending, ["bucket"], n="count(*)")
+        crowded = side_table(sizes.where(f"n > {crowded_lines}").drop("n"), ["bucket"])
+        if crowded.table.isEmpty():
+            break
+        cores = _cores(crowded.join_split(pending, ["node"], "semi"), tolerance)
+        tolerance = _RestTolerance(tolerance.max_edits)
+        telling = f"usual_length >= {2 * (tolerance.max_edits + 1)}"
+        settled += [crowded.join_split(pending, ["node"], "anti"), cores.where(f"NOT {telling}")]
+
+        outer = derive(cores.where(telling), core="text", outer_bucket="bucket", outer_resident="resident")
+        inner = _postings(pin_text_results(map_texts(outer, tolerance.keys, "keys array<bigint>", _SLICE_BYTES)))
+        nested = {"bucket": "xxhash64(outer_bucket, bucket)", "resident": "outer_resident AND resident"}
+        pending = project(inner, "node", "item", text="core", segment="bucket", **nested)
+    return stack(part.select(*_MEMBER) for part in (*settled, pending))
+
+
+def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance, crowded_lines: int) -> DataFrame:
     """(digest, line_class) for the distinct lines whose class is named after another line."""
     buckets = summarise(_postings(index), ["bucket"], mixed="min(digest.high) != max(digest.high) AND any(resident)")
     shared = side_table(buckets.where("mixed").select("bucket"), ["bucket"])
@@ -132,18 +199,21 @@ def _near_classes(lines: DataFrame, index: DataFrame, tolerance: Tolerance) -> D
     keyed = map_texts(derive(distinct, item="text"), tolerance.keys, "keys array<bigint>", _SLICE_BYTES)
     candidates = pin_text_results(derive(keyed, node="monotonically_increasing_id()"))
 
-    members = shared.join_split(_postings(candidates), ["node"], "semi")
+    members = _split_crowded(shared.join_split(_postings(candidates), ["node"], "semi"), tolerance, crowded_lines)
     links = spanning_links(members, tolerance.matcher, weight="1 + octet_length(item) DIV 1024")
     names = project(candidates, component="node", line_class="digest")
     classes = split_join(connected_components(links), names, ["component"], ["node"])
     return classes.join(candidates.select("node", "digest"), "node").select("digest", "line_class")
 
 
-def line_classes(documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+def line_classes(
+    documents: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE, crowded_lines: int = CROWDED_LINES
+) -> DataFrame:
     """(doc_id, version, line_no, line_class) for every line with a word. Chains of matching lines share a class."""
     lines = _lines(documents)
     index = pin_text_results(map_texts(lines, tolerance.keys, "keys array<bigint>", _SLICE_BYTES))
-    classed = side_table(_near_classes(lines, index, tolerance), ["digest"]).join_split(index, _LINE, "left")
+    renamed = _near_classes(lines, index, tolerance, crowded_lines)
+    classed = side_table(renamed, ["digest"]).join_split(index, _LINE, "left")
     return project(classed, *IDENTITY, "line_no", line_class="coalesce(line_class, digest)")
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from lendgauge.llm.edit_distance import within_edits
-from lendgauge.llm.line_dedup import Tolerance, drop_repeated_lines, remove_repeated_lines
+from lendgauge.llm.line_dedup import Tolerance, drop_repeated_lines, line_classes, remove_repeated_lines
+from lendgauge.llm.queries import line_dedup
 from lendgauge.llm.texts import code_points
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, prose, smallest_reachable, words_of
 
@@ -106,3 +107,26 @@ def test_the_filter_drops_emptied_documents_and_edits_one_of_very_many_lines(spa
 @pytest.mark.background
 def test_empty_table(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.background
+def test_splitting_crowded_buckets_loses_no_match(spark):
+    draws = random.Random(5)
+    templates = ["a common beginning 😀 {}{}", "{} shared middle part {}", "{}{} and an ending"]
+    fillings = [("".join(draws.choices("abcdé", k=draws.randint(0, 9))) for _ in range(2)) for _ in range(45)]
+    originals = [draws.choice(templates).format(*filling) for filling in fillings]
+    lines = sorted({edited(line, draws.randint(0, 4), draws) for line in originals * 3})
+    expected = smallest_reachable(range(len(lines)), lambda a, b: match(lines[a], lines[b], Tolerance()))
+
+    classes = line_classes(corpus(spark, list(enumerate(lines))).coalesce(2), crowded_lines=3)
+    firsts = {}
+    found = {row.doc_id: firsts.setdefault(row.line_class, row.doc_id) for row in sorted(classes.collect())}
+    assert found == expected and 30 < len(firsts) < len(lines) - 30
+
+
+@pytest.mark.background
+def test_query_returns_the_edited_texts_with_what_they_lost(spark, tmp_path):
+    rows = [(1, "the first long line of text\nshort"), (2, "shirt\nthe first long lime of text\nshort"), (3, None)]
+    corpus(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*rows[0], [], 0), (2, "shirt", [1, 2], 2), (3, None, [], 0)]
+    assert sorted(line_dedup(spark, str(tmp_path)).collect()) == expected
