@@ -11,12 +11,13 @@ from lendgauge.llm.language_id import identify_languages, learn_languages
 from lendgauge.llm.line_dedup import remove_repeated_lines
 from lendgauge.llm.lm_scoring import score_texts
 from lendgauge.llm.mixing import Mixture, cyclic_weights
-from lendgauge.llm.packing import cut_pieces, place_pieces
+from lendgauge.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from lendgauge.llm.prefix_trie import prefix_trie
 from lendgauge.llm.quality_rules import apply_quality_rules
 from lendgauge.llm.simhash import near_duplicate_groups
 from lendgauge.llm.vector_search import nearest_vectors, quantise
 from lendgauge.operators.frames import derive, project
+from lendgauge.operators.joins import split_join
 from lendgauge.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -41,9 +42,20 @@ def training_mixture(documents: DataFrame) -> Mixture:
     return Mixture(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIX_VOLUME, max_copies=2)
 
 
+def _checked_pieces(documents: DataFrame) -> DataFrame:
+    return derive(cut_pieces(documents), ids_crc32="crc32(ids)")
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its token ids."""
-    return place_pieces(derive(cut_pieces(documents), ids_crc32="crc32(ids)").drop("ids"))
+    return place_pieces(_checked_pieces(documents).drop("ids"))
+
+
+def training_sequences(documents: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The token ids of the sequences that a stored `packing_manifest` of the documents lays out."""
+    piece = ["doc_id", "piece", "length", "ids_crc32"]
+    distinct = _checked_pieces(documents).select(*piece, "ids").dropDuplicates(piece)
+    return assemble_sequences(split_join(manifest, distinct, piece, ["sequence_id"]))
 
 
 def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from lendgauge.llm.components import connected_components
 from lendgauge.llm.corpus import DOCUMENT_ORDER, IDENTITY, TEXT, VERSION, side_table, with_findings
 from lendgauge.llm.linking import spanning_links
 from lendgauge.llm.texts import map_texts, pin_text_results, split_words
-from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.frames import derive, project, stack, summarise
 from lendgauge.session import pin, spread
 
 SHINGLE_WORDS = 3
@@ -138,3 +138,21 @@ def drop_near_duplicates(
     if surplus.where("stays").count():
         kept = kept.unionByName(judged.where("stays").dropDuplicates(list(IDENTITY)))
     return kept.select("row.*")
+
+
+def drop_near_duplicates_as_delivered(
+    edited: DataFrame, delivered: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Of the edited documents whose `delivered` texts are near duplicates, only those with the lowest id.
+
+    Removing repeated lines leaves of a near copy only what differs, so its edited text no longer gives it away. A
+    document stays if its id is null, was not delivered, or was delivered with texts from several groups.
+    """
+    groups = near_duplicate_groups(delivered, shingle_words, max_distance)
+    named = stack([groups, project(edited, "doc_id", remains="true")]).where("doc_id IS NOT NULL")
+    tests = "any(remains) AND min(component_id) = max(component_id)"
+    members = pin(summarise(named, ["doc_id"], component_id="min(component_id)", known=tests).where("known"))
+    firsts = summarise(members, ["component_id"], first="min(doc_id)", n="count(*)").where("n > 1")
+    surplus = side_table(firsts, ["component_id"]).join_split(members, ["doc_id"]).where("doc_id != first")
+    rows = project(edited, "doc_id", version=VERSION, row="struct(*)")
+    return side_table(surplus.select("doc_id"), ["doc_id"]).join_split(rows, ["version"], "anti").select("row.*")

@@ -1,5 +1,6 @@
 """The stages in sequence, on a corpus with planted junk and copies that are made up for the test."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -46,6 +47,25 @@ def test_every_stage_takes_effect(spark, tmp_path, broadcasts):
     assert sum(row.n_chars for row in mixed) == pytest.approx(1.5 * sum(row.n_chars for row in distinct), rel=0.02)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
+    ids = dict(spark.read.parquet(f"{tmp_path}/out/corpus/sequences").select("sequence_id", "ids").collect())
+    assert sum(map(len, ids.values())) == 4 * sum(row.length for row in packed)
+    assert all(zlib.crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32 for row in packed)
+
+
+def test_near_copies_do_not_survive_as_scraps_and_a_stopped_run_goes_on(spark, tmp_path):
+    lines = [prose(seed, 30) for seed in range(200)]
+    copies = ["\n".join([*lines[:n], f"{lines[n]} afterthought", *lines[n + 1 :]]) for n in range(20)]
+    rows = [*enumerate(["\n".join(lines), *copies]), (99, prose(999, 100_000))]
+    _, scraps, distinct, _, packed = run_on(spark, tmp_path, rows, [])
+    assert (len(scraps), sorted(row.doc_id for row in distinct)) == (22, [0, 99])
+
+    # The run is left as if it had been killed while packing.
+    (tmp_path / "out/corpus/best_fit_packing/_SUCCESS").unlink()
+    before = set(tmp_path.rglob("part-*"))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {file.parent.name for file in set(tmp_path.rglob("part-*")) - before} == {"best_fit_packing", "sequences"}
+    assert resumed.count() == len(packed)
+
 
 def test_empty_tables(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == [[]] * 5
