@@ -1,41 +1,70 @@
-"""From raw documents to packed training sequences: select, deduplicate, mix and pack."""
+"""From raw documents to packed training sequences: select, deduplicate, mix and pack.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. All but the last pass further
+columns through, whatever their names.
+"""
 
 import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.llm.importance import select_by_importance
 from lendgauge.llm.line_dedup import drop_repeated_lines
-from lendgauge.llm.queries import DOCUMENTS, good_labels, packing_manifest, training_mixture
-from lendgauge.llm.simhash import drop_near_duplicates
+from lendgauge.llm.queries import DOCUMENTS, good_labels, packing_manifest, training_mixture, training_sequences
+from lendgauge.llm.simhash import drop_near_duplicates, drop_near_duplicates_as_delivered
+from lendgauge.llm.texts import small_batches
 from lendgauge.operators.frames import derive
 from lendgauge.session import build_session
 from lendgauge.sources.store import Store
-from lendgauge.sources.tables import read_table
+from lendgauge.sources.tables import read_table, table_fingerprint
+
+SEQUENCES = "sequences"
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good."""
+    """Keep the documents that importance resampling draws towards those labelled good.
+
+    Null and wordless texts go. Null ids count as unlabelled, and repeated rows and ties at the cut stay or go together.
+    """
     return select_by_importance(docs, good_labels(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents of which that leaves no word."""
+    """Remove repeated lines, and the documents of which that leaves no word.
+
+    The lowest id keeps a line, null coming last. Null texts stay as they are, and repeated rows get equal results.
+    """
     return derive(drop_repeated_lines(docs), n_chars="bigint(length(text))")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose three-word SimHash fingerprints link within three bits."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep one document of each group whose three-word SimHash fingerprints link within three bits.
+
+    Line dedup has cut near copies down to their differences, so documents are grouped by their texts as delivered and
+    then by their present ones. The lowest id stays, null coming last. Wordless texts form one group, and of repeated
+    rows one stays.
+    """
+    settings = {"shingle_words": 3, "max_distance": 3}
+    distinct = drop_near_duplicates_as_delivered(docs, read_table(spark, sf_dir, DOCUMENTS), **settings)
+    return drop_near_duplicates(distinct, **settings)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice appears twice, under its id."""
+    """Bring the sources to their target weights. A document that is taken twice appears twice, under its id.
+
+    A null source is a source like any other, a null text has no words, and repeated rows are drawn together.
+    """
     return training_mixture(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    Long texts are cut into pieces, a null text is the end token alone, and each repeated row gets places of its own.
+    """
     return packing_manifest(docs)
 
 
@@ -49,11 +78,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each is written as Parquet and read by the next."""
+    """Apply the stages to the documents of a data folder, write the `SEQUENCES`, and return the places of the pieces.
+
+    Each stage is written as Parquet and read by the next. With the same output folder and input files, a stopped run
+    goes on from its first unfinished step.
+    """
     store = Store(spark, output_dir, "corpus")
+    built_on = [table_fingerprint(spark, sf_dir, table) for table in (DOCUMENTS, "labels")]
+
+    def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        record = store.find_json(f"finished/{name}") or {}
+        if record.get("built_on") != built_on or not store.has(name):
+            store.write_json(f"finished/{name}", {})
+            store.write(name, compute())
+            store.write_json(f"finished/{name}", record := {"built_on": built_on, "run": uuid.uuid4().hex})
+        built_on.append(record["run"])
+        return store.read(name)
+
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = store.write(name, stage(spark, docs, sf_dir))
+        last_input, docs = docs, step(name, partial(stage, spark, docs, sf_dir))
+    with small_batches(spark):
+        step(SEQUENCES, partial(training_sequences, last_input, docs))
     return docs
 
 
