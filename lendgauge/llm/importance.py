@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.llm.corpus import IDENTITY, SEED, TEXT, VERSION, uniform, with_findings
-from lendgauge.llm.ngram_ratio import SLICE_BYTES, fit_ratio
+from lendgauge.llm.ngram_ratio import SLICE_BYTES, NgramRatio, fit_ratio
 from lendgauge.llm.texts import map_texts, pin_text_results
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.ordering import cumulative_counts
@@ -59,10 +59,10 @@ def _kth_highest(keys: DataFrame, k: int) -> float | None:
 def _resample(documents: DataFrame, labels: DataFrame, size: int | None, max_labels: int, seed: int) -> DataFrame:
     texts = project(documents, "doc_id", version=VERSION, text=TEXT)
     labelled = texts.join(F.broadcast(_label_sample(labels, max_labels)), "doc_id", "left")
-    ratio = documents.sparkSession.sparkContext.broadcast(fit_ratio(labelled))
+    ratio = documents.sparkSession.sparkContext.broadcast(tuple(fit_ratio(labelled)))
 
     def log_ratios(part: pa.Array, good: pa.Array) -> list[pa.Array]:
-        return [ratio.value.per_token(part, good)]
+        return [NgramRatio(*ratio.value).per_token(part, good)]
 
     compared = map_texts(labelled, log_ratios, "log_ratio double", SLICE_BYTES, beside=["good"])
     weighted = derive(compared, log_weight=f"{PASSAGE_TOKENS} * log_ratio").drop("log_ratio")

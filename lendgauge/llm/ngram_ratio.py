@@ -6,7 +6,7 @@ or it avoids it altogether, as good text avoids insults; documents labelled bad
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -94,24 +94,31 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     release_memory()
 
 
-class NgramRatio:
+class NgramRatio(NamedTuple):
     """The counts of a corpus, one row of `Counts` per bucket. Their size is fixed, 17 MB, whatever the corpus."""
 
-    def __init__(self, counts: np.ndarray):
-        self._counts = counts
+    counts: np.ndarray
+    target_share: float
+    good_share: float
+    bad_evidence: float
+    total_masses: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Self:
+        """Add the figures that follow from all counts together."""
         totals = Counts(*counts.sum(0, np.float64).tolist())
-        self._target_share = totals.target / max(totals.raw, 1)
-        self._good_share = totals.good / max(totals.good + totals.bad, 1)
-        self._bad_evidence = np.log((totals.good + totals.bad + 1) / (totals.bad + 1))
+        shares = totals.target / max(totals.raw, 1), totals.good / max(totals.good + totals.bad, 1)
+        ratio = cls(counts, *shares, np.log((totals.good + totals.bad + 1) / (totals.bad + 1)), np.zeros(2))
         parts = np.array_split(np.arange(_BUCKETS), 64)
-        self._total_masses = sum(self._masses(part, Counts(*counts[part].T)).sum(1, np.float64) for part in parts)
+        masses = (ratio._masses(part, Counts(*counts[part].T)).sum(1, np.float64) for part in parts)
+        return ratio._replace(total_masses=sum(masses))
 
     def _masses(self, buckets: np.ndarray, counts: Counts) -> np.ndarray:
         """What the buckets weigh in the target model and in the raw one. Divided by their totals, both sum to one."""
-        masses = np.stack([counts.target, counts.raw * self._target_share]) + _SMOOTHING
-        scarce = counts.good < _USED_RATE * self._good_share * (counts.good + counts.bad)
+        masses = np.stack([counts.target, counts.raw * self.target_share]) + _SMOOTHING
+        scarce = counts.good < _USED_RATE * self.good_share * (counts.good + counts.bad)
         suspect = np.flatnonzero(scarce & (buckets < _WORD_BUCKETS))
-        evidence = counts.bad[suspect] * self._bad_evidence + counts.good[suspect] * np.log(_STRAY_RATE)
+        evidence = counts.bad[suspect] * self.bad_evidence + counts.good[suspect] * np.log(_STRAY_RATE)
         is_used = np.exp(-np.logaddexp(0, _AVOIDANCE_LOG_ODDS + evidence))
         masses[0, suspect] = np.maximum(is_used * masses[0, suspect], _LOWEST_RATIO * masses[1, suspect])
         return masses
@@ -119,10 +126,10 @@ class NgramRatio:
     def per_token(self, texts: pa.Array, good: pa.Array) -> pa.Array:
         """The log ratio per token of counted texts, each under the models of all others; null without tokens."""
         buckets, own, n_tokens = _bags(texts, good)
-        counts = np.ascontiguousarray(self._counts.take(buckets.values, axis=0).T)
+        counts = np.ascontiguousarray(self.counts.take(buckets.values, axis=0).T)
         of_all = self._masses(buckets.values, Counts(*counts))
         of_others = self._masses(buckets.values, Counts(*np.maximum(counts - np.array(own, np.float32), 0)))
-        totals = self._total_masses[:, None] + [buckets.sums(change) for change in of_others - of_all]
+        totals = self.total_masses[:, None] + [buckets.sums(change) for change in of_others - of_all]
         sums = buckets.sums(own.raw * np.log(of_others[0] / of_others[1]))
         sums -= buckets.sums(own.raw) * np.log(totals[0] / totals[1])
         return pa.array(sums / np.maximum(n_tokens, 1), mask=n_tokens == 0)
@@ -138,4 +145,4 @@ def fit_ratio(texts: DataFrame) -> NgramRatio:
         for batch in derive(sums, bucket="int(bucket)").toArrow().to_batches():
             counts[batch["bucket"].to_numpy()] = np.column_stack([batch[name] for name in Counts._fields])
     release_memory()
-    return NgramRatio(counts)
+    return NgramRatio.of(counts)

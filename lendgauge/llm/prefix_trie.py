@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.llm.corpus import TEXT, broadcast_limit, side_table
-from lendgauge.llm.count_min import sketch_keys
+from lendgauge.llm.count_min import CountMin, sketch_keys
 from lendgauge.operators.frames import derive, project, stack, summarise
 from lendgauge.operators.ordering import SLICE, running_totals, slice_by_range
 from lendgauge.session import pin
@@ -61,11 +61,12 @@ def _prefixes(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
 def _screen(prefixes: DataFrame) -> DataFrame:
     """Add whether the sketch proves the prefix `unique`, and whether it proves that of its parent, `in_tail`."""
     spark = prefixes.sparkSession
-    sketch = spark.sparkContext.broadcast(sketch_keys(project(prefixes, key="digest.high"), broadcast_limit(spark)))
+    sketch = sketch_keys(project(prefixes, key="digest.high"), broadcast_limit(spark))
+    shared = spark.sparkContext.broadcast(tuple(sketch))
 
     @F.arrow_udf("boolean")
     def proven(keys: pa.Array) -> pa.Array:
-        return pa.array(sketch.value.estimates(keys.to_numpy()) == 1)
+        return pa.array(CountMin(*shared.value).estimates(keys.to_numpy()) == 1)
 
     in_tail = (F.col("depth") > 0) & proven("parent.high")
     return prefixes.withColumns({"in_tail": in_tail, "unique": in_tail | proven("digest.high")})
