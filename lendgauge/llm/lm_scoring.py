@@ -1,8 +1,9 @@
 """Scoring texts with a neural language model over an open vocabulary.
 
-The log-bilinear model predicts *symbols*. The commonest words are symbols of their own. Any other word is predicted as
-its shape, that is its first and last character, and then among the words of that shape by its add-one count in the
-training texts. Probabilities thus sum to one over all training words and one unknown word per shape.
+The log-bilinear model predicts *symbols*. Words that occur often enough to learn vectors from are symbols of their own,
+so the vocabulary grows with the corpus. Any other word is predicted as its shape, that is its first and last character,
+and then among the words of that shape by its add-one count in the training texts. Probabilities thus sum to one over
+all training words and one unknown word per shape.
 """
 
 import math
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendgauge.functions.syntax import one_of
 from lendgauge.llm.arrays import Ragged, add_up, offsets_of, runs_within
@@ -22,18 +24,22 @@ from lendgauge.llm.texts import Words, map_texts, pin_text_results, split_words,
 from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.joins import split_join
 
-# The model remembers a normaliser for every pair of symbols, which takes 64 MB at this bound.
-MOST_SYMBOLS = 4096
-
 # At most this many words of at most this many bytes are broadcast with their counts. All others are joined.
 BROADCAST_WORDS = 2**19
 _BROADCAST_WORD_BYTES = 48
 
+# The model is broadcast. At the default width a symbol takes 136 bytes: 9 MB by default, 72 MB at the bound.
+DEFAULT_SYMBOLS = 2**16
+MOST_SYMBOLS = BROADCAST_WORDS
+MOST_SHAPES = 512
+MIN_COUNT = 5
+
 DEFAULT_TRAINING = Training()
 
 _SLICE_BYTES = 2**22
 _SYMBOLS_AT_ONCE = 2**19
 _END_TOKEN = ""
+_IS_SHORT_WORD = f"octet_length(token) BETWEEN 1 AND {_BROADCAST_WORD_BYTES}"
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -87,8 +93,7 @@ _ENCODED = "n_tokens bigint, n_known bigint, log_counts double, log_masses doubl
 
 def _commonest(counts: DataFrame) -> pa.Table:
     """The end token, then by falling count as many whole bands of counts as `BROADCAST_WORDS` allows."""
-    short = counts.where(f"octet_length(token) BETWEEN 1 AND {_BROADCAST_WORD_BYTES}")
-    banded = derive(short, band="floor(16 * log2(n))")
+    banded = derive(counts.where(_IS_SHORT_WORD), band="floor(16 * log2(n))")
     bands = summarise(banded, ["band"], words="count(*)").toArrow().sort_by([("band", "descending")])
     fitting = bands["band"].filter(bands["words"].to_numpy().cumsum() <= BROADCAST_WORDS).to_pylist()
     words = banded.where(one_of("band", fitting)).select("token", "n")
@@ -97,11 +102,21 @@ def _commonest(counts: DataFrame) -> pa.Table:
     return listed.sort_by([("is_word", "ascending"), ("n", "descending"), ("token", "ascending")])
 
 
-def _lexicon(counts: DataFrame, total_mass: int, symbols: int) -> _Lexicon:
+def _words_beyond(counts: DataFrame, own: pa.Table) -> DataFrame:
+    """The words that are not in `own`, which is a start of `_commonest` and thus told by its last row."""
+    words = counts.where(counts["token"] != _END_TOKEN)
+    (last,) = own[-1:].to_pylist()
+    if last["token"] == _END_TOKEN:
+        return words
+    later = (words["n"] < last["n"]) | ((words["n"] == last["n"]) & (words["token"] > last["token"]))
+    return words.where(later | ~F.expr(_IS_SHORT_WORD))
+
+
+def _lexicon(counts: DataFrame, total_mass: int, symbols: int, min_count: int) -> _Lexicon:
     listed = _commonest(counts)
-    own = listed[: symbols // 2]
-    shaped = derive(counts, shape="concat(left(token, 1), right(token, 1))")
-    others = shaped.where(f"NOT {one_of('token', own['token'].to_pylist())}")
+    frequent = np.count_nonzero(listed["n"].to_numpy()[1:] >= min_count)
+    own = listed[: min(1 + frequent, max(symbols // 2, symbols - MOST_SHAPES))]
+    others = derive(_words_beyond(counts, own), shape="concat(left(token, 1), right(token, 1))")
     masses = summarise(others, ["shape"], mass="sum(n + 1) + 1")
     shapes = masses.orderBy(masses["mass"].desc(), "shape").limit(symbols - len(own) - 1).toArrow()
 
@@ -113,15 +128,14 @@ def _lexicon(counts: DataFrame, total_mass: int, symbols: int) -> _Lexicon:
 
 def _score_symbols(rows: DataFrame, model: LogBilinear) -> DataFrame:
     """Replace `symbols` by their log10 probability, `symbol_score`."""
-    weights = model.weights
+    shared = rows.sparkSession.sparkContext.broadcast((model.weights, model.bounds))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = LogBilinear(weights)
-        normalisers = scorer.unknown_normalisers()
+        scorer = LogBilinear(*shared.value)
         for batch in batches:
             for run in runs_within(batch["n_tokens"].to_numpy(), _SYMBOLS_AT_ONCE):
                 texts = Ragged.from_bytes(batch["symbols"][run], SYMBOL_TYPE)
-                scores = texts.sums(scorer.log_probabilities(texts.values, normalisers)) / math.log(10)
+                scores = texts.sums(scorer.log_probabilities(texts.values)) / math.log(10)
                 yield batch[run].drop_columns("symbols").append_column("symbol_score", pa.array(scores))
 
     return rows.mapInArrow(on_partition, derive(rows.drop("symbols"), symbol_score="double(NULL)").schema)
@@ -139,7 +153,11 @@ def _add_rare_counts(rows: DataFrame, encoded: DataFrame, counts: DataFrame) ->
 
 
 def score_texts(
-    documents: DataFrame, held_out: str = "false", symbols: int = 1024, training: Training = DEFAULT_TRAINING
+    documents: DataFrame,
+    held_out: str = "false",
+    symbols: int = DEFAULT_SYMBOLS,
+    training: Training = DEFAULT_TRAINING,
+    min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Learn from all rows for which the SQL condition `held_out` is not true, and score every row's whole text.
 
@@ -148,6 +166,9 @@ def score_texts(
     unigram model) and score (under the neural model). Without training rows every token is unknown and base_score is 0.
     Repeated rows each count and each come back, as do null ids; equally common words are ranked by spelling. Other
     columns are ignored, and an empty table gives an empty one.
+
+    Words that occur `min_count` times get vectors of their own, the commonest first, while the model has no more than
+    `symbols` symbols.
     """
     if not 2 <= symbols <= MOST_SYMBOLS:
         raise ValueError(f"symbols must be 2 to {MOST_SYMBOLS}.")
@@ -157,12 +178,12 @@ def score_texts(
     train_tokens, distinct = summarise(counts, tokens="coalesce(sum(n), 0)", distinct="count(*)").first()
     total_mass = train_tokens + distinct + 1
 
-    lexicon = _lexicon(counts, total_mass, symbols)
+    lexicon = _lexicon(counts, total_mass, symbols, min_count)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(lexicon))
     encoded = map_texts(texts, lambda part: _Lexicon(*shared.value).encode(part), _ENCODED, _SLICE_BYTES)
     encoded = pin_text_results(derive(encoded, row_id="monotonically_increasing_id()"))
 
-    model = training.fit(encoded.where("NOT held_out"), train_tokens, np.log(lexicon.masses / total_mass))
+    model = training.fit(encoded.where("NOT held_out"), train_tokens, lexicon.masses / lexicon.masses.sum())
     return project(
         _add_rare_counts(_score_symbols(encoded.drop("rare"), model), encoded, counts),
         "doc_id",

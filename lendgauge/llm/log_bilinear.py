@@ -1,43 +1,90 @@
-"""A log-bilinear trigram model over a fixed set of symbols, trained by noise-contrastive estimation.
+"""A class-factored log-bilinear trigram model, trained by noise-contrastive estimation.
 
-The vectors of the two previous symbols are mapped linearly to a prediction, and a symbol's score is the inner product
-of its target vector with that prediction (Mnih and Teh 2012). The prediction's last coordinate is always 1, which
-makes the last coordinate of a target vector its bias. Texts are arrays of symbols that end with `END`.
+The vectors of the two previous symbols are mapped linearly to a prediction, and a score is the inner product of a target
+vector with that prediction (Mnih and Teh 2012). The prediction's last coordinate is always 1, which makes the last
+coordinate of a target vector its bias. One softmax picks a class and a second one a symbol of that class (Baltescu and
+Blunsom 2015), so an exact probability costs about the square root of the number of symbols. Texts are arrays of symbols
+that end with `END`.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendgauge.functions.syntax import array_of
-from lendgauge.llm.arrays import Ragged
+from lendgauge.llm.arrays import Ragged, run_offsets
 from lendgauge.llm.corpus import SEED
+from lendgauge.llm.texts import release_memory
 from lendgauge.operators.frames import project, summarise
 
 END = 0
-SYMBOL_TYPE = "<u2"
+SYMBOL_TYPE = "<i4"
 
 _SCORES_AT_ONCE = 2**17
+_TOKENS_AT_ONCE = 2**16
 _WAVE_GROWTH = 8
 
 
 def _trigrams(symbols: np.ndarray) -> np.ndarray:
     """One row per symbol: the two before it in its text, padded with `END`, and the symbol itself."""
-    padded = np.concatenate([[END, END], symbols])
+    padded = np.pad(symbols, (2, 0), constant_values=END)
     return np.column_stack([np.where(padded[1:-1] == END, END, padded[:-2]), padded[1:-1], symbols])
 
 
+def class_bounds(probabilities: np.ndarray) -> np.ndarray:
+    """Where each class of consecutive symbols starts, followed by where the last one ends.
+
+    Classes have about equal sums of root probabilities, so common symbols lie in small classes that are cheap to score.
+    """
+    roots = np.sqrt(probabilities)
+    return run_offsets(((roots.cumsum() - roots) / roots.sum() * math.ceil(math.sqrt(len(roots)))).astype(int))
+
+
+def _log_softmax(predictions: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Per prediction, the natural log of the chosen target's probability among all `targets`."""
+    logs = np.empty(len(chosen))
+    step = max(_SCORES_AT_ONCE // len(targets), 1)
+    for start in range(0, len(chosen), step):
+        block = slice(start, start + step)
+        scores = targets @ predictions[block].T
+        scores -= scores.max(0)
+        logs[block] = scores[chosen[block], np.arange(scores.shape[1])]
+        logs[block] -= np.log(np.exp(scores, out=scores).sum(0))
+    return logs
+
+
+def _contrast(predictions: np.ndarray, targets: np.ndarray, log_noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients, by prediction and by target, of telling each prediction's target from the others of its group."""
+    log_odds = predictions @ targets.mT - log_noise[..., None, :]
+    errors = 0.5 * np.tanh(0.5 * log_odds) + (0.5 - np.eye(log_odds.shape[-1], dtype=log_odds.dtype))
+    return errors @ targets, errors.mT @ predictions
+
+
 class LogBilinear:
-    """A view of one matrix of weights: context vectors, target vectors and the two position matrices."""
+    """A view of one matrix of weights: the symbols' context and target vectors, class vectors, and position matrices.
 
-    def __init__(self, weights: np.ndarray):
+    The symbols of class c are those from `bounds[c]` up to `bounds[c + 1]`.
+    """
+
+    def __init__(self, weights: np.ndarray, bounds: np.ndarray):
         self.weights = weights
+        self.bounds = bounds
+        self.classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint16), np.diff(bounds))
         self._width = weights.shape[1]
-        self._symbols = len(weights) // 2 - self._width
-        self._contexts, self._targets, self._positions = np.split(weights, [self._symbols, 2 * self._symbols])
+        self._starts = np.cumsum([bounds[-1], bounds[-1], len(bounds) - 1])
+        self._contexts, self._targets, self._class_targets, self._positions = np.split(weights, self._starts)
+
+    def by_class(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each class that occurs, with the places of its symbols."""
+        classes = self.classes[symbols]
+        order = np.argsort(classes, kind="stable")
+        for start, stop in pairwise(run_offsets(classes[order])):
+            yield int(classes[order[start]]), order[start:stop]
 
     def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self._contexts.take(histories, axis=0).reshape(len(histories), 2 * self._width)
@@ -45,48 +92,54 @@ class LogBilinear:
         predictions[:, -1] = 1
         return inputs, predictions
 
-    def gradient(self, groups: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss of telling each trigram's last symbol from noise.
+    def gradient(
+        self, squares: np.ndarray, symbol_noise: np.ndarray, class_noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of weights that a batch touches, and their gradient of the loss of telling its symbols from noise.
 
-        `groups` holds equally large random groups of trigrams. The other last symbols of a group are draws from the
-        unigram distribution, so they serve as the noise; `log_noise` is the log of each symbol's expected draws.
+        `squares` holds square grids of trigrams, each line of which ends in random symbols of one random class. The
+        rest of a trigram's line is thus noise for its symbol, and the rest of its column noise for its class.
+        `symbol_noise` and `class_noise` are the logs of the expected numbers of such draws.
         """
-        count, size, _ = groups.shape
-        trigrams = groups.reshape(-1, 3)
+        trigrams, symbols = squares.reshape(-1, 3), squares[..., 2]
+        classes = self.classes[symbols].swapaxes(1, 2)
         inputs, predictions = self._predict(trigrams[:, :2])
-        predictions = predictions.reshape(count, size, self._width)
-        targets = self._targets.take(groups[..., 2], axis=0)
-        log_odds = predictions @ targets.mT - log_noise[groups[:, None, :, 2]]
-        errors = 0.5 * np.tanh(0.5 * log_odds) + (0.5 - np.eye(size, dtype=self.weights.dtype))
-
-        by_prediction = (errors @ targets).reshape(-1, self._width)
+        predictions = predictions.reshape(*symbols.shape, self._width)
+        along, by_target = _contrast(predictions, self._targets.take(symbols, axis=0), symbol_noise[symbols])
+        down, by_class = _contrast(
+            predictions.swapaxes(1, 2), self._class_targets.take(classes, axis=0), class_noise[classes]
+        )
+        by_prediction = (along + down.swapaxes(1, 2)).reshape(-1, self._width)
         by_prediction[:, -1] = 0
-        by_row = np.hstack([by_prediction @ self._positions.T, (errors.mT @ predictions).reshape(-1, self._width)])
-        cells = ((trigrams + [0, 0, self._symbols]) * self._width)[..., None] + np.arange(self._width)
-        gradient = np.bincount(cells.ravel(), by_row.ravel(), self.weights.size).reshape(self.weights.shape)
-        gradient[2 * self._symbols :] = inputs.T @ by_prediction
-        return gradient.astype(self.weights.dtype)
-
-    def unknown_normalisers(self) -> np.ndarray:
-        """A table in which `log_probabilities` remembers the normaliser of each history."""
-        return np.full(self._symbols**2, np.nan, np.float32)
 
-    def log_probabilities(self, symbols: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
-        """The natural log of each symbol's probability, normalised exactly over all symbols."""
-        trigrams = _trigrams(symbols)
-        histories = trigrams[:, 0] * self._symbols + trigrams[:, 1]
-        new = np.unique(histories[np.isnan(normalisers[histories])])
-        for block in np.array_split(new, len(new) * self._symbols // _SCORES_AT_ONCE + 1):
-            scores = self._predict(np.column_stack(np.divmod(block, self._symbols)))[1] @ self._targets.T
-            highest = scores.max(1)
-            scores -= highest[:, None]
-            normalisers[block] = highest + np.log(np.exp(scores, out=scores).sum(1))
-
-        scores = [
-            np.einsum("nd,nd->n", self._predict(block[:, :2])[1], self._targets.take(block[:, 2], axis=0))
-            for block in np.array_split(trigrams, len(trigrams) * self._width // _SCORES_AT_ONCE + 1)
+        parts = [
+            (trigrams[:, :2], by_prediction @ self._positions.T),
+            (self._starts[0] + symbols, by_target),
+            (self._starts[1] + classes, by_class),
+            (np.arange(self._starts[2], len(self.weights)), inputs.T @ by_prediction),
         ]
-        return np.concatenate(scores) - normalisers[histories]
+        rows, slopes = (np.concatenate(arrays, axis=None) for arrays in zip(*parts, strict=True))
+        touched, places = np.unique(rows, return_inverse=True)
+        cells = (places * self._width)[:, None] + np.arange(self._width)
+        return touched, np.bincount(cells.ravel(), slopes).reshape(-1, self._width).astype(self.weights.dtype)
+
+    def _log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
+        predictions, symbols = self._predict(trigrams[:, :2])[1], trigrams[:, 2]
+        logs = _log_softmax(predictions, self._class_targets, self.classes[symbols])
+        for number, places in self.by_class(symbols):
+            start, stop = self.bounds[number : number + 2]
+            logs[places] += _log_softmax(predictions[places], self._targets[start:stop], symbols[places] - start)
+        return logs
+
+    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
+        """The natural log of each symbol's probability, normalised exactly over all symbols."""
+        blocks = np.array_split(_trigrams(symbols), len(symbols) // _TOKENS_AT_ONCE + 1)
+        return np.concatenate([self._log_probabilities(block) for block in blocks])
+
+
+def _in_groups(items: np.ndarray, size: int) -> np.ndarray:
+    """Groups of `size` consecutive items. The last is filled up from the first items."""
+    return np.resize(items, (-(-len(items) // size), size))
 
 
 @dataclass(frozen=True)
@@ -94,62 +147,83 @@ class Training:
     """Adagrad on random shards of about `shard_tokens` tokens, whose results Spark averages.
 
     Shards are taken in waves, each eight times as wide as the last and started from its average. Every shard is used
-    once, so all text is learnt from in a number of jobs that is logarithmic in its size.
+    once, so all text is learnt from in a number of jobs that is logarithmic in its size. A step updates only the
+    vectors of its batch, and a vector is averaged over the shards that met it, by their numbers of steps with it.
     """
 
     width: int = 16
     noise_samples: int = 15
     batch_tokens: int = 2048
     learning_rate: float = 0.15
-    shard_tokens: int = 2**19
+    shard_tokens: int = 2**22
     epochs: int = 1
     seed: int = SEED
 
-    def _initial_state(self, log_unigram: np.ndarray) -> np.ndarray:
-        """Weights that are close to the unigram model, stacked on Adagrad's sums of squares."""
-        symbols = len(log_unigram)
-        weights = np.random.default_rng(self.seed).normal(0, 0.1, (2 * (symbols + self.width), self.width))
-        weights[symbols : 2 * symbols, -1] = log_unigram
-        return np.stack([weights, np.ones_like(weights)]).astype(np.float32)
-
-    def _batches(self, trigrams: np.ndarray, shard: int) -> Iterator[np.ndarray]:
-        random = np.random.default_rng([self.seed, shard])
+    def _initial_state(self, unigram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Weights that are close to the unigram model, each row followed by Adagrad's sum of its mean squares."""
+        of_class = np.add.reduceat(unigram, bounds[:-1])
+        biases = np.log(np.append(unigram / np.repeat(of_class, np.diff(bounds)), of_class))
+        shape = (len(unigram) + len(biases) + 2 * self.width, self.width + 1)
+        state = 0.1 * np.random.default_rng(self.seed).standard_normal(shape, np.float32)
+        state[len(unigram) : -2 * self.width, -2] = biases
+        state[:, -1] = 1
+        return state
+
+    def _squares(self, model: LogBilinear, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The places of all symbols, laid out at random in the grids that `LogBilinear.gradient` takes."""
         size = self.noise_samples + 1
+        shuffled = (random.permutation(places.astype(np.int32)) for _, places in model.by_class(symbols))
+        lines = np.concatenate([_in_groups(places, size) for places in shuffled])
+        return lines[_in_groups(random.permutation(len(lines)), size)]
+
+    def _log_noise(self, model: LogBilinear, drawn: np.ndarray) -> list[np.ndarray]:
+        """The logs of the expected noise draws of each symbol within its class, and of each class."""
+        counts = np.bincount(drawn.ravel(), minlength=len(model.classes))
+        of_class = np.add.reduceat(counts, model.bounds[:-1]).clip(1)
+        shares = counts.clip(1) / of_class[model.classes], of_class / drawn.size
+        return [np.log(self.noise_samples * share, dtype=np.float32) for share in shares]
+
+    def _train_shard(self, state: np.ndarray, bounds: np.ndarray, shard: pa.Table) -> pa.Table:
+        trigrams = _trigrams(Ragged.from_bytes(shard["symbols"].combine_chunks().sort(), SYMBOL_TYPE).values)
+        release_memory()
+        model, history = LogBilinear(state[:, :-1].copy(), bounds), state[:, -1].copy()
+        steps = np.zeros(len(state), np.int64)
+        random = np.random.default_rng([self.seed, shard["shard"][0].as_py()])
         for _ in range(self.epochs):
-            groups = np.resize(random.permutation(len(trigrams)), (-(-len(trigrams) // size), size))
-            for batch in np.array_split(groups, -(-groups.size // max(self.batch_tokens, size))):
-                yield trigrams.take(batch, axis=0)
-
-    def _train_shard(self, state: np.ndarray, shard: pa.Table) -> pa.Table:
-        symbols = Ragged.from_bytes(shard["symbols"].combine_chunks().sort(), SYMBOL_TYPE).values
-        state = state.copy()
-        weights, squares = state
-        model = LogBilinear(weights)
-        log_noise = np.log(np.bincount(symbols).clip(1) * self.noise_samples / len(symbols), dtype=np.float32)
-        for groups in self._batches(_trigrams(symbols), shard["shard"][0].as_py()):
-            gradient = model.gradient(groups, log_noise)
-            squares += gradient * gradient
-            weights -= self.learning_rate * gradient / np.sqrt(squares)
-
-        rows = np.arange(state.size // self.width + 1)
-        vectors = pa.ListArray.from_arrays(rows * self.width, state.ravel())
-        return pa.table({"row": rows[:-1], "vector": vectors, "tokens": np.full(len(vectors), len(symbols))})
-
-    def _wave(self, state: np.ndarray, texts: DataFrame) -> np.ndarray:
+            squares = self._squares(model, trigrams[:, 2], random)
+            noise = self._log_noise(model, trigrams[squares, 2])
+            for batch in np.array_split(squares, min(-(-squares.size // self.batch_tokens), len(squares))):
+                rows, gradient = model.gradient(trigrams.take(batch, axis=0), *noise)
+                history[rows] += np.einsum("nd,nd->n", gradient, gradient) / self.width
+                model.weights[rows] -= gradient * (self.learning_rate / np.sqrt(history[rows]))[:, None]
+                steps[rows] += 1
+
+        rows = np.flatnonzero(steps)
+        learnt = np.column_stack([model.weights[rows], history[rows]])
+        vectors = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * learnt.shape[1], learnt.ravel())
+        return pa.table({"row": rows, "vector": vectors, "steps": steps[rows]})
+
+    def _wave(self, state: np.ndarray, bounds: np.ndarray, texts: DataFrame) -> np.ndarray:
+        shared = texts.sparkSession.sparkContext.broadcast(state)
         trained = texts.groupBy("shard").applyInArrow(
-            lambda shard: self._train_shard(state, shard), "row bigint, vector array<float>, tokens bigint"
+            lambda shard: self._train_shard(shared.value, bounds, shard), "row bigint, vector array<float>, steps bigint"
         )
-        average = array_of(f"float(sum(double(vector[{i}]) * tokens) / sum(tokens))" for i in range(self.width))
-        vectors = summarise(trained, ["row"], vector=average).toArrow().sort_by("row")["vector"].combine_chunks()
-        return vectors.flatten().to_numpy().reshape(state.shape) if len(vectors) else state
+        average = array_of(f"float(sum(double(vector[{i}]) * steps) / sum(steps))" for i in range(state.shape[1]))
+        learnt = summarise(trained, ["row"], vector=average).toArrow()
+        shared.destroy()
+        state = state.copy()
+        vectors = learnt["vector"].combine_chunks().flatten().to_numpy()
+        state[learnt["row"].to_numpy()] = vectors.reshape(-1, state.shape[1])
+        return state
 
-    def fit(self, texts: DataFrame, tokens: int, log_unigram: np.ndarray) -> LogBilinear:
+    def fit(self, texts: DataFrame, tokens: int, unigram: np.ndarray) -> LogBilinear:
         """Learn from rows (row_id, symbols) that hold `tokens` symbols in all. Every copy of a text counts."""
         shards = -(-tokens // self.shard_tokens)
         sharded = project(texts, "symbols", shard=f"pmod(xxhash64(row_id), {shards})")
-        state = self._initial_state(log_unigram)
+        bounds = class_bounds(unigram)
+        state = self._initial_state(unigram, bounds)
         wave = range(1)
         while wave.start < shards:
-            state = self._wave(state, sharded.where(f"shard >= {wave.start} AND shard < {wave.stop}"))
+            state = self._wave(state, bounds, sharded.where(f"shard >= {wave.start} AND shard < {wave.stop}"))
             wave = range(wave.stop, wave.stop + _WAVE_GROWTH * len(wave))
-        return LogBilinear(state[0])
+        return LogBilinear(state[:, :-1].copy(), bounds)

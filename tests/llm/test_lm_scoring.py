@@ -11,13 +11,25 @@ import pytest
 
 from lendgauge.llm.definitions import UNIGRAM_SCORES
 from lendgauge.llm.lm_scoring import score_texts
-from lendgauge.llm.log_bilinear import LogBilinear, Training
+from lendgauge.llm.log_bilinear import LogBilinear, Training, class_bounds
 from lendgauge.llm.queries import lm_scores
 from tests.llm.support import ODD_ROWS, corpus, prose, words_of
 
 
-def random_model(symbols=7, width=3):
-    return LogBilinear(np.random.default_rng(1).normal(0, 0.5, (2 * (symbols + width), width)))
+def random_model():
+    """Seven symbols in three classes, with vectors of width three."""
+    return LogBilinear(np.random.default_rng(1).normal(0, 0.5, (7 + 7 + 3 + 6, 3)), np.array([0, 1, 3, 7]))
+
+
+class Watched:
+    """Training that keeps the model it has fitted."""
+
+    def __init__(self, **settings):
+        self._training = Training(**settings)
+
+    def fit(self, *arguments):
+        self.model = self._training.fit(*arguments)
+        return self.model
 
 
 def assert_base_scores(found, documents, is_held_out):
@@ -32,27 +44,41 @@ def assert_base_scores(found, documents, is_held_out):
 
 def test_gradient_is_that_of_the_contrastive_loss():
     model, random = random_model(), np.random.default_rng(2)
-    groups, log_noise = random.integers(0, 7, (2, 4, 3)), random.normal(size=7)
+    squares, symbol_noise, class_noise = random.integers(0, 6, (2, 3, 3, 3)), random.normal(size=7), random.normal(size=3)
 
     def loss(weights):
         total = 0
-        for group in groups:
-            for own, (far, near, _) in enumerate(group):
-                prediction = np.append((np.append(weights[far], weights[near]) @ weights[14:])[:-1], 1)
-                log_odds = weights[7 + group[:, 2]] @ prediction - log_noise[group[:, 2]]
-                total += np.logaddexp(0, log_odds).sum() - log_odds[own]
+        for number, line, column in np.ndindex(2, 3, 3):
+            far, near, _ = squares[number, line, column]
+            prediction = np.append((np.append(weights[far], weights[near]) @ weights[17:])[:-1], 1)
+            symbols, classes = squares[number, line, :, 2], model.classes[squares[number, :, column, 2]]
+            symbol_odds = weights[7 + symbols] @ prediction - symbol_noise[symbols]
+            class_odds = weights[14 + classes] @ prediction - class_noise[classes]
+            total += np.logaddexp(0, [symbol_odds, class_odds]).sum() - symbol_odds[column] - class_odds[line]
         return total
 
     nudges = 1e-6 * np.eye(model.weights.size).reshape(-1, *model.weights.shape)
     slopes = [(loss(model.weights + nudge) - loss(model.weights - nudge)) / 2e-6 for nudge in nudges]
-    assert model.gradient(groups, log_noise).ravel() == pytest.approx(slopes, abs=1e-5)
+    rows, by_row = model.gradient(squares, symbol_noise, class_noise)
+    gradient = np.zeros_like(model.weights)
+    gradient[rows] = by_row
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-5)
+    assert not {6, 7 + 6} & set(rows)
+
+
+def test_classes_keep_the_cost_of_a_large_vocabulary_near_its_square_root():
+    zipf = 1 / np.arange(1, 250_001)
+    bounds = class_bounds(zipf)
+    sizes = np.diff(bounds)
+    assert (bounds[0], bounds[-1]) == (0, len(zipf)) and sizes.min() > 0
+    assert len(sizes) + np.average(np.repeat(sizes, sizes), weights=zipf) < 2 * math.sqrt(len(zipf))
 
 
 def test_probabilities_after_any_history_sum_to_one():
     model = random_model()
     for history in ([], [3], [5, 2]):
         texts = (np.array([*history, last]) for last in range(7))
-        total = sum(math.exp(model.log_probabilities(text, model.unknown_normalisers())[-1]) for text in texts)
+        total = sum(math.exp(model.log_probabilities(text)[-1]) for text in texts)
         assert total == pytest.approx(1, abs=1e-6)
 
 
@@ -79,29 +105,41 @@ def test_word_order_is_learnt_over_several_waves_and_unlisted_words_are_joined(s
 
 @pytest.mark.background
 def test_scores_equal_a_plain_softmax_of_the_trained_weights(spark):
-    models = []
-
-    class Watched:
-        def fit(self, *arguments):
-            models.append(Training(batch_tokens=32, epochs=2).fit(*arguments))
-            return models[0]
-
+    training = Watched(batch_tokens=32, epochs=2)
     texts = ["the cat " * 9 + "the cut The dog", "the dig the cat the dog " * 3, "cot the zebra", ""]
-    found = score_texts(corpus(spark, list(enumerate(texts))), "doc_id > 1", 5, Watched()).collect()
-    weights, counts = models[0].weights, Counter(words_of(" ".join(texts[:2]).lower()))
+    found = score_texts(corpus(spark, list(enumerate(texts))), "doc_id > 1", 5, training).collect()
+    classes, counts = training.model.classes, Counter(words_of(" ".join(texts[:2]).lower()))
+    contexts, targets, class_targets, positions = np.split(training.model.weights, [5, 10, 11 + classes[-1]])
+    assert 1 < len(class_targets) < 5
     # The five symbols: the end, the commonest word, the two shapes by their mass, and all other shapes.
     symbols = {"": 0, "the": 1, "cat": 2, "cut": 2, "cot": 2, "dog": 3, "dig": 3, "zebra": 4}
     for row in found:
         expected, far, near = 0, 0, 0
         for word in [*words_of(texts[row.doc_id].lower()), ""]:
-            prediction = np.append((np.append(weights[far], weights[near]) @ weights[10:])[:-1], 1)
-            odds, symbol = np.exp(weights[5:10] @ prediction), symbols[word]
+            prediction = np.append((np.append(contexts[far], contexts[near]) @ positions)[:-1], 1)
+            odds, class_odds, symbol = np.exp(targets @ prediction), np.exp(class_targets @ prediction), symbols[word]
+            of_class = class_odds[classes[symbol]] / class_odds.sum()
+            probability = of_class * odds[symbol] / odds[classes == classes[symbol]].sum()
             of_shape = 1 + sum(n + 1 for other, n in counts.items() if symbols[other] == symbol)
-            expected += math.log10(odds[symbol] / odds.sum() * ((counts[word] + 1) / of_shape if symbol > 1 else 1))
+            expected += math.log10(probability * ((counts[word] + 1) / of_shape if symbol > 1 else 1))
             far, near = near, symbol
         assert row.score == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.background
+def test_thousands_of_words_of_one_shape_get_vectors_that_tell_their_order(spark):
+    # Made-up words of one shape and one count, in which an "a" word is always followed by a "b" word.
+    random, training = np.random.default_rng(3), Watched(epochs=4)
+    pairs = (zip(random.permutation(2500), random.permutation(2500), strict=True) for _ in range(40))
+    rows = [(number, " ".join(f"xa{a}x xb{b}x" for a, b in text)) for number, text in enumerate(pairs)]
+    rows += [(40, "xoncex"), (-1, "xa998x xb998x xa999x xb999x"), (-2, "xb998x xb999x xa998x xa999x")]
+    by_id = {row.doc_id: row for row in score_texts(corpus(spark, rows), "doc_id < 0", training=training).collect()}
+    # Besides the frequent words: the end, the shape of the rare word, and all other shapes.
+    assert training.model.bounds[-1] == 5000 + 3
+    assert by_id[-1].base_score == pytest.approx(by_id[-2].base_score)
+    assert by_id[-1].score > by_id[-2].score + 1
+
+
 @pytest.mark.background
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (1, prose(1, 800_000))]
