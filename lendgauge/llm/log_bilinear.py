@@ -1,10 +1,10 @@
 """A class-factored log-bilinear trigram model, trained by noise-contrastive estimation.
 
-The vectors of the two previous symbols are mapped linearly to a prediction, and a score is the inner product of a target
-vector with that prediction (Mnih and Teh 2012). The prediction's last coordinate is always 1, which makes the last
-coordinate of a target vector its bias. One softmax picks a class and a second one a symbol of that class (Baltescu and
-Blunsom 2015), so an exact probability costs about the square root of the number of symbols. Texts are arrays of symbols
-that end with `END`.
+The vectors of the two previous symbols are mapped linearly to a prediction, and a score is the inner product of a
+target vector with that prediction (Mnih and Teh 2012). The prediction's last coordinate is always 1, which makes the
+last coordinate of a target vector its bias. One softmax picks a class and a second one a symbol of that class (Baltescu
+and Blunsom 2015), so an exact probability costs about the square root of the number of symbols. Texts are arrays of
+symbols that end with `END`.
 """
 
 import math
@@ -206,7 +206,8 @@ class Training:
     def _wave(self, state: np.ndarray, bounds: np.ndarray, texts: DataFrame) -> np.ndarray:
         shared = texts.sparkSession.sparkContext.broadcast(state)
         trained = texts.groupBy("shard").applyInArrow(
-            lambda shard: self._train_shard(shared.value, bounds, shard), "row bigint, vector array<float>, steps bigint"
+            lambda shard: self._train_shard(shared.value, bounds, shard),
+            "row bigint, vector array<float>, steps bigint",
         )
         average = array_of(f"float(sum(double(vector[{i}]) * steps) / sum(steps))" for i in range(state.shape[1]))
         learnt = summarise(trained, ["row"], vector=average).toArrow()

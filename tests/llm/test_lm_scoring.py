@@ -44,7 +44,8 @@ def assert_base_scores(found, documents, is_held_out):
 
 def test_gradient_is_that_of_the_contrastive_loss():
     model, random = random_model(), np.random.default_rng(2)
-    squares, symbol_noise, class_noise = random.integers(0, 6, (2, 3, 3, 3)), random.normal(size=7), random.normal(size=3)
+    squares = random.integers(0, 6, (2, 3, 3, 3))
+    symbol_noise, class_noise = random.normal(size=7), random.normal(size=3)
 
     def loss(weights):
         total = 0
