@@ -1,9 +1,12 @@
 """Isotonic recalibration: the non-decreasing map from scores to default rates with the least squared error.
 
 Pooling adjacent violators gives the same result in any order. Each slice of a model's distinct scores is therefore
-pooled on its own, and only the few blocks that remain meet in one task per model.
+pooled on its own, and neighbouring slices are then merged in a tree. The rates of pooled blocks are distinct fractions,
+so n records leave at most about n^(2/3) blocks, and no task takes in more than `MERGED_AT_ONCE` such results.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,32 +16,41 @@ from lendgauge.operators.frames import derive, project, summarise
 from lendgauge.operators.joins import lookup
 from lendgauge.operators.ordering import SLICE, slice_by_value
 from lendgauge.schema import MODEL, SCORE, TARGET
+from lendgauge.session import slice_count
 
 CALIBRATED = "calibrated_probability"
+MERGED_AT_ONCE = 16
 
-_BLOCKS = f"{MODEL} string, low double, high double, row_count bigint, default_count bigint"
+_BLOCKS = f"{MODEL} string, {SLICE} int, low double, high double, row_count bigint, default_count bigint"
 _CELLS = 1024
 
 
 def _pool(blocks: pa.Table) -> pa.Table:
-    """Merge neighbouring blocks of one model until their default rates strictly rise."""
+    """Merge neighbouring blocks of one model and slice until their default rates strictly rise."""
     blocks = blocks.sort_by("low")
     low, high, rows, defaults = (blocks[name].to_numpy() for name in ("low", "high", "row_count", "default_count"))
     while not (rising := np.diff(defaults / rows) > 0).all():
         starts = np.flatnonzero(np.append(True, rising))
         low, high = low[starts], np.maximum.reduceat(high, starts)
         rows, defaults = np.add.reduceat(rows, starts), np.add.reduceat(defaults, starts)
-    return pa.table(
-        {MODEL: blocks[MODEL][: len(low)], "low": low, "high": high, "row_count": rows, "default_count": defaults}
-    )
+    keys = {name: blocks[name][: len(low)] for name in (MODEL, SLICE)}
+    return pa.table(keys | {"low": low, "high": high, "row_count": rows, "default_count": defaults})
+
+
+def _pool_slices(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(MODEL, SLICE).applyInArrow(_pool, _BLOCKS)
 
 
 def fit_maps(scores: DataFrame, score: str = SCORE, target: str = TARGET) -> DataFrame:
     """Per model of the labelled scores, the blocks of scores from `low` to `high` that share one `rate`."""
     sliced = slice_by_value(project(scores, MODEL, low=f"{quoted(score)} + 0D", label=quoted(target)), "low")
     points = summarise(sliced, [MODEL, SLICE, "low"], high="low", row_count="count(*)", default_count="sum(label)")
-    blocks = points.groupBy(MODEL, SLICE).applyInArrow(_pool, _BLOCKS).groupBy(MODEL).applyInArrow(_pool, _BLOCKS)
-    return derive(blocks, rate="default_count / row_count")
+    blocks = _pool_slices(points)
+    slices = slice_count(scores.sparkSession)
+    while slices > 1:
+        blocks = _pool_slices(derive(blocks, **{SLICE: f"int({SLICE} DIV {MERGED_AT_ONCE})"}))
+        slices = math.ceil(slices / MERGED_AT_ONCE)
+    return derive(blocks.drop(SLICE), rate="default_count / row_count")
 
 
 def apply_maps(scores: DataFrame, maps: DataFrame, score: str = SCORE) -> DataFrame:

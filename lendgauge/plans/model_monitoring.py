@@ -65,7 +65,24 @@ def _stability_indexes(rows: DataFrame, drivers: Sequence[str]) -> DataFrame:
     return project(indexes, "psi", subject="feature", metric=metric, **{_MONTH: "side"})
 
 
-def run(scored: DataFrame, drivers: Sequence[str], store: Store, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def _publish(job: Store, register: DataFrame, results: DataFrame, alerts: DataFrame) -> None:
+    """Publish all three as one version. Months without new results keep their earlier results and alerts."""
+    earlier = job.current()
+
+    def with_other_months(name: str, rows: DataFrame) -> DataFrame:
+        if (stored := earlier.find(name)) is None:
+            return rows
+        return rows.unionByName(stored.join(results.select(_MONTH), _MONTH, "left_anti"))
+
+    with job.draft() as store:
+        store.write_all(
+            limit_register=lambda: register,
+            results=lambda: with_other_months("results", results),
+            alerts=lambda: with_other_months("alerts", alerts),
+        )
+
+
+def run(scored: DataFrame, drivers: Sequence[str], job: Store, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
     """Test cleaned and scored records with their matured `label`. A rerun replaces the months that it sees."""
     indicators = {f"_rate_{index}": indicator for index, indicator in enumerate(_indicators(drivers, threshold))}
     per_record = {name: indicator.per_record for name, indicator in indicators.items()}
@@ -75,7 +92,7 @@ def run(scored: DataFrame, drivers: Sequence[str], store: Store, threshold: floa
         return unfold(wide, (indicator.names | {into: name} for name, indicator in indicators.items()), *kept)
 
     baselines = {name: f"avg({name}) FILTER (WHERE {indicator.baseline})" for name, indicator in indicators.items()}
-    register = store.write("limit_register", limits.set_limits(long(summarise(rows, **baselines), "baseline_value")))
+    register = pin(limits.set_limits(long(summarise(rows, **baselines), "baseline_value")))
     months = summarise(rows.dropna(subset=[_MONTH]), [_MONTH], **{name: f"avg({name})" for name in indicators})
     keys = [_MONTH, "subject", "metric"]
     figures = long(months, "rate", _MONTH).join(_stability_indexes(rows, drivers), keys, "left")
@@ -83,8 +100,8 @@ def run(scored: DataFrame, drivers: Sequence[str], store: Store, threshold: floa
     tested = pin(derive(tested, status=limits.status_of("is_floor", "is_floor")))
 
     results = tested.select(*keys, "kpi_value", "baseline_value", "warning_value", "breach_value", "status")
-    store.replace_partitions("results", results, [_MONTH])
-    store.write("alerts", tested.where(one_of("status", limits.LEVELS)).select(*results.columns, "follow_up"))
+    alerts = tested.where(one_of("status", limits.LEVELS)).select(*results.columns, "follow_up")
+    _publish(job, register, results, alerts)
     return results
 
 

@@ -120,7 +120,6 @@ def backtest_by_quarter(
     plan: TrainingPlan = FULL_SEARCH,
 ) -> DataFrame:
     """Refit a baseline model before each quarter on all records reported so far, and measure it on that quarter."""
-    store = Store(spark, output_dir, "backtest")
     settings, style = plan.baselines[learner], CANDIDATES[learner]
     dated = engineered_book(spark, data_dir).where(f"reported_at IS NOT NULL AND {labelled(TARGET)}")
     rows = pin(project(dated, ROW_ID, TARGET, *MODEL_FEATURES, **{_QUARTER: "trunc(date(reported_at), 'quarter')"}))
@@ -132,16 +131,17 @@ def backtest_by_quarter(
 
     tested = map_concurrently(spark, scored, [quarter for quarter, *_ in quarters]).values()
     scores = stack([derive(rows.limit(0), **{SCORE: "double(NULL)"}), *tested])
-    scores = store.write(PREDICTIONS, scores.select(_QUARTER, ROW_ID, TARGET, SCORE, "interest_rate"))
-    by_rate = ranking_metrics(scores.where("interest_rate IS NOT NULL"), [_QUARTER], score="interest_rate")
     schema = f"{_QUARTER} date, train_rows bigint, train_defaults bigint, test_rows bigint, test_defaults bigint"
-    figures = side_by_side(
-        [_QUARTER],
-        table_of(spark, quarters, schema),
-        ranking_metrics(scores, [_QUARTER]).select(_QUARTER, *RANKING_FIGURES),
-        project(by_rate, _QUARTER, rate_roc_auc="roc_auc"),
-    )
-    figures = store.write("quarters", figures)
-    results = (row.asDict() | {_QUARTER: row[_QUARTER].isoformat()} for row in figures.collect())
-    log_runs(store, [run_record(f"{learner}_{result[_QUARTER]}", settings, result) for result in results])
+    with Store(spark, output_dir, "backtest").draft() as store:
+        scores = store.write(PREDICTIONS, scores.select(_QUARTER, ROW_ID, TARGET, SCORE, "interest_rate"))
+        by_rate = ranking_metrics(scores.where("interest_rate IS NOT NULL"), [_QUARTER], score="interest_rate")
+        figures = side_by_side(
+            [_QUARTER],
+            table_of(spark, quarters, schema),
+            ranking_metrics(scores, [_QUARTER]).select(_QUARTER, *RANKING_FIGURES),
+            project(by_rate, _QUARTER, rate_roc_auc="roc_auc"),
+        )
+        figures = store.write("quarters", figures)
+        results = (row.asDict() | {_QUARTER: row[_QUARTER].isoformat()} for row in figures.collect())
+        log_runs(store, [run_record(f"{learner}_{result[_QUARTER]}", settings, result) for result in results])
     return figures

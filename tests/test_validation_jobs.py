@@ -13,12 +13,11 @@ from lendgauge.models.logistic import LogisticSettings
 from lendgauge.models.risk_model import RiskModel
 from lendgauge.models.training import fit
 from lendgauge.operators.frames import table_of
-from lendgauge.operators.recalibration import CALIBRATED
+from lendgauge.operators.recalibration import CALIBRATED, fit_maps
 from lendgauge.operators.segments import PROXY_SEGMENTS
-from lendgauge.plans import validation
+from lendgauge.plans import model_monitoring, validation
 from lendgauge.plans.features import encode_model_inputs
 from lendgauge.plans.ingestion import score_deliveries
-from lendgauge.plans.model_monitoring import monitor_model
 from lendgauge.plans.thresholds import decision_table
 from lendgauge.schema import SCORE, SHEETS
 from lendgauge.sources.store import Store
@@ -49,10 +48,10 @@ def test_planted_drift_breaches_every_limit_and_a_calm_month_none(spark, tmp_pat
         f"{tmp_path}/outcome_updates.parquet"
     )
     with pytest.raises(MissingInputError, match="tree_nodes"):
-        monitor_model(spark, str(tmp_path))
+        model_monitoring.monitor_model(spark, str(tmp_path))
     write_rate_model(spark, tmp_path)
 
-    found = keyed(monitor_model(spark, str(tmp_path), str(tmp_path)), "report_month", "metric")
+    found = keyed(model_monitoring.monitor_model(spark, str(tmp_path), str(tmp_path)), "report_month", "metric")
     assert len(found) == 18
     assert {(month.month, row.status) for (month, metric), row in found.items() if metric != "score_psi"} == {
         (1, "within_limit"),
@@ -66,14 +65,32 @@ def test_planted_drift_breaches_every_limit_and_a_calm_month_none(spark, tmp_pat
     assert same(march["missingness"], (0.2, 0.1, 0.125, 0.15))
     # The baseline's median score is its lowest, so all scores share one bucket.
     assert same(march["score_psi"], (0.0, None, 0.1, 0.25))
-    assert len(pd.read_parquet(tmp_path / "model_monitoring/alerts").dropna(subset="follow_up")) == 5
+    assert len(pd.read_parquet(published(tmp_path / "model_monitoring") / "alerts").dropna(subset="follow_up")) == 5
+
+
+def test_a_monitoring_rerun_replaces_its_months_and_keeps_the_results_and_alerts_of_others(spark, tmp_path):
+    def monitored(scores_by_month):
+        rows = [("test" if month == 1 else "unused", p, 0, datetime(2025, month, 9)) for month, p in scores_by_month]
+        scored = table_of(spark, rows, f"split string, {SCORE} double, label int, reported_at timestamp_ntz")
+        model_monitoring.run(scored, [], Store(spark, tmp_path, "monitoring"), threshold=0.5)
+        return published(tmp_path / "monitoring")
+
+    def workload(version, table):
+        rows = pd.read_parquet(version / table).query("metric == 'review_rate'")
+        return sorted((month.month, rate) for month, rate in zip(rows.report_month, rows.kpi_value, strict=True))
+
+    baseline = [(1, 0.1), (1, 0.9)]
+    first, second = monitored([*baseline, (2, 0.9), (3, 0.9)]), monitored([*baseline, (3, 0.1)])
+    assert workload(second, "results") == [(1, 0.5), (2, 1.0), (3, 0.0)]
+    assert workload(second, "alerts") == [(2, 1.0)]
+    assert workload(first, "alerts") == [(2, 1.0), (3, 1.0)]
 
 
 def test_monthly_indexes_equal_those_of_plain_histograms(spark, small_dir, tmp_path):
     database = connect(small_dir)
     book = local_book(small_dir).merge(from_definition(database, "score_portfolio").df())
     drivers = from_definition(database, "explain_champion").df().query("importance_rank <= 5").raw_feature
-    found = monitor_model(spark, small_dir, str(tmp_path)).where("metric LIKE '%psi'").collect()
+    found = model_monitoring.monitor_model(spark, small_dir, str(tmp_path)).where("metric LIKE '%psi'").collect()
     assert {row.subject for row in found} == {"model", *drivers}
 
     for row in found:
@@ -162,11 +179,19 @@ def test_recalibration_equals_sequential_pooling(spark, data_dir, tmp_path):
         assert np.allclose(found[CALIBRATED][own.index], expected, equal_nan=True)
 
 
+def test_recalibration_pools_across_all_slices_and_keeps_rising_rates_apart(spark):
+    scores = spark.range(4000).selectExpr("id", f"id / 4000 AS {SCORE}")
+    falling = scores.selectExpr("'falling' AS model_name", SCORE, "bigint(id < 1000) AS defaulter")
+    rising = scores.selectExpr("'rising' AS model_name", SCORE, "bigint(id >= 1000) AS defaulter")
+    maps = fit_maps(falling.union(rising)).select("model_name", "low", "row_count", "rate").collect()
+    assert sorted(maps) == [("falling", 0.0, 4000, 0.25), ("rising", 0.0, 1000, 0.0), ("rising", 0.25, 3000, 1.0)]
+
+
 def test_backtest_fits_on_earlier_quarters_and_reports_what_it_stored(spark, data_dir, tmp_path):
     book = local_book(data_dir).query("defaulter in (0, 1)").dropna(subset="reported_at")
     quarter_of = book.reported_at.dt.to_period("Q").dt.start_time.dt.date
     found = keyed(validation.backtest_by_quarter(spark, data_dir, str(tmp_path)), "test_quarter")
-    stored = pd.read_parquet(tmp_path / "backtest/predictions")
+    stored = pd.read_parquet(published(tmp_path / "backtest") / "predictions")
     assert sorted(found) == sorted(set(quarter_of))[1:]
     for quarter, row in found.items():
         earlier, own = book[quarter_of < quarter], stored[stored.test_quarter == quarter]
