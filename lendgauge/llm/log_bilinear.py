@@ -25,7 +25,8 @@ from lendgauge.operators.frames import project, summarise
 END = 0
 SYMBOL_TYPE = "<i4"
 
-_SCORES_AT_ONCE = 2**17
+_SAFE_LOG = 60
+_SCORES_AT_ONCE = 2**15
 _TOKENS_AT_ONCE = 2**16
 _WAVE_GROWTH = 8
 
@@ -47,20 +48,32 @@ def class_bounds(probabilities: np.ndarray) -> np.ndarray:
 
 def _log_softmax(predictions: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Per prediction, the natural log of the chosen target's probability among all `targets`."""
-    logs = np.empty(len(chosen))
+    sums, ones = np.empty(len(chosen)), np.ones(len(targets), targets.dtype)
+    columns = np.ascontiguousarray(targets.T)
     step = max(_SCORES_AT_ONCE // len(targets), 1)
-    for start in range(0, len(chosen), step):
-        block = slice(start, start + step)
-        scores = targets @ predictions[block].T
-        scores -= scores.max(0)
-        logs[block] = scores[chosen[block], np.arange(scores.shape[1])]
-        logs[block] -= np.log(np.exp(scores, out=scores).sum(0))
-    return logs
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        for start in range(0, len(chosen), step):
+            scores = predictions[start : start + step] @ columns
+            sums[start : start + step] = np.exp(scores, out=scores) @ ones
+        normalisers = np.log(sums)
+    # Noise-contrastive training keeps the sums near one, so hardly any needs the slower sum that cannot overflow.
+    for place in np.flatnonzero(~(np.abs(normalisers) < _SAFE_LOG)):
+        normalisers[place] = np.logaddexp.reduce(targets @ predictions[place], dtype=np.float64)
+    return np.einsum("nd,nd->n", predictions, targets.take(chosen, axis=0)) - normalisers
+
+
+def _distinct(rows: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among numbers below `bound`, and each number's place among them, without sorting."""
+    slots, numbers = np.empty(bound, np.int32), np.arange(len(rows), dtype=np.int32)
+    slots[rows] = numbers
+    distinct = rows[slots[rows] == numbers]
+    slots[distinct] = numbers[: len(distinct)]
+    return distinct, slots[rows]
 
 
 def _contrast(predictions: np.ndarray, targets: np.ndarray, log_noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradients, by prediction and by target, of telling each prediction's target from the others of its group."""
-    log_odds = predictions @ targets.mT - log_noise[..., None, :]
+    log_odds = predictions @ np.ascontiguousarray(targets.mT) - log_noise[..., None, :]
     errors = 0.5 * np.tanh(0.5 * log_odds) + (0.5 - np.eye(log_odds.shape[-1], dtype=log_odds.dtype))
     return errors @ targets, errors.mT @ predictions
 
@@ -119,8 +132,8 @@ class LogBilinear:
             (np.arange(self._starts[2], len(self.weights)), inputs.T @ by_prediction),
         ]
         rows, slopes = (np.concatenate(arrays, axis=None) for arrays in zip(*parts, strict=True))
-        touched, places = np.unique(rows, return_inverse=True)
-        cells = (places * self._width)[:, None] + np.arange(self._width)
+        touched, places = _distinct(rows, len(self.weights))
+        cells = np.arange(len(touched) * self._width).reshape(-1, self._width).take(places, axis=0)
         return touched, np.bincount(cells.ravel(), slopes).reshape(-1, self._width).astype(self.weights.dtype)
 
     def _log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
@@ -195,7 +208,8 @@ class Training:
             for batch in np.array_split(squares, min(-(-squares.size // self.batch_tokens), len(squares))):
                 rows, gradient = model.gradient(trigrams.take(batch, axis=0), *noise)
                 history[rows] += np.einsum("nd,nd->n", gradient, gradient) / self.width
-                model.weights[rows] -= gradient * (self.learning_rate / np.sqrt(history[rows]))[:, None]
+                gradient *= (self.learning_rate / np.sqrt(history[rows]))[:, None]
+                model.weights[rows] = model.weights.take(rows, axis=0) - gradient
                 steps[rows] += 1
 
         rows = np.flatnonzero(steps)

@@ -83,6 +83,14 @@ def test_probabilities_after_any_history_sum_to_one():
         assert total == pytest.approx(1, abs=1e-6)
 
 
+@pytest.mark.parametrize("shift", [-1000, 1000])
+def test_biases_beyond_the_range_of_the_exponential_change_no_probability(shift):
+    model, text = random_model(), np.array([3, 1, 6, 2, 0])
+    expected = model.log_probabilities(text)
+    model.weights[7:17, -1] += shift
+    assert model.log_probabilities(text) == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.background
 def test_query_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(spark, data_dir):
     found = lm_scores(spark, data_dir).collect()
