@@ -223,7 +223,7 @@ def test_documented_encoding_by_hand_and_in_a_saved_model(spark, tmp_path):
 def test_encoded_inputs_follow_their_stored_entries(spark, small_dir, tmp_path):
     inputs = np.array(column(encode_model_inputs(spark, small_dir, str(tmp_path)), "inputs"), float)
     book = local_book(small_dir).sort_values("row_id")
-    entries = pd.read_parquet(tmp_path / "model_inputs/entries").sort_values("position")
+    entries = pd.read_parquet(published(tmp_path / "model_inputs") / "entries").sort_values("position")
     assert list(entries.preprocessing_group.unique()) == ["continuous", "binary", "nominal", "ordinal"]
     assert inputs.shape == (len(book), len(entries)) and entries.feature.nunique() == 41
     for position, name, group, level, _ in entries.to_numpy():
