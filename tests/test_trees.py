@@ -1,6 +1,7 @@
 """Scoring and Shapley values of node tables, against the definitions."""
 
 import math
+import weakref
 from itertools import permutations
 
 import numpy as np
@@ -109,3 +110,20 @@ def test_a_broken_model_is_refused(spark):
         model_from_nodes(stumps(spark), records)
     with pytest.raises(IntegrityError, match="child"):
         model_from_nodes(stumps(spark, ("numeric__amount", 1.0, 1.0)).where("node_number < 3"), records)
+
+
+def batches_kept_by(method):
+    """How many of ten batches are still in memory right after the method has returned."""
+    evaluate = getattr(BoostedTrees(random_trees(np.random.default_rng(0), 3), NAMES).ensemble, method)
+    kept = 0
+    for _ in range(10):
+        inputs = np.ones((len(NAMES), 5))
+        batch = weakref.ref(inputs)
+        evaluate(inputs)
+        del inputs
+        kept += batch() is not None
+    return kept
+
+
+def test_an_explained_batch_is_freed_at_once():
+    assert batches_kept_by("shapley_values") == 0
