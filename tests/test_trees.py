@@ -127,3 +127,7 @@ def batches_kept_by(method):
 
 def test_an_explained_batch_is_freed_at_once():
     assert batches_kept_by("shapley_values") == 0
+
+
+def test_a_scored_batch_is_freed_at_once():
+    assert batches_kept_by("predict") == 0
