@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from lendgauge.operators.profiling import value_counts
+from lendgauge.operators.profiling import column_profile, numeric_kinds, value_counts
+from tests.support import keyed
 
 
 def test_a_larger_table_is_counted_by_more_tasks_with_the_same_result(spark):
@@ -15,3 +16,16 @@ def test_a_larger_table_is_counted_by_more_tasks_with_the_same_result(spark):
     expected |= {("zero", None, None, 0.0): 400, ("zero", None, None, None): 200}
     assert len(counts) == len(expected) and {row[:4]: row.copies for row in counts} == expected
     assert max(Counter(row.task for row in counts).values()) <= 200
+
+
+def test_the_numeric_review_keeps_no_hash_table_of_a_whole_file(spark, capsys):
+    rows = spark.range(0, 50, 1, 2).selectExpr("id", "int(id % 2) AS flag", "id / 7 AS measure")
+    review = numeric_kinds(column_profile(rows, rows.columns))
+    review.explain()
+    reading_stage = capsys.readouterr().out.partition("Range (")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in reading_stage
+    assert {name: (row.unique_values, row.inferred_type) for name, row in keyed(review, "column_name").items()} == {
+        "id": (50, "likely_identifier"),
+        "flag": (2, "binary_flag"),
+        "measure": (50, "mathematical_numeric"),
+    }
