@@ -30,7 +30,7 @@ from lendgauge.schema import (
 )
 from lendgauge.session import map_concurrently, pin
 from lendgauge.sources.run_log import log_runs
-from lendgauge.sources.store import Store
+from lendgauge.sources.store import Store, pin_columns
 from lendgauge.sources.tables import MODEL_SCORES, engineered_book, labelled_scores, read_table
 
 _QUARTER = "test_quarter"
@@ -122,7 +122,8 @@ def backtest_by_quarter(
     """Refit a baseline model before each quarter on all records reported so far, and measure it on that quarter."""
     settings, style = plan.baselines[learner], CANDIDATES[learner]
     dated = engineered_book(spark, data_dir).where(f"reported_at IS NOT NULL AND {labelled(TARGET)}")
-    rows = pin(project(dated, ROW_ID, TARGET, *MODEL_FEATURES, **{_QUARTER: "trunc(date(reported_at), 'quarter')"}))
+    dated = derive(dated, **{_QUARTER: "trunc(date(reported_at), 'quarter')"})
+    rows = pin_columns(project(dated, ROW_ID, TARGET, *MODEL_FEATURES, _QUARTER))
     quarters = _testable_quarters(rows)
 
     def scored(quarter: date) -> DataFrame:
