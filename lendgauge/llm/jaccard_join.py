@@ -3,8 +3,8 @@
 Equal sets are joined as one. The others are dealt into bounded blocks, so that sets with the same *hub*, the most
 typical holder of their commonest prefix token, lie together. A task filters and verifies the pairs of one *tile*: the
 sets of two blocks that share prefix tokens. There are two rounds. In the first, each block meets only itself and its
-hubs, which connects even a huge group of near copies in linear time. The second covers every pair that shares a prefix
-token and is not yet connected, so no link between groups is lost. Tasks return spanning links, never all pairs.
+hubs, which connects even a huge group of near copies in linear time. The second covers every unconnected pair whose
+first common token comes early enough in both, so no link is lost. Tasks return spanning links, never all pairs.
 """
 
 import math
@@ -45,14 +45,38 @@ def _with_prefixes(shared: DataFrame, prefixes: PrefixFilter) -> DataFrame:
 
 
 def _postings(sets: DataFrame, *kept: str) -> DataFrame:
-    tokens = sets.selectExpr("node", *kept, "indexed", "posexplode(slice(shingles, 1, int(prefix))) AS (place, token)")
-    return derive(tokens, indexed="place < indexed")
+    """One row per prefix token. `rarer` counts the set's tokens before it, those that no other set has included."""
+    tokens = sets.selectExpr(
+        "node",
+        *kept,
+        "indexed",
+        "size - size(shingles) AS unshared",
+        "posexplode(slice(shingles, 1, int(prefix))) AS (place, token)",
+    )
+    return project(tokens, "node", *kept, "token", indexed="place < indexed", rarer="unshared + place")
+
+
+def _opening_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """The postings whose token can be the first that two similar sets have in common.
+
+    All rarer tokens of both then lie in the union but not in the intersection. A set for which that is too much even
+    beside the token's most favourable holders needs to meet none of them, however many they are.
+    """
+
+    def reaches(union: str) -> str:
+        return f"100 * (size - rarer) >= {percent} * ({union})"
+
+    postings = derive(_postings(sets, "size").where(reaches("size")), indexed=reaches("size + rarer"))
+    best = summarise(postings, ["token"], fewest="min(rarer)", smallest="min(size)", n="count(*)", found="any(indexed)")
+    bounds = side_table(best.where("n > 1 AND found").drop("n", "found"), ["token"])
+    opening = bounds.join_split(postings, ["node"]).where(reaches("greatest(size + fewest, smallest + rarer)"))
+    return opening.select("node", "token", "indexed")
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
     """(node, weight, hub) of the sets that share a prefix token. A typical holder has few rarer tokens."""
     postings = _postings(derive(sets, weight=f"ceil(size / {_SHINGLES_PER_SET})"), "weight")
-    lists = summarise(postings, ["token"], n="count(*)", hub="min(struct(place, node)).node", found="any(indexed)")
+    lists = summarise(postings, ["token"], n="count(*)", hub="min(struct(rarer, node)).node", found="any(indexed)")
     met = side_table(lists.where("n > 1 AND found").drop("found"), ["token"]).join_split(postings, ["node"])
     return pin(summarise(met, ["node", "weight"], hub="max(struct(n, hub)).hub"))
 
@@ -72,13 +96,13 @@ def _hub_tiles(placed: DataFrame) -> DataFrame:
     return project(placed, node="explode(array(node, hub))", tile="block")
 
 
-def _open_tiles(sets: DataFrame, placed: DataFrame) -> DataFrame:
-    """(node, tile) such that any two unconnected sets meet if one's prefix has a token that the other has indexed.
+def _open_tiles(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """(node, tile) such that any two similar sets that are not yet connected meet, by their first common token.
 
     Most holders of a token are usually connected already. They visit only the blocks of the `apart` ones.
     """
     located = side_table(placed.select("node", "block", "component"), ["node"])
-    postings = located.join_even(_postings(sets))
+    postings = located.join_even(_opening_postings(sets, percent))
     holders = summarise(postings, ["token", "component"], n="count(*)")
     tokens = summarise(holders, ["token"], largest="max(struct(n, component)).component", components="count(*)")
     contested = side_table(tokens.where("components > 1").drop("components"), ["token"]).join_split(postings, ["node"])
@@ -124,7 +148,7 @@ def _components(sets: DataFrame, prefixes: PrefixFilter, block_sets: int) -> Dat
     known = of_hub.join_split(hubs.join(near_hubs, "node", "left"), ["node"], "left")
     known = derive(known, component="coalesce(component, node)")
     placed = _with_blocks(known, "hub, component = coalesce(hub_component, hub)", block_sets)
-    others = _links(sets, placed, _open_tiles(sets, placed), prefixes)
+    others = _links(sets, placed, _open_tiles(sets, placed, prefixes.percent), prefixes)
     return connected_components(others.union(near_hubs))
 
 

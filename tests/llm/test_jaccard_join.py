@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lendgauge.llm import queries
+from lendgauge.llm import jaccard_join, queries
 from lendgauge.llm.adaptive_prefixes import MOST_MATCHES, PrefixFilter
 from lendgauge.llm.arrays import Ragged
 from lendgauge.llm.corpus import BROADCAST_SETTING
 from lendgauge.llm.jaccard_join import jaccard_groups
+from lendgauge.llm.shingle_sets import ShingleSets
 from tests.llm.support import ODD_ROWS, ascii_lower, corpus, prose, smallest_reachable, words_of
 
 pytestmark = pytest.mark.background
@@ -84,6 +85,19 @@ def test_query_equals_all_pairs_of_the_documents(spark, small_dir):
     assert any(doc_id != component for doc_id, _, component in expected)
 
 
+def test_texts_that_share_a_passage_but_cannot_link_by_it_do_not_visit_each_other(spark):
+    # Made-up texts: one passage, then words of their own. With up to 17 between them, two texts link.
+    def text(number, own_words):
+        return " ".join([*(f"w{place}" for place in range(103)), *(f"t{number}x{place}" for place in range(own_words))])
+
+    rows = list(enumerate(text(*entry) for entry in enumerate([5, 12, *[13] * 60])))
+    prefixes = PrefixFilter(85)
+    sets = jaccard_join._with_prefixes(ShingleSets(corpus(spark, rows), 4).shared(85), prefixes)
+    unconnected = sets.selectExpr("node", "node AS block", "node AS component")
+    visitors = jaccard_join._open_tiles(sets, unconnected, 85).select("node").distinct()
+    assert sets.count() == 62 and sorted(row["size"] for row in sets.join(visitors, "node").collect()) == [105, 112]
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert jaccard_groups(corpus(spark, [])).collect() == []
 
