@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.functions.syntax import literal
 from lendgauge.operators import checks, correlation, distributions, drift, segments, significance, stability
 from lendgauge.operators.frames import project, stack
-from lendgauge.schema import REPAYMENT_RATIOS, REPAYMENTS
-from lendgauge.sources.store import Store
+from lendgauge.schema import EXPOSURE, REPAYMENT_RATIOS, REPAYMENTS, TARGET
+from lendgauge.session import concurrently
+from lendgauge.sources.store import Store, pin_columns
 from lendgauge.sources.tables import cleaned_book
 
 
@@ -30,6 +31,9 @@ _AREAS = {
     "Categorical association": _Area("chi_square_tests", "cramers_v"),
     "Numeric association": _Area("mean_difference_tests", "abs(point_biserial_r)"),
 }
+_LEVEL_COLUMNS = sorted(
+    {*significance.LEVELLED_COLUMNS, *segments.RISK_SEGMENTS, *segments.PROXY_SEGMENTS, EXPOSURE, TARGET}
+)
 
 
 def action_register(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,21 +54,24 @@ def review_statistics(spark: SparkSession, data_dir: str, output_dir: str | None
     book = cleaned_book(spark, data_dir)
     with Store(spark, output_dir, "statistics").draft() as store:
         sizeable = f"row_count >= {segments.MIN_SEGMENT_ROWS}"
-        histogram = distributions.sliced_histogram(book)
+        # Tidying text is the costly part of cleaning, so it is done once for all tables that read levels.
+        levels, histogram = concurrently(
+            spark, lambda: pin_columns(project(book, *_LEVEL_COLUMNS)), lambda: distributions.sliced_histogram(book)
+        )
         tables = store.write_all(
             spearman_pairs=lambda: correlation.spearman_pairs(book),
             split_distribution_shift=lambda: drift.distribution_shift(book),
             outlier_review=lambda: distributions.outlier_review(book, histogram=histogram),
             numeric_profile=lambda: distributions.numeric_profile(book, histogram=histogram),
             rank_sum_tests=lambda: significance.rank_sum_tests(book),
-            category_association=lambda: significance.category_association(book),
-            chi_square_tests=lambda: significance.chi_square_tests(book),
+            category_association=lambda: significance.category_association(levels),
+            chi_square_tests=lambda: significance.chi_square_tests(levels),
             pearson_pairs=lambda: correlation.pearson_pairs(book),
             variance_inflation=lambda: correlation.variance_inflation(book),
             mean_difference_tests=lambda: significance.mean_difference_tests(book),
-            segment_risk=lambda: segments.segment_totals(book, segments.RISK_SEGMENTS).where(sizeable),
-            two_way_segment_risk=lambda: segments.two_way_risk(book),
-            proxy_groups=lambda: segments.group_monitoring(segments.segment_shares(book, segments.PROXY_SEGMENTS)),
+            segment_risk=lambda: segments.segment_totals(levels, segments.RISK_SEGMENTS).where(sizeable),
+            two_way_segment_risk=lambda: segments.two_way_risk(levels),
+            proxy_groups=lambda: segments.group_monitoring(segments.segment_shares(levels, segments.PROXY_SEGMENTS)),
             split_target_stability=lambda: stability.target_stability(book),
         )
         repayments = (*REPAYMENTS, *REPAYMENT_RATIOS)
