@@ -1,9 +1,10 @@
 """Ranking every column among the rows that have each other column, in tasks of bounded size.
 
-Values travel in packed blocks: first to the *cell* that sorts one slice of their column, then with their ranks to the
-*home* that puts their rows together again. A frequent value has an odd-numbered slice of its own, which needs no
-sorting and is divided by home. A rank is held as the number of lower values minus that of higher ones. That is twice
-the average rank's distance from its mean, and a whole number.
+Rows are dealt out to *homes* of bounded size, however large their files are. From there values travel in packed
+blocks: first to the *cell* that sorts one slice of their column, then with their ranks back home. A frequent value has
+an odd-numbered slice of its own, which needs no sorting; all such values of a column and home share one odd-numbered
+cell. A rank is held as the number of lower values minus that of higher ones. That is twice the average rank's distance
+from its mean, and a whole number.
 """
 
 import math
@@ -16,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendgauge.errors import IntegrityError
-from lendgauge.operators.batches import chunks, positions_by_key
-from lendgauge.operators.frames import derive, summarise
-from lendgauge.schema import SEED
-from lendgauge.session import MOST_SLICES
+from lendgauge.functions.syntax import array_of
+from lendgauge.operators.batches import as_columns, chunks, positions_by_key
+from lendgauge.operators.frames import derive, project, summarise
+from lendgauge.operators.ordering import sampled_cuts
 
 TASK_ROWS = 100_000
 
-_PROBES_PER_SLICE = 32
-_CELL = ("feature", "slice", "part")
+_CELL = ("feature", "cell")
 
 
 def _unpacked(blocks: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -35,7 +35,6 @@ class _Slicing(NamedTuple):
     """The ascending cuts of each column, which never affect a result. The last one is infinite."""
 
     cuts: list[np.ndarray]
-    homes: int
 
     @property
     def shape(self) -> tuple[int, int, int]:
@@ -44,7 +43,7 @@ class _Slicing(NamedTuple):
 
     def _columns(self, rows: pa.Table) -> Iterator[tuple]:
         """Per column: the rows that have it, their values and slices, and bit masks of all columns that they have."""
-        columns = [rows[f"x{feature}"].to_numpy() for feature in range(len(self.cuts))]
+        columns = [column.to_numpy(zero_copy_only=False) for column in as_columns(rows["numbers"])]
         masks = sum(np.isfinite(values).astype(np.int64) << feature for feature, values in enumerate(columns))
         for cuts, values in zip(self.cuts, columns, strict=True):
             present = np.flatnonzero(np.isfinite(values))
@@ -67,10 +66,10 @@ class _Slicing(NamedTuple):
             records, homes = rows["record"].to_numpy(), rows["home"].to_numpy()
             for feature, (present, values, slices, masks) in enumerate(self._columns(rows)):
                 fields = {"records": records[present], "homes": homes[present], "values": values, "masks": masks}
+                fields["slices"] = slices.astype(np.int32)
                 blocks = [
-                    dict(zip(_CELL, (feature, *divmod(cell, self.homes)), strict=True))
-                    | {name: field[own].tobytes() for name, field in fields.items()}
-                    for cell, own in positions_by_key(slices * self.homes + slices % 2 * fields["homes"])
+                    {"feature": feature, "cell": cell} | {name: field[own].tobytes() for name, field in fields.items()}
+                    for cell, own in positions_by_key(np.where(slices & 1, 2 * fields["homes"] + 1, slices))
                 ]
                 if blocks:
                     yield pa.RecordBatch.from_pylist(blocks)
@@ -78,22 +77,24 @@ class _Slicing(NamedTuple):
 
 def _rank_cell(width: int, blocks: pa.Table) -> pa.Table:
     """Send home each value's rank within the cell, and the part of it that is due to rows without each partner."""
-    cell = {name: blocks[name][0].as_py() for name in ("feature", "slice")}
+    feature, cell = (blocks[name][0].as_py() for name in _CELL)
     values = _unpacked(blocks, "values", np.float64)
-    order = np.argsort(values)
+    order = np.arange(len(values)) if cell % 2 else np.argsort(values)
     ranks = np.zeros((width + 1, len(values)), np.int32)
-    if cell["slice"] % 2 == 0:
-        values, masks = values[order], _unpacked(blocks, "masks", np.int64)[order]
-        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-        copies = np.diff(starts, append=len(values))
+    if cell % 2 == 0:
+        values, gaps = values[order], ~_unpacked(blocks, "masks", np.int64)[order]
+        bounds = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+        starts, ends = (side.repeat(np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+        lacking = np.zeros(len(values) + 1, np.int32)
         # No row has the partner after the last, so that one stands for all rows.
         for partner in range(width + 1):
-            tied = np.add.reduceat(~masks >> partner & 1, starts)
-            ranks[partner] = (2 * tied.cumsum() - tied - tied.sum()).repeat(copies)
-    records = _unpacked(blocks, "records", np.int64)[order]
+            np.cumsum(gaps & (1 << partner) != 0, out=lacking[1:])
+            ranks[partner] = lacking[starts] + lacking[ends] - lacking[-1]
+    records, slices = _unpacked(blocks, "records", np.int64)[order], _unpacked(blocks, "slices", np.int32)[order]
     return pa.Table.from_pylist(
         [
-            cell | {"home": home, "records": records[own].tobytes(), "ranks": ranks.take(own, 1).tobytes()}
+            {"feature": feature, "home": home, "records": records[own].tobytes(), "slices": slices[own].tobytes()}
+            | {"ranks": pa.compress(ranks.take(own, 1).tobytes(), "lz4", asbytes=True)}
             for home, own in positions_by_key(_unpacked(blocks, "homes", np.int32)[order])
         ]
     )
@@ -106,10 +107,11 @@ def _multiply(slice_ranks: np.ndarray, blocks: pa.Table) -> pa.Table:
     slices = np.full((width, len(records)), -1, np.int32)
     in_cell = np.zeros((width, len(records), width), np.int32)
     start = 0
-    for feature, number, packed in zip(blocks["feature"], blocks["slice"], blocks["ranks"], strict=True):
-        ranks = np.frombuffer(packed.as_buffer(), np.int32).reshape(width + 1, -1)
+    for feature, numbers, packed in zip(blocks["feature"], blocks["slices"], blocks["ranks"], strict=True):
+        unpacked = pa.decompress(packed.as_buffer(), (width + 1) * numbers.as_buffer().size, "lz4")
+        ranks = np.frombuffer(unpacked, np.int32).reshape(width + 1, -1)
         own = feature.as_py(), places[start : start + ranks.shape[1]]
-        slices[own], in_cell[own] = number.as_py(), (ranks[-1] - ranks[:-1]).T
+        slices[own], in_cell[own] = np.frombuffer(numbers.as_buffer(), np.int32), (ranks[-1] - ranks[:-1]).T
         start += ranks.shape[1]
     if np.count_nonzero(slices >= 0) < len(places):
         raise IntegrityError("Rank correlation needs row ids that do not repeat.")
@@ -130,10 +132,8 @@ def rank_products(rows: DataFrame, width: int, task_rows: int = TASK_ROWS) -> Da
     """
     size = max(rows.count(), 1)
     homes = math.ceil(size / task_rows)
-    fraction = min(min(homes, MOST_SLICES) * _PROBES_PER_SLICE / size, 1.0)
-    probes = rows.sample(fraction, SEED).toArrow()
-    cuts = (np.sort(probes[f"x{feature}"].to_numpy())[::_PROBES_PER_SLICE] for feature in range(width))
-    slicing = _Slicing([np.append(np.unique(own[np.isfinite(own)]), np.inf) for own in cuts], homes)
+    slicing = _Slicing(sampled_cuts(rows, width, size, homes))
+    rows = project(rows, "record", numbers=array_of(f"x{feature}" for feature in range(width)))
 
     counted = summarise(rows.mapInArrow(slicing.measure, "place bigint, size bigint"), ["place"], size="sum(size)")
     sizes = np.zeros(slicing.shape)
@@ -144,12 +144,12 @@ def rank_products(rows: DataFrame, width: int, task_rows: int = TASK_ROWS) -> Da
         if held := list(filter(len, batches)):
             yield from _multiply(slice_ranks, pa.Table.from_batches(held)).to_batches()
 
-    posted = derive(rows, home=f"int(pmod(xxhash64(record), {homes}))").mapInArrow(
-        slicing.post, "feature long, slice long, part long, records binary, homes binary, values binary, masks binary"
-    )
+    dealt = derive(rows, home=f"int(pmod(xxhash64(record), {homes}))").repartitionById(homes, "home")
+    fields = "records binary, homes binary, values binary, masks binary, slices binary"
+    posted = dealt.mapInArrow(slicing.post, f"feature long, cell long, {fields}")
     cells = posted.repartition(homes, *_CELL).groupBy(*_CELL)
     ranked = cells.applyInArrow(
-        lambda blocks: _rank_cell(width, blocks), "feature long, slice long, home long, records binary, ranks binary"
+        lambda blocks: _rank_cell(width, blocks), "feature long, home long, records binary, slices binary, ranks binary"
     )
     at_home = derive(ranked, home="int(home)").repartitionById(homes, "home")
     sums = at_home.mapInArrow(multiply, "i long, j long, n long, xy double, xx double, yy double")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lendgauge.operators.correlation import spearman_pairs
+from lendgauge.operators.paired_ranks import _Slicing
 from tests.support import keyed
 
 pytestmark = pytest.mark.background
@@ -30,3 +31,20 @@ def test_repeated_row_ids_are_refused(spark):
     rows = spark.range(0, 4, 1, 1).selectExpr("id % 3 AS row_id", "id AS a", "-id AS b")
     with pytest.raises(Exception, match="row ids that do not repeat"):
         spearman_pairs(rows, ["a", "b"]).collect()
+
+
+def test_the_blocks_of_a_chunk_do_not_multiply_with_frequent_values_and_homes():
+    records = np.arange(3000)
+    numbers = [[record % 50 / 1] for record in records]
+    batch = pa.record_batch({"record": records, "numbers": numbers, "home": (records // 100).astype(np.int32)})
+    (blocks,) = _Slicing([np.append(np.arange(50.0), np.inf)]).post([batch])
+    assert len(blocks) == 30
+    assert sorted(np.frombuffer(b"".join(blocks["records"].to_pylist()), np.int64)) == records.tolist()
+
+
+def test_one_large_file_is_dealt_out_before_its_values_are_packed(spark):
+    rows = spark.range(0, 600, 1, 1).selectExpr("id AS row_id", "id AS a", "-id AS b")
+    pairs = spearman_pairs(rows, ["a", "b"], task_rows=200)
+    plan = spark.sql("EXPLAIN SELECT * FROM {pairs}", pairs=pairs).first().plan
+    assert "MapInArrow" in plan and "MapInArrow" not in plan.partition("Range (")[0].rpartition("Exchange")[2]
+    assert pairs.first()[2:] == (600, -1.0)
