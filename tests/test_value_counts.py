@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from lendgauge.operators.profiling import column_profile, numeric_kinds, value_counts
+import pyarrow as pa
+
+from lendgauge.operators.profiling import _add_blocks, _count_chunks, column_profile, numeric_kinds, value_counts
 from tests.support import keyed
 
 
@@ -29,3 +31,13 @@ def test_the_numeric_review_keeps_no_hash_table_of_a_whole_file(spark, capsys):
         "flag": (2, "binary_flag"),
         "measure": (50, "mathematical_numeric"),
     }
+
+
+def test_a_reading_task_hands_few_compact_blocks_to_the_shuffle():
+    columns = {"id": list(range(10_000)), "word": ["é", "", None, "a\0b", "a"] * 2000, "gap": [None, 0.0] * 5000}
+    arrays = {slot: [[value] for value in own] for slot, own in zip(("whole", "text", "number"), columns.values())}
+    blocks = list(_count_chunks(7, [pa.record_batch(arrays)]))
+    assert sum(map(len, blocks)) <= 3 * 7 and sum(block.nbytes for block in blocks) < 13 * 10_000
+    for counts, slot in zip(_add_blocks(list(columns), blocks * 2), arrays, strict=True):
+        expected = Counter(columns[counts["column_name"][0].as_py()] * 2)
+        assert len(counts) == len(expected) and {row[slot]: row["copies"] for row in counts.to_pylist()} == expected
