@@ -41,3 +41,12 @@ def test_a_reading_task_hands_few_compact_blocks_to_the_shuffle():
     for counts, slot in zip(_add_blocks(list(columns), blocks * 2), arrays, strict=True):
         expected = Counter(columns[counts["column_name"][0].as_py()] * 2)
         assert len(counts) == len(expected) and {row[slot]: row["copies"] for row in counts.to_pylist()} == expected
+
+
+def test_a_wide_table_is_handed_over_as_one_array_per_type(spark, capsys):
+    kinds = ("string", "int", "double") * 5
+    rows = spark.range(0, 40, 1, 1).selectExpr(*(f"{kind}(id % {n}) AS c{n}" for n, kind in enumerate(kinds, 1)))
+    profile = column_profile(rows, rows.columns)
+    profile.explain()
+    assert capsys.readouterr().out.rpartition("MapInArrow")[2].partition(")")[0].count("#") == 3
+    assert dict(profile.select("column_name", "unique_values").collect()) == {f"c{n}": n for n in range(1, 16)}
