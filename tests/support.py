@@ -10,7 +10,7 @@ import numpy as np
 
 from lendgauge.definitions import sql_definition
 from lendgauge.operators.frames import table_of
-from lendgauge.schema import FIELDS
+from lendgauge.schema import FIELDS, SCORE
 
 BOOK_TYPES = {
     "row_id": "bigint",
@@ -138,3 +138,25 @@ def roc_auc(labels, scores):
 def average_precision(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+LOAN_FEATURES = ["amount", "interest_rate", "home"]
+
+
+def random_loans(spark, size, amounts=5000):
+    """Loans that are made up for the test. Risk rises with the rate, and with the amount only for tenants."""
+    loans = spark.range(0, size, 1, 2).selectExpr(
+        "id AS row_id",
+        "id AS user_id",
+        "1L AS record_sequence",
+        "CASE id % 20 WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END AS split",
+        f"double(pmod(xxhash64(id, 1), {amounts})) AS amount",
+        "double(pmod(xxhash64(id, 2), 25)) AS interest_rate",
+        "if(xxhash64(id, 3) > 0, 'Rent', 'Own') AS home",
+    )
+    risk = f"interest_rate + if(home = 'Rent', 30 * amount / {amounts}, 0)"
+    return loans.selectExpr("*", f"bigint(pmod(xxhash64(row_id, 4), 100) < {risk}) AS defaulter")
+
+
+def scores_by_row(model, rows):
+    return column(model.score(rows).select("row_id", SCORE), SCORE)
