@@ -4,7 +4,15 @@ from collections import Counter
 
 import pyarrow as pa
 
-from lendgauge.operators.profiling import _add_blocks, _count_chunks, column_profile, numeric_kinds, value_counts
+from lendgauge.operators.profiling import (
+    _add_blocks,
+    _count_chunks,
+    column_profile,
+    feature_catalog,
+    feature_policy,
+    numeric_kinds,
+    value_counts,
+)
 from tests.support import keyed
 
 
@@ -50,3 +58,14 @@ def test_a_wide_table_is_handed_over_as_one_array_per_type(spark, capsys):
     profile.explain()
     assert capsys.readouterr().out.rpartition("MapInArrow")[2].partition(")")[0].count("#") == 3
     assert dict(profile.select("column_name", "unique_values").collect()) == {f"c{n}": n for n in range(1, 16)}
+
+
+def test_policy_and_catalog_come_from_one_pass_over_the_rows(spark, capsys):
+    rows = spark.range(0, 90, 1, 2).selectExpr("id % 13 / 4 AS amount", "nullif(string(id % 4), '0') AS home", "id")
+    listed = ["amount", "home"]
+    policy, described = feature_policy(rows, rows.columns), feature_policy(rows, rows.columns, listed)
+    shared = feature_catalog(rows, listed, described)
+    assert keyed(shared, "feature") == keyed(feature_catalog(rows, listed, policy), "feature")
+    assert sorted(row[:-1] for row in described.collect()) == sorted(policy.collect())
+    described.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Range (0, 90") == 1
