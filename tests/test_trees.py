@@ -131,3 +131,15 @@ def test_an_explained_batch_is_freed_at_once():
 
 def test_a_scored_batch_is_freed_at_once():
     assert batches_kept_by("predict") == 0
+
+
+def test_a_deep_tree_is_walked_at_no_more_points_than_its_inputs_need(monkeypatch):
+    sizes, quadrature = [], np.polynomial.legendre.leggauss
+    monkeypatch.setattr(np.polynomial.legendre, "leggauss", lambda size: sizes.append(size) or quadrature(size))
+    random = np.random.default_rng(7)
+    table = random_trees(random, 9)
+    # The covers of an imported model need not add up.
+    ensemble = BoostedTrees(table.assign(cover=table.cover + 1), NAMES).ensemble
+    inputs = random.choice([0, 1, 2, 3, np.nan], (len(NAMES), 50))
+    assert ensemble.shapley_values(inputs).sum(0) + ensemble.expected_value == pytest.approx(ensemble.predict(inputs))
+    assert ensemble.depth == 9 and max(sizes) == len(NAMES) / 2
